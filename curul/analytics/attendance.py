@@ -5,7 +5,15 @@ from pyspark.sql import functions as F
 
 from curul.functions.measures import last_row, percentage
 from curul.operators.sequences import runs
-from curul.plans.plenary.roll_calls import ATTENDANCE, BALLOT_CODES, LEAVE_CODES, current_marks, held_at, is_check, is_vote
+from curul.plans.plenary.roll_calls import (
+    ATTENDANCE,
+    BALLOT_CODES,
+    LEAVE_CODES,
+    current_marks,
+    held_at,
+    is_check,
+    is_vote,
+)
 from curul.sources.raw import RawData
 
 
@@ -18,7 +26,8 @@ def attendance_trend(spark: SparkSession, source: str, months: int = 12) -> Data
     )
     month_number = F.substring("month", 1, 4).cast("int") * 12 + F.substring("month", 6, 2).cast("int")
     recent = Window.partitionBy("person").orderBy(month_number).rangeBetween(1 - months, 0)
-    return monthly.withColumn("rolling_percentage", percentage(F.sum("present").over(recent), F.sum("checks").over(recent)))
+    rolling = percentage(F.sum("present").over(recent), F.sum("checks").over(recent))
+    return monthly.withColumn("rolling_percentage", rolling)
 
 
 def absence_streaks(spark: SparkSession, source: str, min_checks: int = 3) -> DataFrame:

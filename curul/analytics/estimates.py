@@ -24,12 +24,8 @@ def approx_active_people(spark: SparkSession, source: str) -> DataFrame:
 
     The rows are sketched once, per group and year; the totals come from merging those sketches.
     """
-    names = (
-        RawData(spark, source)["acta_congresista"]
-        .select(F.col("grupo_parlamentario").alias("group_code"), F.year(parse_date("fecha")).alias("year"), "congresista")
-        .groupBy("group_code", "year", "congresista")
-        .count()
-    )
+    marks = RawData(spark, source)["acta_congresista"].withColumn("year", F.year(parse_date("fecha")))
+    names = marks.groupBy(F.col("grupo_parlamentario").alias("group_code"), "year", "congresista").count()
     named = names.dropna().withColumn("person", person_slug("congresista"))
     has_name = F.col("person") != ""
     yearly = named.groupBy("group_code", "year").agg(
@@ -43,11 +39,15 @@ def approx_active_people(spark: SparkSession, source: str) -> DataFrame:
 
 def approx_asset_quantiles(spark: SparkSession, source: str) -> DataFrame:
     """Estimate percentiles of the distinct declared incomes and asset values by kind; each is a declared value."""
-    entries = RawData(spark, source)["declaracion"].where(F.col("seccion").isin(*VALUED_SECTIONS) & F.isnotnull("valor"))
+    valued = F.col("seccion").isin(*VALUED_SECTIONS) & F.isnotnull("valor")
+    entries = RawData(spark, source)["declaracion"].where(valued).distinct()
     amounts = F.percentile_approx("valor", [pct / 100 for pct in PERCENTILES], RANK_ACCURACY)
-    kinds = entries.distinct().groupBy("seccion", "tipo").agg(F.count("*").alias("entries"), amounts.alias("amount"))
-    listed = kinds.withColumn("pct", F.lit(list(PERCENTILES))).select("seccion", "tipo", "entries", F.inline(F.arrays_zip("pct", "amount")))
-    return listed.select("seccion", "tipo", "pct", "entries", "amount")
+    return (
+        entries.groupBy("seccion", "tipo")
+        .agg(F.count("*").alias("entries"), F.lit(list(PERCENTILES)).alias("pct"), amounts.alias("amount"))
+        .select("seccion", "tipo", "entries", F.inline(F.arrays_zip("pct", "amount")))
+        .select("seccion", "tipo", "pct", "entries", "amount")
+    )
 
 
 def approx_frequent_tags(spark: SparkSession, source: str, min_share: float = 0.005) -> DataFrame:
@@ -56,7 +56,7 @@ def approx_frequent_tags(spark: SparkSession, source: str, min_share: float = 0.
     The counts are exact. Tasks add up their tags before the shuffle, which then costs no more than merging sketches.
     """
     votes = RawData(spark, source)["acta_resultado"].where(is_vote() & F.isnotnull("etiquetas"))
-    tags = votes.select(F.explode(list_slugs("etiquetas")).alias("tag")).groupBy("tag").agg(F.count("*").alias("mentions"))
-    tags = materialize(tags)
+    mentions = votes.select(F.explode(list_slugs("etiquetas")).alias("tag"))
+    tags = materialize(mentions.groupBy("tag").agg(F.count("*").alias("mentions")))
     totalled = tags.withColumn("total_mentions", tags.agg(F.sum("mentions")).scalar())
     return totalled.where(F.col("mentions") / F.col("total_mentions") >= min_share)

@@ -4,7 +4,8 @@ WITH ordered AS (
     FROM current_marks WHERE grupo_parlamentario IS NOT NULL
 ),
 spells AS (
-    SELECT *, count(*) FILTER (previous IS DISTINCT FROM group_code) OVER (PARTITION BY person ORDER BY held, tipo) AS nth
+    SELECT *, count(*) FILTER (previous IS DISTINCT FROM group_code) OVER (PARTITION BY person ORDER BY held, tipo)
+        AS nth
     FROM ordered
 )
 SELECT person, nth::INT AS spell, group_code, min(held) AS valid_from,

@@ -33,7 +33,8 @@ def group_cohesion(spark: SparkSession, source: str) -> DataFrame:
 def member_dissent(spark: SparkSession, source: str) -> DataFrame:
     """Count how often each person votes against the majority of the group they sat in that day."""
     cast = materialize(_group_ballots(spark, source))
-    lines = _tallies(cast).where(F.col("cast") >= MIN_BALLOTS_FOR_A_LINE).select("vote", "group_code", _majority().alias("line"))
+    sizeable = _tallies(cast).where(F.col("cast") >= MIN_BALLOTS_FOR_A_LINE)
+    lines = sizeable.select("vote", "group_code", _majority().alias("line"))
     dissents = F.count_if(F.col("resultado") != F.col("line"))
     return (
         cast.join(lines.dropna(), ["vote", "group_code"])
@@ -45,7 +46,8 @@ def member_dissent(spark: SparkSession, source: str) -> DataFrame:
 
 def group_agreement(spark: SparkSession, source: str) -> DataFrame:
     """Measure how often the majorities of each two groups take the same side."""
-    positions = _tallies(_group_ballots(spark, source)).select("vote", "group_code", _majority()).toDF("group", "member", "choice")
+    tallies = _tallies(_group_ballots(spark, source))
+    positions = tallies.select("vote", "group_code", _majority()).toDF("group", "member", "choice")
     pairs = cooccurrence(materialize(positions.dropna())).withColumnsRenamed({"a": "group_a", "b": "group_b"})
     return pairs.withColumn("agreement", F.col("agreed") / F.col("shared"))
 

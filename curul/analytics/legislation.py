@@ -17,7 +17,13 @@ from curul.sources.raw import RawData
 from curul.sources.scratch import materialize
 
 # The stages of a bill in order: the slug of the status, and the column that counts the bills that got that far.
-STAGES = {IN_COMMITTEE: "referred", "dictamen": "reported", "en-debate": "debated", "aprobado": "approved", LAW: "published"}
+STAGES = {
+    IN_COMMITTEE: "referred",
+    "dictamen": "reported",
+    "en-debate": "debated",
+    "aprobado": "approved",
+    LAW: "published",
+}
 
 # A bill's public number, such as 00012/2021-CR.
 CITATION = r"(?<![0-9])[0-9]+/[0-9]{4}-CR"
@@ -49,7 +55,8 @@ def bill_funnel(spark: SparkSession, source: str) -> DataFrame:
     """Show how far bills get, by proponent and year of presentation. A later stage implies the earlier ones."""
     raw = RawData(spark, source)
     stage = F.array_position(F.lit(list(STAGES)), slugify("estado"))
-    furthest = raw.spread("seguimiento", "proyecto_ley_id").groupBy(F.col("proyecto_ley_id").alias("id")).agg(F.max(stage).alias("stage"))
+    steps = raw.spread("seguimiento", "proyecto_ley_id")
+    furthest = steps.groupBy(F.col("proyecto_ley_id").alias("id")).agg(F.max(stage).alias("stage"))
     reached = (F.count_if(F.col("stage") >= place).alias(name) for place, name in enumerate(STAGES.values(), 1))
     return (
         raw["proyecto_ley"]
@@ -59,7 +66,9 @@ def bill_funnel(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def committee_backlog(spark: SparkSession, source: str, first: str = "2021-07-31", last: str = "2026-07-31") -> DataFrame:
+def committee_backlog(
+    spark: SparkSession, source: str, first: str = "2021-07-31", last: str = "2026-07-31"
+) -> DataFrame:
     """Count the bills waiting in each committee at the end of every month from that of ``first`` to that of ``last``.
 
     A bill's history is first reduced to the last step of each month, which stands until the bill's next such step.

@@ -4,10 +4,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curul.functions.measures import or_zero, percentage
-from curul.operators.joins import per_distinct, with_match
+from curul.operators.joins import with_match
 from curul.operators.sequences import top_rows
 from curul.plans.bills.status import laws
-from curul.plans.candidates.members import distinct_cv_ids, elected_members, identify, identify_names
+from curul.plans.candidates.members import distinct_cv_ids, elected_members, identify, with_member
 from curul.plans.plenary.roll_calls import ATTENDANCE, BALLOT_CODES, current_marks, is_check, is_vote
 from curul.sources.raw import RawData
 
@@ -37,8 +37,10 @@ def member_scorecard(spark: SparkSession, source: str) -> DataFrame:
 def most_absent_by_district(spark: SparkSession, source: str, places: int = 5, min_checks: int = 20) -> DataFrame:
     """Rank the most absent members of each electoral district, among those with enough attendance checks."""
     raw = RawData(spark, source)
-    counts = _count_marks(raw, current_marks(raw, ATTENDANCE), {"checks": F.lit(True), "absences": F.col("resultado") == "AUS"})
-    districts = elected_members(raw).groupBy(F.col("hoja_vida_id").alias("cv_id")).agg(F.min("postula_distrito").alias("district"))
+    counted = {"checks": is_check(), "absences": F.col("resultado") == "AUS"}
+    counts = _count_marks(raw, current_marks(raw, ATTENDANCE), counted)
+    members = elected_members(raw).withColumnRenamed("hoja_vida_id", "cv_id")
+    districts = members.groupBy("cv_id").agg(F.min("postula_distrito").alias("district"))
     rated = (
         counts.where(F.col("checks") >= min_checks)
         .join(districts, "cv_id")
@@ -50,7 +52,8 @@ def most_absent_by_district(spark: SparkSession, source: str, places: int = 5, m
 
 def _count_marks(raw: RawData, marks: DataFrame, conditions: dict[str, Column]) -> DataFrame:
     """Per member, how many marks meet each named condition."""
-    per_person = marks.groupBy("person").agg(*(F.count_if(condition).alias(name) for name, condition in conditions.items()))
+    counts = (F.count_if(condition).alias(name) for name, condition in conditions.items())
+    per_person = marks.groupBy("person").agg(*counts)
     return (
         identify(per_person, F.col("person"), raw, "mark_person")
         .groupBy(F.col("congressperson_id").alias("cv_id"))
@@ -62,7 +65,7 @@ def _count_bills(raw: RawData) -> DataFrame:
     """Per member, the bills signed, those authored and those of them that became law."""
     signatures = raw["firmante"].where(F.isnotnull("proyecto_ley_id"))
     signed = (
-        per_distinct(signatures, signatures.select("congresista"), lambda names: identify_names(names, raw, "signer_person"))
+        with_member(signatures, raw, "signer_person")
         .groupBy(F.col("congressperson_id").alias("cv_id"), "proyecto_ley_id")
         .agg(F.bool_or(F.col("firmante_tipo") == "AUTOR").alias("authored"))
     )

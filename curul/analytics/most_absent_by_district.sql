@@ -1,4 +1,5 @@
-SELECT district, row_number() OVER (PARTITION BY district ORDER BY absences / checks DESC, checks DESC, cv_id)::INT AS place,
+SELECT district, row_number() OVER (PARTITION BY district ORDER BY absences / checks DESC, checks DESC, cv_id)::INT
+    AS place,
     cv_id, checks, absences, absences / checks * 100 AS absence_percentage
 FROM (
     SELECT member_id AS cv_id, count(*) AS checks, count(*) FILTER (resultado = 'AUS') AS absences

@@ -38,7 +38,8 @@ def affiliation_overlaps(spark: SparkSession, source: str, as_of: str = "2021-07
     spells = materialize(merge_spans(spans.where(F.col("end") > F.col("start")), ["dni", "party"]))
 
     spell = F.struct("start", "party", "end")
-    covering = spells.select("dni", F.explode(F.sequence(F.year("start"), F.year("end"))).alias("year"), spell.alias("earlier"))
+    years = F.sequence(F.year("start"), F.year("end"))
+    covering = spells.select("dni", F.explode(years).alias("year"), spell.alias("earlier"))
     beginning = spells.select("dni", F.year("start").alias("year"), spell.alias("later"))
     parties, until = ("earlier.party", "later.party"), F.least("earlier.end", "later.end")
     return (
@@ -64,7 +65,8 @@ def party_slate_rollup(spark: SparkSession, source: str) -> DataFrame:
             ("all", nothing, nothing),
         )
     ]
-    candidates = materialize(_candidate_profiles(RawData(spark, source))).withColumn("slate", F.explode(F.array(*slates)))
+    profiles = materialize(_candidate_profiles(RawData(spark, source)))
+    candidates = profiles.withColumn("slate", F.explode(F.array(*slates)))
     # The overall row exists even when there are no candidates.
     counts = (
         stack([candidates, spark.range(1).select(slates[-1].alias("slate"))])
@@ -103,5 +105,6 @@ def _candidate_profiles(raw: RawData) -> DataFrame:
         .groupBy("hoja_vida_id")
         .agg(*(F.bool_or(F.col("archivo") == file).alias(flag) for flag, file in files.items()))
     )
-    incomes = raw["declaracion"].where(F.col("seccion") == "ingreso").groupBy("hoja_vida_id").agg(F.max("valor").alias("income"))
+    declared = raw["declaracion"].where(F.col("seccion") == "ingreso")
+    incomes = declared.groupBy("hoja_vida_id").agg(F.max("valor").alias("income"))
     return filed.join(listed, "hoja_vida_id", "left").join(incomes, "hoja_vida_id", "left")

@@ -23,7 +23,8 @@ def signers(raw: RawData) -> DataFrame:
     role = F.col("firmante_tipo")
     return materialize(
         signatures.groupBy(F.col("proyecto_ley_id").alias("bill"), "person").agg(
-            (F.count_if(role.isin(*SUPPORTERS)) > 0).alias("supports"), (F.count_if(role == AUTHOR) > 0).alias("authors")
+            (F.count_if(role.isin(*SUPPORTERS)) > 0).alias("supports"),
+            (F.count_if(role == AUTHOR) > 0).alias("authors"),
         )
     )
 
@@ -37,7 +38,8 @@ def cosigner_pairs(spark: SparkSession, source: str, min_shared: int = 3) -> Dat
     return (
         pairs.join(totals.toDF("a", "a_bills"), "a")
         .join(totals.toDF("b", "b_bills"), "b")
-        .select(F.col("a").alias("person_a"), F.col("b").alias("person_b"), "shared", (F.col("shared") / either).alias("overlap"))
+        .select("a", "b", "shared", F.col("shared") / either)
+        .toDF("person_a", "person_b", "shared", "overlap")
     )
 
 
@@ -55,10 +57,11 @@ def signer_vote_consistency(spark: SparkSession, source: str) -> DataFrame:
     links = citations(raw).join(bills, "bill_number").drop("bill_number")
     marks = materialize(current_marks(raw, VOTE).select("fecha", "hora", "person", "resultado"))
     sides = dict(zip(("supported", "opposed", "abstained"), BALLOT_CODES))
+    per_side = (F.count_if(F.col("resultado") == code).alias(side) for side, code in sides.items())
     return (
         _marks_of_signers(links, marks, signers(raw).select("bill", "person"))
         .groupBy("person")
-        .agg(F.count("*").alias("votes"), *(F.count_if(F.col("resultado") == code).alias(side) for side, code in sides.items()))
+        .agg(F.count("*").alias("votes"), *per_side)
         .withColumn("missed", F.col("votes") - sum(map(F.col, sides)))
     )
 

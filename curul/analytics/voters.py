@@ -20,7 +20,8 @@ def closest_voters(spark: SparkSession, source: str, places: int = 3, min_shared
     """Find for each person the people who vote most like them, among all who share enough votes with them."""
     pairs = cooccurrence(_stances(spark, source), min_shared)
     directions = (F.struct(F.col(one).alias("person"), F.col(other).alias("peer")) for one, other in ("ab", "ba"))
-    peers = pairs.select(F.inline(F.array(*directions)), "shared", "agreed", (F.col("agreed") / F.col("shared")).alias("agreement"))
+    agreement = F.col("agreed") / F.col("shared")
+    peers = pairs.select(F.inline(F.array(*directions)), "shared", "agreed", agreement.alias("agreement"))
     closest = top_rows(peers, "person", [F.desc("agreement"), F.desc("shared"), "peer"], places)
     return closest.select("person", "place", "peer", "shared", "agreed", "agreement")
 
@@ -44,4 +45,5 @@ def voting_blocs(spark: SparkSession, source: str, min_shared: int = 20) -> Data
 
 
 def _stances(spark: SparkSession, source: str) -> DataFrame:
-    return materialize(ballots(RawData(spark, source)).select("vote", "person", "resultado").toDF("group", "member", "choice"))
+    cast = ballots(RawData(spark, source)).select("vote", "person", "resultado")
+    return materialize(cast.toDF("group", "member", "choice"))

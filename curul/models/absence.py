@@ -18,7 +18,7 @@ MIN_FUTURE_CHECKS = 5
 
 def absence_forecast(spark: SparkSession, source: str, training_ends: str = TRAINING_ENDS) -> DataFrame:
     """Forecast each person's absence rate as their past rate, shrunk towards that of the house (empirical Bayes)."""
-    past = F.col("fecha") < training_ends
+    past, absent = F.col("fecha") < training_ends, F.col("resultado") == "AUS"
     odd_month = F.substring("fecha", 6, 2).try_cast("int") % 2 == 1
     spans = {"past": past, "future": ~past, "odd": past & odd_month, "even": past & ~odd_month}
     records = materialize(
@@ -26,12 +26,13 @@ def absence_forecast(spark: SparkSession, source: str, training_ends: str = TRAI
         .groupBy("person")
         .agg(
             *(F.count_if(span).alias(f"{name}_checks") for name, span in spans.items()),
-            *(F.count_if(span & (F.col("resultado") == "AUS")).alias(f"{name}_absences") for name, span in spans.items()),
+            *(F.count_if(span & absent).alias(f"{name}_absences") for name, span in spans.items()),
         )
     )
     house_rate, trust = _fit(records)
     evidence = trust * F.col("past_checks")
-    forecast = records.where((F.col("past_checks") >= MIN_PAST_CHECKS) & (F.col("future_checks") >= MIN_FUTURE_CHECKS)).select(
+    observed = (F.col("past_checks") >= MIN_PAST_CHECKS) & (F.col("future_checks") >= MIN_FUTURE_CHECKS)
+    forecast = records.where(observed).select(
         "person",
         "past_checks",
         "future_checks",
@@ -63,10 +64,11 @@ def _fit(records: DataFrame) -> tuple[float, float]:
     """
     seen = F.least("odd_checks", "even_checks") >= MIN_PAST_CHECKS / 2
     odd, even = (F.when(seen, _rate(span)) for span in ("odd", "even"))
+    effective_checks = F.try_divide(F.col("odd_checks") * F.col("even_checks"), "past_checks")
     fit = records.agg(
         F.try_divide(F.sum("past_absences"), F.sum("past_checks")).alias("house_rate"),
         F.covar_pop(odd, even).alias("habit"),
-        F.avg((odd - even) ** 2 / (F.try_divide(F.lit(1), "odd_checks") + F.try_divide(F.lit(1), "even_checks"))).alias("chance"),
+        F.avg((odd - even) ** 2 * effective_checks).alias("chance"),
     ).first()
     trust = max(fit.habit, 0.0) / fit.chance if fit.chance else 1.0
     return fit.house_rate or 0.0, round(trust, 9)

@@ -4,7 +4,7 @@ import logging
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher, HashingTF, Normalizer, VectorAssembler
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,10 +21,14 @@ from curul.sources.scratch import materialize
 logger = logging.getLogger(__name__)
 
 # Hashing fixes the size of the passage model, whatever the vocabulary.
-CATEGORY_FEATURES = 2**12
-WORD_FEATURES = 2**14
-PASSAGE_PENALTY = 0.005
-PASSAGE_ITERATIONS = 25
+PASSAGE_FEATURES = 2**16
+PASSAGE_PENALTY = 0.2
+PASSAGE_ITERATIONS = 15
+# How often a token is repeated, which lessens its penalty: who sponsors a bill tells more than any word in it.
+SPONSOR_REPEATS = 12
+TITLE_REPEATS = 4
+# A bill gets a token for each of these numbers of signers that it reaches.
+SUPPORT_LEVELS = (2, 3, 4, 6, 8, 11, 16)
 
 # The share of a bill's words that is taken to come from its committee's topic rather than from common language.
 TOPICAL_SHARE = 0.2
@@ -39,19 +43,12 @@ def bill_passage_model(spark: SparkSession, source: str, training_ends: str = TR
     and summary.
     """
     raw = RawData(spark, source)
-    signers = raw["firmante"].groupBy(F.col("proyecto_ley_id").alias("bill_id")).agg(F.count_distinct("congresista").alias("signers"))
-    labelled = with_match(_dated_bills(raw, training_ends), "bill_id", laws(raw), "became_law")
+    signatures = raw["firmante"].withColumnRenamed("proyecto_ley_id", "bill_id")
+    signers = signatures.groupBy("bill_id").agg(F.count_distinct("congresista").alias("signers"))
     bills = materialize(
-        labelled.join(signers, "bill_id", "left").select(
-            "bill_id",
-            "training",
-            "became_law",
-            slugify("proponente").alias("proponent"),
-            slugify("grupo_parlamentario").alias("group"),
-            F.log1p(or_zero("signers")).alias("support"),
-            _words(F.col("titulo")).alias("title"),
-            _words(F.col("sumilla")).alias("summary"),
-        )
+        with_match(_dated_bills(raw, training_ends), "bill_id", laws(raw), "became_law")
+        .join(signers, "bill_id", "left")
+        .select("bill_id", "training", "became_law", _passage_tokens().alias("tokens"))
     )
     training, later = bills.where("training"), bills.where("not training")
     if training.isEmpty():
@@ -106,7 +103,8 @@ def committee_routing_model(spark: SparkSession, source: str, training_ends: str
 def routing_quality(routed: DataFrame) -> DataFrame:
     """One row: the number of ``labelled_bills`` and the ``accuracy`` on them."""
     hits = F.count_if(F.col("predicted") == F.col("actual"))
-    return routed.agg(F.count("actual").alias("labelled_bills"), F.try_divide(hits, F.count("actual")).alias("accuracy"))
+    labelled = F.count("actual")
+    return routed.agg(labelled.alias("labelled_bills"), F.try_divide(hits, labelled).alias("accuracy"))
 
 
 def _dated_bills(raw: RawData, training_ends: str) -> DataFrame:
@@ -119,22 +117,28 @@ def _words(text: Column) -> Column:
     return F.array_remove(F.array_distinct(F.split(fold(F.coalesce(text, F.lit(""))), "[^a-z0-9]+")), "")
 
 
-def _passage_pipeline() -> Pipeline:
-    return Pipeline(
-        stages=[
-            FeatureHasher(inputCols=["proponent", "group"], outputCol="sponsors", numFeatures=CATEGORY_FEATURES),
-            HashingTF(inputCol="title", outputCol="title_words", numFeatures=WORD_FEATURES, binary=True),
-            HashingTF(inputCol="summary", outputCol="summary_words", numFeatures=WORD_FEATURES, binary=True),
-            Normalizer(inputCol="summary_words", outputCol="topic"),
-            VectorAssembler(inputCols=["sponsors", "support", "title_words", "topic"], outputCol="features"),
-            LogisticRegression(regParam=PASSAGE_PENALTY, maxIter=PASSAGE_ITERATIONS, standardization=False),
-        ]
+def _passage_tokens() -> Column:
+    sponsors = F.array(
+        *(F.concat(F.lit(f"{name}:"), slugify(name)) for name in ("proponente", "grupo_parlamentario")),
+        *(F.when(F.col("signers") >= level, f"signers:{level}") for level in SUPPORT_LEVELS),
+    )
+    return F.concat(
+        F.flatten(F.array_repeat(F.array_compact(sponsors), SPONSOR_REPEATS)),
+        F.flatten(F.array_repeat(_words(F.col("titulo")), TITLE_REPEATS)),
+        _words(F.col("sumilla")),
     )
 
 
+def _passage_pipeline() -> Pipeline:
+    hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=PASSAGE_FEATURES)
+    regression = LogisticRegression(regParam=PASSAGE_PENALTY, maxIter=PASSAGE_ITERATIONS, standardization=False)
+    return Pipeline(stages=[hashing, regression])
+
+
 def _word_weights(training: DataFrame) -> DataFrame:
     """What each ``word`` adds to the log-likelihood of a ``committee`` that has used it."""
-    uses = materialize(training.select(F.col("actual").alias("committee"), F.explode("words").alias("word")).groupBy("word", "committee").count())
+    words = training.select(F.col("actual").alias("committee"), F.explode("words").alias("word"))
+    uses = materialize(words.groupBy("word", "committee").count())
     overall = uses.agg(F.sum("count")).scalar()
     lift = (F.col("count") / F.col("in_committee")) / (F.col("of_word") / overall)
     weight = F.when(F.col("word") == "", F.log("count")).otherwise(F.log1p(TOPICAL_SHARE / (1 - TOPICAL_SHARE) * lift))

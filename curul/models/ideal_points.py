@@ -20,18 +20,23 @@ def ideal_points(spark: SparkSession, source: str, iterations: int = 4) -> DataF
     People start at hashes of their names, which makes every run draw the same map.
     """
     decided = ballots(RawData(spark, source)).where(F.col("resultado").isin("SI", "NO"))
-    cast = materialize(decided.select("person", "vote", F.when(F.col("resultado") == "SI", 1.0).otherwise(-1.0).alias("side")))
+    side = F.when(F.col("resultado") == "SI", 1.0).otherwise(-1.0)
+    cast = materialize(decided.select("person", "vote", side.alias("side")))
+    regular = F.col("ballots") >= MIN_BALLOTS
     start = {axis: F.hash(F.lit(axis), "person") / 2.0**31 for axis in "xy"}
-    people = per_key(cast, ["person"], F.count("*").alias("ballots")).where(F.col("ballots") >= MIN_BALLOTS).withColumns(start)
+    people = per_key(cast, ["person"], F.count("*").alias("ballots")).where(regular).withColumns(start)
     for _ in range(iterations):
-        placed = _regress(cast.join(_place_votes(cast, people), "vote"), "person", F.col("side") - F.col("intercept"), False)
-        people = materialize(placed.where(F.col("ballots") >= MIN_BALLOTS))
-    items = {"person": people, "vote": _place_votes(cast, people)}
-    return stack(points.withColumnRenamed(kind, "item").select(F.lit(kind).alias("kind"), "*") for kind, points in items.items())
+        on_votes = cast.join(_place_votes(cast, people), "vote")
+        placed = _regress(on_votes, "person", F.col("side") - F.col("intercept"), with_intercept=False)
+        people = materialize(placed.where(regular))
+    return stack(
+        points.withColumnRenamed(kind, "item").select(F.lit(kind).alias("kind"), "*")
+        for kind, points in (("person", people), ("vote", _place_votes(cast, people)))
+    )
 
 
 def _place_votes(cast: DataFrame, people: DataFrame) -> DataFrame:
-    return materialize(_regress(cast.join(people, "person"), "vote", F.col("side"), True))
+    return materialize(_regress(cast.join(people, "person"), "vote", F.col("side"), with_intercept=True))
 
 
 def _regress(rows: DataFrame, key: str, target: Column, with_intercept: bool) -> DataFrame:
@@ -45,7 +50,9 @@ def _regress(rows: DataFrame, key: str, target: Column, with_intercept: bool) ->
         *(F.sum(F.col(one) * F.col(other)).alias(one + other) for one, other in products),
     )
     centring = F.col("ballots") if with_intercept else F.lit(0)
-    xx, xy, yy, xt, yt = (F.col(one + other) - centring * F.col(f"mean_{one}") * F.col(f"mean_{other}") for one, other in products)
+    xx, xy, yy, xt, yt = (
+        F.col(one + other) - centring * F.col(f"mean_{one}") * F.col(f"mean_{other}") for one, other in products
+    )
     determinant = (xx + RIDGE) * (yy + RIDGE) - xy * xy
     x, y = ((yy + RIDGE) * xt - xy * yt) / determinant, ((xx + RIDGE) * yt - xy * xt) / determinant
     intercept = F.col("mean_t") - x * F.col("mean_x") - y * F.col("mean_y")

@@ -1 +1 @@
-"""DataFrame operators that know nothing about parliaments. Each copes with a key that holds a large share of the rows."""
+"""DataFrame operators that know nothing about parliaments. Each copes with a key that holds many of the rows."""

@@ -32,7 +32,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, edges_per_batch: in
         merges[-1] = materialize(recode(merges[-1], "leader", later))
 
     if not merges:
-        return nodes.toDF("node").select("node", F.col("node").alias("component"), F.lit(1).cast("bigint").alias("size"))
+        return nodes.toDF("node").withColumns({"component": F.col("node"), "size": F.lit(1).cast("bigint")})
     summaries = per_key(merges[0], ["leader"], F.min("node").alias("component"), F.count("*").alias("size"))
     linked = lookup(nodes.toDF("node"), "node", merges[0], "leader").join(summaries, "leader", "left")
     return linked.select(

@@ -17,37 +17,40 @@ ITERATIONS_PER_CHECKPOINT = 5
 
 def pagerank(roles: DataFrame, iterations: int, damping: float = 0.85) -> DataFrame:
     """Each ``node``'s weighted PageRank ``score``, starting from equal shares. The scores add up to 1."""
-    receivers = per_key(roles, ["channel"], F.count_if("receives").alias("receivers"))
+    # Nodes and channels travel as numbers. These are stored before use, so a retried task cannot change them.
+    channels = roles.groupBy("channel").agg(F.count_if("receives").alias("receivers"))
+    channels = materialize(channels.withColumn("channel_id", F.monotonically_increasing_id()))
     reached = F.col("receivers") - F.col("receives").cast("int")
-    sending = roles.where("sends").join(receivers, "channel").withColumn("reached", reached).where("reached > 0")
-    totals = sending.groupBy("node").agg(F.sum("reached").alias("weight"), F.count_if("receives").alias("own"))
-    nodes = materialize(roles.select("node").distinct().join(totals, "node", "left"))
+    sending = roles.where("sends").join(channels, "channel").where(reached > 0)
+    totals = sending.groupBy("node").agg(F.sum(reached).alias("weight"), F.count_if("receives").alias("own"))
+    nodes = roles.select("node").distinct().join(totals, "node", "left")
+    nodes = materialize(nodes.withColumn("id", F.monotonically_increasing_id()))
     share = 1 / max(nodes.count(), 1)
 
     # Two extra kinds of channel make an iteration one plain product. Through "everyone" go the random jumps and
-    # the scores of nodes that link nowhere; a node's "self" channel takes back what it would send to itself.
-    real, own, everyone = F.concat(F.lit("channel:"), "channel"), F.concat(F.lit("self:"), "node"), F.lit("everyone")
+    # the scores of nodes that link nowhere; a node's own channel takes back what it would send to itself.
+    real, everyone, own = F.col("channel_id"), F.lit(-1), -2 - F.col("id")
     looping = nodes.where(F.col("own") > 0)
     outward = [
-        sending.join(nodes, "node").select("node", real, damping / F.col("weight")),
-        looping.select("node", own, -damping * F.col("own") / F.col("weight")),
-        nodes.select("node", everyone, F.when(F.col("weight").isNull(), 1.0).otherwise(1 - damping)),
+        sending.join(nodes, "node").select("id", real, damping / F.col("weight")),
+        looping.select("id", own, -damping * F.col("own") / F.col("weight")),
+        nodes.select("id", everyone, F.when(F.col("weight").isNull(), 1.0).otherwise(1 - damping)),
     ]
     inward = [
-        roles.where("receives").select(real, "node", F.lit(1.0)),
-        looping.select(own, "node", F.lit(1.0)),
-        nodes.select(everyone, "node", F.lit(share)),
+        roles.where("receives").join(channels, "channel").join(nodes, "node").select(real, "id", F.lit(1.0)),
+        looping.select(own, "id", F.lit(1.0)),
+        nodes.select(everyone, "id", F.lit(share)),
     ]
-    steps = [materialize(stack(part.toDF("origin", "target", "share") for part in step)) for step in (outward, inward)]
+    steps = [materialize(stack(part.toDF("id", "target", "share") for part in step)) for step in (outward, inward)]
 
-    scores = nodes.select(F.col("node").alias("origin"), F.lit(share).alias("score"))
+    scores = nodes.select("id", F.lit(share).alias("score"))
     for iteration in range(1, iterations + 1):
         for step in steps:
-            flows = step.join(scores, "origin").select(F.col("target").alias("origin"), "score", "share")
-            scores = per_key(flows, ["origin"], F.sum(F.col("score") * F.col("share")).alias("score"))
+            flows = step.join(scores, "id").selectExpr("target AS id", "score * share AS flow")
+            scores = per_key(flows, ["id"], F.sum("flow").alias("score"))
         if iteration % ITERATIONS_PER_CHECKPOINT == 0:
             scores = materialize(scores)
-    return scores.withColumnRenamed("origin", "node")
+    return nodes.join(scores, "id").select("node", "score")
 
 
 def distinct_senders(roles: DataFrame) -> DataFrame:
@@ -77,4 +80,5 @@ def distinct_senders(roles: DataFrame) -> DataFrame:
         .groupBy("node")
         .count()
     )
-    return largest.join(elsewhere, "node", "left").select("node", (F.col("in_main") + or_zero("count")).alias("senders"))
+    total = F.col("in_main") + or_zero("count")
+    return largest.join(elsewhere, "node", "left").select("node", total.alias("senders"))

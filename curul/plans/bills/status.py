@@ -18,7 +18,8 @@ STATUS_TABLE = "bill_current_status"
 
 def dated_steps(raw: RawData) -> DataFrame:
     """The steps that name a bill and a readable date, with that ``day`` and ``status``, the slug of ``estado``."""
-    steps = raw.spread("seguimiento", "proyecto_ley_id").withColumns({"day": parse_date("fecha"), "status": slugify("estado")})
+    typed = {"day": parse_date("fecha"), "status": slugify("estado")}
+    steps = raw.spread("seguimiento", "proyecto_ley_id").withColumns(typed)
     return steps.where(F.isnotnull("proyecto_ley_id") & F.isnotnull("day"))
 
 
@@ -39,9 +40,11 @@ def bill_status_merge(spark: SparkSession, source: str, target: str | None = Non
         F.lit(None).cast("date").alias("status_date"),
         F.lit("kept").alias("action"),
     )
-    with warehouse.draft() as draft:
-        stored_before = STATUS_TABLE in draft
-        draft.append(STATUS_TABLE, on_record.join(draft[STATUS_TABLE], "bill_id", "left_anti") if stored_before else on_record)
+    if STATUS_TABLE in warehouse.current():
+        stored = warehouse.read(STATUS_TABLE)
+        stored = stored.unionByName(on_record.join(stored, "bill_id", "left_anti"))
+    else:
+        stored = warehouse.publish({STATUS_TABLE: on_record})[STATUS_TABLE]
 
     latest = (
         dated_steps(raw)
@@ -50,5 +53,5 @@ def bill_status_merge(spark: SparkSession, source: str, target: str | None = Non
         .agg(last_row("day", "recibido", "status").alias("step"))
         .select("bill_id", F.col("step.status").alias("status_slug"), F.col("step.day").alias("status_date"))
     )
-    merged = upsert(warehouse.read(STATUS_TABLE).drop("action"), latest, ["bill_id"], compared=["status_slug"])
+    merged = upsert(stored.drop("action"), latest, ["bill_id"], compared=["status_slug"])
     return warehouse.publish({STATUS_TABLE: merged})[STATUS_TABLE]

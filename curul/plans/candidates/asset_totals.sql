@@ -6,6 +6,7 @@ WITH totals AS (
     LEFT JOIN (SELECT DISTINCT * FROM declaracion) USING (hoja_vida_id)
     GROUP BY hoja_vida_id
 )
-SELECT cv_id, try_cast(fixed AS DECIMAL(12, 2)) AS immovables_value, try_cast(movable AS DECIMAL(12, 2)) AS movables_value,
+SELECT cv_id, try_cast(fixed AS DECIMAL(12, 2)) AS immovables_value,
+    try_cast(movable AS DECIMAL(12, 2)) AS movables_value,
     coalesce(greatest(abs(fixed), abs(movable)) >= 10000000000, false) AS overflow
 FROM totals

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from curul.functions.parsing import parse_number
 from curul.operators.cascade import change_keys, mark_deleted
-from curul.operators.constraints import ValidationError, check_foreign_keys
+from curul.operators.constraints import Tables, ValidationError, check_foreign_keys
 from curul.operators.joins import lookup, stack, with_match
 from curul.plans.candidates.members import hand_patches, with_patches
 from curul.plans.quality.rules import CANDIDATE_RELATIONS, CV_ID, with_locations
@@ -20,9 +20,9 @@ def candidate_patch_merge(spark: SparkSession, source: str, target: str | None =
     raw = RawData(spark, source)
     candidates, patches = raw["candidato"], hand_patches(raw)
     matched = with_match(patches, parse_number("id_dni"), candidates.select(parse_number("id_dni")), "matched")
-    published = Warehouse(spark, target).publish(
-        {"candidato": with_patches(candidates, patches), "unmatched_patch": matched.where("not matched").drop("matched")}
-    )
+    unmatched = matched.where("not matched").drop("matched")
+    tables = {"candidato": with_patches(candidates, patches), "unmatched_patch": unmatched}
+    published = Warehouse(spark, target).publish(tables)
     return published["candidato"].select("hoja_vida_id", "id_dni", "id_nombres", "id_sexo", "patched")
 
 
@@ -50,12 +50,16 @@ def cascade_key_update(spark: SparkSession, source: str, target: str | None = No
     changes = materialize(merged_cv_ids(raw["candidato"]))
     relations = [relation for relation in CANDIDATE_RELATIONS if relation.parent == CV_ID]
     changed = change_keys(raw, relations, CV_ID, changes)
+
+    def orphans(tables: Tables) -> int:
+        return check_foreign_keys(tables, relations).agg(F.sum("violations")).first()[0]
+
     with Warehouse(spark, target).draft() as draft:
         for name, table in changed.items():
             draft.write(name, table)
-        before, after = (check_foreign_keys(state, relations).agg(F.sum("violations")).first()[0] for state in (raw, draft))
+        before, after = orphans(raw), orphans(draft)
         if after > before:
             raise ValidationError(f"merging CVs would orphan {after - before} rows")
-    ids = stack(raw[name].select(F.lit(name).alias("table_name"), F.col("hoja_vida_id").alias("old_id")) for name in changed)
+    ids = stack(raw[name].select(F.lit(name), "hoja_vida_id").toDF("table_name", "old_id") for name in changed)
     moved = ids.groupBy("table_name", "old_id").agg(F.count("*").alias("rows_updated")).join(changes, "old_id")
     return moved.select("table_name", "old_id", "new_id", "rows_updated")

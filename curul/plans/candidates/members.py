@@ -101,3 +101,9 @@ def identify(rows: DataFrame, person: Column, raw: RawData, corrections: str) ->
 def identify_names(names: DataFrame, raw: RawData, corrections: str) -> DataFrame:
     """:func:`identify` the ``congresista`` of each row. Reduce the rows to distinct names first."""
     return identify(names, person_slug("congresista"), raw, corrections)
+
+
+def with_member(rows: DataFrame, raw: RawData, corrections: str, names: DataFrame | None = None) -> DataFrame:
+    """:func:`identify` the ``congresista`` of every row of a large table; ``names`` is as in :func:`with_person`."""
+    listed = (rows if names is None else names).select("congresista")
+    return per_distinct(rows, listed, lambda distinct: identify_names(distinct, raw, corrections))

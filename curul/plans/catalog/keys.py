@@ -12,10 +12,9 @@ from curul.sources.raw import RawData
 def slug_keys(spark: SparkSession, source: str) -> DataFrame:
     """List every bill title and every spelling of a person's name with its slug and number of uses."""
     raw = RawData(spark, source)
-    origins = (("title", "proyecto_ley", "titulo"), ("person", "firmante", "congresista"), ("person", "acta_congresista", "congresista"))
-    values = stack(
-        raw[table].select(F.lit(kind).alias("source"), F.col(column).alias("raw_value")) for kind, table, column in origins
-    )
+    titles = raw["proyecto_ley"].select(F.lit("title"), "titulo")
+    names = [raw[table].select(F.lit("person"), "congresista") for table in ("firmante", "acta_congresista")]
+    values = stack(texts.toDF("source", "raw_value") for texts in (titles, *names))
     slug = F.when(F.col("source") == "title", slugify("raw_value")).otherwise(person_slug("raw_value"))
     return values.groupBy("source", "raw_value").agg(slug.alias("slug"), F.count("*").alias("uses"))
 

@@ -40,7 +40,9 @@ def dictionary_renames(raw: RawData, tables: Mapping[str, DataFrame], strict: bo
     return renames
 
 
-def rename_by_dictionary(spark: SparkSession, source: str, target: str | None = None, strict: bool = False) -> DataFrame:
+def rename_by_dictionary(
+    spark: SparkSession, source: str, target: str | None = None, strict: bool = False
+) -> DataFrame:
     """Publish the raw tables under their dictionary names, and list the old and new name of every column."""
     raw = RawData(spark, source)
     tables = {name: raw[name] for name in raw if name != "hoja_fila"}
@@ -51,7 +53,8 @@ def rename_by_dictionary(spark: SparkSession, source: str, target: str | None =
         for old, new in rename.columns.items()
     )
     catalog = literal_frame(spark, [(*column, place) for place, column in enumerate(columns, 1)], CATALOG_SCHEMA)
-    return Warehouse(spark, target).publish({**apply_renames(tables, renames), "column_catalog": catalog})["column_catalog"]
+    published = Warehouse(spark, target).publish({**apply_renames(tables, renames), "column_catalog": catalog})
+    return published["column_catalog"]
 
 
 def static_finish(spark: SparkSession, source: str, target: str | None = None, strict: bool = False) -> DataFrame:
@@ -59,9 +62,10 @@ def static_finish(spark: SparkSession, source: str, target: str | None = None, s
     raw = RawData(spark, source)
     members = materialize(elected_members(raw))
     entries = of_members(raw["declaracion"], members).distinct()
+    districts = raw.sheets.locations().withColumn("ubigeo", parse_number("ubigeo"))
     tables = {
         "candidato": members.withColumn("slug", candidate_slug()),
-        "location": raw.sheets.locations().withColumns({"ubigeo": parse_number("ubigeo"), "slug": slugify("location_name")}),
+        "location": districts.withColumn("slug", slugify("location_name")),
         "declaracion": entries.withColumn("row_id", entry_id(entries)),
     }
     renames = dictionary_renames(raw, tables, strict)

@@ -1,5 +1,6 @@
 SELECT filename, valid_date(fecha) AS session_date, slug(legislatura) AS legislature_slug,
-    if(periodo_parlamentario = 'Congreso de la República - Periodo Parlamentario 2021 - 2026', id, NULL) AS legislature_id
+    if(periodo_parlamentario = 'Congreso de la República - Periodo Parlamentario 2021 - 2026', id, NULL)
+        AS legislature_id
 FROM plenos
 LEFT JOIN (
     SELECT regexp_replace(slug, '[0-6-]+$', '') AS yearless, min(id) AS id

@@ -54,8 +54,9 @@ def held_at() -> Column:
 def delivered_marks(raw: RawData, kind: str | None = None) -> DataFrame:
     """Every delivery of a mark that has a readable date and time and a ``person``, optionally of one kind only."""
     wanted = F.col("tipo") == kind if kind else F.lit(True)
-    marks = raw.spread("acta_congresista", "fecha").where(wanted & is_dated())
-    return with_person(marks, raw["acta_congresista"].where(wanted)).where(F.col("person") != "")
+    marks = with_person(raw.spread("acta_congresista", "fecha").where(wanted), raw["acta_congresista"].where(wanted))
+    # As one condition on the joined row, the date patterns, which drop hardly anything, run after the spreading.
+    return marks.where(F.length(F.when(is_dated(), F.col("person"))) > 0)
 
 
 def latest_marks(deliveries: DataFrame, *aggregates: Column) -> DataFrame:

@@ -19,7 +19,8 @@ parents AS (
 ),
 relations(child_table, parent_table, kind) AS (VALUES
     ('declaracion', 'candidato', 'cv'), ('antecedente', 'candidato', 'cv'), ('militancia', 'candidato', 'dni'),
-    ('candidato', 'location', 'district'), ('seguimiento', 'proyecto_ley', 'bill'), ('firmante', 'proyecto_ley', 'bill'),
+    ('candidato', 'location', 'district'), ('seguimiento', 'proyecto_ley', 'bill'),
+        ('firmante', 'proyecto_ley', 'bill'),
     ('acta_resultado', 'plenos', 'day'), ('acta_grupo', 'acta_resultado', 'roll call'),
     ('acta_congresista', 'acta_resultado', 'roll call')
 )

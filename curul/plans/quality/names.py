@@ -58,7 +58,9 @@ def name_typo_candidates(spark: SparkSession, source: str, max_edits: int = 2) -
     nearest = per_key(pairs, ["wrong_slug"], F.min(F.struct("distance", "right_slug")).alias("nearest"))
     best = F.col("right_slug") == F.col("nearest.right_slug")
     described = pairs.join(nearest, "wrong_slug").join(wrong, "wrong_slug").join(right, "right_slug")
-    return described.select("wrong_slug", "right_slug", "distance", "cv_id", F.col("uses").alias("marks"), best.alias("best"))
+    return described.select(
+        "wrong_slug", "right_slug", "distance", "cv_id", F.col("uses").alias("marks"), best.alias("best")
+    )
 
 
 def name_alias_candidates(spark: SparkSession, source: str) -> DataFrame:

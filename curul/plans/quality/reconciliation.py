@@ -41,7 +41,8 @@ def asset_discrepancies(spark: SparkSession, source: str, factor: int = 2) -> Da
     raw = RawData(spark, source)
     properties = raw["declaracion"].where(F.col("seccion") == "bien_inmueble").distinct()
     declared = properties.groupBy("hoja_vida_id").agg(F.sum("valor").alias("declared"))
-    registered = raw.side_file("data_ec").groupBy("hoja_vida_id").agg(F.max(parse_money("inmuebles_total")).alias("registered"))
+    greatest = F.max(parse_money("inmuebles_total"))
+    registered = raw.side_file("data_ec").groupBy("hoja_vida_id").agg(greatest.alias("registered"))
     return (
         registered.join(raw["candidato"].select("hoja_vida_id").distinct(), "hoja_vida_id")
         .join(declared, "hoja_vida_id", "left")

@@ -20,7 +20,8 @@ rules(table_name, column_name, rule, longest) AS (VALUES
     ('militancia', 'dni', 'number', NULL), ('militancia', 'org_politica', 'length', 75),
     ('militancia', 'afiliacion_inicio', 'length', 10), ('militancia', 'afiliacion_cancelacion', 'length', 10),
     ('proyecto_ley', 'presentacion_fecha', 'date', NULL), ('seguimiento', 'fecha', 'date', NULL),
-    ('plenos', 'fecha', 'date', NULL), ('acta_resultado', 'fecha', 'date', NULL), ('acta_resultado', 'hora', 'time', NULL)
+    ('plenos', 'fecha', 'date', NULL), ('acta_resultado', 'fecha', 'date', NULL),
+        ('acta_resultado', 'hora', 'time', NULL)
 )
 SELECT r.table_name, column_name, rule, count(value) AS checked, count(value) FILTER (CASE rule
     WHEN 'number' THEN valid_number(value) IS NULL

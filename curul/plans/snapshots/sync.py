@@ -2,12 +2,12 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curul.operators.changes import count_changes, same_rows
 from curul.operators.joins import stack
-from curul.plans.plenary.roll_calls import DELIVERY_ORDER, MARK_KEY, ROLL_CALL, delivered_marks
+from curul.plans.plenary.roll_calls import DELIVERY_ORDER, MARK_KEY, ROLL_CALL, delivered_marks, latest_marks
 from curul.plans.snapshots.inventory import counted_rows
 from curul.sources.literals import literal_frame
 from curul.sources.raw import RawData
@@ -16,6 +16,18 @@ from curul.sources.warehouse import Warehouse
 REFRESH_REPORT = "table_name string, rows_before bigint, added bigint, removed bigint, action string, rows_after bigint"
 
 
+def plenary_snapshot(raw: RawData, delivered: Column | None = None) -> dict[str, DataFrame]:
+    """The plenary tables as they are shared, with current marks only, from the deliveries that meet a condition."""
+    delivered = F.lit(True) if delivered is None else delivered
+    marks = latest_marks(delivered_marks(raw).where(delivered))
+    return {
+        "acta_congresista": marks.select(*ROLL_CALL, "person", "resultado"),
+        "acta_grupo": raw["acta_grupo"].where(delivered),
+        "acta_resultado": raw["acta_resultado"].where(delivered),
+        "plenos": raw["plenos"],
+    }
+
+
 def publish_if_changed(tables: Mapping[str, DataFrame], shared: Warehouse, force: bool = False) -> str:
     """Publish the tables unless the folder already holds the same rows, in any order.
 

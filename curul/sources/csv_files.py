@@ -1,6 +1,7 @@
 """CSV side files, read by column position into a declared schema."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from curul.sources.warehouse import Warehouse
 
@@ -9,18 +10,18 @@ from curul.sources.warehouse import Warehouse
 _NULL_FIELD = "\0null\0"
 
 
-def read_positional_csv(spark: SparkSession, path: str, schema: str, line_end: str = "\r\n") -> DataFrame:
+def read_positional_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read UTF-8 CSV files by position, discarding the header of each: the side files' headers are not reliable.
 
     An unquoted empty field is null and a quoted one is ``''``. Spaces, backslashes and line breaks in a field are
-    kept. A record with the wrong number of fields or an unreadable number fails the job that reads it.
+    kept. A record with the wrong number of fields or an unreadable number fails the job that reads all its columns.
     """
     return spark.read.schema(schema).csv(
         path,
         header=True,
         enforceSchema=True,
         multiLine=True,
-        lineSep=line_end,
+        lineSep=_line_end(spark, path),
         escape='"',
         nullValue=_NULL_FIELD,
         mode="FAILFAST",
@@ -28,19 +29,28 @@ def read_positional_csv(spark: SparkSession, path: str, schema: str, line_end: s
 
 
 def load_csv(
-    spark: SparkSession,
-    path: str,
-    schema: str,
-    table: str,
-    target: str | None = None,
-    append: bool = False,
-    line_end: str = "\r\n",
+    spark: SparkSession, path: str, schema: str, table: str, target: str | None = None, append: bool = False
 ) -> DataFrame:
-    """Replace a published table by the records of CSV files, or append them to it, and return the table."""
-    records = read_positional_csv(spark, path, schema, line_end)
+    """Replace a published table by the records of CSV files, or append them to it."""
+    records = read_positional_csv(spark, path, schema)
     with Warehouse(spark, target).draft() as draft:
         if append:
             draft.append(table, records)
         else:
             draft.write(table, records)
     return draft[table]
+
+
+def _line_end(spark: SparkSession, path: str) -> str:
+    """How the files' headers end. Left to detect this itself, Spark would rewrite the line breaks inside fields."""
+    lines = spark.read.text(path, lineSep="\n").where(F.col("_metadata.file_block_start") == 0)
+    ends = lines.select(
+        "_metadata.file_path",
+        F.monotonically_increasing_id().alias("order"),
+        F.col("value").endswith("\r").alias("with_return"),
+    )
+    headers = ends.groupBy("file_path").agg(F.min_by("with_return", "order").alias("with_return"))
+    some, every = headers.agg(F.bool_or("with_return"), F.bool_and("with_return")).first()
+    if some != every:
+        raise ValueError(f"the files in {path} mix CRLF and LF line ends; load them separately")
+    return "\r\n" if every else "\n"

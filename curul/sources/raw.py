@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from curul.sources.folders import Folder
 from curul.sources.workbooks import Workbooks
 
-_COUNTS = "presentes int, ausentes int, licencias int, otros int, votos_si int, votos_no int, abstenciones int, total int"
+_COUNTS = """presentes int, ausentes int, licencias int, otros int, votos_si int, votos_no int, abstenciones int,
+    total int"""
 
 SCHEMAS = {
     # A candidacy from one of the two election files.

@@ -9,6 +9,7 @@ earlier version a backup.
 import json
 import re
 import threading
+from collections import Counter
 from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import asdict, dataclass, field
@@ -27,6 +28,10 @@ _PARTITION = "_partition"
 _COMMIT_LOCK = threading.Lock()
 
 
+class ConcurrentChange(Exception):
+    """Two jobs wrote the same table at the same time; the one that finished second was not published."""
+
+
 @dataclass(frozen=True)
 class TableFiles:
     """Where a table is stored: its schema, and its folders with the partition that each belongs to."""
@@ -116,14 +121,31 @@ class Warehouse:
                 draft.write(name, frame)
         return draft.published
 
-    def commit(self, files: Mapping[str, TableFiles], notes: Mapping[str, Any], batches: Mapping[str, int]) -> Version:
-        """Make written tables visible, on top of whatever is published by now."""
-        return self._advance(lambda now: ({**now.files, **files}, dict(notes), {**now.batches, **batches}))
+    def commit(
+        self, base: Version, files: Mapping[str, TableFiles], notes: Mapping[str, Any], batches: Mapping[str, int]
+    ) -> Version:
+        """Make tables that were written since ``base`` visible. Other jobs may have published other tables since."""
+
+        def change(now: Version) -> tuple[dict, dict, dict]:
+            overtaken = [name for name in files if now.files.get(name) != base.files.get(name)]
+            if overtaken:
+                raise ConcurrentChange(f"another job published {overtaken} while this one was writing them")
+            return {**now.files, **files}, dict(notes), {**now.batches, **batches}
+
+        return self._advance(change)
 
-    def revert(self, earlier: Version, **notes: Any) -> Version:
-        """Publish exactly the tables of an earlier version again. No data is copied."""
+    def revert(self, earlier: Version, names: Collection[str] | None = None, **notes: Any) -> Version:
+        """Put the named tables, by default all, back as an earlier version had or lacked them. No data is copied."""
         earlier.verify()
-        return self._advance(lambda _: (earlier.files, {"restored_version": earlier.number, **notes}, earlier.batches))
+        notes = {"restored_version": earlier.number, **notes}
+
+        def change(now: Version) -> tuple[dict, dict, dict]:
+            if names is None:
+                return earlier.files, notes, earlier.batches
+            others = {name: files for name, files in now.files.items() if name not in names}
+            return {**others, **{name: earlier.files[name] for name in names if name in earlier}}, notes, now.batches
+
+        return self._advance(change)
 
     def _advance(self, change: Callable[[Version], tuple[dict, dict, dict]]) -> Version:
         with _COMMIT_LOCK:
@@ -151,7 +173,7 @@ class Draft(Mapping[str, DataFrame]):
         self.base = warehouse.current()
         self.notes: dict[str, Any] = {}
         self.batches: dict[str, int] = {}
-        self.published: Version | None = None
+        self.published = self.base
         self._pool = ThreadPoolExecutor(PARALLEL_WRITES)
         self._pending: dict[str, Callable[[], TableFiles]] = {}
         self._own_folders: list[OwnFolder] = []
@@ -168,9 +190,14 @@ class Draft(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return len({**self.base.files, **self._pending})
 
-    def partitions(self, name: str) -> set[str]:
-        """The partitions of a table; none if there is no such table."""
-        return set(self._files(name).folders.values()) if name in self else set()
+    @property
+    def touched(self) -> list[str]:
+        """The tables that this draft has written or is writing."""
+        return list(self._pending)
+
+    def partitions(self, name: str) -> Counter[str]:
+        """The partitions of a table, each with the number of its folders; none if there is no such table."""
+        return Counter(self._files(name).folders.values() if name in self else ())
 
     def read_partitions(self, name: str, partitions: Collection[str]) -> DataFrame:
         """The rows in some partitions of a table. The other files are not even listed."""
@@ -216,9 +243,8 @@ class Draft(Mapping[str, DataFrame]):
             if written is None:
                 for folder in self._own_folders:
                     folder.remove()
-        if written is not None:
-            changed = written or self.batches
-            self.published = self.warehouse.commit(written, self.notes, self.batches) if changed else self.base
+        if written is not None and (written or self.notes or self.batches):
+            self.published = self.warehouse.commit(self.base, written, self.notes, self.batches)
 
     def _files(self, name: str) -> TableFiles:
         return self._pending[name]() if name in self._pending else self.base.files[name]

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from curul.functions.text import empty_to_null
@@ -31,6 +31,25 @@ def column_names(header: Sequence[str | None]) -> list[str]:
     return names
 
 
+def read_sheet_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """Sheets that were exported as ``<folder>/<workbook>/<sheet>.csv``, as the rows that :class:`Workbooks` takes.
+
+    Cells may hold line breaks, so each file is read by one task, in order; that order numbers its rows.
+    """
+    cells = [f"cell_{position}" for position in range(MAX_COLUMNS)]
+    schema = ", ".join(f"{name} string" for name in cells)
+    records = spark.read.schema(schema).csv(f"{folder}/*/*.csv", multiLine=True, escape='"')
+    filled = F.greatest(*(F.when(F.isnotnull(name), place).otherwise(0) for place, name in enumerate(cells, 1)))
+    rows = records.select(
+        F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))).alias("file"),
+        F.monotonically_increasing_id().alias("order"),
+        F.slice(F.array(*(F.coalesce(name, F.lit("")) for name in cells)), 1, filled).alias("celdas"),
+    )
+    book, sheet = (F.regexp_extract("file", r"([^/]+)/([^/]+)\.csv$", part) for part in (1, 2))
+    number = F.row_number().over(Window.partitionBy("file").orderBy("order"))
+    return rows.select(book.alias("libro"), sheet.alias("hoja"), number.alias("fila"), "celdas")
+
+
 class Workbooks:
     """The sheets of all workbooks, from rows of ``libro`` (workbook), ``hoja`` (sheet), ``fila`` and ``celdas``."""
 

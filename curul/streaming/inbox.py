@@ -47,7 +47,7 @@ def received_micros() -> Column:
     return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), "recibido")
 
 
-def backfill(job: Job, name: str, tables: Sequence[str], raw: RawData, warehouse: Warehouse, batches: int) -> None:
+def backfill(job: Job, name: str, tables: Sequence[str], source: str, warehouse: Warehouse, batches: int) -> None:
     """Feed archived tables to a streaming job in order of delivery, through the inbox ``streams/<name>/inbox``.
 
     The archive is cut once into spans of equal length. Each span is moved to the inbox and consumed before the
@@ -56,7 +56,7 @@ def backfill(job: Job, name: str, tables: Sequence[str], raw: RawData, warehouse
     folder, home = warehouse.folder, f"streams/{name}"
     if not folder.exists(f"{home}/backlog"):
         staging = folder.reserve(f"{home}/staging")
-        _cut_by_delivery(raw, tables, batches, staging.path)
+        _cut_by_delivery(RawData(warehouse.spark, source), tables, batches, staging.path)
         folder.move(staging.name, f"{home}/backlog")
     for table in tables:
         folder.make(f"{home}/inbox/{table}")
@@ -67,7 +67,7 @@ def backfill(job: Job, name: str, tables: Sequence[str], raw: RawData, warehouse
         for table in tables:
             if span in waiting[table]:
                 folder.move(f"{home}/backlog/{table}/{span}", f"{home}/inbox/{table}/{span}")
-        job(Inbox(raw.spark, folder.path_of(f"{home}/inbox")), warehouse).awaitTermination()
+        job(Inbox(warehouse.spark, folder.path_of(f"{home}/inbox")), warehouse).awaitTermination()
 
 
 def _cut_by_delivery(raw: RawData, tables: Sequence[str], batches: int, path: str) -> None:

@@ -8,11 +8,18 @@ from curul.functions.measures import percentage
 from curul.functions.parsing import parse_month
 from curul.functions.text import person_slug
 from curul.plans.candidates.members import with_person
-from curul.plans.plenary.roll_calls import DELIVERY_ORDER, LEAVE_CODES, MARK_KEY, OTHER_CODES, is_check, is_dated, latest_marks
-from curul.sources.raw import RawData
+from curul.plans.plenary.roll_calls import (
+    DELIVERY_ORDER,
+    LEAVE_CODES,
+    MARK_KEY,
+    OTHER_CODES,
+    is_check,
+    is_dated,
+    latest_marks,
+)
 from curul.sources.warehouse import Draft, Warehouse
 from curul.streaming.inbox import BACKFILL_BATCHES, Inbox, backfill
-from curul.streaming.sink import merge_partitions, partitions_of, write_stream
+from curul.streaming.sink import append_rows, merge_partitions, month_of, partitions_of, write_stream
 
 
 def start_attendance_metrics(inbox: Inbox, warehouse: Warehouse) -> StreamingQuery:
@@ -53,9 +60,9 @@ def start_marks_upsert(inbox: Inbox, warehouse: Warehouse) -> StreamingQuery:
     def store(batch: DataFrame, draft: Draft) -> None:
         reason = F.when(~is_dated(), "bad_date_or_time").when(F.col("person") == "", "no_name")
         marks = with_person(batch).withColumn("reason", reason)
-        draft.append("rejected_mark", marks.where(F.isnotnull("reason")).drop("person"))
+        append_rows(draft, "rejected_mark", marks.where(F.isnotnull("reason")).drop("person"), month_of("recibido"))
         usable = marks.where(F.isnull("reason")).select(*MARK_KEY, *DELIVERY_ORDER, F.lit(1).alias("deliveries"))
-        merge_partitions(draft, "current_mark", usable, month, partitions_of(batch.select("fecha").distinct(), month), latest)
+        merge_partitions(draft, "current_mark", usable, month, partitions_of(batch, month), latest)
 
     return write_stream(inbox.read("acta_congresista"), "current_mark", inbox, warehouse, store)
 
@@ -65,12 +72,14 @@ def stream_attendance_metrics(
 ) -> DataFrame:
     """Stream the archived marks into each person's attendance counts."""
     warehouse = Warehouse(spark, target)
-    backfill(start_attendance_metrics, "live_attendance", ["acta_congresista"], RawData(spark, source), warehouse, batches)
+    backfill(start_attendance_metrics, "live_attendance", ["acta_congresista"], source, warehouse, batches)
     return warehouse.read("live_attendance")
 
 
-def stream_marks_upsert(spark: SparkSession, source: str, target: str | None = None, batches: int = BACKFILL_BATCHES) -> DataFrame:
+def stream_marks_upsert(
+    spark: SparkSession, source: str, target: str | None = None, batches: int = BACKFILL_BATCHES
+) -> DataFrame:
     """Stream the archived marks into one current mark per person and roll call."""
     warehouse = Warehouse(spark, target)
-    backfill(start_marks_upsert, "current_mark", ["acta_congresista"], RawData(spark, source), warehouse, batches)
+    backfill(start_marks_upsert, "current_mark", ["acta_congresista"], source, warehouse, batches)
     return warehouse.read("current_mark")

@@ -1,17 +1,16 @@
 """Jobs on the streams of roll call totals and group totals."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from curul.functions.parsing import parse_date, parse_month
 from curul.plans.plenary.roll_calls import ROLL_CALL, final_results, is_approved, is_dated, is_vote
-from curul.sources.raw import RawData
 from curul.sources.warehouse import Draft, Warehouse
 from curul.streaming.inbox import BACKFILL_BATCHES, Inbox, backfill, received_micros
-from curul.streaming.sink import merge_partitions, partitions_of, write_stream
+from curul.streaming.sink import append_rows, merge_partitions, month_of, partitions_of, write_stream
 
-MATCH_WITHIN = "INTERVAL 1 HOUR"
+MATCH_WITHIN_SECONDS = 3600
 
 # The group totals of one roll call are dealt out over this many join keys. It is fixed once a checkpoint exists.
 MATCH_LANES = 4
@@ -36,10 +35,11 @@ def start_daily_outcomes(inbox: Inbox, warehouse: Warehouse) -> StreamingQuery:
                 F.count_if(is_approved().isNull()).alias("undecided"),
             )
         )
-        untouched = draft.partitions("daily_outcome") - touched
-        draft.write("daily_outcome", days, F.date_format("vote_date", "yyyy-MM"), keep=untouched)
+        untouched = draft.partitions("daily_outcome").keys() - touched
+        draft.write("daily_outcome", days, month_of("vote_date"), keep=untouched)
 
-    votes = inbox.read("acta_resultado").where(is_vote() & is_dated()).select("fecha", "hora", "recibido", "votos_si", "quorum")
+    votes = inbox.read("acta_resultado").where(is_vote() & is_dated())
+    votes = votes.select("fecha", "hora", "recibido", "votos_si", "quorum")
     return write_stream(votes, "daily_outcome", inbox, warehouse, store)
 
 
@@ -47,21 +47,36 @@ def start_roll_call_match(inbox: Inbox, warehouse: Warehouse, lateness: str = "1
     """Append to ``roll_call_match`` each pair of a group total and its roll call's total delivered within an hour.
 
     Rows wait in the join's state until both streams are ``lateness`` past that hour; one that arrives further out of
-    order than this finds no partner.
+    order than this finds no partner. The join key also holds a two-hour slot and a lane, so the rows of a busy roll
+    call are spread over tasks and each is compared only with those delivered near it.
     """
 
     def timed(table: str, side: str) -> DataFrame:
-        rows = inbox.read(table).withColumn(f"{side}_time", F.timestamp_micros(received_micros()))
+        rows = inbox.read(table).withColumns(
+            {f"{side}_time": F.timestamp_micros(received_micros()), f"{side}_row": F.col("_metadata.row_index")}
+        )
         names = {"recibido": f"{side}_received", "presentes": f"{side}_present"}
         return rows.withColumnsRenamed(names).withWatermark(f"{side}_time", lateness)
 
-    lane = F.pmod(F.hash("grupo_parlamentario", "group_received", "group_present"), F.lit(MATCH_LANES))
-    groups = timed("acta_grupo", "group").withColumn("lane", lane)
-    results = timed("acta_resultado", "result").withColumn("lane", F.explode(F.lit(list(range(MATCH_LANES)))))
-    within = F.expr(MATCH_WITHIN)
-    pairs = (
-        groups.join(results, [*ROLL_CALL, "lane"])
-        .where(F.col("group_time").between(F.col("result_time") - within, F.col("result_time") + within))
+    def slot(time: Column) -> Column:
+        return F.floor(F.unix_seconds(time) / (2 * MATCH_WITHIN_SECONDS))
+
+    def store(pairs: DataFrame, draft: Draft) -> None:
+        append_rows(draft, "roll_call_match", pairs, month_of("group_received"))
+
+    within = F.expr(f"INTERVAL {MATCH_WITHIN_SECONDS} SECONDS")
+    earliest, latest = F.col("result_time") - within, F.col("result_time") + within
+    groups = timed("acta_grupo", "group").withColumns(
+        {"slot": slot(F.col("group_time")), "lane": (F.col("group_row") % MATCH_LANES).cast("int")}
+    )
+    results = (
+        timed("acta_resultado", "result")
+        .withColumn("slot", F.explode(F.array(slot(earliest), slot(latest))))
+        .withColumn("lane", F.explode(F.lit(list(range(MATCH_LANES)))))
+    )
+    matched = (
+        groups.join(results, [*ROLL_CALL, "slot", "lane"])
+        .where(F.col("group_time").between(earliest, latest))
         .select(
             *ROLL_CALL,
             F.col("grupo_parlamentario").alias("group_code"),
@@ -70,18 +85,22 @@ def start_roll_call_match(inbox: Inbox, warehouse: Warehouse, lateness: str = "1
             F.try_divide("group_present", "result_present").alias("present_share"),
         )
     )
-    return write_stream(pairs, "roll_call_match", inbox, warehouse, lambda batch, draft: draft.append("roll_call_match", batch))
+    return write_stream(matched, "roll_call_match", inbox, warehouse, store)
 
 
-def stream_daily_outcomes(spark: SparkSession, source: str, target: str | None = None, batches: int = BACKFILL_BATCHES) -> DataFrame:
+def stream_daily_outcomes(
+    spark: SparkSession, source: str, target: str | None = None, batches: int = BACKFILL_BATCHES
+) -> DataFrame:
     """Stream the archived roll call totals into daily counts of approved, rejected and undecided votes."""
     warehouse = Warehouse(spark, target)
-    backfill(start_daily_outcomes, "daily_outcome", ["acta_resultado"], RawData(spark, source), warehouse, batches)
+    backfill(start_daily_outcomes, "daily_outcome", ["acta_resultado"], source, warehouse, batches)
     return warehouse.read("daily_outcome")
 
 
-def stream_roll_call_match(spark: SparkSession, source: str, target: str | None = None, batches: int = BACKFILL_BATCHES) -> DataFrame:
+def stream_roll_call_match(
+    spark: SparkSession, source: str, target: str | None = None, batches: int = BACKFILL_BATCHES
+) -> DataFrame:
     """Stream the archived group totals and roll call totals into the pairs that were delivered together."""
-    warehouse, tables = Warehouse(spark, target), ["acta_grupo", "acta_resultado"]
-    backfill(start_roll_call_match, "roll_call_match", tables, RawData(spark, source), warehouse, batches)
+    warehouse = Warehouse(spark, target)
+    backfill(start_roll_call_match, "roll_call_match", ["acta_grupo", "acta_resultado"], source, warehouse, batches)
     return warehouse.read("roll_call_match")

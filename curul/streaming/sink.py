@@ -3,13 +3,17 @@
 from collections.abc import Callable, Collection
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from curul.functions.columns import ColumnLike, as_column
 from curul.sources.literals import collect_settings
 from curul.sources.scratch import scratch_scope
 from curul.sources.warehouse import Draft, Warehouse
 from curul.streaming.inbox import Inbox
 
+MAX_FOLDERS = 32
+
 
 def write_stream(
     stream: DataFrame,
@@ -42,6 +46,11 @@ def write_stream(
     return writer.trigger(**inbox.trigger).foreachBatch(store_once).start()
 
 
+def month_of(moment: ColumnLike) -> Column:
+    """The ``yyyy-MM`` of a date or of a time without zone, which is how streamed tables are partitioned."""
+    return F.substring(as_column(moment).cast("date").cast("string"), 1, 7)
+
+
 def partitions_of(rows: DataFrame, partition: Column) -> set[str]:
     """The partitions, such as months, that the rows fall into."""
     return {row[0] for row in collect_settings(rows.select(partition).distinct())}
@@ -59,6 +68,12 @@ def merge_partitions(
 
     The cost follows the touched partitions, not the table. All combined rows must fall into those or new ones.
     """
-    if table in draft:
+    if touched and table in draft:
         arrivals = arrivals.unionByName(draft.read_partitions(table, touched))
-    draft.write(table, combine(arrivals), partition, keep=draft.partitions(table) - set(touched))
+    draft.write(table, combine(arrivals), partition, keep=draft.partitions(table).keys() - touched)
+
+
+def append_rows(draft: Draft, table: str, rows: DataFrame, partition: Column, max_folders: int = MAX_FOLDERS) -> None:
+    """Add rows to a table. A partition that many batches have added to is rewritten with them as a single folder."""
+    fragmented = {name for name, folders in draft.partitions(table).items() if folders >= max_folders}
+    merge_partitions(draft, table, rows, partition, fragmented, lambda combined: combined)

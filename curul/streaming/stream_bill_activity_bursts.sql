@@ -1,5 +1,6 @@
 WITH gaps AS (
-    SELECT *, recibido > lag(recibido) OVER (PARTITION BY proyecto_ley_id ORDER BY recibido) + INTERVAL 168 HOUR AS breaks
+    SELECT *, recibido > lag(recibido) OVER (PARTITION BY proyecto_ley_id ORDER BY recibido) + INTERVAL 168 HOUR
+        AS breaks
     FROM steps WHERE proyecto_ley_id IS NOT NULL
 ),
 bursts AS (SELECT *, count(*) FILTER (breaks) OVER (PARTITION BY proyecto_ley_id ORDER BY recibido) AS burst FROM gaps)

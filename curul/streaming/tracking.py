@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -15,7 +15,7 @@ from curul.sources.raw import RawData
 from curul.sources.scratch import materialize
 from curul.sources.warehouse import Draft, Warehouse
 from curul.streaming.inbox import BACKFILL_BATCHES, Inbox, backfill
-from curul.streaming.sink import merge_partitions, partitions_of, write_stream
+from curul.streaming.sink import append_rows, merge_partitions, month_of, partitions_of, write_stream
 
 STEP_COLUMNS = ("proyecto_ley_id", "fecha", "detalle", "comision", "estado")
 STEP_TABLES = ("ingested_step", "rejected_step")
@@ -37,13 +37,15 @@ def start_tracking_ingest(inbox: Inbox, warehouse: Warehouse, source: str) -> St
         new = steps.distinct()
         if all(table in draft for table in STEP_TABLES):
             touched = partitions_of(steps, month)
-            new = steps.subtract(stack(draft.read_partitions(table, touched) for table in STEP_TABLES).select(*STEP_COLUMNS))
-        linked = lookup(new.withColumn("status", slugify("estado")), "status", static.sheets.ids("bill_status"), "status_id")
+            stored = stack(draft.read_partitions(table, touched) for table in STEP_TABLES)
+            new = new.subtract(stored.select(*STEP_COLUMNS))
+        slugged = new.withColumn("status", slugify("estado"))
+        linked = lookup(slugged, "status", static.sheets.ids("bill_status"), "status_id")
         checked = with_match(linked, "proyecto_ley_id", static["proyecto_ley"].select("id"), "known")
         judged = materialize(checked.select(*STEP_COLUMNS, "status_id", outcome.alias("outcome")))
         loaded = F.col("outcome") == "loaded"
-        draft.append("ingested_step", judged.where(loaded), month)
-        draft.append("rejected_step", judged.where(~loaded), month)
+        append_rows(draft, "ingested_step", judged.where(loaded), month)
+        append_rows(draft, "rejected_step", judged.where(~loaded), month)
 
     return write_stream(inbox.read("seguimiento").select(*STEP_COLUMNS), "ingested_step", inbox, warehouse, store)
 
@@ -56,9 +58,6 @@ def start_activity_bursts(inbox: Inbox, warehouse: Warehouse) -> StreamingQuery:
     """
     gap = F.expr(BURST_GAP)
 
-    def month(moment: Column) -> Column:
-        return F.substring(moment.cast("string"), 1, 7)
-
     def merge(bursts: DataFrame) -> DataFrame:
         spans = bursts.withColumnsRenamed({"started": "start", "ended": "end"})
         totals = (F.sum("updates").alias("updates"), F.bool_or("became_law").alias("became_law"))
@@ -72,19 +71,21 @@ def start_activity_bursts(inbox: Inbox, warehouse: Warehouse) -> StreamingQuery:
             F.count("*").alias("updates"),
             F.bool_or(slugify("estado").eqNullSafe(LAW)).alias("became_law"),
         )
-        reach = steps.agg(month(F.min("recibido") - gap)).first()[0]
+        reach = steps.agg(month_of(F.min("recibido") - gap)).first()[0]
         touched = {stored for stored in draft.partitions("activity_burst") if reach and stored >= reach}
-        merge_partitions(draft, "activity_burst", days.drop("day"), month(F.col("ended")), touched, merge)
+        merge_partitions(draft, "activity_burst", days.drop("day"), month_of("ended"), touched, merge)
 
     steps = inbox.read("seguimiento").where(F.isnotnull("proyecto_ley_id"))
     return write_stream(steps, "activity_burst", inbox, warehouse, store)
 
 
-def stream_tracking_ingest(spark: SparkSession, source: str, target: str | None = None, batches: int = BACKFILL_BATCHES) -> DataFrame:
+def stream_tracking_ingest(
+    spark: SparkSession, source: str, target: str | None = None, batches: int = BACKFILL_BATCHES
+) -> DataFrame:
     """Stream the archived steps into the stored ones, and return every distinct step with its outcome."""
     warehouse = Warehouse(spark, target)
     job = partial(start_tracking_ingest, source=source)
-    backfill(job, "ingested_step", ["seguimiento"], RawData(spark, source), warehouse, batches)
+    backfill(job, "ingested_step", ["seguimiento"], source, warehouse, batches)
     stored = warehouse.current()
     return stack(stored[table] for table in STEP_TABLES)
 
@@ -94,5 +95,5 @@ def stream_bill_activity_bursts(
 ) -> DataFrame:
     """Stream the archived steps into each bill's bursts of activity."""
     warehouse = Warehouse(spark, target)
-    backfill(start_activity_bursts, "activity_burst", ["seguimiento"], RawData(spark, source), warehouse, batches)
+    backfill(start_activity_bursts, "activity_burst", ["seguimiento"], source, warehouse, batches)
     return warehouse.read("activity_burst")

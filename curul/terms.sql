@@ -33,7 +33,8 @@ sheet_columns AS (
         (t.cells IS NULL OR coalesce(t.cells[3] = 'TRUE', false))
             AND NOT coalesce(h.column_name = s.pk, false) AS nullable,
         coalesce(h.column_name = s.pk, false) AS is_key
-    FROM (SELECT libro, hoja, unnest(header) AS column_name, generate_subscripts(header, 1) AS place FROM sheet_headers) h
+    FROM (SELECT libro, hoja, unnest(header) AS column_name, generate_subscripts(header, 1) AS place
+        FROM sheet_headers) h
     JOIN (
         SELECT libro, cells[1] AS sheet, first(cells[2] ORDER BY fila) AS pk
         FROM sheet_rows WHERE hoja = 'tables' GROUP BY ALL HAVING bool_or(cells[3] = 'TRUE')
@@ -49,14 +50,16 @@ sheet_cells AS (
         WHEN 'INTEGER' THEN if(regexp_full_match(cell, '-?\d+'), try_cast(cell AS INTEGER), NULL)::TEXT
         WHEN 'DATE' THEN valid_date(cell)::TEXT
         WHEN 'BOOLEAN' THEN if(cell IN ('TRUE', 'FALSE'), cell, NULL)
-        WHEN 'UUID' THEN if(regexp_full_match(lower(cell), '[0-9a-f]{8}(-[0-9a-f]{4}){4}[0-9a-f]{8}'), lower(cell), NULL)
+        WHEN 'UUID' THEN if(regexp_full_match(lower(cell), '[0-9a-f]{8}(-[0-9a-f]{4}){4}[0-9a-f]{8}'), lower(cell),
+            NULL)
         ELSE cell END AS typed
     FROM (SELECT *, cells[place] AS cell FROM sheet_rows JOIN sheet_columns USING (libro, hoja))
 ),
 judged_rows AS (
     SELECT libro, hoja, fila, cells, coalesce(
         fault,
-        if(row_key IS NOT NULL AND fila > min(fila) OVER (PARTITION BY libro, hoja, fault, row_key), 'duplicate_key', 'loaded')
+        if(row_key IS NOT NULL AND fila > min(fila) OVER (PARTITION BY libro, hoja, fault, row_key), 'duplicate_key',
+            'loaded')
     ) AS outcome
     FROM (
         SELECT libro, hoja, fila, cells, first(typed ORDER BY place) FILTER (is_key) AS row_key,
@@ -142,7 +145,8 @@ group_tallies AS (
     LEFT JOIN group_ids g ON g.code = coalesce(c.new_value, a.grupo_parlamentario)
 ),
 dated_votes AS (
-    SELECT * FROM acta_resultado WHERE tipo = 'votacion' AND valid_date(fecha) IS NOT NULL AND valid_time(hora) IS NOT NULL
+    SELECT * FROM acta_resultado WHERE tipo = 'votacion' AND valid_date(fecha) IS NOT NULL
+        AND valid_time(hora) IS NOT NULL
 ),
 final_votes AS (
     SELECT * FROM dated_votes
@@ -161,7 +165,8 @@ signatures AS (
     LEFT JOIN member_ids m ON m.slug = coalesce(c.new_value, p.person)
 ),
 bills AS (
-    SELECT b.*, coalesce(c.new_value, slug(b.legislatura)) AS legislature_slug, slug(b.ultima_comision) AS committee_slug,
+    SELECT b.*, coalesce(c.new_value, slug(b.legislatura)) AS legislature_slug,
+        slug(b.ultima_comision) AS committee_slug,
         slug(b.ultimo_estado) AS status_slug, nullif(trim(b.grupo_parlamentario, ' '), '') AS group_name
     FROM proyecto_ley b
     LEFT JOIN corrections c ON c.kind = 'bill_legislature' AND c.old_value = b.numero_periodo
