@@ -44,7 +44,8 @@ Job = Callable[[Inbox, Warehouse], StreamingQuery]
 
 def received_micros() -> Column:
     """``recibido`` in microseconds since 1970, whatever the session's time zone."""
-    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), "recibido")
+    elapsed = F.col("recibido") - F.lit("1970-01-01").cast("timestamp_ntz")
+    return (elapsed.cast("decimal(18,6)") * 1_000_000).cast("bigint")
 
 
 def backfill(job: Job, name: str, tables: Sequence[str], source: str, warehouse: Warehouse, batches: int) -> None:
