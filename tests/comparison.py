@@ -41,6 +41,11 @@ def assert_matches_sql(frame: DataFrame, sql: str, source: str) -> None:
     assert_rows(frame, rows)
 
 
+def executed_plan(frame: DataFrame) -> str:
+    """The physical plan of a frame; once its rows have been fetched, as adaptive execution left it."""
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def _same(one, other) -> bool:
     if isinstance(one, float) and isinstance(other, float):
         return math.isclose(one, other, rel_tol=1e-9, abs_tol=1e-12)

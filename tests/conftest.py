@@ -19,8 +19,10 @@ pytest.register_assert_rewrite("tests.comparison")
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     settings = {
-        "spark.sql.shuffle.partitions": "4",
-        "spark.driver.memory": "4g",
+        "spark.sql.shuffle.partitions": "2",
+        "spark.driver.memory": "6g",
+        # The tests run thousands of short stages, none of which repays the JVM's optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.ui.showConsoleProgress": "false",
         # A zone with summer time shows whether any result depends on the session's zone.
         "spark.sql.session.timeZone": "Europe/Madrid",
@@ -45,6 +47,13 @@ def odd(spark, tmp_path_factory) -> str:
     return write_raw_folder(tmp_path_factory.mktemp("odd"), odd_tables(seed=1))
 
 
+@pytest.fixture(scope="session")
+def blank(spark, tmp_path_factory) -> str:
+    """Tables without rows, and sheets that hold only their header."""
+    headers = [row for row in odd_tables(seed=1)["hoja_fila"] if row["fila"] == 1]
+    return write_raw_folder(tmp_path_factory.mktemp("blank"), {"hoja_fila": headers})
+
+
 @pytest.fixture
 def raw_folder(spark, tmp_path_factory) -> Callable[..., str]:
     """Builds an input folder from rows given by table name; the other tables are empty."""
@@ -57,6 +66,12 @@ def frame(spark) -> Callable:
     return lambda schema, rows: literal_frame(spark, rows, schema)
 
 
+@pytest.fixture
+def apply(frame) -> Callable:
+    """Applies a column function to texts and gives the result for each."""
+    return lambda function, texts: dict(frame("text string", zip(texts)).select("text", function("text")).collect())
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))

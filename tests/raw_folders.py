@@ -15,12 +15,17 @@ from curul.sources.raw import SCHEMAS
 DEFAULTS = {"fuente": "congreso", "recibido": datetime(2022, 1, 1)}
 
 
+def write_raw_table(file: Path, table: str, rows: Sequence[dict]) -> None:
+    """Write rows of a raw table as one Parquet file. Columns that a row leaves out are null."""
+    file.parent.mkdir(parents=True, exist_ok=True)
+    schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[table]))
+    pq.write_table(pa.Table.from_pylist([{**DEFAULTS, **row} for row in rows], schema), file)
+
+
 def write_raw_folder(folder: Path, tables: Mapping[str, Sequence[dict]]) -> str:
-    """Write every raw table, with the given rows or none. Columns that a row leaves out are null."""
-    for name, schema in SCHEMAS.items():
-        rows = [{**DEFAULTS, **row} for row in tables.get(name, [])]
-        table = pa.Table.from_pylist(rows, to_arrow_schema(StructType.fromDDL(schema)))
-        pq.write_table(table, folder / f"{name}.parquet")
+    """Write every raw table, with the given rows or none."""
+    for table in SCHEMAS:
+        write_raw_table(folder / f"{table}.parquet", table, tables.get(table, []))
     return str(folder)
 
 
