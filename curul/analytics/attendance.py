@@ -4,16 +4,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from curul.functions.measures import last_row, percentage
+from curul.functions.moments import day_of, month_of, time_of
 from curul.operators.sequences import runs
-from curul.plans.plenary.roll_calls import (
-    ATTENDANCE,
-    BALLOT_CODES,
-    LEAVE_CODES,
-    current_marks,
-    held_at,
-    is_check,
-    is_vote,
-)
+from curul.plans.plenary.roll_calls import ATTENDANCE, BALLOT_CODES, LEAVE_CODES, current_marks, is_check, is_vote
 from curul.sources.raw import RawData
 
 
@@ -21,19 +14,19 @@ def attendance_trend(spark: SparkSession, source: str, months: int = 12) -> Data
     """Track each person's attendance by month, with a percentage over the last ``months`` calendar months."""
     monthly = (
         current_marks(RawData(spark, source), ATTENDANCE)
-        .groupBy("person", F.substring("fecha", 1, 7).alias("month"))
+        .groupBy("person", F.trunc(day_of("held_at"), "month").alias("month"))
         .agg(F.count("*").alias("checks"), F.count_if(F.col("resultado") == "PRE").alias("present"))
     )
-    month_number = F.substring("month", 1, 4).cast("int") * 12 + F.substring("month", 6, 2).cast("int")
+    month_number = F.year("month") * 12 + F.month("month")
     recent = Window.partitionBy("person").orderBy(month_number).rangeBetween(1 - months, 0)
     rolling = percentage(F.sum("present").over(recent), F.sum("checks").over(recent))
-    return monthly.withColumn("rolling_percentage", rolling)
+    return monthly.withColumn("rolling_percentage", rolling).withColumn("month", month_of("month"))
 
 
 def absence_streaks(spark: SparkSession, source: str, min_checks: int = 3) -> DataFrame:
     """Find unbroken runs of missed attendance checks. Any other mark ends a run, leave included."""
     marks = current_marks(RawData(spark, source), ATTENDANCE)
-    streaks = runs(marks, "person", F.col("resultado").eqNullSafe("AUS"), order=held_at(), period="fecha")
+    streaks = runs(marks, "person", F.col("resultado").eqNullSafe("AUS"), order="held_at", period=day_of("held_at"))
     return streaks.where(F.col("value") & (F.col("length") >= min_checks)).select(
         "person",
         F.col("first").alias("started"),
@@ -46,10 +39,10 @@ def absence_streaks(spark: SparkSession, source: str, min_checks: int = 3) -> Da
 
 def early_leavers(spark: SparkSession, source: str) -> DataFrame:
     """Count the days on which a person registered as present and was absent from the last roll call."""
-    in_order = ("hora", "tipo", "resultado")
+    in_order = ("held_at", "tipo", "resultado")
     days = (
         current_marks(RawData(spark, source))
-        .groupBy("person", "fecha")
+        .groupBy("person", day_of("held_at").alias("day"))
         .agg(F.min(F.struct(*in_order)).alias("first"), last_row(*in_order).alias("last"), F.count("*").alias("marks"))
     )
     left = F.col("last.resultado") == "AUS"
@@ -60,7 +53,7 @@ def early_leavers(spark: SparkSession, source: str) -> DataFrame:
             F.count("*").alias("days_attended"),
             F.count_if(left).alias("days_left_early"),
             percentage(F.count_if(left), F.count("*")).alias("left_percentage"),
-            F.max(F.when(left, F.col("fecha").try_cast("date"))).alias("last_left"),
+            F.max(F.when(left, F.col("day"))).alias("last_left"),
         )
     )
 
@@ -69,17 +62,18 @@ def voted_while_absent(spark: SparkSession, source: str) -> DataFrame:
     """Find ballots cast by people whom that day's preceding attendance check recorded as absent or on leave."""
     marks = current_marks(RawData(spark, source)).where(is_check() | is_vote())
     # The clock bounds this window: a person has at most one current mark per second and kind of roll call.
-    so_far = Window.partitionBy("person", "fecha").orderBy("hora", is_vote()).rowsBetween(Window.unboundedPreceding, 0)
-    check = F.last(F.when(is_check(), F.struct("hora", "resultado")), ignorenulls=True).over(so_far)
+    that_day = Window.partitionBy("person", day_of("held_at")).orderBy("held_at", is_vote())
+    so_far = that_day.rowsBetween(Window.unboundedPreceding, 0)
+    check = F.last(F.when(is_check(), F.struct("held_at", "resultado")), ignorenulls=True).over(so_far)
     return (
         marks.withColumn("check", check)
         .where(is_vote() & F.col("resultado").isin(*BALLOT_CODES) & F.col("check.resultado").isin("AUS", *LEAVE_CODES))
         .select(
             "person",
-            "fecha",
-            F.col("hora").alias("vote_time"),
+            day_of("held_at").cast("string").alias("fecha"),
+            time_of("held_at").alias("vote_time"),
             F.col("resultado").alias("vote"),
-            F.col("check.hora").alias("check_time"),
+            time_of("check.held_at").alias("check_time"),
             F.col("check.resultado").alias("check_result"),
         )
     )

@@ -4,10 +4,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curul.functions.measures import percentage
+from curul.functions.moments import day_of
 from curul.operators.cooccurrence import cooccurrence
 from curul.operators.joins import per_key
 from curul.operators.sequences import numbered, runs
-from curul.plans.plenary.roll_calls import BALLOT_CODES, ballots, current_marks, held_at
+from curul.plans.plenary.roll_calls import (
+    BALLOT_CODES,
+    VOTE,
+    ballots,
+    current_marks,
+    final_results,
+    held_at,
+    is_approved,
+    is_dated,
+    is_vote,
+)
 from curul.sources.raw import RawData
 from curul.sources.scratch import materialize
 
@@ -21,7 +32,7 @@ def group_cohesion(spark: SparkSession, source: str) -> DataFrame:
     return (
         _tallies(_group_ballots(spark, source))
         .where(decided >= MIN_BALLOTS_FOR_COHESION)
-        .groupBy("group_code", F.substring("vote", 1, 4).cast("int").alias("year"))
+        .groupBy("group_code", F.year("vote").alias("year"))
         .agg(
             F.count("*").alias("votes"),
             F.avg(F.abs(F.col("SI") - F.col("NO")) / decided).alias("cohesion"),
@@ -55,27 +66,44 @@ def group_agreement(spark: SparkSession, source: str) -> DataFrame:
 def group_membership_history(spark: SparkSession, source: str) -> DataFrame:
     """Derive each person's spells in parliamentary groups from their marks. A spell lasts until the next begins."""
     marks = current_marks(RawData(spark, source)).where(F.isnotnull("grupo_parlamentario"))
-    order = F.struct(held_at().alias("at"), "tipo")
-    spells = materialize(runs(marks, "person", "grupo_parlamentario", order, period=F.substring("fecha", 1, 7)))
-    return numbered(spells, "person", "first", F.to_date("first.at"), "spell").select(
+    order, month = F.struct("held_at", "tipo"), F.trunc(day_of("held_at"), "month")
+    spells = materialize(runs(marks, "person", "grupo_parlamentario", order, period=month))
+    return numbered(spells, "person", "first", day_of("first.held_at"), "spell").select(
         "person",
         F.col("spell").cast("int"),
         F.col("value").alias("group_code"),
-        F.col("first.at").alias("valid_from"),
-        F.col("next_first.at").alias("valid_to"),
+        F.col("first.held_at").alias("valid_from"),
+        F.col("next_first.held_at").alias("valid_to"),
         F.col("length").alias("marks"),
     )
 
 
+def decisive_absences(spark: SparkSession, source: str) -> DataFrame:
+    """Find rejected votes that would have passed had the absent members of the groups in favour turned up."""
+    raw = RawData(spark, source)
+    marks = current_marks(raw, VOTE, by="held_at").where(F.isnotnull("grupo_parlamentario"))
+    by_group = marks.withColumnsRenamed({"held_at": "vote", "grupo_parlamentario": "group_code"})
+    in_favour = _tallies(by_group, F.count_if(F.col("resultado") == "AUS").alias("absent")).where(_majority() == "SI")
+    missing = in_favour.groupBy("vote").agg(F.sum("absent").alias("absent_supporters"))
+    rejected = final_results(raw["acta_resultado"].where(is_vote() & is_dated())).where(~is_approved())
+    return (
+        rejected.withColumn("vote", held_at())
+        .join(missing, "vote")
+        .where(F.col("votos_si") + F.col("absent_supporters") >= F.col("quorum"))
+        .select("fecha", "hora", "votos_si", "quorum", "absent_supporters")
+    )
+
+
 def _group_ballots(spark: SparkSession, source: str) -> DataFrame:
     cast = ballots(RawData(spark, source)).where(F.isnotnull("grupo_parlamentario"))
     return cast.select("vote", F.col("grupo_parlamentario").alias("group_code"), "person", "resultado")
 
 
-def _tallies(cast: DataFrame) -> DataFrame:
-    """Per vote and group, the ballots ``cast`` and a column with the count of each code."""
+def _tallies(marks: DataFrame, *aggregates: Column) -> DataFrame:
+    """Per vote and group, the count of each ballot code, their sum as ``cast``, and any further aggregates."""
     per_code = (F.count_if(F.col("resultado") == code).alias(code) for code in BALLOT_CODES)
-    return per_key(cast, ["vote", "group_code"], F.count("*").alias("cast"), *per_code)
+    counts = per_key(marks, ["vote", "group_code"], *per_code, *aggregates)
+    return counts.withColumn("cast", sum(map(F.col, BALLOT_CODES)))
 
 
 def _majority() -> Column:

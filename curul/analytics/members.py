@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curul.functions.measures import or_zero, percentage
-from curul.operators.joins import with_match
+from curul.functions.measures import last_row, or_zero, percentage
+from curul.operators.joins import recode, with_match
 from curul.operators.sequences import top_rows
 from curul.plans.bills.status import laws
 from curul.plans.candidates.members import distinct_cv_ids, elected_members, identify, with_member
@@ -50,6 +50,25 @@ def most_absent_by_district(spark: SparkSession, source: str, places: int = 5, m
     return ranked.select("district", "place", "cv_id", "checks", "absences", "absence_percentage")
 
 
+def party_group_flows(spark: SparkSession, source: str) -> DataFrame:
+    """Count the members by the party that they were elected for and the parliamentary group they last sat in.
+
+    Outdated group codes are corrected. Members who never sat in a group have the group null.
+    """
+    raw = RawData(spark, source)
+    marks = current_marks(raw).where(F.isnotnull("grupo_parlamentario"))
+    per_person = marks.groupBy("person").agg(last_row("held_at", "tipo", "grupo_parlamentario").alias("seat"))
+    seats = (
+        identify(per_person, F.col("person"), raw, "mark_person")
+        .groupBy(F.col("congressperson_id").alias("hoja_vida_id"))
+        .agg(F.max("seat")["grupo_parlamentario"].alias("group_code"))
+    )
+    parties = elected_members(raw).groupBy("hoja_vida_id").agg(F.min("org_politica_nombre").alias("party"))
+    seated = parties.where(F.isnotnull("hoja_vida_id")).join(seats, "hoja_vida_id", "left")
+    corrected = recode(seated, "group_code", raw.sheets.corrections("group_code"))
+    return corrected.groupBy("party", "group_code").agg(F.count("*").alias("members"))
+
+
 def _count_marks(raw: RawData, marks: DataFrame, conditions: dict[str, Column]) -> DataFrame:
     """Per member, how many marks meet each named condition."""
     counts = (F.count_if(condition).alias(name) for name, condition in conditions.items())

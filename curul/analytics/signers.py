@@ -9,7 +9,7 @@ from curul.operators.cooccurrence import cooccurrence
 from curul.operators.joins import per_key, stack
 from curul.operators.pagerank import distinct_senders, pagerank
 from curul.plans.candidates.members import with_person
-from curul.plans.plenary.roll_calls import BALLOT_CODES, VOTE, current_marks
+from curul.plans.plenary.roll_calls import BALLOT_CODES, VOTE, current_marks, held_at
 from curul.sources.raw import RawData
 from curul.sources.scratch import materialize
 
@@ -54,8 +54,8 @@ def signer_vote_consistency(spark: SparkSession, source: str) -> DataFrame:
     """Show how people vote when the vote's subject cites a bill that they signed."""
     raw = RawData(spark, source)
     bills = raw["proyecto_ley"].select(F.col("numero_periodo").alias("bill_number"), F.col("id").alias("bill"))
-    links = citations(raw).join(bills, "bill_number").drop("bill_number")
-    marks = materialize(current_marks(raw, VOTE).select("fecha", "hora", "person", "resultado"))
+    links = citations(raw).join(bills, "bill_number").select(held_at(), "bill")
+    marks = materialize(current_marks(raw, VOTE).select("held_at", "person", "resultado"))
     sides = dict(zip(("supported", "opposed", "abstained"), BALLOT_CODES))
     per_side = (F.count_if(F.col("resultado") == code).alias(side) for side, code in sides.items())
     return (
@@ -72,15 +72,12 @@ def _marks_of_signers(links: DataFrame, marks: DataFrame, signed: DataFrame) ->
     Every link is followed from its smaller end, the bill's signers or the vote's marks. So neither a much cited bill
     with many signers nor a large vote on many bills multiplies its rows.
     """
-    vote = ["fecha", "hora"]
-    sized = materialize(
-        links.join(per_key(signed, ["bill"], F.count("*").alias("signers")), "bill").join(
-            per_key(marks, vote, F.count("*").alias("voters")), vote
-        )
-    )
+    per_bill = per_key(signed, ["bill"], F.count("*").alias("signers"))
+    per_vote = per_key(marks, ["held_at"], F.count("*").alias("voters"))
+    sized = materialize(links.join(per_bill, "bill").join(per_vote, "held_at"))
     fewer_signers = F.col("signers") <= F.col("voters")
     routes = [
-        sized.where(fewer_signers).join(signed, "bill").join(marks, [*vote, "person"]),
-        sized.where(~fewer_signers).join(marks, vote).join(signed, ["bill", "person"]),
+        sized.where(fewer_signers).join(signed, "bill").join(marks, ["held_at", "person"]),
+        sized.where(~fewer_signers).join(marks, "held_at").join(signed, ["bill", "person"]),
     ]
     return stack(route.select(marks.columns) for route in routes).distinct()

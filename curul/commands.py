@@ -1,16 +1,17 @@
-"""The commands that work on warehouse folders rather than on the raw tables."""
+"""The commands beside the jobs: bringing files in, and looking after a warehouse folder."""
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from curul.plans.intake import intake
 from curul.plans.snapshots import backup as backups
 from curul.plans.snapshots.inventory import describe_columns
 from curul.plans.snapshots.sync import publish_if_changed, refresh_if_changed
 from curul.sources.csv_files import load_csv
-from curul.sources.sqlite_files import read_sqlite
+from curul.sources.literals import literal_frame
 from curul.sources.warehouse import Warehouse
-from curul.sources.workbooks import read_sheet_exports
 
 
 def describe(spark: SparkSession, warehouse: str) -> DataFrame | str:
@@ -25,6 +26,22 @@ def read(spark: SparkSession, warehouse: str, table: str, version: int | None =
     return (store.current() if version is None else store.version(version))[table]
 
 
+def sql(spark: SparkSession, warehouse: str, query: str) -> DataFrame:
+    """Run a Spark SQL query on the published tables, all at one version."""
+    for name, table in Warehouse(spark, warehouse).current().items():
+        table.createOrReplaceTempView(f"`{name}`")
+    return spark.sql(query)
+
+
+def history(spark: SparkSession, warehouse: str, versions: int = 20) -> DataFrame:
+    """List the newest versions, with the tables that each changed and its notes, such as a failed stage."""
+    store = Warehouse(spark, warehouse)
+    newest = store.current().number
+    listed = [store.version(number) for number in range(newest, max(newest - versions, 0) - 1, -1)]
+    rows = [(now.number, now.changed_since(before), json.dumps(now.notes)) for now, before in zip(listed, listed[1:])]
+    return literal_frame(spark, rows, "version int, changed array<string>, notes string")
+
+
 def backup(spark: SparkSession, warehouse: str, folder: str, tables: Sequence[str] | None = None) -> str:
     """Copy published tables, by default all, into a new version of a backup folder."""
     made = backups.back_up(Warehouse(spark, warehouse).current(), Warehouse(spark, folder), tables)
@@ -58,4 +75,4 @@ def clear(spark: SparkSession, warehouse: str, tables: Sequence[str]) -> DataFra
     return backups.clear_tables(Warehouse(spark, warehouse), tables)
 
 
-COMMANDS = (describe, read, backup, restore, revert, publish, refresh, clear, load_csv, read_sqlite, read_sheet_exports)
+COMMANDS = (intake, load_csv, describe, read, sql, history, backup, restore, revert, publish, refresh, clear)

@@ -7,6 +7,9 @@ from curul.functions.columns import ColumnLike, as_column
 
 MONEY = "decimal(12,2)"
 
+_DATE = r"(?!0000)\d{4}-\d\d-\d\d"
+_TIME = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
+
 
 def matching(text: ColumnLike, pattern: str) -> Column:
     """The text if all of it matches the pattern, else null."""
@@ -15,12 +18,17 @@ def matching(text: ColumnLike, pattern: str) -> Column:
 
 def parse_date(text: ColumnLike) -> Column:
     """A real day written exactly ``yyyy-MM-dd``, from the year 0001."""
-    return matching(text, r"(?!0000)\d{4}-\d\d-\d\d").try_cast("date")
+    return matching(text, _DATE).try_cast("date")
 
 
 def parse_time(text: ColumnLike) -> Column:
     """A time of day written exactly ``HH:mm:ss``. It stays text, which sorts in time order."""
-    return matching(text, r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d")
+    return matching(text, _TIME)
+
+
+def parse_moment(date: ColumnLike, time: ColumnLike) -> Column:
+    """A readable date and a readable time of day as one timestamp without zone."""
+    return matching(F.concat(date, F.lit(" "), time), f"{_DATE} {_TIME}").try_cast("timestamp_ntz")
 
 
 def parse_month(text: ColumnLike) -> Column:

@@ -18,8 +18,8 @@ MIN_FUTURE_CHECKS = 5
 
 def absence_forecast(spark: SparkSession, source: str, training_ends: str = TRAINING_ENDS) -> DataFrame:
     """Forecast each person's absence rate as their past rate, shrunk towards that of the house (empirical Bayes)."""
-    past, absent = F.col("fecha") < training_ends, F.col("resultado") == "AUS"
-    odd_month = F.substring("fecha", 6, 2).try_cast("int") % 2 == 1
+    past, absent = F.col("held_at") < F.lit(training_ends).cast("timestamp_ntz"), F.col("resultado") == "AUS"
+    odd_month = F.month("held_at") % 2 == 1
     spans = {"past": past, "future": ~past, "odd": past & odd_month, "even": past & ~odd_month}
     records = materialize(
         current_marks(RawData(spark, source), ATTENDANCE)

@@ -32,6 +32,8 @@ SUPPORT_LEVELS = (2, 3, 4, 6, 8, 11, 16)
 
 # The share of a bill's words that is taken to come from its committee's topic rather than from common language.
 TOPICAL_SHARE = 0.2
+# A word tells of a committee if its uses there lie this many standard deviations above what chance would give.
+TELLING_DEVIATIONS = 3
 # Word weights are whole millionths, so that their sums do not depend on the order of adding.
 WEIGHT_SCALE = 1_000_000
 
@@ -114,7 +116,7 @@ def _dated_bills(raw: RawData, training_ends: str) -> DataFrame:
 
 
 def _words(text: Column) -> Column:
-    return F.array_remove(F.array_distinct(F.split(fold(F.coalesce(text, F.lit(""))), "[^a-z0-9]+")), "")
+    return F.array_remove(F.array_distinct(F.split(fold(F.coalesce(text, F.lit(""))), r"\W+")), "")
 
 
 def _passage_tokens() -> Column:
@@ -136,14 +138,19 @@ def _passage_pipeline() -> Pipeline:
 
 
 def _word_weights(training: DataFrame) -> DataFrame:
-    """What each ``word`` adds to the log-likelihood of a ``committee`` that has used it."""
+    """What each ``word`` adds to the log-likelihood of a ``committee`` that uses it more than chance explains.
+
+    Common words get no weight at all, so a bill meets a few rows of this table rather than one per word and committee.
+    """
     words = training.select(F.col("actual").alias("committee"), F.explode("words").alias("word"))
     uses = materialize(words.groupBy("word", "committee").count())
-    overall = uses.agg(F.sum("count")).scalar()
-    lift = (F.col("count") / F.col("in_committee")) / (F.col("of_word") / overall)
-    weight = F.when(F.col("word") == "", F.log("count")).otherwise(F.log1p(TOPICAL_SHARE / (1 - TOPICAL_SHARE) * lift))
+    count, is_prior = F.col("count"), F.col("word") == ""
+    expected = F.col("in_committee") * (F.col("of_word") / uses.agg(F.sum("count")).scalar())
+    telling = (count > 1) & (count - expected > TELLING_DEVIATIONS * F.sqrt(expected))
+    weight = F.when(is_prior, F.log(count)).otherwise(F.log1p(TOPICAL_SHARE / (1 - TOPICAL_SHARE) * count / expected))
     return materialize(
         uses.join(per_key(uses, ["committee"], F.sum("count").alias("in_committee")), "committee")
         .join(per_key(uses, ["word"], F.sum("count").alias("of_word")), "word")
+        .where(is_prior | telling)
         .select("word", "committee", F.round(weight * WEIGHT_SCALE).cast("bigint").alias("weight"))
     )

@@ -30,7 +30,7 @@ def ideal_points(spark: SparkSession, source: str, iterations: int = 4) -> DataF
         placed = _regress(on_votes, "person", F.col("side") - F.col("intercept"), with_intercept=False)
         people = materialize(placed.where(regular))
     return stack(
-        points.withColumnRenamed(kind, "item").select(F.lit(kind).alias("kind"), "*")
+        points.select(F.lit(kind).alias("kind"), F.col(kind).cast("string").alias("item"), "*").drop(kind)
         for kind, points in (("person", people), ("vote", _place_votes(cast, people)))
     )
 

@@ -179,16 +179,19 @@ def enforced(report: DataFrame, strict: bool, failed: Column | None = None) -> D
 def _key_counts(tables: Tables, keys: Sequence[Key]) -> DataFrame:
     """The ``rows`` per value of each key, which ``place`` identifies. A value with a null in it is null.
 
-    Values are held as arrays of text so that keys of all shapes go through one shuffle.
+    Values are held as text so that keys of all shapes go through one shuffle.
     """
 
     def values(place: int, key: Key) -> DataFrame:
-        parts = tables[key.table].select(F.array(*(value.cast("string") for value in key.values)).alias("parts"))
-        return parts.select(F.lit(place).alias("place"), "parts")
-
-    counts = stack(values(place, key) for place, key in enumerate(keys)).groupBy("place", "parts").count()
-    complete = F.forall("parts", lambda part: part.isNotNull())
-    return counts.select("place", F.when(complete, F.col("parts")).alias("key"), F.col("count").alias("rows"))
+        parts = (value.cast("string").alias(f"part_{position}") for position, value in enumerate(key.values))
+        return tables[key.table].select(F.lit(place).alias("place"), *parts)
+
+    rows = stack(values(place, key) for place, key in enumerate(keys))
+    filled = F.array_compact(F.array(*rows.columns[1:]))
+    complete = F.size(filled) == F.lit([len(key.names) for key in keys])[F.col("place")]
+    counts = rows.groupBy(*rows.columns).agg(F.count("*").alias("rows"))
+    # Naming the count keeps a later filter on the key from being pushed down and evaluated on every row.
+    return counts.select("place", F.when(complete & (F.col("rows") > 0), filled).alias("key"), "rows")
 
 
 def _describe(figures: DataFrame, constraints: Sequence[tuple[Key, str, str | None]]) -> DataFrame:

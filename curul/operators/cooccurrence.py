@@ -20,12 +20,13 @@ from curul.sources.scratch import materialize
 STRIPE_MEMBERS = 512
 GROUPS_PER_BUNDLE = 256
 ENTRIES_PER_BUNDLE = 16_384
+SMALL_GROUP = 8
 
 
 def cooccurrence(entries: DataFrame, min_shared: int = 1, stripe_members: int = STRIPE_MEMBERS) -> DataFrame:
     """All pairs of members, ``a`` before ``b``, that meet in at least ``min_shared`` groups.
 
-    ``entries`` has the non-null text columns ``group``, ``member`` and ``choice``, with one row per group and
+    ``entries`` has the non-null columns ``group``, ``member`` (text) and ``choice``, with one row per group and
     member and only a few different choices. It is read several times, so pass a stored frame. ``shared`` counts a
     pair's groups and ``agreed`` those in which both made the same choice.
     """
@@ -67,19 +68,25 @@ def _add_up(counts: DataFrame) -> DataFrame:
     return counts.groupBy("a", "b").agg(F.sum("shared").alias("shared"), F.sum("agreed").alias("agreed"))
 
 
-def _count_in_bundles(entries: DataFrame, stripe_members: int) -> DataFrame:
-    """Partial counts per bundle. A crowded group is in one bundle for every two of its stripes."""
+def _place_groups(entries: DataFrame, stripe_members: int) -> DataFrame:
+    """The ``bundle`` of each group with a pair in it, and the number of ``stripes`` that its members are cut into."""
     groups = entries.groupBy("group").agg(F.count("*").alias("size"), F.min(F.xxhash64("member")).alias("anchor"))
-    groups = groups.where(F.col("size") > 1)
     load = F.greatest(F.lit(1 / GROUPS_PER_BUNDLE), F.least("size", F.lit(2 * stripe_members)) / ENTRIES_PER_BUNDLE)
-    shards = per_key(groups, ["anchor"], F.ceil(F.sum(load)).alias("shards"))
-    placement = groups.join(shards, "anchor").select(
+    groups = groups.where(F.col("size") > 1).withColumn("load", load)
+    # Small groups have few pairs to save, and would mostly be alone with their anchor. They fill bundles together.
+    groups = groups.withColumn("anchor", F.when(F.col("size") > SMALL_GROUP, F.col("anchor")).otherwise(0))
+    shards = per_key(groups, ["anchor"], F.ceil(F.sum("load")).alias("shards"))
+    return groups.join(shards, "anchor").select(
         "group",
         F.xxhash64("anchor", F.pmod(F.xxhash64("group"), "shards")).alias("bundle"),
         F.ceil(F.col("size") / stripe_members).alias("stripes"),
     )
+
+
+def _count_in_bundles(entries: DataFrame, stripe_members: int) -> DataFrame:
+    """Partial counts per bundle. A crowded group is in one bundle for every two of its stripes."""
     placed = (
-        entries.join(materialize(placement), "group")
+        entries.join(materialize(_place_groups(entries, stripe_members)), "group")
         .withColumn("stripe", F.pmod(F.xxhash64("member"), "stripes"))
         .withColumn("facing", F.explode(F.sequence(F.lit(0), F.col("stripes") - 1)))
         .select(

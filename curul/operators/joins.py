@@ -1,7 +1,7 @@
 """Lookups and list tests that never add a row to the table they enrich.
 
-None of them forces a broadcast. Spark broadcasts the small side when it measures it to be small, and otherwise
-shuffles both sides and splits the partitions of hot keys (see :func:`per_key`).
+A side is broadcast only once it has been measured to be small. Otherwise Spark shuffles both sides and splits the
+partitions of hot keys (see :func:`per_key`).
 """
 
 from collections.abc import Callable, Iterable, Sequence
@@ -11,10 +11,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curul.functions.columns import ColumnLike, as_column
-from curul.sources.scratch import materialize
+from curul.sources.scratch import materialize_measured
 
 Keys = ColumnLike | Sequence[ColumnLike]
 
+MAX_BROADCAST_BYTES = 32 * 1024 * 1024
+
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, matched by column name; a column that a frame lacks is null."""
@@ -79,12 +81,17 @@ def prune(frame: DataFrame, key: ColumnLike, listed: DataFrame) -> DataFrame:
     return with_survival(frame, key, listed, "_survives").where("_survives").drop("_survives")
 
 
-def per_distinct(frame: DataFrame, values: DataFrame, derive: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Add columns that depend on one column only, computing them once for each of its values, null included.
+def per_distinct(
+    frame: DataFrame, values: DataFrame, derive: Callable[[DataFrame], DataFrame], max_bytes: int = MAX_BROADCAST_BYTES
+) -> DataFrame:
+    """``derive(frame)`` for a ``derive`` that adds columns which depend on one column only.
 
-    ``values`` holds that single column with at least the frame's values, and ``derive`` adds columns to it. A name
-    occurs in hundreds of marks, and making its slug costs several times more than joining to it.
+    ``values`` holds that single column with at least the frame's values. A name occurs in hundreds of marks, so its
+    slug is made once and broadcast. If the distinct values measure more than ``max_bytes``, every row is derived
+    where it lies instead, which costs less than shuffling the frame to meet them.
     """
     (column,) = values.columns
-    derived = materialize(derive(values.distinct()).withColumnRenamed(column, "_distinct"))
-    return frame.join(derived, F.col(column).eqNullSafe(F.col("_distinct")), "left").drop("_distinct")
+    derived, size = materialize_measured(derive(values.distinct()).withColumnRenamed(column, "_distinct"))
+    if size > max_bytes:
+        return derive(frame)
+    return frame.join(F.broadcast(derived), F.col(column).eqNullSafe(F.col("_distinct")), "left").drop("_distinct")

@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curul.functions.measures import last_row
-from curul.functions.parsing import parse_date, parse_time
+from curul.functions.moments import day_of, time_of
+from curul.functions.parsing import parse_moment
 from curul.plans.candidates.members import with_person
 from curul.sources.raw import RawData
 
@@ -18,7 +19,7 @@ VOTE = "votacion"
 
 ROLL_CALL = ("tipo", "fecha", "hora")
 # The most selective column comes first, because sorting compares only that one quickly.
-MARK_KEY = ("hora", "person", "fecha", "tipo")
+MARK_KEY = ("held_at", "person", "tipo")
 DELIVERY_ORDER = ("recibido", "resultado", "grupo_parlamentario")
 
 BALLOT_CODES = ("SI", "NO", "ABST")
@@ -38,7 +39,7 @@ def is_vote() -> Column:
 
 def is_dated() -> Column:
     """Whether the roll call's date and time can both be read."""
-    return parse_date("fecha").isNotNull() & parse_time("hora").isNotNull()
+    return held_at().isNotNull()
 
 
 def is_approved() -> Column:
@@ -47,34 +48,44 @@ def is_approved() -> Column:
 
 
 def held_at() -> Column:
-    """The date and time of a dated roll call."""
-    return F.concat_ws(" ", "fecha", "hora").try_cast("timestamp_ntz")
+    """When the roll call was held; null unless it :func:`is_dated`."""
+    return parse_moment("fecha", "hora").alias("held_at")
 
 
-def delivered_marks(raw: RawData, kind: str | None = None) -> DataFrame:
-    """Every delivery of a mark that has a readable date and time and a ``person``, optionally of one kind only."""
-    wanted = F.col("tipo") == kind if kind else F.lit(True)
-    marks = with_person(raw.spread("acta_congresista", "fecha").where(wanted), raw["acta_congresista"].where(wanted))
-    # As one condition on the joined row, the date patterns, which drop hardly anything, run after the spreading.
-    return marks.where(F.length(F.when(is_dated(), F.col("person"))) > 0)
+def as_written() -> list[Column]:
+    """The ``fecha`` and ``hora`` that ``held_at`` was read from."""
+    return [day_of("held_at").cast("string").alias("fecha"), time_of("held_at").alias("hora")]
 
 
-def latest_marks(deliveries: DataFrame, *aggregates: Column) -> DataFrame:
-    """The last of the deliveries of each roll call and person, with any further aggregates over them."""
-    latest = deliveries.groupBy(*MARK_KEY).agg(last_row(*DELIVERY_ORDER).alias("mark"), *aggregates)
-    further = latest.columns[len(MARK_KEY) + 1 :]
-    return latest.select(*ROLL_CALL, "person", "mark.resultado", "mark.grupo_parlamentario", "mark.recibido", *further)
+def delivered_marks(raw: RawData, kind: str | None = None, by: str = "person") -> DataFrame:
+    """The :data:`MARK_KEY` and ``delivery`` of every row of marks, optionally of one kind only.
 
+    ``by`` is the part of the key that the caller groups by next. A row without a readable date, time or name has a
+    null ``delivery``, which aggregates skip; a filter would make Spark work out the slug and the time twice.
+    """
+    marks = raw["acta_congresista"]
+    if kind:
+        marks = marks.where(F.col("tipo") == kind).withColumn("tipo", F.lit(kind))
+    keyed = raw.spread("acta_congresista", by, rows=with_person(marks).withColumn("held_at", held_at()))
+    usable = F.isnotnull("held_at") & (F.col("person") != "")
+    return keyed.select(*MARK_KEY, F.when(usable, F.struct(*DELIVERY_ORDER)).alias("delivery"))
 
-def current_marks(raw: RawData, kind: str | None = None) -> DataFrame:
-    """One mark per roll call and person, optionally of one kind only."""
-    return latest_marks(delivered_marks(raw, kind))
+
+def latest_marks(deliveries: DataFrame) -> DataFrame:
+    """The last of the :func:`delivered_marks` of each roll call and person."""
+    latest = deliveries.groupBy(*MARK_KEY).agg(F.max("delivery").alias("mark"))
+    return latest.where(F.isnotnull("mark")).select(*MARK_KEY, "mark.*")
+
+
+def current_marks(raw: RawData, kind: str | None = None, by: str = "person") -> DataFrame:
+    """One mark per roll call and person. The arguments are those of :func:`delivered_marks`."""
+    return latest_marks(delivered_marks(raw, kind, by))
 
 
 def ballots(raw: RawData) -> DataFrame:
-    """The current marks that vote for, vote against or abstain, with ``vote``, the date and time as one text."""
-    cast = current_marks(raw, VOTE).where(F.col("resultado").isin(*BALLOT_CODES))
-    return cast.withColumn("vote", F.concat_ws(" ", "fecha", "hora"))
+    """The current marks that vote for, vote against or abstain. ``vote`` is when the vote was held."""
+    cast = current_marks(raw, VOTE, by="held_at").where(F.col("resultado").isin(*BALLOT_CODES))
+    return cast.withColumnRenamed("held_at", "vote")
 
 
 def final_results(results: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from curul.functions.measures import last_row, or_zero
 from curul.functions.parsing import parse_money
 from curul.operators.joins import stack
-from curul.plans.plenary.roll_calls import ATTENDANCE, ROLL_CALL, VOTE, current_marks, is_check, is_dated
+from curul.plans.plenary.roll_calls import ATTENDANCE, VOTE, as_written, current_marks, held_at, is_check
 from curul.sources.raw import RawData
 
 
@@ -19,13 +19,13 @@ def tally_reconciliation(spark: SparkSession, source: str) -> DataFrame:
     figure = F.when(is_check(), F.col("presentes")).otherwise(F.col("votos_si")).alias("figure")
     counted = F.col("resultado") == F.when(is_check(), "PRE").otherwise("SI")
     accounts = [
-        raw["acta_resultado"].groupBy(*ROLL_CALL).agg(last_row("recibido", figure)["figure"].alias("official")),
-        raw["acta_grupo"].distinct().groupBy(*ROLL_CALL).agg(F.sum(figure).alias("from_groups")),
-        current_marks(raw).groupBy(*ROLL_CALL).agg(F.count_if(counted).alias("from_marks")),
+        raw["acta_resultado"].groupBy("tipo", held_at()).agg(last_row("recibido", figure)["figure"].alias("official")),
+        raw["acta_grupo"].distinct().groupBy("tipo", held_at()).agg(F.sum(figure).alias("from_groups")),
+        current_marks(raw, by="held_at").groupBy("tipo", "held_at").agg(F.count_if(counted).alias("from_marks")),
     ]
     side_by_side = (
         stack(accounts)
-        .groupBy(*ROLL_CALL)
+        .groupBy("tipo", "held_at")
         .agg(
             F.max("official").alias("official"),
             F.max("from_groups").alias("from_groups"),
@@ -33,7 +33,9 @@ def tally_reconciliation(spark: SparkSession, source: str) -> DataFrame:
         )
     )
     agreed = (F.col("official") == F.col("from_groups")) & (F.col("from_groups") == F.col("from_marks"))
-    return side_by_side.where(F.col("tipo").isin(ATTENDANCE, VOTE) & is_dated() & ~agreed.eqNullSafe(True))
+    considered = F.col("tipo").isin(ATTENDANCE, VOTE) & F.isnotnull("held_at")
+    disputed = side_by_side.where(considered & ~agreed.eqNullSafe(True))
+    return disputed.select("tipo", *as_written(), "official", "from_groups", "from_marks")
 
 
 def asset_discrepancies(spark: SparkSession, source: str, factor: int = 2) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from curul.operators.changes import count_changes, same_rows
 from curul.operators.joins import stack
-from curul.plans.plenary.roll_calls import DELIVERY_ORDER, MARK_KEY, ROLL_CALL, delivered_marks, latest_marks
+from curul.plans.plenary.roll_calls import MARK_KEY, as_written, delivered_marks, latest_marks
 from curul.plans.snapshots.inventory import counted_rows
 from curul.sources.literals import literal_frame
 from curul.sources.raw import RawData
@@ -16,14 +16,17 @@ from curul.sources.warehouse import Warehouse
 REFRESH_REPORT = "table_name string, rows_before bigint, added bigint, removed bigint, action string, rows_after bigint"
 
 
-def plenary_snapshot(raw: RawData, delivered: Column | None = None) -> dict[str, DataFrame]:
-    """The plenary tables as they are shared, with current marks only, from the deliveries that meet a condition."""
-    delivered = F.lit(True) if delivered is None else delivered
-    marks = latest_marks(delivered_marks(raw).where(delivered))
+def plenary_snapshot(raw: RawData, before: str | None = None) -> dict[str, DataFrame]:
+    """The plenary tables as they are shared, with current marks only; optionally as they stood ``before`` a time."""
+
+    def known(rows: DataFrame, received: str = "recibido") -> DataFrame:
+        return rows.where(F.col(received) < F.lit(before).cast("timestamp_ntz")) if before else rows
+
+    marks = latest_marks(known(delivered_marks(raw, by="held_at"), "delivery.recibido"))
     return {
-        "acta_congresista": marks.select(*ROLL_CALL, "person", "resultado"),
-        "acta_grupo": raw["acta_grupo"].where(delivered),
-        "acta_resultado": raw["acta_resultado"].where(delivered),
+        "acta_congresista": marks.select("tipo", *as_written(), "person", "resultado"),
+        "acta_grupo": known(raw["acta_grupo"]),
+        "acta_resultado": known(raw["acta_resultado"]),
         "plenos": raw["plenos"],
     }
 
@@ -69,8 +72,8 @@ def snapshot_diff(spark: SparkSession, source: str, since: str = "2025-01-01") -
 
     Both states of a mark come out of one aggregate, so the table is read and shuffled once.
     """
-    delivery = F.struct(*DELIVERY_ORDER)
-    known_before = F.col("recibido") < F.lit(since).cast("timestamp_ntz")
+    delivery = F.col("delivery")
+    known_before = delivery["recibido"] < F.lit(since).cast("timestamp_ntz")
     states = (
         delivered_marks(RawData(spark, source))
         .groupBy(*MARK_KEY)
@@ -78,4 +81,4 @@ def snapshot_diff(spark: SparkSession, source: str, since: str = "2025-01-01") -
     )
     changed = states.where(~F.col("added").dropFields("recibido").eqNullSafe(F.col("removed").dropFields("recibido")))
     sides = changed.unpivot(list(MARK_KEY), ["added", "removed"], "change", "mark").where(F.isnotnull("mark"))
-    return sides.select("change", *ROLL_CALL, "person", "mark.grupo_parlamentario", "mark.resultado")
+    return sides.select("change", "tipo", *as_written(), "person", "mark.grupo_parlamentario", "mark.resultado")

@@ -6,6 +6,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from curul.functions.columns import ColumnLike
 from curul.sources.folders import Folder
 from curul.sources.workbooks import Workbooks
 
@@ -56,9 +57,9 @@ SCHEMAS = {
     "hoja_fila": "libro string, hoja string, fila int, celdas array<string>",
 }
 
-# Below the first size a table is not worth a shuffle; from the second, per core, Spark splits the scan itself.
+# Below the first size a table is not worth a shuffle; above the second, Spark splits the scan well enough itself.
 MIN_SPREAD_BYTES = 256 * 1024
-SPLIT_BYTES = 2 * 1024 * 1024
+MAX_SPREAD_BYTES = 8 * 1024 * 1024
 
 
 class RawData(Mapping[str, DataFrame]):
@@ -89,14 +90,14 @@ class RawData(Mapping[str, DataFrame]):
         """The lines of one side file: ``electos``, ``experiencia``, ``sentencias`` or ``data_ec``."""
         return self["antecedente"].where(F.col("archivo") == name)
 
-    def spread(self, name: str, *keys: str) -> DataFrame:
-        """The table, dealt out over all cores by the keys if it is stored too compactly to keep them busy.
+    def spread(self, name: str, *keys: ColumnLike, rows: DataFrame | None = None) -> DataFrame:
+        """The table, or ``rows`` made from it, dealt out by the keys if it is too compact to keep the cores busy.
 
         A few megabytes of Parquet hold a million marks but make a single task. A table that is large enough to be
         scanned in parallel is returned as it is, so this never adds a shuffle of large data.
         """
-        table, cores = self[name], self.spark.sparkContext.defaultParallelism
-        if len(table.inputFiles()) >= cores:
-            return table
-        compact = MIN_SPREAD_BYTES <= self._folder.size_of(f"{name}.parquet") < cores * SPLIT_BYTES
-        return table.repartition(cores, *keys) if compact else table
+        rows, cores = self[name] if rows is None else rows, self.spark.sparkContext.defaultParallelism
+        if len(self[name].inputFiles()) >= cores:
+            return rows
+        compact = MIN_SPREAD_BYTES <= self._folder.size_of(f"{name}.parquet") <= MAX_SPREAD_BYTES
+        return rows.repartition(cores, *keys) if compact else rows

@@ -54,7 +54,12 @@ def materialize(frame: DataFrame) -> DataFrame:
     This cuts the lineage, survives the loss of any executor, and tells the planner the true size of the rows,
     so that it broadcasts them exactly when they are small.
     """
+    return materialize_measured(frame)[0]
+
+
+def materialize_measured(frame: DataFrame) -> tuple[DataFrame, int]:
+    """:func:`materialize` the frame, and also return how many bytes it takes."""
     spark = frame.sparkSession
     path = scratch_folder(spark)
     frame.write.mode("append").parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return spark.read.schema(frame.schema).parquet(path), Folder(spark, path).size_of("")

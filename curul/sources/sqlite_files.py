@@ -6,29 +6,25 @@ from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, StructType
-
-from curul.functions.columns import named
+from pyspark.sql.types import StringType, StructField, StructType
 
 ROWS_PER_BATCH = 10_000
 
 
-def read_sqlite(spark: SparkSession, path: str, table: str, schema: str, tasks: int | None = None) -> DataFrame:
-    """Read the schema's columns of a table, each task scanning its own range of row ids.
+def read_sqlite(spark: SparkSession, path: str, table: str, row_ids_per_task: int = 1_000_000) -> DataFrame:
+    """Read a table, each task scanning its own range of row ids. All columns are text, as SQLite enforces no types.
 
-    The file must lie on a volume that all executors mount at ``path``. SQLite does not enforce types, so values are
-    fetched as text and cast by Spark; arrays and other nested values are read as JSON.
+    The file must lie on a volume that all executors mount at ``path``.
     """
-    address = f"{Path(path).resolve().as_uri()}?mode=ro"
-    columns = StructType.fromDDL(schema)
-    source = _quoted(table)
+    address, source = f"{Path(path).resolve().as_uri()}?mode=ro", _quoted(table)
     with closing(sqlite3.connect(address, uri=True)) as database:
         first, last = (database.execute(f"SELECT {end}(rowid) FROM {source}").fetchone()[0] for end in ("min", "max"))
+        columns = [name for (name,) in database.execute("SELECT name FROM pragma_table_info(?)", [table])]
     first, last = first or 0, last or 0
-    tasks = tasks or spark.sparkContext.defaultParallelism
+    # Row ids may be sparse, so their range alone must not decide the number of tasks.
+    tasks = min((last - first) // row_ids_per_task + 1, spark.sparkContext.defaultParallelism)
     width = (last - first) // tasks + 1
-    texts = ", ".join(f"CAST({source}.{_quoted(name)} AS TEXT)" for name in columns.names)
+    texts = ", ".join(f"CAST({_quoted(name)} AS TEXT)" for name in columns)
     query = f"SELECT {texts} FROM {source} WHERE rowid BETWEEN ? AND ?"
 
     def scan(batches):
@@ -36,18 +32,10 @@ def read_sqlite(spark: SparkSession, path: str, table: str, schema: str, tasks:
             for start in (start for batch in batches for start in batch["id"].to_pylist()):
                 cursor = database.execute(query, (start, min(start + width - 1, last)))
                 while rows := cursor.fetchmany(ROWS_PER_BATCH):
-                    yield pa.record_batch([pa.array(values, pa.string()) for values in zip(*rows)], columns.names)
-
-    as_text = StructType()
-    for name in columns.names:
-        as_text.add(name, "string")
-    typed = (
-        named(column.name).cast(column.dataType)
-        if isinstance(column.dataType, AtomicType)
-        else F.from_json(named(column.name), column.dataType, {"mode": "FAILFAST"})
-        for column in columns
-    )
-    return spark.range(first, last + 1, width, tasks).mapInArrow(scan, as_text).select(*typed).toDF(*columns.names)
+                    yield pa.record_batch([pa.array(values, pa.string()) for values in zip(*rows)], columns)
+
+    as_text = StructType([StructField(name, StringType()) for name in columns])
+    return spark.range(first, last + 1, width, tasks).mapInArrow(scan, as_text)
 
 
 def _quoted(name: str) -> str:

@@ -10,19 +10,22 @@ import json
 import re
 import threading
 from collections import Counter
-from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import asdict, dataclass, field
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from curul.sources.folders import Folder, OwnFolder
 from curul.sources.scratch import scratch_folder
 
 PARALLEL_WRITES = 8
+# A folder's name starts with this much of its table's name, for people who browse the files.
+LABEL_LENGTH = 64
 
 _PARTITION = "_partition"
 _COMMIT_LOCK = threading.Lock()
@@ -69,6 +72,10 @@ class Version(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return len(self.files)
 
+    def changed_since(self, earlier: "Version") -> list[str]:
+        """The tables that were added, replaced or withdrawn between an earlier version and this one."""
+        return sorted(name for name in {*self, *earlier} if self.files.get(name) != earlier.files.get(name))
+
     def verify(self) -> None:
         """Raise ``FileNotFoundError`` if a folder of this version has been lost."""
         for name, files in self.files.items():
@@ -127,7 +134,7 @@ class Warehouse:
         """Make tables that were written since ``base`` visible. Other jobs may have published other tables since."""
 
         def change(now: Version) -> tuple[dict, dict, dict]:
-            overtaken = [name for name in files if now.files.get(name) != base.files.get(name)]
+            overtaken = [name for name in now.changed_since(base) if name in files]
             if overtaken:
                 raise ConcurrentChange(f"another job published {overtaken} while this one was writing them")
             return {**now.files, **files}, dict(notes), {**now.batches, **batches}
@@ -220,12 +227,16 @@ class Draft(Mapping[str, DataFrame]):
         """Add rows to a table, creating it if need be."""
         self.write(name, frame, partition, keep=self.partitions(name))
 
-    def write_split(self, names: Iterable[str], frame: DataFrame, table: Column) -> None:
-        """Replace several tables of one shape in a single pass; ``table`` gives one of the names for each row."""
-        names = list(names)
-        written = self._start(names[0], frame.withColumn(_PARTITION, table))
-        for name in names:
-            self._pending[name] = lambda name=name: written.result().only([name])
+    def write_split(self, frame: DataFrame, column: str, tables: Mapping[str, str], rest: str) -> None:
+        """Replace several tables of one shape in a single pass.
+
+        ``tables`` names the table for each value of the column; rows with any other value go to the table ``rest``.
+        """
+        # The writer sorts its rows by partition, and sorts numbers much faster than names.
+        place = F.coalesce(F.array_position(F.lit(list(tables)), F.col(column)), F.lit(0))
+        written = self._start("_".join(tables.values()), frame.withColumn(_PARTITION, place))
+        for number, name in enumerate([rest, *tables.values()]):
+            self._pending[name] = lambda number=number: written.result().only([str(number)])
 
     def wait(self) -> dict[str, TableFiles]:
         """Wait for all writes so far, raising the error of one that failed."""
@@ -250,7 +261,8 @@ class Draft(Mapping[str, DataFrame]):
         return self._pending[name]() if name in self._pending else self.base.files[name]
 
     def _start(self, name: str, frame: DataFrame) -> Future:
-        folder = self.warehouse.folder.reserve("data/" + (re.sub("[^A-Za-z0-9]+", "_", name).strip("_") or "table"))
+        label = re.sub("[^A-Za-z0-9]+", "_", name)[:LABEL_LENGTH].strip("_") or "table"
+        folder = self.warehouse.folder.reserve(f"data/{label}")
         self._own_folders.append(folder)
         return self._pool.submit(inheritable_thread_target(self.warehouse.spark)(self._store), frame, folder)
 

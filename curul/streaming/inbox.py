@@ -1,12 +1,14 @@
 """The folder in which deliveries arrive, and filling it from the archive."""
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from curul.functions.moments import day_of
 from curul.operators.joins import stack
 from curul.sources.raw import SCHEMAS, RawData
 from curul.sources.warehouse import Warehouse
@@ -16,7 +18,7 @@ BACKFILL_BATCHES = 3
 
 @dataclass(frozen=True)
 class Inbox:
-    """New Parquet files of a raw table appear anywhere below ``<folder>/<table>``.
+    """New Parquet files of a raw table appear anywhere below ``<folder>/<table>.parquet``.
 
     With an ``interval`` such as "1 minute" a job keeps running; without, it takes what is there and stops.
     """
@@ -31,7 +33,7 @@ class Inbox:
         reader = self.spark.readStream.schema(SCHEMAS[table]).option("recursiveFileLookup", True)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        return reader.parquet(f"{self.folder}/{table}")
+        return reader.parquet(f"{self.folder}/{table}.parquet")
 
     @property
     def trigger(self) -> dict:
@@ -42,42 +44,42 @@ class Inbox:
 Job = Callable[[Inbox, Warehouse], StreamingQuery]
 
 
-def received_micros() -> Column:
-    """``recibido`` in microseconds since 1970, whatever the session's time zone."""
-    elapsed = F.col("recibido") - F.lit("1970-01-01").cast("timestamp_ntz")
-    return (elapsed.cast("decimal(18,6)") * 1_000_000).cast("bigint")
+def backfill(
+    job: Job, name: str, tables: Sequence[str], source: str, warehouse: Warehouse, batches: int, in_order: bool = False
+) -> None:
+    """Feed archived tables to a streaming job in several batches. A backfill that was stopped resumes where it was.
 
-
-def backfill(job: Job, name: str, tables: Sequence[str], source: str, warehouse: Warehouse, batches: int) -> None:
-    """Feed archived tables to a streaming job in order of delivery, through the inbox ``streams/<name>/inbox``.
-
-    The archive is cut once into spans of equal length. Each span is moved to the inbox and consumed before the
-    next, so a backfill that was stopped resumes where it was, and the job can go on from that inbox afterwards.
+    An archive of enough files is itself the inbox. Any other, or one that the job needs ``in_order`` of delivery, is
+    cut once into spans of equal length. Each span is moved to ``streams/<name>/inbox`` and consumed before the next.
     """
-    folder, home = warehouse.folder, f"streams/{name}"
+    raw, folder, home = RawData(warehouse.spark, source), warehouse.folder, f"streams/{name}"
     if not folder.exists(f"{home}/backlog"):
+        files = min(len(raw[table].inputFiles()) for table in tables)
+        if files >= max(batches, 2) and not in_order:
+            job(Inbox(raw.spark, source, files_per_batch=math.ceil(files / batches)), warehouse).awaitTermination()
+            return
         staging = folder.reserve(f"{home}/staging")
-        _cut_by_delivery(RawData(warehouse.spark, source), tables, batches, staging.path)
+        _cut_by_delivery(raw, tables, batches, staging.path)
         folder.move(staging.name, f"{home}/backlog")
     for table in tables:
-        folder.make(f"{home}/inbox/{table}")
+        folder.make(f"{home}/inbox/{table}.parquet")
 
     waiting = {table: folder.names_in(f"{home}/backlog/{table}") for table in tables}
     spans = sorted({entry for entries in waiting.values() for entry in entries if entry.startswith("span=")})
     for span in spans or [None]:
         for table in tables:
             if span in waiting[table]:
-                folder.move(f"{home}/backlog/{table}/{span}", f"{home}/inbox/{table}/{span}")
-        job(Inbox(warehouse.spark, folder.path_of(f"{home}/inbox")), warehouse).awaitTermination()
+                folder.move(f"{home}/backlog/{table}/{span}", f"{home}/inbox/{table}.parquet/{span}")
+        job(Inbox(raw.spark, folder.path_of(f"{home}/inbox")), warehouse).awaitTermination()
 
 
 def _cut_by_delivery(raw: RawData, tables: Sequence[str], batches: int, path: str) -> None:
-    times = stack(raw[table].select(received_micros().alias("time")) for table in tables)
-    first, last = times.agg(F.min("time"), F.max("time")).first()
+    day = F.unix_date(day_of("recibido"))
+    first, last = stack(raw[table].select("recibido") for table in tables).agg(F.min(day), F.max(day)).first()
     for table in tables:
         if first is None:
             # One empty delivery lets the job create its tables.
             raw[table].write.parquet(f"{path}/{table}/span=0")
             continue
-        span = F.format_string("%06d", F.floor((received_micros() - first) / ((last - first) // batches + 1)))
-        raw.spread(table, "recibido").withColumn("span", span).write.partitionBy("span").parquet(f"{path}/{table}")
+        span = F.lpad(F.floor((day - first) / ((last - first) // batches + 1)).cast("string"), 6, "0")
+        raw.spread(table, day).withColumn("span", span).write.partitionBy("span").parquet(f"{path}/{table}")

@@ -4,22 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from curul.functions.measures import percentage
+from curul.functions.measures import last_row, percentage
+from curul.functions.moments import month_of
 from curul.functions.parsing import parse_month
 from curul.functions.text import person_slug
 from curul.plans.candidates.members import with_person
-from curul.plans.plenary.roll_calls import (
-    DELIVERY_ORDER,
-    LEAVE_CODES,
-    MARK_KEY,
-    OTHER_CODES,
-    is_check,
-    is_dated,
-    latest_marks,
-)
+from curul.plans.plenary.roll_calls import DELIVERY_ORDER, LEAVE_CODES, OTHER_CODES, ROLL_CALL, is_check, is_dated
 from curul.sources.warehouse import Draft, Warehouse
 from curul.streaming.inbox import BACKFILL_BATCHES, Inbox, backfill
-from curul.streaming.sink import append_rows, merge_partitions, month_of, partitions_of, write_stream
+from curul.streaming.sink import append_rows, merge_partitions, partitions_of, write_stream
 
 
 def start_attendance_metrics(inbox: Inbox, warehouse: Warehouse) -> StreamingQuery:
@@ -52,16 +45,19 @@ def start_attendance_metrics(inbox: Inbox, warehouse: Warehouse) -> StreamingQue
 
 def start_marks_upsert(inbox: Inbox, warehouse: Warehouse) -> StreamingQuery:
     """Keep one ``current_mark`` per person and roll call, by month; unusable rows go to ``rejected_mark``."""
-    month = parse_month("fecha")
+    key, month = (*ROLL_CALL, "person"), parse_month("fecha")
 
     def latest(deliveries: DataFrame) -> DataFrame:
-        return latest_marks(deliveries, F.sum("deliveries").alias("deliveries"))
+        # The most selective column comes first, because sorting compares only that one quickly.
+        marks = deliveries.groupBy("hora", "person", "fecha", "tipo")
+        merged = marks.agg(last_row(*DELIVERY_ORDER).alias("mark"), F.sum("deliveries").alias("deliveries"))
+        return merged.select(*key, "mark.resultado", "mark.grupo_parlamentario", "mark.recibido", "deliveries")
 
     def store(batch: DataFrame, draft: Draft) -> None:
         reason = F.when(~is_dated(), "bad_date_or_time").when(F.col("person") == "", "no_name")
         marks = with_person(batch).withColumn("reason", reason)
         append_rows(draft, "rejected_mark", marks.where(F.isnotnull("reason")).drop("person"), month_of("recibido"))
-        usable = marks.where(F.isnull("reason")).select(*MARK_KEY, *DELIVERY_ORDER, F.lit(1).alias("deliveries"))
+        usable = marks.where(F.isnull("reason")).select(*key, *DELIVERY_ORDER, F.lit(1).alias("deliveries"))
         merge_partitions(draft, "current_mark", usable, month, partitions_of(batch, month), latest)
 
     return write_stream(inbox.read("acta_congresista"), "current_mark", inbox, warehouse, store)

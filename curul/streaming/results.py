@@ -4,11 +4,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from curul.functions.moments import month_of, seconds_since_1970
 from curul.functions.parsing import parse_date, parse_month
 from curul.plans.plenary.roll_calls import ROLL_CALL, final_results, is_approved, is_dated, is_vote
 from curul.sources.warehouse import Draft, Warehouse
-from curul.streaming.inbox import BACKFILL_BATCHES, Inbox, backfill, received_micros
-from curul.streaming.sink import append_rows, merge_partitions, month_of, partitions_of, write_stream
+from curul.streaming.inbox import BACKFILL_BATCHES, Inbox, backfill
+from curul.streaming.sink import append_rows, merge_partitions, partitions_of, write_stream
 
 MATCH_WITHIN_SECONDS = 3600
 
@@ -52,9 +53,8 @@ def start_roll_call_match(inbox: Inbox, warehouse: Warehouse, lateness: str = "1
     """
 
     def timed(table: str, side: str) -> DataFrame:
-        rows = inbox.read(table).withColumns(
-            {f"{side}_time": F.timestamp_micros(received_micros()), f"{side}_row": F.col("_metadata.row_index")}
-        )
+        event_time = F.timestamp_seconds(seconds_since_1970("recibido"))
+        rows = inbox.read(table).withColumns({f"{side}_time": event_time, f"{side}_row": F.col("_metadata.row_index")})
         names = {"recibido": f"{side}_received", "presentes": f"{side}_present"}
         return rows.withColumnsRenamed(names).withWatermark(f"{side}_time", lateness)
 
@@ -101,6 +101,6 @@ def stream_roll_call_match(
     spark: SparkSession, source: str, target: str | None = None, batches: int = BACKFILL_BATCHES
 ) -> DataFrame:
     """Stream the archived group totals and roll call totals into the pairs that were delivered together."""
-    warehouse = Warehouse(spark, target)
-    backfill(start_roll_call_match, "roll_call_match", ["acta_grupo", "acta_resultado"], source, warehouse, batches)
+    warehouse, tables = Warehouse(spark, target), ["acta_grupo", "acta_resultado"]
+    backfill(start_roll_call_match, "roll_call_match", tables, source, warehouse, batches, in_order=True)
     return warehouse.read("roll_call_match")

@@ -3,10 +3,8 @@
 from collections.abc import Callable, Collection
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from curul.functions.columns import ColumnLike, as_column
 from curul.sources.literals import collect_settings
 from curul.sources.scratch import scratch_scope
 from curul.sources.warehouse import Draft, Warehouse
@@ -46,11 +44,6 @@ def write_stream(
     return writer.trigger(**inbox.trigger).foreachBatch(store_once).start()
 
 
-def month_of(moment: ColumnLike) -> Column:
-    """The ``yyyy-MM`` of a date or of a time without zone, which is how streamed tables are partitioned."""
-    return F.substring(as_column(moment).cast("date").cast("string"), 1, 7)
-
-
 def partitions_of(rows: DataFrame, partition: Column) -> set[str]:
     """The partitions, such as months, that the rows fall into."""
     return {row[0] for row in collect_settings(rows.select(partition).distinct())}

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from curul.functions.moments import month_of
 from curul.functions.parsing import parse_date, parse_month
 from curul.functions.text import slugify
 from curul.operators.joins import lookup, stack, with_match
@@ -15,7 +16,7 @@ from curul.sources.raw import RawData
 from curul.sources.scratch import materialize
 from curul.sources.warehouse import Draft, Warehouse
 from curul.streaming.inbox import BACKFILL_BATCHES, Inbox, backfill
-from curul.streaming.sink import append_rows, merge_partitions, month_of, partitions_of, write_stream
+from curul.streaming.sink import append_rows, merge_partitions, partitions_of, write_stream
 
 STEP_COLUMNS = ("proyecto_ley_id", "fecha", "detalle", "comision", "estado")
 STEP_TABLES = ("ingested_step", "rejected_step")

@@ -7,6 +7,9 @@ import pytest
 from curul.analytics.estimates import PERCENTILES, approx_active_people, approx_asset_quantiles
 from curul.definitions import expand
 from tests.comparison import rows_of, run_sql
+from tests.side_by_side import side_by_side
+
+pytestmark = side_by_side
 
 ACTIVE_PEOPLE = """
     SELECT group_code, year, count(*), count(DISTINCT person)
@@ -18,12 +21,9 @@ DECLARED_VALUES = """
     WHERE seccion IN ('ingreso', 'bien_mueble', 'bien_inmueble') AND valor IS NOT NULL GROUP BY ALL"""
 
 
-@pytest.fixture(params=["sample", "odd", "blank"])
-def source(request) -> str:
-    return request.getfixturevalue(request.param)
-
-
-def test_people_are_counted_to_within_five_percent(spark, source):
+@pytest.mark.parametrize("tables", ["sample", "odd", "blank"])
+def test_people_are_counted_to_within_five_percent(spark, inputs, tables):
+    source = inputs[tables]
     exact = {row[:2]: row[2:] for row in run_sql(expand(ACTIVE_PEOPLE), source)[1]}
     estimated = rows_of(approx_active_people(spark, source))
     assert len(estimated) == len(exact)
@@ -32,7 +32,9 @@ def test_people_are_counted_to_within_five_percent(spark, source):
         assert people == pytest.approx(exact[group, year][1], rel=0.05, abs=2)
 
 
-def test_each_quantile_is_a_declared_value_within_half_a_percent_of_its_rank(spark, source):
+@pytest.mark.parametrize("tables", ["sample", "odd", "blank"])
+def test_each_quantile_is_a_declared_value_within_half_a_percent_of_its_rank(spark, inputs, tables):
+    source = inputs[tables]
     declared = {row[:2]: row[2] for row in run_sql(DECLARED_VALUES, source)[1]}
     estimated = rows_of(approx_asset_quantiles(spark, source))
     assert len(estimated) == len(declared) * len(PERCENTILES)

@@ -4,6 +4,9 @@ from curul.analytics.signers import signer_influence
 from curul.definitions import expand
 from tests.comparison import assert_rows, run_sql
 from tests.operators.test_graphs import pagerank_by_hand
+from tests.side_by_side import side_by_side
+
+pytestmark = side_by_side
 
 SIGNATURES = "(FROM signatures WHERE proyecto_ley_id IS NOT NULL AND person <> '')"
 SUPPORT = f"""

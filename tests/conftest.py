@@ -1,6 +1,7 @@
 """Fixtures: one Spark session, the sample tables, and folders of tables that a test builds."""
 
 import os
+import tempfile
 from collections.abc import Callable, Iterator
 from pathlib import Path
 
@@ -10,12 +11,18 @@ from pyspark.sql import SparkSession
 from curul.session import build_session
 from curul.sources.literals import literal_frame
 from curul.sources.warehouse import Warehouse
+from tests import side_by_side
 from tests.odd_tables import odd_tables
 from tests.raw_folders import write_raw_folder
 
 pytest.register_assert_rewrite("tests.comparison")
 
 
+def pytest_configure(config: pytest.Config) -> None:
+    if not config.pluginmanager.is_registered(side_by_side):
+        config.pluginmanager.register(side_by_side)
+
+
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     settings = {
@@ -32,11 +39,6 @@ def spark() -> SparkSession:
     return session
 
 
-@pytest.fixture(scope="session")
-def small_sample() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
-
-
 @pytest.fixture(scope="session")
 def sample() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
@@ -54,19 +56,25 @@ def blank(spark, tmp_path_factory) -> str:
     return write_raw_folder(tmp_path_factory.mktemp("blank"), {"hoja_fila": headers})
 
 
-@pytest.fixture
+@pytest.fixture(scope="session")
+def inputs(sample, odd, blank) -> dict[str, str]:
+    return {"sample": sample, "odd": odd, "blank": blank}
+
+
+@pytest.fixture(scope="session")
 def raw_folder(spark, tmp_path_factory) -> Callable[..., str]:
     """Builds an input folder from rows given by table name; the other tables are empty."""
-    return lambda **tables: write_raw_folder(tmp_path_factory.mktemp("raw"), tables)
+    home = tmp_path_factory.mktemp("raw")
+    return lambda **tables: write_raw_folder(Path(tempfile.mkdtemp(dir=home)), tables)
 
 
-@pytest.fixture
+@pytest.fixture(scope="session")
 def frame(spark) -> Callable:
     """Builds a DataFrame from a schema and rows."""
     return lambda schema, rows: literal_frame(spark, rows, schema)
 
 
-@pytest.fixture
+@pytest.fixture(scope="session")
 def apply(frame) -> Callable:
     """Applies a column function to texts and gives the result for each."""
     return lambda function, texts: dict(frame("text string", zip(texts)).select("text", function("text")).collect())

@@ -5,6 +5,9 @@ from functools import partial
 import pytest
 
 from curul.functions import parsing
+from tests.side_by_side import side_by_side
+
+pytestmark = side_by_side
 
 UUID = "0a1b2c3d-aaaa-bbbb-cccc-0123456789ab"
 

@@ -4,6 +4,9 @@ import unicodedata
 from functools import partial
 
 from curul.functions.text import contains_any, list_slugs, person_slug, slugify
+from tests.side_by_side import side_by_side
+
+pytestmark = side_by_side
 
 
 def slug_by_hand(text: str) -> str:

@@ -12,6 +12,9 @@ from curul.models.bills import bill_passage_model, committee_routing_model, pass
 from curul.models.ideal_points import ideal_points
 from tests.comparison import assert_matches_sql, assert_rows, rows_of, run_sql
 from tests.odd_tables import odd_tables
+from tests.side_by_side import side_by_side
+
+pytestmark = side_by_side
 
 CHECKS = f"""
     SELECT person, fecha < '{TRAINING_ENDS}' AS past, (resultado IS NOT DISTINCT FROM 'AUS')::INT AS missed
@@ -87,11 +90,11 @@ def test_predictions_on_odd_rows_do_not_depend_on_what_happened_later(spark, odd
     assert_rows(after.select(after[0], after[-1]), predictions)
 
 
-def test_the_map_of_odd_rows_is_finite_and_the_same_in_any_partitioning(spark, odd, configure):
+def test_the_map_of_odd_rows_is_finite_and_the_same_in_any_row_order(spark, odd, raw_folder):
     points = rows_of(ideal_points(spark, odd, iterations=2))
     assert points and all(math.isfinite(x + y + (intercept or 0)) for *_, x, y, intercept in points)
-    configure({"spark.sql.shuffle.partitions": "3", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    assert_rows(ideal_points(spark, odd, iterations=2), points)
+    reversed_marks = raw_folder(acta_congresista=odd_tables(seed=1)["acta_congresista"][::-1])
+    assert_rows(ideal_points(spark, reversed_marks, iterations=2), points)
 
 
 @pytest.mark.parametrize("model", [absence_forecast, bill_passage_model, committee_routing_model, ideal_points])

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from curul.operators.cooccurrence import cooccurrence
 from curul.sources.scratch import materialize
 from tests.comparison import assert_rows
+from tests.side_by_side import side_by_side
+
+pytestmark = side_by_side
 
 SCHEMA = "group string, member string, choice string"
 

@@ -7,6 +7,9 @@ import pytest
 from curul.operators.components import connected_components
 from curul.operators.pagerank import distinct_senders, pagerank
 from tests.comparison import assert_rows
+from tests.side_by_side import side_by_side
+
+pytestmark = side_by_side
 
 
 def components_by_hand(nodes, edges):

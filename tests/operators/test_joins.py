@@ -38,10 +38,12 @@ def test_membership_has_three_values_and_pruning_drops_only_false(frame, listed,
     assert_rows(prune(rows, "key", keys), [row for row, answer in zip(KEYS, answers) if answer is not False])
 
 
-def test_per_distinct_derives_a_value_for_null_too(frame):
-    rows = frame("key int", KEYS)
-    derived = per_distinct(rows, rows, lambda keys: keys.withColumn("next", F.coalesce(F.col("key") + 1, F.lit(0))))
+@pytest.mark.parametrize("fits", [True, False])
+def test_per_distinct_broadcasts_only_what_fits_and_derives_a_value_for_null_too(frame, fits):
+    rows, following = frame("key int", KEYS), F.coalesce(F.col("key") + 1, F.lit(0))
+    derived = per_distinct(rows, rows, lambda keys: keys.withColumn("next", following), 10**6 if fits else 10)
     assert_rows(derived, [(1, 2), (2, 3), (2, 3), (None, 0)])
+    assert ("Join" in executed_plan(derived)) == fits
 
 
 def test_a_hot_key_is_split_when_the_directory_is_too_large_to_broadcast(spark, configure):

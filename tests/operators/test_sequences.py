@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from curul.operators.medians import exact_median
 from curul.operators.sequences import merge_spans, numbered, runs, top_rows
 from tests.comparison import assert_rows, executed_plan
+from tests.side_by_side import side_by_side
+
+pytestmark = side_by_side
 
 SCHEMA = "key string, time int, value string"
 
 
-@pytest.fixture
-def histories():
+def random_histories() -> dict:
     chance = random.Random(1)
     return {
         key: [(time, chance.choice(["a"] * 5 + ["b", None])) for time in sorted(chance.sample(range(300), length))]
@@ -22,8 +24,8 @@ def histories():
 
 
 @pytest.mark.parametrize("period_length", [1, 7, 1000])
-def test_runs_do_not_depend_on_how_time_is_cut(frame, histories, period_length):
-    expected = []
+def test_runs_do_not_depend_on_how_time_is_cut(frame, period_length):
+    histories, expected = random_histories(), []
     for key, history in histories.items():
         found = [(value, [time for time, _ in run]) for value, run in groupby(history, key=lambda row: row[1])]
         for (value, times), (following, later) in zip(found, [*found[1:], (None, [None])]):
@@ -33,7 +35,8 @@ def test_runs_do_not_depend_on_how_time_is_cut(frame, histories, period_length):
     assert_rows(runs(rows, "key", "value", "time", F.floor(F.col("time") / period_length)), expected)
 
 
-def test_numbers_run_on_across_periods(frame, histories):
+def test_numbers_run_on_across_periods(frame):
+    histories = random_histories()
     expected = [(key, *row, place) for key in ("long", "short") for place, row in enumerate(histories[key], 1)]
     rows = frame(SCHEMA, [row[:-1] for row in expected])
     assert_rows(numbered(rows, "key", "time", F.floor(F.col("time") / 7), "place"), expected)

@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 
 from curul.operators.similarity import within_edits, within_one_word
 from tests.comparison import assert_rows
+from tests.side_by_side import side_by_side
+
+pytestmark = side_by_side
 
 
 def edit_distance(one: str, other: str) -> int:

@@ -16,6 +16,9 @@ from curul.plans.quality.reports import foreign_key_report, key_constraint_repor
 from tests.clean_tables import clean_tables, with_rows
 from tests.comparison import assert_rows, rows_of
 from tests.raw_folders import records
+from tests.side_by_side import side_by_side
+
+pytestmark = side_by_side
 
 
 @pytest.mark.parametrize(
@@ -55,7 +58,8 @@ def test_all_marks_of_a_roll_call_share_one_published_session_in_every_run(spark
 
 def test_finished_entries_have_unique_ids_except_income(spark, odd, warehouse):
     ids = [row_id for (row_id,) in rows_of(static_finish(spark, odd, warehouse.folder.path).select("row_id")) if row_id]
-    assert len(ids) == len(set(ids)) == warehouse.read("declaracion").where("seccion != 'ingreso'").count()
+    # The dictionary of the odd tables renames ``seccion`` to ``part``.
+    assert len(ids) == len(set(ids)) == warehouse.read("declaracion").where("part != 'ingreso'").count()
 
 
 def test_a_strict_rename_stops_at_a_conflict(spark, odd, warehouse):

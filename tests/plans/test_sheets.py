@@ -5,6 +5,9 @@ import pytest
 from curul.operators.constraints import ValidationError
 from curul.plans.sheets.sync import sheet_markdown_html, sheet_single_table, sheet_sync
 from tests.comparison import assert_rows
+from tests.side_by_side import side_by_side
+
+pytestmark = side_by_side
 
 
 def test_flagged_sheets_become_typed_tables_and_others_are_left_alone(spark, odd, warehouse):

@@ -7,11 +7,9 @@ from curul.plans.snapshots.sync import publish_if_changed, refresh_if_changed
 from curul.sources.raw import RawData
 from curul.sources.warehouse import Warehouse
 from tests.comparison import assert_rows, rows_of
+from tests.side_by_side import side_by_side
 
-
-@pytest.fixture
-def shared(spark, tmp_path) -> Warehouse:
-    return Warehouse(spark, str(tmp_path / "shared"))
+pytestmark = side_by_side
 
 
 def files_of(warehouse: Warehouse) -> dict[Path, int]:
@@ -31,7 +29,8 @@ def test_restored_tables_equal_the_originals_and_are_described(spark, odd, wareh
     assert_rows(description, expected)
 
 
-def test_an_unfinished_backup_is_never_restored(spark, warehouse, shared):
+def test_an_unfinished_backup_is_never_restored(spark, warehouse, tmp_path):
+    shared = Warehouse(spark, str(tmp_path))
     with pytest.raises(KeyError):
         back_up({"a": spark.range(9)}, shared, ["a", "missing"])
     with pytest.raises(FileNotFoundError):
@@ -42,7 +41,9 @@ def test_an_unfinished_backup_is_never_restored(spark, warehouse, shared):
     assert {name: rows_of(table) for name, table in restored.items()} == {"a": [(0,)]}
 
 
-def test_publishing_the_same_rows_touches_no_file(frame, shared):
+def test_publishing_the_same_rows_touches_no_file(spark, frame, tmp_path):
+    shared = Warehouse(spark, str(tmp_path))
+
     def publish(*values, force=False) -> str:
         return publish_if_changed({"a": frame("n int", zip(values))}, shared, force)
 
@@ -53,7 +54,8 @@ def test_publishing_the_same_rows_touches_no_file(frame, shared):
     assert publish(1, None, None) == publish(1, None, None, force=True) == "updated"
 
 
-def test_one_changed_table_refreshes_all_and_then_nothing_is_written(spark, warehouse, shared):
+def test_one_changed_table_refreshes_all_and_then_nothing_is_written(spark, warehouse, tmp_path):
+    shared = Warehouse(spark, str(tmp_path))
     warehouse.publish({"a": spark.range(2), "b": spark.range(2)})
     shared.publish({"a": spark.range(2), "b": spark.range(1, 4)})
     report = refresh_if_changed(warehouse, shared, ["a", "b"])

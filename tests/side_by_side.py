@@ -1,19 +1,52 @@
-"""Running the cases of a parametrised test at the same time.
+"""Running tests at the same time.
 
-On small tables a job spends its time being planned, on one core, so several jobs fit beside each other.
+On small tables a job spends its time being planned, on one core, so several fit beside each other. A test that is
+marked with ``side_by_side`` starts in a thread, and pytest reports its outcome when its turn comes. Such a test may
+take its parameters, fixtures of the session, ``tmp_path`` and ``warehouse``, and must leave the session's settings alone.
 """
 
-from collections.abc import Callable, Iterator
+import inspect
+from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
-JOBS_AT_ONCE = 6
+from curul.sources.warehouse import Warehouse
 
+TESTS_AT_ONCE = 6
 
-def start_cases(request: pytest.FixtureRequest, check: Callable[..., None]) -> Iterator[dict[str, Future]]:
-    """For a fixture to yield from: ``check`` on the parameters of each selected test that uses it, by test name."""
-    cases = [item for item in request.session.items if request.fixturename in item.fixturenames]
-    with ThreadPoolExecutor(JOBS_AT_ONCE) as pool:
-        yield {case.name: pool.submit(check, **case.callspec.params) for case in cases}
+side_by_side = pytest.mark.usefixtures("started_tests")
+
+
+@pytest.fixture(scope="session")
+def started_tests(request, spark, tmp_path_factory) -> Iterator[dict[str, Future]]:
+    def argument(test: pytest.Function, name: str):
+        if hasattr(test, "callspec") and name in test.callspec.params:
+            return test.callspec.params[name]
+        if name == "tmp_path":
+            return tmp_path_factory.mktemp("test")
+        if name == "warehouse":
+            return Warehouse(spark, str(tmp_path_factory.mktemp("warehouse")))
+        return request.getfixturevalue(name)
+
+    def start(test: pytest.Function) -> Future:
+        return pool.submit(test.function, *(argument(test, name) for name in inspect.signature(test.function).parameters))
+
+    with ThreadPoolExecutor(TESTS_AT_ONCE) as pool:
+        yield {test.nodeid: start(test) for test in request.session.items if _is_marked(test)}
         pool.shutdown(cancel_futures=True)
+
+
+def pytest_collection_modifyitems(items: list[pytest.Function]) -> None:
+    items.sort(key=_is_marked)
+
+
+def pytest_pyfunc_call(pyfuncitem: pytest.Function) -> bool | None:
+    if not _is_marked(pyfuncitem):
+        return None
+    pyfuncitem.funcargs["started_tests"][pyfuncitem.nodeid].result()
+    return True
+
+
+def _is_marked(test: pytest.Function) -> bool:
+    return "started_tests" in test.fixturenames

@@ -2,7 +2,6 @@
 
 import sqlite3
 from contextlib import closing
-from decimal import Decimal
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -12,6 +11,9 @@ from curul.sources.csv_files import load_csv, read_positional_csv
 from curul.sources.sqlite_files import read_sqlite
 from curul.sources.workbooks import Workbooks, column_names, read_sheet_exports
 from tests.comparison import assert_rows
+from tests.side_by_side import side_by_side
+
+pytestmark = side_by_side
 
 SCHEMA = "id int, note string"
 
@@ -40,15 +42,15 @@ def test_a_malformed_csv_record_fails_the_load(spark, tmp_path, warehouse, recor
     assert not warehouse.current()
 
 
-def test_sqlite_rows_are_read_once_each_and_typed(spark, tmp_path):
+def test_sqlite_rows_are_read_once_each_by_several_tasks(spark, tmp_path):
     file = str(tmp_path / "bills.db")
     with closing(sqlite3.connect(file)) as database, database:
-        database.execute('CREATE TABLE "the bills" (id INTEGER PRIMARY KEY, cost, tags)')
+        database.execute('CREATE TABLE "the bills" (id INTEGER PRIMARY KEY, cost)')
         database.execute("CREATE TABLE nothing_yet (id)")
-        database.executemany('INSERT INTO "the bills" VALUES (?, ?, ?)', [(-5, 1.5, '["a"]'), (0, "2", None), (9, None, "[]")])
-    bills = read_sqlite(spark, file, "the bills", "id bigint, cost decimal(5,2), tags array<string>", tasks=3)
-    assert_rows(bills, [(-5, Decimal("1.50"), ["a"]), (0, Decimal("2.00"), None), (9, None, [])])
-    assert_rows(read_sqlite(spark, file, "nothing_yet", "id int", tasks=2), [])
+        database.executemany('INSERT INTO "the bills" VALUES (?, ?)', [(-5, 1.5), (0, "dos"), (9, None)])
+    bills = read_sqlite(spark, file, "the bills", row_ids_per_task=5)
+    assert_rows(bills, [("-5", "1.5"), ("0", "dos"), ("9", None)])
+    assert_rows(read_sqlite(spark, file, "nothing_yet"), [])
 
 
 def test_exported_sheets_are_numbered_and_evened_out(spark, tmp_path):

@@ -63,10 +63,12 @@ def test_kept_partitions_are_not_rewritten(warehouse, numbers):
     assert set(even_files) < set(warehouse.read("a").inputFiles())
 
 
-def test_a_split_table_without_rows_keeps_its_columns(warehouse, numbers):
+def test_a_split_loses_no_row_and_a_table_without_rows_keeps_its_columns(warehouse, frame):
     with warehouse.draft() as draft:
-        draft.write_split(["small", "large"], numbers(1), F.when(F.col("n") < 9, "small").otherwise("large"))
-    assert warehouse.read("large").columns == ["n"]
+        draft.write_split(frame("size string", zip(["S", "M", None])), "size", {"S": "small", "L": "large"}, "other")
+    assert_rows(warehouse.read("small"), [("S",)])
+    assert_rows(warehouse.read("other"), [("M",), (None,)])
+    assert warehouse.read("large").columns == ["size"]
     assert_rows(warehouse.read("large"), [])
 
 

@@ -18,7 +18,9 @@ from curul.streaming.sink import append_rows
 from tests.comparison import assert_matches_sql, assert_rows, rows_of
 from tests.odd_tables import odd_tables
 from tests.raw_folders import write_raw_table
-from tests.side_by_side import start_cases
+from tests.side_by_side import side_by_side
+
+pytestmark = side_by_side
 
 
 @dataclass(frozen=True)
@@ -52,39 +54,28 @@ class StopsAfterPublishing(Warehouse):
         raise OSError("stopped")
 
 
-@pytest.fixture(scope="module")
-def interrupted_runs(request, spark, odd, tmp_path_factory):
-    home, tables = tmp_path_factory.mktemp("streams"), odd_tables(seed=1)
-
-    def run(name: str) -> None:
-        stream, inbox, target = STREAMS[name], home / name / "inbox", str(home / name / "warehouse")
-        start = partial(stream.start, source=odd) if stream.start is tracking.start_tracking_ingest else stream.start
-
-        def deliver(half: int) -> None:
-            for table in stream.inputs:
-                rows = sorted(tables[table], key=lambda row: row["recibido"]) if stream.needs_order else tables[table]
-                halves = rows[: len(rows) // 2], rows[len(rows) // 2 :]
-                write_raw_table(inbox / table / f"{half}.parquet", table, halves[half])
-
-        def consume(warehouse: type[Warehouse]) -> None:
-            start(Inbox(spark, str(inbox)), warehouse(spark, target)).awaitTermination()
-
-        deliver(0)
-        consume(Warehouse)
-        deliver(1)
-        for failing in (StopsBeforePublishing, StopsAfterPublishing):
-            with pytest.raises(StreamingQueryException, match="stopped"):
-                consume(failing)
-        consume(Warehouse)
-        stored = Warehouse(spark, target).current()
-        assert_matches_sql(stack(stored[table] for table in stream.outputs), sql_definition(find_jobs()[name]), odd)
+@pytest.mark.parametrize("name", STREAMS)
+def test_a_stream_loses_and_doubles_nothing(spark, odd, warehouse, tmp_path, name):
+    stream, tables = STREAMS[name], odd_tables(seed=1)
+    start = partial(stream.start, source=odd) if stream.start is tracking.start_tracking_ingest else stream.start
 
-    yield from start_cases(request, run)
+    def deliver(half: int) -> None:
+        for table in stream.inputs:
+            rows = sorted(tables[table], key=lambda row: row["recibido"]) if stream.needs_order else tables[table]
+            halves = rows[: len(rows) // 2], rows[len(rows) // 2 :]
+            write_raw_table(tmp_path / f"{table}.parquet" / f"{half}.parquet", table, halves[half])
 
+    def consume(kind: type[Warehouse]) -> None:
+        start(Inbox(spark, str(tmp_path)), kind(spark, warehouse.folder.path)).awaitTermination()
 
-@pytest.mark.parametrize("name", STREAMS)
-def test_a_stream_loses_and_doubles_nothing(request, interrupted_runs, name):
-    interrupted_runs[request.node.name].result()
+    deliver(0)
+    consume(Warehouse)
+    deliver(1)
+    for failing in (StopsBeforePublishing, StopsAfterPublishing):
+        with pytest.raises(StreamingQueryException, match="stopped"):
+            consume(failing)
+    consume(Warehouse)
+    assert_matches_sql(stack(map(warehouse.read, stream.outputs)), sql_definition(find_jobs()[name]), odd)
 
 
 def test_a_backfill_takes_several_batches_and_repeating_it_adds_nothing(spark, odd, warehouse):
@@ -95,6 +86,16 @@ def test_a_backfill_takes_several_batches_and_repeating_it_adds_nothing(spark, o
     assert accounted_for == len(odd_tables(seed=1)["acta_congresista"])
 
 
+def test_an_archive_of_many_files_is_streamed_where_it_lies(spark, odd, warehouse, tmp_path):
+    rows = odd_tables(seed=1)["acta_congresista"]
+    for part in range(4):
+        write_raw_table(tmp_path / "acta_congresista.parquet" / f"{part}.parquet", "acta_congresista", rows[part::4])
+    metrics = marks.stream_attendance_metrics(spark, str(tmp_path), warehouse.folder.path, batches=2)
+    assert_matches_sql(metrics, sql_definition(marks.stream_attendance_metrics), odd)
+    assert warehouse.current().batches == {"live_attendance": 1}
+    assert warehouse.folder.names_in("streams/live_attendance") == ["checkpoint"]
+
+
 def test_a_partition_that_many_batches_add_to_is_compacted(spark, warehouse):
     for number in range(4):
         with warehouse.draft() as draft:

@@ -32,8 +32,15 @@ def test_a_cleared_table_comes_back_from_its_backup(odd, warehouse, tmp_path, ca
     ]
     assert [cli.main(command) for command in commands] == [0, 0, 0, 0]
     assert "truncated" in capsys.readouterr().out
-    assert cli.main(["read", target, "bill_status"]) == 0
-    assert "en-comision" in capsys.readouterr().out
+    shown = {
+        ("read", target, "bill_status"): "en-comision",
+        ("sql", target, "SELECT upper(bill_status_slug) FROM bill_status"): "PUBLICADO",
+        ("describe", target): "bill_status_slug",
+        ("history", target, "--versions", "1"): "3|[bill_status]",
+    }
+    for command, text in shown.items():
+        assert cli.main(command) == 0
+        assert text in capsys.readouterr().out
 
 
 def test_a_failed_check_sets_the_exit_status(odd, capsys):

@@ -5,7 +5,9 @@ import pytest
 from curul.definitions import sql_definition
 from curul.jobs import find_jobs
 from tests.comparison import assert_matches_sql, executed_plan
-from tests.side_by_side import start_cases
+from tests.side_by_side import side_by_side
+
+pytestmark = side_by_side
 
 JOBS = find_jobs()
 DEFINITIONS = {
@@ -15,22 +17,12 @@ MADE_UP_IDS = ("row_id", "session_id")
 PAIRS_EVERY_ROW = ("CartesianProduct", "BroadcastNestedLoopJoin")
 
 
-@pytest.fixture(scope="module")
-def comparisons(request, spark, sample, odd, blank):
-    folders = {"sample": sample, "odd": odd, "blank": blank}
-
-    def compare(name: str, tables: str) -> None:
-        result = JOBS[name](spark, folders[tables]).drop(*MADE_UP_IDS)
-        assert_matches_sql(result, DEFINITIONS[name], folders[tables])
-        assert not [join for join in PAIRS_EVERY_ROW if join in executed_plan(result)]
-
-    yield from start_cases(request, compare)
-
-
 @pytest.mark.parametrize("tables", ["sample", "odd", "blank"])
 @pytest.mark.parametrize("name", DEFINITIONS)
-def test_job_returns_the_rows_of_its_definition(request, comparisons, name, tables):
-    comparisons[request.node.name].result()
+def test_job_returns_the_rows_of_its_definition(spark, inputs, name, tables):
+    result = JOBS[name](spark, inputs[tables]).drop(*MADE_UP_IDS)
+    assert_matches_sql(result, DEFINITIONS[name], inputs[tables])
+    assert not [join for join in PAIRS_EVERY_ROW if join in executed_plan(result)]
 
 
 def test_only_jobs_with_an_open_or_iterated_result_lack_a_definition():
