@@ -53,13 +53,15 @@ def signer_influence(spark: SparkSession, source: str, iterations: int = 20) ->
 def signer_vote_consistency(spark: SparkSession, source: str) -> DataFrame:
     """Show how people vote when the vote's subject cites a bill that they signed."""
     raw = RawData(spark, source)
-    bills = raw["proyecto_ley"].select(F.col("numero_periodo").alias("bill_number"), F.col("id").alias("bill"))
-    links = citations(raw).join(bills, "bill_number").select(held_at(), "bill")
+    # Many bills may share a number, so signatures are moved to the number rather than votes to the bills.
+    numbers = raw["proyecto_ley"].select(F.col("id").alias("proyecto_ley_id"), F.col("numero_periodo").alias("bill"))
+    signed = with_person(raw["firmante"]).join(numbers, "proyecto_ley_id").select("bill", "person").distinct()
+    links = citations(raw).select(held_at(), F.col("bill_number").alias("bill"))
     marks = materialize(current_marks(raw, VOTE).select("held_at", "person", "resultado"))
     sides = dict(zip(("supported", "opposed", "abstained"), BALLOT_CODES))
     per_side = (F.count_if(F.col("resultado") == code).alias(side) for side, code in sides.items())
     return (
-        _marks_of_signers(links, marks, signers(raw).select("bill", "person"))
+        _marks_of_signers(links, marks, materialize(signed))
         .groupBy("person")
         .agg(F.count("*").alias("votes"), *per_side)
         .withColumn("missed", F.col("votes") - sum(map(F.col, sides)))

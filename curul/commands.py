@@ -42,6 +42,11 @@ def history(spark: SparkSession, warehouse: str, versions: int = 20) -> DataFram
     return literal_frame(spark, rows, "version int, changed array<string>, notes string")
 
 
+def obsolete(spark: SparkSession, warehouse: str, kept_versions: int = 10) -> DataFrame:
+    """List the folders of the warehouse that only older versions need. Nothing is removed."""
+    return Warehouse(spark, warehouse).obsolete_folders(kept_versions)
+
+
 def backup(spark: SparkSession, warehouse: str, folder: str, tables: Sequence[str] | None = None) -> str:
     """Copy published tables, by default all, into a new version of a backup folder."""
     made = backups.back_up(Warehouse(spark, warehouse).current(), Warehouse(spark, folder), tables)
@@ -75,4 +80,4 @@ def clear(spark: SparkSession, warehouse: str, tables: Sequence[str]) -> DataFra
     return backups.clear_tables(Warehouse(spark, warehouse), tables)
 
 
-COMMANDS = (intake, load_csv, describe, read, sql, history, backup, restore, revert, publish, refresh, clear)
+COMMANDS = (intake, load_csv, describe, read, sql, history, obsolete, backup, restore, revert, publish, refresh, clear)

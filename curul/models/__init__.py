@@ -1,4 +1 @@
-"""Models that are trained on Spark. Those that predict learn from the past only and log their quality on the rest."""
-
-# What is dated before this day is learned from; everything else is predicted.
-TRAINING_ENDS = "2025-01-01"
+"""Models that are trained on Spark. Those that predict learn from the past only and are judged on the rest."""

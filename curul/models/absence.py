@@ -1,22 +1,22 @@
 """A forecast of how often each person will miss attendance checks."""
 
-import logging
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curul.models import TRAINING_ENDS
+from curul.models.evaluation import TRAINING_ENDS, publish_with_quality
 from curul.plans.plenary.roll_calls import ATTENDANCE, current_marks
 from curul.sources.raw import RawData
 from curul.sources.scratch import materialize
 
-logger = logging.getLogger(__name__)
-
 MIN_PAST_CHECKS = 10
 MIN_FUTURE_CHECKS = 5
 
 
-def absence_forecast(spark: SparkSession, source: str, training_ends: str = TRAINING_ENDS) -> DataFrame:
+def absence_forecast(
+    spark: SparkSession, source: str, target: str | None = None, training_ends: str = TRAINING_ENDS
+) -> DataFrame:
     """Forecast each person's absence rate as their past rate, shrunk towards that of the house (empirical Bayes)."""
     past, absent = F.col("held_at") < F.lit(training_ends).cast("timestamp_ntz"), F.col("resultado") == "AUS"
     odd_month = F.month("held_at") % 2 == 1
@@ -39,8 +39,7 @@ def absence_forecast(spark: SparkSession, source: str, training_ends: str = TRAI
         _rate("future").alias("actual"),
         ((evidence * _rate("past") + house_rate) / (evidence + 1)).alias("predicted"),
     )
-    logger.info("absence forecast: %s", forecast_quality(forecast, house_rate).first().asDict())
-    return forecast
+    return publish_with_quality("absence_forecast", forecast, partial(forecast_quality, baseline=house_rate), target)
 
 
 def forecast_quality(forecast: DataFrame, baseline: float) -> DataFrame:

@@ -1,7 +1,5 @@
 """Predictions about a new bill: whether it will become law, and which committee it belongs in."""
 
-import logging
-
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
@@ -12,14 +10,12 @@ from pyspark.sql import functions as F
 from curul.functions.measures import last_row, or_zero
 from curul.functions.parsing import parse_date
 from curul.functions.text import empty_to_null, fold, slugify
-from curul.models import TRAINING_ENDS
+from curul.models.evaluation import TRAINING_ENDS, publish_with_quality
 from curul.operators.joins import per_key, with_match
 from curul.plans.bills.status import laws
 from curul.sources.raw import RawData
 from curul.sources.scratch import materialize
 
-logger = logging.getLogger(__name__)
-
 # Hashing fixes the size of the passage model, whatever the vocabulary.
 PASSAGE_FEATURES = 2**16
 PASSAGE_PENALTY = 0.2
@@ -38,7 +34,9 @@ TELLING_DEVIATIONS = 3
 WEIGHT_SCALE = 1_000_000
 
 
-def bill_passage_model(spark: SparkSession, source: str, training_ends: str = TRAINING_ENDS) -> DataFrame:
+def bill_passage_model(
+    spark: SparkSession, source: str, target: str | None = None, training_ends: str = TRAINING_ENDS
+) -> DataFrame:
     """Predict from what is known at presentation whether each later bill will become law.
 
     The model is a logistic regression on the proponent, the group, the number of signers and the words of the title
@@ -58,9 +56,8 @@ def bill_passage_model(spark: SparkSession, source: str, training_ends: str = TR
     else:
         model = _passage_pipeline().fit(training.withColumn("label", F.col("became_law").cast("double")))
         scored = model.transform(later).withColumn("probability", F.round(vector_to_array("probability")[1], 6))
-    scored = materialize(scored.select("bill_id", "became_law", "probability"))
-    logger.info("bill passage: %s", passage_quality(scored).first().asDict())
-    return scored
+    predictions = scored.select("bill_id", "became_law", "probability")
+    return publish_with_quality("bill_passage", predictions, passage_quality, target)
 
 
 def passage_quality(scored: DataFrame) -> DataFrame:
@@ -75,7 +72,9 @@ def passage_quality(scored: DataFrame) -> DataFrame:
     )
 
 
-def committee_routing_model(spark: SparkSession, source: str, training_ends: str = TRAINING_ENDS) -> DataFrame:
+def committee_routing_model(
+    spark: SparkSession, source: str, target: str | None = None, training_ends: str = TRAINING_ENDS
+) -> DataFrame:
     """Suggest a committee for each later bill from the words of its title and summary.
 
     The model is naive Bayes with Jelinek-Mercer smoothing. It stays a table of word weights and is applied by a
@@ -97,9 +96,8 @@ def committee_routing_model(spark: SparkSession, source: str, training_ends: str
         .groupBy("bill_id")
         .agg(last_row("score", "committee")["committee"].alias("predicted"))
     )
-    routed = materialize(later.select("bill_id", "actual").join(suggested, "bill_id", "left"))
-    logger.info("committee routing: %s", routing_quality(routed).first().asDict())
-    return routed
+    routed = later.select("bill_id", "actual").join(suggested, "bill_id", "left")
+    return publish_with_quality("committee_routing", routed, routing_quality, target)
 
 
 def routing_quality(routed: DataFrame) -> DataFrame:

@@ -33,13 +33,14 @@ class ValidationError(Exception):
 
 @dataclass(frozen=True, eq=False)
 class ValueRule:
-    """Among the rows that the rule ``applies`` to, those that are ``broken`` violate it."""
+    """Among the rows that the rule ``applies`` to, those that are ``broken`` violate it; ``culprit`` shows why."""
 
     table: str
     column: str
     rule: str
     applies: Column
     broken: Column
+    culprit: str
 
 
 @dataclass(frozen=True)
@@ -80,20 +81,23 @@ class ForeignKey:
 Constraint = ValueRule | Unique | ForeignKey
 
 
-def not_null(table: str, column: str, given: str | None = None) -> ValueRule:
-    """The column is filled in every row, or in every row in which the column ``given`` is."""
+def not_null(table: str, column: str, given: str | None = None, culprit: str | None = None) -> ValueRule:
+    """The column is filled in every row, or in every row in which the column ``given`` is.
+
+    For a looked-up id, ``culprit`` names the column that it was looked up by.
+    """
     applies = named(given).isNotNull() if given else F.lit(True)
-    return ValueRule(table, column, "not_null", applies, named(column).isNull())
+    return ValueRule(table, column, "not_null", applies, named(column).isNull(), culprit or given or column)
 
 
 def readable(table: str, column: str, rule: str, parser: Parser) -> ValueRule:
     """The parser can read every non-null value of the column."""
-    return ValueRule(table, column, rule, named(column).isNotNull(), parser(named(column)).isNull())
+    return ValueRule(table, column, rule, named(column).isNotNull(), parser(named(column)).isNull(), column)
 
 
 def max_length(table: str, column: str, limit: int) -> ValueRule:
     """No value is longer than ``limit`` code points."""
-    return ValueRule(table, column, "length", named(column).isNotNull(), F.char_length(named(column)) > limit)
+    return ValueRule(table, column, "length", named(column).isNotNull(), F.char_length(named(column)) > limit, column)
 
 
 def check(tables: Tables, constraints: Sequence[Constraint]) -> DataFrame:
@@ -108,9 +112,7 @@ def check_values(tables: Tables, rules: Sequence[ValueRule]) -> DataFrame:
 
     def findings(rule: ValueRule) -> Column:
         return F.struct(
-            F.lit(rule.table).alias("table_name"),
-            F.lit(rule.column).alias("column_name"),
-            F.lit(rule.rule).alias("rule"),
+            *_labels(rule),
             F.count_if(rule.applies).alias("checked"),
             F.count_if(rule.applies & rule.broken).alias("violations"),
         )
@@ -123,6 +125,17 @@ def check_values(tables: Tables, rules: Sequence[ValueRule]) -> DataFrame:
     )
 
 
+def offending_values(tables: Tables, rules: Sequence[ValueRule]) -> DataFrame:
+    """Each ``value`` that breaks a rule, with its ``row_count``: what an editor needs to know to put it right."""
+    offences = stack(
+        tables[rule.table]
+        .where(rule.applies & rule.broken)
+        .select(*_labels(rule), named(rule.culprit).cast("string").alias("value"))
+        for rule in rules
+    )
+    return offences.groupBy(*offences.columns).agg(F.count("*").alias("row_count"))
+
+
 def check_unique(tables: Tables, constraints: Sequence[Unique]) -> DataFrame:
     """Check unique and primary keys. Adds ``null_rows``, ``repeated_keys`` and ``surplus_rows``."""
     complete = F.col("key").isNotNull()
@@ -176,6 +189,10 @@ def enforced(report: DataFrame, strict: bool, failed: Column | None = None) -> D
     return report
 
 
+def _labels(rule: ValueRule) -> list[Column]:
+    return [F.lit(label).alias(name) for label, name in zip((rule.table, rule.column, rule.rule), REPORT_COLUMNS)]
+
+
 def _key_counts(tables: Tables, keys: Sequence[Key]) -> DataFrame:
     """The ``rows`` per value of each key, which ``place`` identifies. A value with a null in it is null.
 

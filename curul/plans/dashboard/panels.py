@@ -9,6 +9,7 @@ from curul.operators.joins import stack
 from curul.operators.sequences import top_rows
 from curul.plans.plenary.roll_calls import is_approved, is_check, is_vote
 from curul.sources.raw import RawData
+from curul.sources.scratch import materialize
 from curul.sources.warehouse import Warehouse
 
 GAUGE_ROWS = 100
@@ -16,17 +17,14 @@ GAUGE_ROWS = 100
 
 def monthly_roll_calls(spark: SparkSession, source: str) -> DataFrame:
     """Count attendance checks and votes per month, for as many of the first months as a gauge panel shows."""
-    return top_rows(_roll_calls_by_month(spark, source), "tipo", ["month"], GAUGE_ROWS)
+    totals = _roll_calls_by_month(spark, source).select("tipo", "month", "total")
+    return top_rows(totals, "tipo", ["month"], GAUGE_ROWS)
 
 
 def monthly_vote_outcomes(spark: SparkSession, source: str) -> DataFrame:
     """Count approved and rejected votes per month; both are null for a month in which no outcome is known."""
-    votes = RawData(spark, source)["acta_resultado"].where(is_vote())
-    return votes.groupBy(parse_month("fecha").alias("month")).agg(
-        F.count("*").alias("votes"),
-        F.sum(is_approved().cast("int")).alias("approved"),
-        F.sum((~is_approved()).cast("int")).alias("rejected"),
-    )
+    votes = _roll_calls_by_month(spark, source).where(is_vote())
+    return votes.select("month", F.col("total").alias("votes"), "approved", "rejected")
 
 
 def president_vote_share(spark: SparkSession, source: str) -> DataFrame:
@@ -48,12 +46,12 @@ def group_absence_percentage(spark: SparkSession, source: str) -> DataFrame:
 
 def dashboard_refresh(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Publish all panels together, each as a table of ``label`` and ``value``."""
-    by_month, outcomes = _roll_calls_by_month(spark, source), monthly_vote_outcomes(spark, source)
+    by_month = materialize(_roll_calls_by_month(spark, source))
     panels = {
         "attendance_by_month": by_month.where(is_check()).select("month", "total"),
         "votes_by_month": by_month.where(is_vote()).select("month", "total"),
-        "approved_by_month": outcomes.select("month", "approved"),
-        "rejected_by_month": outcomes.select("month", "rejected"),
+        "approved_by_month": by_month.where(is_vote()).select("month", "approved"),
+        "rejected_by_month": by_month.where(is_vote()).select("month", "rejected"),
         "votes_by_president": president_vote_share(spark, source).select("president", "total"),
         "absence_by_group": group_absence_percentage(spark, source).select("group_code", "shown_percentage"),
     }
@@ -65,4 +63,8 @@ def dashboard_refresh(spark: SparkSession, source: str, target: str | None = Non
 
 def _roll_calls_by_month(spark: SparkSession, source: str) -> DataFrame:
     roll_calls = RawData(spark, source)["acta_resultado"].where(is_check() | is_vote())
-    return roll_calls.groupBy("tipo", parse_month("fecha").alias("month")).agg(F.count("*").alias("total"))
+    return roll_calls.groupBy("tipo", parse_month("fecha").alias("month")).agg(
+        F.count("*").alias("total"),
+        F.sum(is_approved().cast("int")).alias("approved"),
+        F.sum((~is_approved()).cast("int")).alias("rejected"),
+    )

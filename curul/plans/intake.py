@@ -117,5 +117,5 @@ def _describe_by_further_columns(entries: DataFrame) -> DataFrame:
 
 def _conform(rows: DataFrame, raw_table: str, defaults: dict[str, str]) -> DataFrame:
     columns = StructType.fromDDL(SCHEMAS[raw_table])
-    completed = rows.withColumns({name: F.lit(defaults.get(name)) for name in columns.names if name not in rows.columns})
-    return completed.select(*(F.col(column.name).cast(column.dataType) for column in columns))
+    lacking = {name: F.lit(defaults.get(name)) for name in columns.names if name not in rows.columns}
+    return rows.withColumns(lacking).select(*(F.col(column.name).cast(column.dataType) for column in columns))

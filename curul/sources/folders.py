@@ -31,6 +31,10 @@ class Folder:
         """The bytes in a file, or in all files below a folder."""
         return self._files.getContentSummary(self._entry(name)).getLength()
 
+    def count_files(self, name: str) -> int:
+        """The number of files below a folder, markers such as ``_SUCCESS`` included; 1 for a file."""
+        return self._files.getContentSummary(self._entry(name)).getFileCount()
+
     def make(self, name: str) -> None:
         """Create a subfolder unless it exists."""
         self._files.mkdirs(self._entry(name))

@@ -96,8 +96,6 @@ class RawData(Mapping[str, DataFrame]):
         A few megabytes of Parquet hold a million marks but make a single task. A table that is large enough to be
         scanned in parallel is returned as it is, so this never adds a shuffle of large data.
         """
-        rows, cores = self[name] if rows is None else rows, self.spark.sparkContext.defaultParallelism
-        if len(self[name].inputFiles()) >= cores:
-            return rows
+        rows = self[name] if rows is None else rows
         compact = MIN_SPREAD_BYTES <= self._folder.size_of(f"{name}.parquet") <= MAX_SPREAD_BYTES
-        return rows.repartition(cores, *keys) if compact else rows
+        return rows.repartition(self.spark.sparkContext.defaultParallelism, *keys) if compact else rows

@@ -90,13 +90,19 @@ class Warehouse:
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
         self.folder = Folder(spark, folder or scratch_folder(spark))
-        self._newest = max((int(name.removesuffix(".json")) for name in self.folder.names_in("versions")), default=0)
+        self._newest = 0
 
     def current(self) -> Version:
         """The newest version. Keep it while reading several tables that must fit together."""
-        while self.folder.exists(_version_file(self._newest + 1)):
-            self._newest += 1
-        return self.version(self._newest)
+        # Streams publish too many versions to list. Their numbers have no gaps, so a few probes find the last.
+        newest, step = self._newest, 1
+        while step:
+            if self.folder.exists(_version_file(newest + step)):
+                newest, step = newest + step, step * 2
+            else:
+                step //= 2
+        self._newest = newest
+        return self.version(newest)
 
     def version(self, number: int) -> Version:
         """An earlier version."""
@@ -154,6 +160,19 @@ class Warehouse:
 
         return self._advance(change)
 
+    def obsolete_folders(self, kept_versions: int) -> DataFrame:
+        """Each ``folder`` that none of the newest versions needs, with the ``last_version`` that did."""
+        schema = "tables map<string, struct<folders: map<string, string>>>"
+        listings = self.spark.read.schema(schema).json(self.folder.path_of("versions"))
+        number = F.substring_index("_metadata.file_name", ".", 1).cast("int").alias("version")
+        return (
+            listings.select(number, F.explode(F.map_values("tables")).alias("table"))
+            .select("version", F.explode(F.map_keys("table.folders")).alias("folder"))
+            .groupBy("folder")
+            .agg(F.max("version").alias("last_version"))
+            .where(F.col("last_version") <= listings.select(F.max(number)).scalar() - max(kept_versions, 1))
+        )
+
     def _advance(self, change: Callable[[Version], tuple[dict, dict, dict]]) -> Version:
         with _COMMIT_LOCK:
             while True:

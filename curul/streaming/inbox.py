@@ -1,6 +1,5 @@
 """The folder in which deliveries arrive, and filling it from the archive."""
 
-import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -54,9 +53,9 @@ def backfill(
     """
     raw, folder, home = RawData(warehouse.spark, source), warehouse.folder, f"streams/{name}"
     if not folder.exists(f"{home}/backlog"):
-        files = min(len(raw[table].inputFiles()) for table in tables)
-        if files >= max(batches, 2) and not in_order:
-            job(Inbox(raw.spark, source, files_per_batch=math.ceil(files / batches)), warehouse).awaitTermination()
+        files = min(Folder(raw.spark, source).count_files(f"{table}.parquet") for table in tables)
+        if files > batches and not in_order:
+            job(Inbox(raw.spark, source, files_per_batch=files // batches), warehouse).awaitTermination()
             return
         staging = folder.reserve(f"{home}/staging")
         _cut_by_delivery(raw, tables, batches, staging.path)

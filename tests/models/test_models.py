@@ -6,9 +6,9 @@ import numpy as np
 import pytest
 
 from curul.definitions import expand
-from curul.models import TRAINING_ENDS
 from curul.models.absence import absence_forecast
-from curul.models.bills import bill_passage_model, committee_routing_model, passage_quality
+from curul.models.bills import bill_passage_model, committee_routing_model
+from curul.models.evaluation import TRAINING_ENDS
 from curul.models.ideal_points import ideal_points
 from tests.comparison import assert_matches_sql, assert_rows, rows_of, run_sql
 from tests.odd_tables import odd_tables
@@ -42,22 +42,22 @@ def test_the_absence_forecast_beats_the_rate_of_the_house(spark, sample):
     assert np.mean((predicted - actual) ** 2) <= 0.9 * np.mean((house_rate - actual) ** 2)
 
 
-def test_future_laws_are_ranked_above_other_bills(spark, sample):
-    scored = bill_passage_model(spark, sample)
+def test_future_laws_are_ranked_above_other_bills(spark, sample, warehouse):
+    scored = bill_passage_model(spark, sample, warehouse.folder.path)
     assert_matches_sql(scored.drop("probability"), expand(OUTCOMES), sample)
     rows = rows_of(scored)
     laws, others = (np.array([chance for _, law, chance in rows if law == wanted]) for wanted in (True, False))
     area = (np.sign(laws[:, None] - others).mean() + 1) / 2
     assert area >= 0.57
-    assert passage_quality(scored).first().area_under_roc == pytest.approx(area, abs=0.001)
+    assert warehouse.read("bill_passage_quality").first().area_under_roc == pytest.approx(area, abs=0.001)
 
 
-def test_most_suggested_committees_beat_chance(spark, sample):
+def test_most_suggested_committees_are_right(spark, sample):
     routed = committee_routing_model(spark, sample)
     assert_matches_sql(routed.drop("predicted"), expand(LABELS), sample)
     rows = rows_of(routed)
     assert all(predicted for _, _, predicted in rows)
-    assert np.mean([actual == predicted for _, actual, predicted in rows if actual]) >= 0.2
+    assert np.mean([actual == predicted for _, actual, predicted in rows if actual]) > 0.5
 
 
 def test_the_political_map_explains_more_than_each_votes_majority(spark, sample):

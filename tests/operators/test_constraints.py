@@ -10,6 +10,7 @@ from curul.operators.constraints import (
     enforce,
     max_length,
     not_null,
+    offending_values,
     readable,
 )
 from tests.comparison import assert_rows
@@ -17,9 +18,10 @@ from tests.comparison import assert_rows
 
 @pytest.fixture
 def tables(frame):
+    children = [("007", "😀😀"), ("8", "abc"), ("8", "abc"), ("x", None), (None, None)]
     return {
         "parent": frame("id bigint", [(7,), (7,), (None,)]),
-        "child": frame("id string, name string", [("007", "😀😀"), ("8", "abc"), ("8", "abc"), ("x", None), (None, None)]),
+        "child": frame("id string, name string", children),
         "empty": frame("id bigint", []),
     }
 
@@ -50,6 +52,14 @@ def test_each_kind_of_constraint_counts_its_violations(tables):
     )
 
 
+def test_offending_values_are_listed_with_their_rows(tables):
+    rules = [not_null("child", "name", culprit="id"), max_length("child", "name", 2)]
+    assert_rows(
+        offending_values(tables, rules).select("rule", "value", "row_count"),
+        [("not_null", "x", 1), ("not_null", None, 1), ("length", "abc", 2)],
+    )
+
+
 def test_enforcing_raises_with_the_findings(tables):
     enforce(check(tables, [not_null("empty", "id")]))
     with pytest.raises(ValidationError) as failure:

@@ -9,7 +9,8 @@ KEYS = [(1,), (2,), (2,), (None,)]
 
 def test_lookup_takes_the_smallest_value_and_adds_no_row(frame):
     directory = frame("key int, value string", [(2, "b"), (2, "a"), (2, None), (None, "z")])
-    assert_rows(lookup(frame("key int", KEYS), "key", directory, "found"), [(1, None), (2, "a"), (2, "a"), (None, None)])
+    found = lookup(frame("key int", KEYS), "key", directory, "found")
+    assert_rows(found, [(1, None), (2, "a"), (2, "a"), (None, None)])
 
 
 def test_a_match_needs_every_column_of_the_key(frame):

@@ -2,7 +2,7 @@
 
 On small tables a job spends its time being planned, on one core, so several fit beside each other. A test that is
 marked with ``side_by_side`` starts in a thread, and pytest reports its outcome when its turn comes. Such a test may
-take its parameters, fixtures of the session, ``tmp_path`` and ``warehouse``, and must leave the session's settings alone.
+take its parameters, fixtures of the session, ``tmp_path`` and ``warehouse``, and must not change Spark's settings.
 """
 
 import inspect
@@ -30,7 +30,8 @@ def started_tests(request, spark, tmp_path_factory) -> Iterator[dict[str, Future
         return request.getfixturevalue(name)
 
     def start(test: pytest.Function) -> Future:
-        return pool.submit(test.function, *(argument(test, name) for name in inspect.signature(test.function).parameters))
+        names = inspect.signature(test.function).parameters
+        return pool.submit(test.function, *(argument(test, name) for name in names))
 
     with ThreadPoolExecutor(TESTS_AT_ONCE) as pool:
         yield {test.nodeid: start(test) for test in request.session.items if _is_marked(test)}

@@ -52,6 +52,16 @@ def test_reverting_restores_and_withdraws_tables(warehouse, numbers):
     assert_rows(warehouse.read("a"), [(1,)])
 
 
+def test_the_newest_of_many_versions_is_found_and_its_folders_are_not_obsolete(spark, warehouse, numbers):
+    first = warehouse.publish({"a": numbers(1), "b": numbers(1)})
+    second = warehouse.publish({"a": numbers(2)})
+    for number in range(3, 13):
+        warehouse.revert(second)
+        assert Warehouse(spark, warehouse.folder.path).current().number == number
+    assert_rows(warehouse.obsolete_folders(kept_versions=11), [(*first.files["a"].folders, 1)])
+    assert_rows(warehouse.obsolete_folders(kept_versions=12), [])
+
+
 def test_kept_partitions_are_not_rewritten(warehouse, numbers):
     parity = (F.col("n") % 2).cast("string")
     with warehouse.draft() as draft:
