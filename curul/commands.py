@@ -6,11 +6,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from curul.plans.intake import intake
+from curul.plans.rebuild import reload_signatures
 from curul.plans.snapshots import backup as backups
 from curul.plans.snapshots.inventory import describe_columns
-from curul.plans.snapshots.sync import publish_if_changed, refresh_if_changed
+from curul.plans.snapshots.sync import bill_snapshot, plenary_snapshot, publish_if_changed, refresh_if_changed
 from curul.sources.csv_files import load_csv
 from curul.sources.literals import literal_frame
+from curul.sources.raw import RawData
 from curul.sources.warehouse import Warehouse
 
 
@@ -70,6 +72,13 @@ def publish(spark: SparkSession, warehouse: str, shared: str, tables: Sequence[s
     return publish_if_changed({name: published[name] for name in tables}, Warehouse(spark, shared), force)
 
 
+def share(spark: SparkSession, source: str, shared: str, force: bool = False) -> str:
+    """Offer the raw bill tables and plenary tables in a shared folder, each family only if its rows changed."""
+    raw, store = RawData(spark, source), Warehouse(spark, shared)
+    families = {"bills": bill_snapshot(raw), "plenary": plenary_snapshot(raw)}
+    return ", ".join(f"{name} {publish_if_changed(tables, store, force)}" for name, tables in families.items())
+
+
 def refresh(spark: SparkSession, warehouse: str, shared: str, tables: Sequence[str]) -> DataFrame:
     """Replace tables by those in a shared folder if any differs."""
     return refresh_if_changed(Warehouse(spark, warehouse), Warehouse(spark, shared), tables)
@@ -80,4 +89,14 @@ def clear(spark: SparkSession, warehouse: str, tables: Sequence[str]) -> DataFra
     return backups.clear_tables(Warehouse(spark, warehouse), tables)
 
 
-COMMANDS = (intake, load_csv, describe, read, sql, history, obsolete, backup, restore, revert, publish, refresh, clear)
+def reload(spark: SparkSession, source: str, warehouse: str) -> DataFrame:
+    """Reload members, bill steps and signatures as delivered, unless a signature finds no member."""
+    return reload_signatures(RawData(spark, source), Warehouse(spark, warehouse))
+
+
+COMMANDS = (
+    *(intake, load_csv, reload, clear),
+    *(describe, read, sql, history, obsolete),
+    *(backup, restore, revert),
+    *(publish, share, refresh),
+)

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from curul.functions.columns import ColumnLike, as_column
 
+_SECONDS_IN_2000_YEARS = 730_485 * 24 * 60 * 60
+
 
 def day_of(moment: ColumnLike) -> Column:
     """The date."""
@@ -25,6 +27,10 @@ def time_of(moment: ColumnLike) -> Column:
     return F.substring(as_column(moment).cast("string"), 12, 8)
 
 
-def seconds_since_1970(moment: ColumnLike) -> Column:
-    """The seconds that the clock has advanced since 1970, exact to the microsecond."""
-    return (as_column(moment) - F.lit("1970-01-01").cast("timestamp_ntz")).cast("decimal(18,6)")
+def event_time(moment: ColumnLike) -> Column:
+    """An instant that advances with the moment, for a watermark.
+
+    It lies 2,000 years later, because a watermark starts at 1970 and would drop anything older.
+    """
+    elapsed = as_column(moment) - F.lit("1970-01-01").cast("timestamp_ntz")
+    return F.timestamp_seconds(elapsed.cast("decimal(18,6)") + _SECONDS_IN_2000_YEARS)

@@ -1,7 +1,7 @@
 """Lookups and list tests that never add a row to the table they enrich.
 
 A side is broadcast only once it has been measured to be small. Otherwise Spark shuffles both sides and splits the
-partitions of hot keys (see :func:`per_key`).
+partitions of hot keys (see :func:`detached`).
 """
 
 from collections.abc import Callable, Iterable, Sequence
@@ -23,13 +23,19 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
-def per_key(frame: DataFrame, keys: Sequence[ColumnLike], *aggregates: Column) -> DataFrame:
-    """Aggregate to one row per key, for joining to a table in which one key may be hot.
+def detached(key: ColumnLike) -> Column:
+    """The key's value, as an expression that the planner does not recognise as the key.
 
-    Adaptive execution splits a skewed join only if both sides come straight from a shuffle. A plain ``groupBy``
-    would hand its partitioning on to the join and so rule that out; grouping by a struct of the keys does not.
+    Adaptive execution splits a skewed join only if both sides come straight from a shuffle and no later step relies
+    on its partitioning. A detached key keeps a ``groupBy`` before or after the join from sharing that partitioning.
     """
-    return frame.groupBy(F.struct(*keys).alias("_keys")).agg(*aggregates).select("_keys.*", "*").drop("_keys")
+    return F.greatest(key, F.lit(None))
+
+
+def per_key(frame: DataFrame, keys: Sequence[ColumnLike], *aggregates: Column) -> DataFrame:
+    """Aggregate to one row per key, for joining to a table in which one key may be hot."""
+    grouped = frame.groupBy(*keys).agg(*aggregates)
+    return grouped.withColumns({name: detached(name) for name in grouped.columns[: len(keys)]})
 
 
 def lookup(frame: DataFrame, on: Keys, directory: DataFrame, into: str) -> DataFrame:
@@ -37,7 +43,7 @@ def lookup(frame: DataFrame, on: Keys, directory: DataFrame, into: str) -> DataF
 
     The directory holds its key columns, in the order of ``on``, followed by the value.
     """
-    keys = [as_column(key) for key in ([on] if isinstance(on, ColumnLike) else on)]
+    keys = [detached(key) for key in ([on] if isinstance(on, ColumnLike) else on)]
     listed = [f"_listed_{place}" for place in range(len(keys))]
     values = per_key(directory.toDF(*listed, "_value"), listed, F.min("_value").alias(into))
     return frame.join(values, [key == F.col(name) for key, name in zip(keys, listed)], "left").drop(*listed)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from curul.operators.joins import per_key
+from curul.operators.joins import detached, per_key
 
 SKETCH_ACCURACY = 10_000
 
@@ -26,7 +26,8 @@ def exact_median(frame: DataFrame, key: str, value: str, into: str, accuracy: in
     # In a group smaller than the sketch the margin is less than a row, and there is nothing to save.
     clamped = F.least(F.greatest(value, F.col("_bracket")[0]), F.col("_bracket")[1])
     narrowed = F.when(F.col("_size") > accuracy, clamped).otherwise(F.col(value))
-    histogram = values.join(brackets, key, "left").groupBy(key, "_size", narrowed.alias(value)).count()
+    bracketed = values.join(brackets, key, "left")
+    histogram = bracketed.groupBy(detached(key).alias(key), "_size", narrowed.alias(value)).count()
     reached = histogram.withColumn("_rank", F.sum("count").over(Window.partitionBy(key).orderBy(value)))
     lower = F.min(F.when(F.col("_rank") * 2 >= F.col("_size"), F.col(value)))
     upper = F.min(F.when(F.col("_rank") * 2 > F.col("_size"), F.col(value)))

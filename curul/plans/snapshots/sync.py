@@ -16,6 +16,11 @@ from curul.sources.warehouse import Warehouse
 REFRESH_REPORT = "table_name string, rows_before bigint, added bigint, removed bigint, action string, rows_after bigint"
 
 
+def bill_snapshot(raw: RawData) -> dict[str, DataFrame]:
+    """The bill tables as they are shared."""
+    return {name: raw[name] for name in ("proyecto_ley", "seguimiento", "firmante")}
+
+
 def plenary_snapshot(raw: RawData, before: str | None = None) -> dict[str, DataFrame]:
     """The plenary tables as they are shared, with current marks only; optionally as they stood ``before`` a time."""
 

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from curul.functions.moments import day_of
 from curul.operators.joins import stack
+from curul.sources.folders import Folder
 from curul.sources.raw import SCHEMAS, RawData
 from curul.sources.warehouse import Warehouse
 
@@ -49,7 +50,7 @@ def backfill(
     """Feed archived tables to a streaming job in several batches. A backfill that was stopped resumes where it was.
 
     An archive of enough files is itself the inbox. Any other, or one that the job needs ``in_order`` of delivery, is
-    cut once into spans of equal length. Each span is moved to ``streams/<name>/inbox`` and consumed before the next.
+    cut once into spans of about equal size. Each is moved to ``streams/<name>/inbox`` and consumed before the next.
     """
     raw, folder, home = RawData(warehouse.spark, source), warehouse.folder, f"streams/{name}"
     if not folder.exists(f"{home}/backlog"):
@@ -74,11 +75,14 @@ def backfill(
 
 def _cut_by_delivery(raw: RawData, tables: Sequence[str], batches: int, path: str) -> None:
     day = F.unix_date(day_of("recibido"))
-    first, last = stack(raw[table].select("recibido") for table in tables).agg(F.min(day), F.max(day)).first()
+    deliveries = stack(raw[table].select(day.alias("day")) for table in tables).groupBy("day").count()
+    shares = F.lit([place / batches for place in range(batches)])
+    (first_days,) = deliveries.agg(F.percentile("day", shares, F.col("count"))).first()
     for table in tables:
-        if first is None:
+        if first_days is None:
             # One empty delivery lets the job create its tables.
             raw[table].write.parquet(f"{path}/{table}/span=0")
             continue
-        span = F.lpad(F.floor((day - first) / ((last - first) // batches + 1)).cast("string"), 6, "0")
-        raw.spread(table, day).withColumn("span", span).write.partitionBy("span").parquet(f"{path}/{table}")
+        reached = F.array_max(F.array(*(F.when(day >= first, place) for place, first in enumerate(first_days))))
+        spanned = raw.spread(table, day).withColumn("span", F.lpad(reached.cast("string"), 6, "0"))
+        spanned.write.partitionBy("span").parquet(f"{path}/{table}")

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from curul.functions.moments import month_of, seconds_since_1970
+from curul.functions.moments import event_time, month_of
 from curul.functions.parsing import parse_date, parse_month
 from curul.plans.plenary.roll_calls import ROLL_CALL, final_results, is_approved, is_dated, is_vote
 from curul.sources.warehouse import Draft, Warehouse
@@ -53,8 +53,9 @@ def start_roll_call_match(inbox: Inbox, warehouse: Warehouse, lateness: str = "1
     """
 
     def timed(table: str, side: str) -> DataFrame:
-        event_time = F.timestamp_seconds(seconds_since_1970("recibido"))
-        rows = inbox.read(table).withColumns({f"{side}_time": event_time, f"{side}_row": F.col("_metadata.row_index")})
+        rows = inbox.read(table).withColumns(
+            {f"{side}_time": event_time("recibido"), f"{side}_row": F.col("_metadata.row_index")}
+        )
         names = {"recibido": f"{side}_received", "presentes": f"{side}_present"}
         return rows.withColumnsRenamed(names).withWatermark(f"{side}_time", lateness)
 

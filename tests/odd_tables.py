@@ -68,7 +68,7 @@ def _spellings() -> list[str | None]:
 def _deliveries() -> list[datetime]:
     starts = (datetime(2022, 3, 27, 1, 30), datetime(2024, 12, 25), datetime(2025, 1, 1), datetime(2026, 2, 1))
     delays = (timedelta(0), timedelta(hours=1), timedelta(hours=1, microseconds=1), timedelta(hours=169, seconds=1))
-    return [start + delay for start in starts for delay in delays]
+    return [start + delay for start in starts for delay in delays] + [datetime(1969, 12, 31)]
 
 
 def _candidates(draw) -> dict[str, list[dict]]:

@@ -58,7 +58,8 @@ def test_a_hot_key_is_split_when_the_directory_is_too_large_to_broadcast(spark,
         }
     )
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
-    rows = spark.range(0, 60_000, 1, 8).select(key.alias("key"), F.sha1(F.col("id").cast("string")))
+    rows = spark.range(0, 60_000, 1, 8).select(key.alias("key"), F.sha1(F.col("id").cast("string")).alias("text"))
     linked = lookup(rows, "key", spark.range(60_000).select("id", F.col("id") + 1), "value")
-    assert all(value == key + 1 for key, _, value in rows_of(linked))
-    assert "skew=true" in executed_plan(linked)
+    regrouped = linked.groupBy("key").agg(F.max("text"), F.max("value"))
+    assert all(value == key + 1 for key, _, value in rows_of(regrouped))
+    assert "skew=true" in executed_plan(regrouped)

@@ -2,10 +2,12 @@ from pathlib import Path
 
 import pytest
 
+from curul.commands import share
 from curul.plans.snapshots.backup import back_up, clear_tables, restore, snapshot_backup_restore
 from curul.plans.snapshots.sync import publish_if_changed, refresh_if_changed
 from curul.sources.raw import RawData
 from curul.sources.warehouse import Warehouse
+from tests.clean_tables import clean_tables, with_rows
 from tests.comparison import assert_rows, rows_of
 from tests.side_by_side import side_by_side
 
@@ -54,6 +56,13 @@ def test_publishing_the_same_rows_touches_no_file(spark, frame, tmp_path):
     assert publish(1, None, None) == publish(1, None, None, force=True) == "updated"
 
 
+def test_a_re_sent_mark_changes_no_shared_table_but_a_repeated_step_does(spark, raw_folder, tmp_path):
+    tables = clean_tables()
+    repeats = with_rows(acta_congresista=tables["acta_congresista"], seguimiento=tables["seguimiento"])
+    assert share(spark, raw_folder(**tables), str(tmp_path)) == "bills created, plenary created"
+    assert share(spark, raw_folder(**repeats), str(tmp_path)) == "bills updated, plenary unchanged"
+
+
 def test_one_changed_table_refreshes_all_and_then_nothing_is_written(spark, warehouse, tmp_path):
     shared = Warehouse(spark, str(tmp_path))
     warehouse.publish({"a": spark.range(2), "b": spark.range(2)})
