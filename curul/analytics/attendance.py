@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from curul.functions.measures import last_row, percentage
 from curul.functions.moments import day_of, month_of, time_of
 from curul.operators.sequences import runs
-from curul.plans.plenary.roll_calls import ATTENDANCE, BALLOT_CODES, LEAVE_CODES, current_marks, is_check, is_vote
+from curul.plans.plenary.roll_calls import ATTENDANCE, LEAVE_CODES, current_marks, is_ballot, is_check, is_vote
 from curul.sources.raw import RawData
 
 
@@ -67,7 +67,7 @@ def voted_while_absent(spark: SparkSession, source: str) -> DataFrame:
     check = F.last(F.when(is_check(), F.struct("held_at", "resultado")), ignorenulls=True).over(so_far)
     return (
         marks.withColumn("check", check)
-        .where(is_vote() & F.col("resultado").isin(*BALLOT_CODES) & F.col("check.resultado").isin("AUS", *LEAVE_CODES))
+        .where(is_ballot() & F.col("check.resultado").isin("AUS", *LEAVE_CODES))
         .select(
             "person",
             day_of("held_at").cast("string").alias("fecha"),

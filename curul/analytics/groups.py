@@ -11,11 +11,11 @@ from curul.operators.sequences import numbered, runs
 from curul.plans.plenary.roll_calls import (
     BALLOT_CODES,
     VOTE,
-    ballots,
-    current_marks,
     final_results,
+    group_marks,
     held_at,
     is_approved,
+    is_ballot,
     is_dated,
     is_vote,
 )
@@ -32,7 +32,7 @@ def group_cohesion(spark: SparkSession, source: str) -> DataFrame:
     return (
         _tallies(_group_ballots(spark, source))
         .where(decided >= MIN_BALLOTS_FOR_COHESION)
-        .groupBy("group_code", F.year("vote").alias("year"))
+        .groupBy("group_code", F.year("held_at").alias("year"))
         .agg(
             F.count("*").alias("votes"),
             F.avg(F.abs(F.col("SI") - F.col("NO")) / decided).alias("cohesion"),
@@ -45,10 +45,10 @@ def member_dissent(spark: SparkSession, source: str) -> DataFrame:
     """Count how often each person votes against the majority of the group they sat in that day."""
     cast = materialize(_group_ballots(spark, source))
     sizeable = _tallies(cast).where(F.col("cast") >= MIN_BALLOTS_FOR_A_LINE)
-    lines = sizeable.select("vote", "group_code", _majority().alias("line"))
+    lines = sizeable.select("held_at", "group_code", _majority().alias("line"))
     dissents = F.count_if(F.col("resultado") != F.col("line"))
     return (
-        cast.join(lines.dropna(), ["vote", "group_code"])
+        cast.join(lines.dropna(), ["held_at", "group_code"])
         .groupBy("person")
         .agg(F.count("*").alias("ballots"), dissents.alias("dissents"))
         .withColumn("dissent_percentage", percentage("dissents", "ballots"))
@@ -58,16 +58,16 @@ def member_dissent(spark: SparkSession, source: str) -> DataFrame:
 def group_agreement(spark: SparkSession, source: str) -> DataFrame:
     """Measure how often the majorities of each two groups take the same side."""
     tallies = _tallies(_group_ballots(spark, source))
-    positions = tallies.select("vote", "group_code", _majority()).toDF("group", "member", "choice")
+    positions = tallies.select("held_at", "group_code", _majority()).toDF("group", "member", "choice")
     pairs = cooccurrence(materialize(positions.dropna())).withColumnsRenamed({"a": "group_a", "b": "group_b"})
     return pairs.withColumn("agreement", F.col("agreed") / F.col("shared"))
 
 
 def group_membership_history(spark: SparkSession, source: str) -> DataFrame:
     """Derive each person's spells in parliamentary groups from their marks. A spell lasts until the next begins."""
-    marks = current_marks(RawData(spark, source)).where(F.isnotnull("grupo_parlamentario"))
+    marks = group_marks(RawData(spark, source))
     order, month = F.struct("held_at", "tipo"), F.trunc(day_of("held_at"), "month")
-    spells = materialize(runs(marks, "person", "grupo_parlamentario", order, period=month))
+    spells = materialize(runs(marks, "person", "group_code", order, period=month))
     return numbered(spells, "person", "first", day_of("first.held_at"), "spell").select(
         "person",
         F.col("spell").cast("int"),
@@ -81,28 +81,27 @@ def group_membership_history(spark: SparkSession, source: str) -> DataFrame:
 def decisive_absences(spark: SparkSession, source: str) -> DataFrame:
     """Find rejected votes that would have passed had the absent members of the groups in favour turned up."""
     raw = RawData(spark, source)
-    marks = current_marks(raw, VOTE, by="held_at").where(F.isnotnull("grupo_parlamentario"))
-    by_group = marks.withColumnsRenamed({"held_at": "vote", "grupo_parlamentario": "group_code"})
-    in_favour = _tallies(by_group, F.count_if(F.col("resultado") == "AUS").alias("absent")).where(_majority() == "SI")
-    missing = in_favour.groupBy("vote").agg(F.sum("absent").alias("absent_supporters"))
+    marks = group_marks(raw, VOTE, by="held_at")
+    in_favour = _tallies(marks, F.count_if(F.col("resultado") == "AUS").alias("absent")).where(_majority() == "SI")
+    missing = in_favour.groupBy("held_at").agg(F.sum("absent").alias("absent_supporters"))
     rejected = final_results(raw["acta_resultado"].where(is_vote() & is_dated())).where(~is_approved())
     return (
-        rejected.withColumn("vote", held_at())
-        .join(missing, "vote")
+        rejected.withColumn("held_at", held_at())
+        .join(missing, "held_at")
         .where(F.col("votos_si") + F.col("absent_supporters") >= F.col("quorum"))
         .select("fecha", "hora", "votos_si", "quorum", "absent_supporters")
     )
 
 
 def _group_ballots(spark: SparkSession, source: str) -> DataFrame:
-    cast = ballots(RawData(spark, source)).where(F.isnotnull("grupo_parlamentario"))
-    return cast.select("vote", F.col("grupo_parlamentario").alias("group_code"), "person", "resultado")
+    cast = group_marks(RawData(spark, source), VOTE, by="held_at").where(is_ballot())
+    return cast.select("held_at", "group_code", "person", "resultado")
 
 
 def _tallies(marks: DataFrame, *aggregates: Column) -> DataFrame:
     """Per vote and group, the count of each ballot code, their sum as ``cast``, and any further aggregates."""
     per_code = (F.count_if(F.col("resultado") == code).alias(code) for code in BALLOT_CODES)
-    counts = per_key(marks, ["vote", "group_code"], *per_code, *aggregates)
+    counts = per_key(marks, ["held_at", "group_code"], *per_code, *aggregates)
     return counts.withColumn("cast", sum(map(F.col, BALLOT_CODES)))
 
 

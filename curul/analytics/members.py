@@ -8,18 +8,14 @@ from curul.operators.joins import recode, with_match
 from curul.operators.sequences import top_rows
 from curul.plans.bills.status import laws
 from curul.plans.candidates.members import distinct_cv_ids, elected_members, identify, with_member
-from curul.plans.plenary.roll_calls import ATTENDANCE, BALLOT_CODES, current_marks, is_check, is_vote
+from curul.plans.plenary.roll_calls import ATTENDANCE, current_marks, group_marks, is_ballot, is_check
 from curul.sources.raw import RawData
 
 
 def member_scorecard(spark: SparkSession, source: str) -> DataFrame:
     """Build each member's public profile from attendance, voting and bill records."""
     raw = RawData(spark, source)
-    counted = {
-        "checks": is_check(),
-        "present": is_check() & (F.col("resultado") == "PRE"),
-        "ballots": is_vote() & F.col("resultado").isin(*BALLOT_CODES),
-    }
+    counted = {"checks": is_check(), "present": is_check() & (F.col("resultado") == "PRE"), "ballots": is_ballot()}
     return (
         distinct_cv_ids(elected_members(raw))
         .toDF("cv_id")
@@ -56,12 +52,11 @@ def party_group_flows(spark: SparkSession, source: str) -> DataFrame:
     Outdated group codes are corrected. Members who never sat in a group have the group null.
     """
     raw = RawData(spark, source)
-    marks = current_marks(raw).where(F.isnotnull("grupo_parlamentario"))
-    per_person = marks.groupBy("person").agg(last_row("held_at", "tipo", "grupo_parlamentario").alias("seat"))
+    per_person = group_marks(raw).groupBy("person").agg(last_row("held_at", "tipo", "group_code").alias("seat"))
     seats = (
         identify(per_person, F.col("person"), raw, "mark_person")
         .groupBy(F.col("congressperson_id").alias("hoja_vida_id"))
-        .agg(F.max("seat")["grupo_parlamentario"].alias("group_code"))
+        .agg(F.max("seat")["group_code"].alias("group_code"))
     )
     parties = elected_members(raw).groupBy("hoja_vida_id").agg(F.min("org_politica_nombre").alias("party"))
     seated = parties.where(F.isnotnull("hoja_vida_id")).join(seats, "hoja_vida_id", "left")

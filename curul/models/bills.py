@@ -1,6 +1,5 @@
 """Predictions about a new bill: whether it will become law, and which committee it belongs in."""
 
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
@@ -45,16 +44,19 @@ def bill_passage_model(
     raw = RawData(spark, source)
     signatures = raw["firmante"].withColumnRenamed("proyecto_ley_id", "bill_id")
     signers = signatures.groupBy("bill_id").agg(F.count_distinct("congresista").alias("signers"))
-    bills = materialize(
+    described = (
         with_match(_dated_bills(raw, training_ends), "bill_id", laws(raw), "became_law")
         .join(signers, "bill_id", "left")
         .select("bill_id", "training", "became_law", _passage_tokens().alias("tokens"))
     )
+    hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=PASSAGE_FEATURES)
+    bills = materialize(hashing.transform(described).drop("tokens"))
     training, later = bills.where("training"), bills.where("not training")
     if training.isEmpty():
         scored = later.withColumn("probability", F.lit(0.5))
     else:
-        model = _passage_pipeline().fit(training.withColumn("label", F.col("became_law").cast("double")))
+        regression = LogisticRegression(regParam=PASSAGE_PENALTY, maxIter=PASSAGE_ITERATIONS, standardization=False)
+        model = regression.fit(training.withColumn("label", F.col("became_law").cast("double")))
         scored = model.transform(later).withColumn("probability", F.round(vector_to_array("probability")[1], 6))
     predictions = scored.select("bill_id", "became_law", "probability")
     return publish_with_quality("bill_passage", predictions, passage_quality, target)
@@ -129,12 +131,6 @@ def _passage_tokens() -> Column:
     )
 
 
-def _passage_pipeline() -> Pipeline:
-    hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=PASSAGE_FEATURES)
-    regression = LogisticRegression(regParam=PASSAGE_PENALTY, maxIter=PASSAGE_ITERATIONS, standardization=False)
-    return Pipeline(stages=[hashing, regression])
-
-
 def _word_weights(training: DataFrame) -> DataFrame:
     """What each ``word`` adds to the log-likelihood of a ``committee`` that uses it more than chance explains.
 

@@ -8,6 +8,7 @@ from curul.functions.text import contains_any, name_slug, person_slug
 from curul.operators.changes import patch_rows
 from curul.operators.joins import lookup, per_distinct, prune, recode, with_membership
 from curul.sources.raw import RawData
+from curul.sources.scratch import materialize
 
 # Parts of the filing statuses that end a candidacy.
 WITHDRAWN = ("IMPROCEDENTE", "EXCLUSION", "RENUNCI", "RETIRO")
@@ -35,6 +36,11 @@ def elected_members(raw: RawData) -> DataFrame:
     return prune(standing, "hoja_vida_id", raw.side_file("electos").select("hoja_vida_id"))
 
 
+def member_keys(raw: RawData) -> DataFrame:
+    """The members' ``hoja_vida_id`` and typed ``id_dni``, stored so that a short list spares child tables a shuffle."""
+    return materialize(elected_members(raw).select("hoja_vida_id", parse_number("id_dni").alias("id_dni")))
+
+
 def of_members(rows: DataFrame, members: DataFrame) -> DataFrame:
     """The rows of a child table without those whose ``hoja_vida_id`` is known to be no member's."""
     return prune(rows, "hoja_vida_id", members.select("hoja_vida_id"))
@@ -82,9 +88,9 @@ def member_table(raw: RawData) -> DataFrame:
     return with_patches(members, hand_patches(raw)).withColumns(typed_keys).drop("cargo_nombre")
 
 
-def with_person(rows: DataFrame, names: DataFrame | None = None) -> DataFrame:
-    """Add ``person``, the slug of ``congresista``. ``names`` is a cheaper source of the same names, if there is one."""
-    listed = (rows if names is None else names).select("congresista")
+def with_person(rows: DataFrame) -> DataFrame:
+    """Add ``person``, the slug of ``congresista``."""
+    listed = rows.select("congresista")
     return per_distinct(rows, listed, lambda distinct: distinct.withColumn("person", person_slug("congresista")))
 
 
@@ -104,6 +110,6 @@ def identify_names(names: DataFrame, raw: RawData, corrections: str) -> DataFram
 
 
 def with_member(rows: DataFrame, raw: RawData, corrections: str, names: DataFrame | None = None) -> DataFrame:
-    """:func:`identify` the ``congresista`` of every row of a large table; ``names`` is as in :func:`with_person`."""
+    """:func:`identify` the ``congresista`` of every row of a large table. ``names`` is a cheaper source of them."""
     listed = (rows if names is None else names).select("congresista")
     return per_distinct(rows, listed, lambda distinct: identify_names(distinct, raw, corrections))

@@ -80,7 +80,7 @@ def snapshot_diff(spark: SparkSession, source: str, since: str = "2025-01-01") -
     delivery = F.col("delivery")
     known_before = delivery["recibido"] < F.lit(since).cast("timestamp_ntz")
     states = (
-        delivered_marks(RawData(spark, source))
+        delivered_marks(RawData(spark, source), by="held_at", with_group=True)
         .groupBy(*MARK_KEY)
         .agg(F.max(delivery).alias("added"), F.max(F.when(known_before, delivery)).alias("removed"))
     )
