@@ -15,20 +15,33 @@ from curul.jobs import find_jobs
 from curul.operators.constraints import ValidationError
 from curul.plans.rebuild import RebuildFailed
 from curul.session import build_session
+from curul.sources.warehouse import ConcurrentChange
 
 PREVIEW_ROWS = 20
 PREVIEW_WIDTH = 48
 
+# What the parameters that several subcommands share mean. The others are explained by their function's docstring.
+PARAMETER_HELP = {
+    "source": "the folder of raw tables",
+    "target": "the warehouse folder to publish in; without it the job is a trial run",
+    "warehouse": "the warehouse folder",
+    "shared": "the folder through which tables are exchanged",
+    "backups": "a separate folder for backup copies",
+    "strict": "fail, and publish nothing, when a check fails",
+    "batches": "the number of batches in which the archive is replayed",
+    "training_ends": "the first day that is predicted rather than learned from",
+}
+
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one subcommand. The exit status is 1 if a check or a rebuild failed, or a version was not found."""
+    """Run one subcommand. The exit status is 1 if nothing could be published or a version was not found."""
     arguments = vars(build_parser().parse_args(argv))
     function, master, output, rows = (arguments.pop(name) for name in ("function", "master", "output", "rows"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("curul").setLevel(logging.INFO)
     try:
         result = function(build_session(master), **arguments)
-    except (ValidationError, RebuildFailed, FileNotFoundError) as failure:
+    except (ValidationError, RebuildFailed, ConcurrentChange, FileNotFoundError) as failure:
         print(f"curul: {failure}", *filter(None, [failure.__cause__]), sep="\n", file=sys.stderr)
         return 1
     if not isinstance(result, DataFrame):
@@ -66,8 +79,9 @@ def _add_parameters(command: argparse.ArgumentParser, function: Callable) -> Non
             reading = {"action": argparse.BooleanOptionalAction}
         else:
             reading = {"nargs": "+"} if typing.get_origin(kind) is Sequence else {"type": kind}
+        meaning = PARAMETER_HELP.get(name, "")
         if parameter.default is parameter.empty:
-            command.add_argument(name, **reading)
+            command.add_argument(name, help=meaning, **reading)
         else:
-            option = "--" + name.replace("_", "-")
-            command.add_argument(option, default=parameter.default, help=f"default: {parameter.default!r}", **reading)
+            meaning += "" if parameter.default is None else " (default: %(default)s)"
+            command.add_argument("--" + name.replace("_", "-"), default=parameter.default, help=meaning, **reading)

@@ -1,7 +1,8 @@
 """What the jobs compute, restated in DuckDB SQL as an independent check on them.
 
 The definition of a job is the file ``<job>.sql`` beside its module. It reads the raw tables by name and may use the
-relations in ``terms.sql`` and, on plain column names, the shorthands below.
+relations in ``terms.sql`` and, on plain column names, the shorthands below. Beside the estimates and models, whose
+results are open, lie the exact figures that they are measured against.
 """
 
 import inspect
@@ -27,9 +28,9 @@ SHORTHANDS = {
 _SHORTHAND_CALL = re.compile(rf"\b({'|'.join(SHORTHANDS)})\(([\w.]+)\)")
 
 
-def expand(query: str) -> str:
-    """A query that uses the shared terms and shorthands, as one self-contained statement."""
-    terms = Path(__file__).with_name("terms.sql").read_text(encoding="utf-8")
+def read_sql(file: Path | str) -> str:
+    """The query in a file of this package, with the shared terms and shorthands, as one self-contained statement."""
+    terms, query = ((Path(__file__).parent / name).read_text(encoding="utf-8") for name in ("terms.sql", file))
     statement = f"{terms}SELECT * FROM (\n{query}\n)"
     return _SHORTHAND_CALL.sub(lambda call: f"({SHORTHANDS[call[1]].replace('@', call[2])})", statement)
 
@@ -39,5 +40,5 @@ def sql_definition(job: Callable, suffix: str = "") -> str | None:
 
     A job that makes up row ids is defined without them, under the suffix ``_without_ids``.
     """
-    file = Path(inspect.getfile(job)).with_name(f"{job.__name__}{suffix}.sql")
-    return expand(file.read_text(encoding="utf-8")) if file.exists() else None
+    file = Path(inspect.getfile(job)).resolve().with_name(f"{job.__name__}{suffix}.sql")
+    return read_sql(file) if file.exists() else None

@@ -86,7 +86,7 @@ def committee_routing_model(
     words = F.array_append(_words(F.concat_ws(" ", "titulo", "sumilla")), "")
     bills = materialize(
         _dated_bills(RawData(spark, source), training_ends).select(
-            "bill_id", "training", slugify(empty_to_null("ultima_comision")).alias("actual"), words.alias("words")
+            "bill_id", "training", empty_to_null(slugify("ultima_comision")).alias("actual"), words.alias("words")
         )
     )
     later = bills.where("not training")

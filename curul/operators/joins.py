@@ -15,7 +15,7 @@ from curul.sources.scratch import materialize_measured
 
 Keys = ColumnLike | Sequence[ColumnLike]
 
-MAX_BROADCAST_BYTES = 32 * 1024 * 1024
+MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:

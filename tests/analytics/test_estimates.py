@@ -5,26 +5,16 @@ from bisect import bisect_left, bisect_right
 import pytest
 
 from curul.analytics.estimates import PERCENTILES, approx_active_people, approx_asset_quantiles
-from curul.definitions import expand
-from tests.comparison import rows_of, run_sql
+from tests.comparison import exact_rows, rows_of
 from tests.side_by_side import side_by_side
 
 pytestmark = side_by_side
 
-ACTIVE_PEOPLE = """
-    SELECT group_code, year, count(*), count(DISTINCT person)
-    FROM (SELECT grupo_parlamentario AS group_code, year(valid_date(fecha)) AS year, person FROM marks)
-    WHERE group_code IS NOT NULL AND year IS NOT NULL AND person <> ''
-    GROUP BY ROLLUP (group_code, year)"""
-DECLARED_VALUES = """
-    SELECT seccion, tipo, list(valor ORDER BY valor) FROM (SELECT DISTINCT * FROM declaracion)
-    WHERE seccion IN ('ingreso', 'bien_mueble', 'bien_inmueble') AND valor IS NOT NULL GROUP BY ALL"""
-
 
 @pytest.mark.parametrize("tables", ["sample", "odd", "blank"])
 def test_people_are_counted_to_within_five_percent(spark, inputs, tables):
     source = inputs[tables]
-    exact = {row[:2]: row[2:] for row in run_sql(expand(ACTIVE_PEOPLE), source)[1]}
+    exact = {row[:2]: row[2:] for row in exact_rows("analytics/exact_active_people.sql", source)}
     estimated = rows_of(approx_active_people(spark, source))
     assert len(estimated) == len(exact)
     for group, year, marks, people in estimated:
@@ -35,7 +25,7 @@ def test_people_are_counted_to_within_five_percent(spark, inputs, tables):
 @pytest.mark.parametrize("tables", ["sample", "odd", "blank"])
 def test_each_quantile_is_a_declared_value_within_half_a_percent_of_its_rank(spark, inputs, tables):
     source = inputs[tables]
-    declared = {row[:2]: row[2] for row in run_sql(DECLARED_VALUES, source)[1]}
+    declared = {row[:2]: row[2] for row in exact_rows("analytics/sorted_declared_values.sql", source)}
     estimated = rows_of(approx_asset_quantiles(spark, source))
     assert len(estimated) == len(declared) * len(PERCENTILES)
     for section, kind, pct, entries, amount in estimated:

@@ -1,23 +1,16 @@
 from collections import Counter
 
 from curul.analytics.signers import signer_influence
-from curul.definitions import expand
-from tests.comparison import assert_rows, run_sql
+from tests.comparison import assert_rows, exact_rows
 from tests.operators.test_graphs import pagerank_by_hand
 from tests.side_by_side import side_by_side
 
 pytestmark = side_by_side
 
-SIGNATURES = "(FROM signatures WHERE proyecto_ley_id IS NOT NULL AND person <> '')"
-SUPPORT = f"""
-    SELECT DISTINCT a.person, b.person AS author, proyecto_ley_id
-    FROM {SIGNATURES} a JOIN {SIGNATURES} b USING (proyecto_ley_id)
-    WHERE a.firmante_tipo IN ('COAUTOR', 'ADHERENTE') AND b.firmante_tipo = 'AUTOR' AND a.person <> b.person"""
-
 
 def test_influence_is_pagerank_over_every_pair_of_supporter_and_author(spark, odd):
-    people = [person for (person,) in run_sql(expand(f"SELECT DISTINCT person FROM {SIGNATURES}"), odd)[1]]
-    weights = Counter(row[:2] for row in run_sql(expand(SUPPORT), odd)[1])
+    people = dict(exact_rows("analytics/supported_authors.sql", odd))
+    weights = Counter((person, author) for person, authors in people.items() for author in authors)
     supporters = Counter(author for _, author in weights)
     scores = pagerank_by_hand(people, weights, 20)
     assert_rows(signer_influence(spark, odd), [(person, scores[person], supporters[person]) for person in people])

@@ -7,6 +7,7 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
+from curul.definitions import read_sql
 from curul.sources.raw import SCHEMAS
 
 
@@ -21,6 +22,11 @@ def run_sql(sql: str, source: str) -> tuple[list[str], list[tuple]]:
         return list(result.columns), result.fetchall()
 
 
+def exact_rows(file: str, source: str) -> list[tuple]:
+    """The rows of one of the library's SQL files."""
+    return run_sql(read_sql(file), source)[1]
+
+
 def rows_of(frame: DataFrame) -> list[tuple]:
     """The frame's rows as tuples, in a fixed order."""
     return _ordered(zip(*(column.to_pylist() for column in frame.toArrow().columns)))

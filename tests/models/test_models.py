@@ -1,42 +1,27 @@
 """The models are judged on rows that they did not learn from, and must not fail on odd or missing ones."""
 
 import math
+from collections import Counter
 
 import numpy as np
 import pytest
 
-from curul.definitions import expand
+from curul.definitions import read_sql
 from curul.models.absence import absence_forecast
 from curul.models.bills import bill_passage_model, committee_routing_model
 from curul.models.evaluation import TRAINING_ENDS
 from curul.models.ideal_points import ideal_points
-from tests.comparison import assert_matches_sql, assert_rows, rows_of, run_sql
+from tests.comparison import assert_matches_sql, assert_rows, exact_rows, rows_of
 from tests.odd_tables import odd_tables
 from tests.side_by_side import side_by_side
 
 pytestmark = side_by_side
 
-CHECKS = f"""
-    SELECT person, fecha < '{TRAINING_ENDS}' AS past, (resultado IS NOT DISTINCT FROM 'AUS')::INT AS missed
-    FROM current_marks WHERE tipo = 'asistencia'"""
-ABSENCE_RECORDS = f"""
-    SELECT person, count(*) FILTER (past) AS past_checks, count(*) FILTER (NOT past) AS future_checks,
-        avg(missed) FILTER (NOT past) AS actual
-    FROM ({CHECKS}) GROUP BY person HAVING past_checks >= 10 AND future_checks >= 5"""
-LATER_BILLS = f"FROM bills WHERE valid_date(presentacion_fecha) >= '{TRAINING_ENDS}'"
-OUTCOMES = f"""
-    SELECT id AS bill_id, EXISTS (FROM steps WHERE proyecto_ley_id = id AND status = 'publicado') AS became_law
-    {LATER_BILLS}"""
-LABELS = f"SELECT id AS bill_id, if(ultima_comision <> '', committee_slug, NULL) AS actual {LATER_BILLS}"
-SIDES = """
-    SELECT person, fecha || ' ' || hora AS vote, resultado = 'SI' AS yes FROM ballots WHERE resultado <> 'ABST'
-    QUALIFY count(*) OVER (PARTITION BY person) >= 20"""
-
 
 def test_the_absence_forecast_beats_the_rate_of_the_house(spark, sample):
     forecast = absence_forecast(spark, sample)
-    assert_matches_sql(forecast.drop("predicted"), expand(ABSENCE_RECORDS), sample)
-    _, [(house_rate,)] = run_sql(expand(f"SELECT avg(missed) FROM ({CHECKS}) WHERE past"), sample)
+    assert_matches_sql(forecast.drop("predicted"), read_sql("models/absence_records.sql"), sample)
+    [(house_rate,)] = exact_rows("models/past_absence_rate.sql", sample)
     actual, predicted = np.array(rows_of(forecast.select("actual", "predicted"))).T
     assert 0 <= predicted.min() and predicted.max() <= 1
     assert np.mean((predicted - actual) ** 2) <= 0.9 * np.mean((house_rate - actual) ** 2)
@@ -44,7 +29,7 @@ def test_the_absence_forecast_beats_the_rate_of_the_house(spark, sample):
 
 def test_future_laws_are_ranked_above_other_bills(spark, sample, warehouse):
     scored = bill_passage_model(spark, sample, warehouse.folder.path)
-    assert_matches_sql(scored.drop("probability"), expand(OUTCOMES), sample)
+    assert_matches_sql(scored.drop("probability"), read_sql("models/later_bill_outcomes.sql"), sample)
     rows = rows_of(scored)
     laws, others = (np.array([chance for _, law, chance in rows if law == wanted]) for wanted in (True, False))
     area = (np.sign(laws[:, None] - others).mean() + 1) / 2
@@ -54,7 +39,7 @@ def test_future_laws_are_ranked_above_other_bills(spark, sample, warehouse):
 
 def test_most_suggested_committees_are_right(spark, sample):
     routed = committee_routing_model(spark, sample)
-    assert_matches_sql(routed.drop("predicted"), expand(LABELS), sample)
+    assert_matches_sql(routed.drop("predicted"), read_sql("models/later_bill_committees.sql"), sample)
     rows = rows_of(routed)
     assert all(predicted for _, _, predicted in rows)
     assert np.mean([actual == predicted for _, actual, predicted in rows if actual]) > 0.5
@@ -62,14 +47,14 @@ def test_most_suggested_committees_are_right(spark, sample):
 
 def test_the_political_map_explains_more_than_each_votes_majority(spark, sample):
     points = {(kind, item): point for kind, item, *point in rows_of(ideal_points(spark, sample))}
-    _, sides = run_sql(expand(SIDES), sample)
-    minorities = f"SELECT least(count_if(yes), count_if(NOT yes)) FROM ({SIDES}) GROUP BY vote"
+    sides = exact_rows("models/decided_ballots.sql", sample)
+    camps = Counter((vote, yes) for _, vote, yes in sides)
     wrong = 0
     for person, vote, yes in sides:
         (_, *place, _), (_, *direction, intercept) = points["person", person], points["vote", vote]
         wrong += (np.dot(place, direction) + intercept > 0) != yes
     assert sum(point[0] for point in points.values()) == 2 * len(sides)
-    assert wrong <= 0.7 * sum(size for (size,) in run_sql(expand(minorities), sample)[1])
+    assert wrong <= 0.7 * sum(min(size, camps[vote, False]) for (vote, yes), size in camps.items() if yes)
 
 
 @pytest.mark.parametrize("model", [absence_forecast, bill_passage_model, committee_routing_model])

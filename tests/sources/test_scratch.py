@@ -1,4 +1,5 @@
 from pathlib import Path
+from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
@@ -19,6 +20,13 @@ def test_a_scope_removes_only_the_scratch_tables_made_within_it(spark):
     assert outer.exists() and not inner.exists()
 
 
+def test_a_cluster_must_name_its_shared_folder():
+    cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    assert shared_folder(SimpleNamespace(sparkContext=cluster, conf={"spark.checkpoint.dir": "hdfs:/a"})) == "hdfs:/a"
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(sparkContext=cluster, conf={}))
+
+
 def test_too_many_settings_are_refused_rather_than_cut(spark):
     assert len(collect_settings(spark.range(3), limit=3)) == 3
     with pytest.raises(ValueError, match="at most 3 rows"):
