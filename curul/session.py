@@ -16,6 +16,10 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # The marts compile several hundred small stages; the default cache of 100 would thrash.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # With a class loader per session, every stage's generated code would be compiled anew for each stream.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Adaptive execution describes the whole plan again after every stage.
+    "spark.sql.ui.explainMode": "simple",
     # Recording the Python call site of every column costs more than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
