@@ -81,7 +81,7 @@ def group_membership_history(spark: SparkSession, source: str) -> DataFrame:
 def decisive_absences(spark: SparkSession, source: str) -> DataFrame:
     """Find rejected votes that would have passed had the absent members of the groups in favour turned up."""
     raw = RawData(spark, source)
-    marks = group_marks(raw, VOTE, by="held_at")
+    marks = group_marks(raw, VOTE)
     in_favour = _tallies(marks, F.count_if(F.col("resultado") == "AUS").alias("absent")).where(_majority() == "SI")
     missing = in_favour.groupBy("held_at").agg(F.sum("absent").alias("absent_supporters"))
     rejected = final_results(raw["acta_resultado"].where(is_vote() & is_dated())).where(~is_approved())
@@ -94,7 +94,7 @@ def decisive_absences(spark: SparkSession, source: str) -> DataFrame:
 
 
 def _group_ballots(spark: SparkSession, source: str) -> DataFrame:
-    cast = group_marks(RawData(spark, source), VOTE, by="held_at").where(is_ballot())
+    cast = group_marks(RawData(spark, source), VOTE).where(is_ballot())
     return cast.select("held_at", "group_code", "person", "resultado")
 
 

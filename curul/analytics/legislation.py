@@ -55,8 +55,7 @@ def bill_funnel(spark: SparkSession, source: str) -> DataFrame:
     """Show how far bills get, by proponent and year of presentation. A later stage implies the earlier ones."""
     raw = RawData(spark, source)
     stage = F.array_position(F.lit(list(STAGES)), slugify("estado"))
-    steps = raw.spread("seguimiento", "proyecto_ley_id")
-    furthest = steps.groupBy(F.col("proyecto_ley_id").alias("id")).agg(F.max(stage).alias("stage"))
+    furthest = raw["seguimiento"].groupBy(F.col("proyecto_ley_id").alias("id")).agg(F.max(stage).alias("stage"))
     reached = (F.count_if(F.col("stage") >= place).alias(name) for place, name in enumerate(STAGES.values(), 1))
     return (
         raw["proyecto_ley"]

@@ -111,7 +111,7 @@ def routing_quality(routed: DataFrame) -> DataFrame:
 
 def _dated_bills(raw: RawData, training_ends: str) -> DataFrame:
     training = parse_date("presentacion_fecha") < F.lit(training_ends).cast("date")
-    bills = raw.spread("proyecto_ley", "id").withColumnRenamed("id", "bill_id")
+    bills = raw["proyecto_ley"].withColumnRenamed("id", "bill_id")
     return bills.withColumn("training", training).where(F.isnotnull("training"))
 
 

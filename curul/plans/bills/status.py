@@ -19,7 +19,7 @@ STATUS_TABLE = "bill_current_status"
 def dated_steps(raw: RawData) -> DataFrame:
     """The steps that name a bill and a readable date, with that ``day`` and ``status``, the slug of ``estado``."""
     typed = {"day": parse_date("fecha"), "status": slugify("estado")}
-    steps = raw.spread("seguimiento", "proyecto_ley_id").withColumns(typed)
+    steps = raw["seguimiento"].withColumns(typed)
     return steps.where(F.isnotnull("proyecto_ley_id") & F.isnotnull("day"))
 
 

@@ -21,6 +21,5 @@ def slug_keys(spark: SparkSession, source: str) -> DataFrame:
 
 def stable_row_ids(spark: SparkSession, source: str, table: str = "acta_congresista") -> DataFrame:
     """Give every row of a raw table, repeats included, a UUID that stays the same between runs."""
-    raw = RawData(spark, source)
-    columns = raw[table].columns
-    return with_row_ids(raw.spread(table, *columns), table, "row_id").select("row_id", *columns, "copy_number")
+    rows = RawData(spark, source)[table]
+    return with_row_ids(rows, table, "row_id").select("row_id", *rows.columns, "copy_number")

@@ -62,17 +62,17 @@ def as_written() -> list[Column]:
     return [day_of("held_at").cast("string").alias("fecha"), time_of("held_at").alias("hora")]
 
 
-def delivered_marks(raw: RawData, kind: str | None = None, by: str = "person", with_group: bool = False) -> DataFrame:
+def delivered_marks(raw: RawData, kind: str | None = None, with_group: bool = False) -> DataFrame:
     """The :data:`MARK_KEY` and ``delivery`` of every row of marks, optionally of one kind only.
 
-    ``by`` is the part of the key that the caller groups by next. The group only breaks ties between equal results, so
-    it is read only ``with_group``. A row without a readable date, time or name has a null ``delivery``, which
-    aggregates skip; a filter would make Spark work out the slug and the time twice.
+    The group only breaks ties between equal results, so it is read only ``with_group``. A row without a readable
+    date, time or name has a null ``delivery``, which aggregates skip; a filter would make Spark work out the slug and
+    the time twice.
     """
     marks = raw["acta_congresista"]
     if kind:
         marks = marks.where(F.col("tipo") == kind).withColumn("tipo", F.lit(kind))
-    keyed = raw.spread("acta_congresista", by, rows=with_person(marks).withColumn("held_at", held_at()))
+    keyed = with_person(marks).withColumn("held_at", held_at())
     usable = F.isnotnull("held_at") & (F.col("person") != "")
     delivery = F.struct(*DELIVERY_ORDER) if with_group else F.struct("recibido", "resultado")
     return keyed.select(*MARK_KEY, F.when(usable, delivery).alias("delivery"))
@@ -84,20 +84,20 @@ def latest_marks(deliveries: DataFrame) -> DataFrame:
     return latest.where(F.isnotnull("mark")).select(*MARK_KEY, "mark.*")
 
 
-def current_marks(raw: RawData, kind: str | None = None, by: str = "person", with_group: bool = False) -> DataFrame:
+def current_marks(raw: RawData, kind: str | None = None, with_group: bool = False) -> DataFrame:
     """One mark per roll call and person. The arguments are those of :func:`delivered_marks`."""
-    return latest_marks(delivered_marks(raw, kind, by, with_group))
+    return latest_marks(delivered_marks(raw, kind, with_group))
 
 
-def group_marks(raw: RawData, kind: str | None = None, by: str = "person") -> DataFrame:
+def group_marks(raw: RawData, kind: str | None = None) -> DataFrame:
     """The :func:`current_marks` that name a group, with its code as written in ``group_code``."""
-    marks = current_marks(raw, kind, by, with_group=True).withColumnRenamed("grupo_parlamentario", "group_code")
+    marks = current_marks(raw, kind, with_group=True).withColumnRenamed("grupo_parlamentario", "group_code")
     return marks.where(F.isnotnull("group_code"))
 
 
 def ballots(raw: RawData) -> DataFrame:
     """The current marks that are ballots. ``vote`` is when the vote was held."""
-    return current_marks(raw, VOTE, by="held_at").where(is_ballot()).withColumnRenamed("held_at", "vote")
+    return current_marks(raw, VOTE).where(is_ballot()).withColumnRenamed("held_at", "vote")
 
 
 def final_results(results: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ def tally_reconciliation(spark: SparkSession, source: str) -> DataFrame:
     accounts = [
         raw["acta_resultado"].groupBy("tipo", held_at()).agg(last_row("recibido", figure)["figure"].alias("official")),
         raw["acta_grupo"].distinct().groupBy("tipo", held_at()).agg(F.sum(figure).alias("from_groups")),
-        current_marks(raw, by="held_at").groupBy("tipo", "held_at").agg(F.count_if(counted).alias("from_marks")),
+        current_marks(raw).groupBy("tipo", "held_at").agg(F.count_if(counted).alias("from_marks")),
     ]
     side_by_side = (
         stack(accounts)

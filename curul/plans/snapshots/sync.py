@@ -27,7 +27,7 @@ def plenary_snapshot(raw: RawData, before: str | None = None) -> dict[str, DataF
     def known(rows: DataFrame, received: str = "recibido") -> DataFrame:
         return rows.where(F.col(received) < F.lit(before).cast("timestamp_ntz")) if before else rows
 
-    marks = latest_marks(known(delivered_marks(raw, by="held_at"), "delivery.recibido"))
+    marks = latest_marks(known(delivered_marks(raw), "delivery.recibido"))
     return {
         "acta_congresista": marks.select("tipo", *as_written(), "person", "resultado"),
         "acta_grupo": known(raw["acta_grupo"]),
@@ -80,7 +80,7 @@ def snapshot_diff(spark: SparkSession, source: str, since: str = "2025-01-01") -
     delivery = F.col("delivery")
     known_before = delivery["recibido"] < F.lit(since).cast("timestamp_ntz")
     states = (
-        delivered_marks(RawData(spark, source), by="held_at", with_group=True)
+        delivered_marks(RawData(spark, source), with_group=True)
         .groupBy(*MARK_KEY)
         .agg(F.max(delivery).alias("added"), F.max(F.when(known_before, delivery)).alias("removed"))
     )

@@ -1,31 +1,39 @@
-"""The Spark session that the command line and the tests use."""
+"""The Spark session that the command line and the tests use. No result depends on its settings, only speed."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
+# Settings that are read when the session starts.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    # A lookup on a hot key is split even when that costs a later step its partitioning.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The marts compile several hundred small stages; the default cache of 100 would thrash.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # With a class loader per session, that cache would not be shared between streams.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording the Python call site of every column costs more than building it.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# Settings that apply unless the cluster or ``spark-submit`` has set them.
+DEFAULT_SETTINGS = {
+    # A megabyte of Parquet holds some 350,000 marks, so the default split of 128 would make every task spill.
+    "spark.sql.files.maxPartitionBytes": "16m",
+    "spark.sql.files.openCostInBytes": "512k",
     # The state of a stream grows with the number of people and deliveries, so it is kept off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # The marts compile several hundred small stages; the default cache of 100 would thrash.
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    # With a class loader per session, every stage's generated code would be compiled anew for each stream.
-    "spark.sql.artifact.isolation.enabled": "false",
     # Adaptive execution describes the whole plan again after every stage.
     "spark.sql.ui.explainMode": "simple",
-    # Recording the Python call site of every column costs more than planning the query.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session. No result depends on these settings; they only affect speed."""
-    builder = SparkSession.builder.appName("curul").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """Start or reuse a session; ``settings`` take precedence over all others."""
+    builder = SparkSession.builder.appName("curul").config(map={**STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for name in DEFAULT_SETTINGS.keys() - spark.conf.getAll.keys():
+        spark.conf.set(name, DEFAULT_SETTINGS[name])
+    return spark

@@ -6,8 +6,6 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curul.functions.columns import ColumnLike
-from curul.sources.folders import Folder
 from curul.sources.workbooks import Workbooks
 
 _COUNTS = """presentes int, ausentes int, licencias int, otros int, votos_si int, votos_no int, abstenciones int,
@@ -57,22 +55,18 @@ SCHEMAS = {
     "hoja_fila": "libro string, hoja string, fila int, celdas array<string>",
 }
 
-# Below the first size a table is not worth a shuffle; above the second, Spark splits the scan well enough itself.
-MIN_SPREAD_BYTES = 256 * 1024
-MAX_SPREAD_BYTES = 8 * 1024 * 1024
-
 
 class RawData(Mapping[str, DataFrame]):
     """The raw tables of one input folder, by name."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self._folder = Folder(spark, folder)
+        self._folder = folder
         self._tables: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._tables:
-            self._tables[name] = self.spark.read.schema(SCHEMAS[name]).parquet(self._folder.path_of(f"{name}.parquet"))
+            self._tables[name] = self.spark.read.schema(SCHEMAS[name]).parquet(f"{self._folder}/{name}.parquet")
         return self._tables[name]
 
     def __iter__(self) -> Iterator[str]:
@@ -89,13 +83,3 @@ class RawData(Mapping[str, DataFrame]):
     def side_file(self, name: str) -> DataFrame:
         """The lines of one side file: ``electos``, ``experiencia``, ``sentencias`` or ``data_ec``."""
         return self["antecedente"].where(F.col("archivo") == name)
-
-    def spread(self, name: str, *keys: ColumnLike, rows: DataFrame | None = None) -> DataFrame:
-        """The table, or ``rows`` made from it, dealt out by the keys if it is too compact to keep the cores busy.
-
-        A few megabytes of Parquet hold a million marks but make a single task. A table that is large enough to be
-        scanned in parallel is returned as it is, so this never adds a shuffle of large data.
-        """
-        rows = self[name] if rows is None else rows
-        compact = MIN_SPREAD_BYTES <= self._folder.size_of(f"{name}.parquet") <= MAX_SPREAD_BYTES
-        return rows.repartition(self.spark.sparkContext.defaultParallelism, *keys) if compact else rows

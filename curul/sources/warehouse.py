@@ -26,6 +26,8 @@ from curul.sources.scratch import scratch_folder
 PARALLEL_WRITES = 8
 # A folder's name starts with this much of its table's name, for people who browse the files.
 LABEL_LENGTH = 64
+# The partition of rows that were written without one.
+NO_PARTITION = ""
 
 _PARTITION = "_partition"
 _COMMIT_LOCK = threading.Lock()
@@ -289,7 +291,7 @@ class Draft(Mapping[str, DataFrame]):
         schema = StructType([column for column in frame.schema if column.name != _PARTITION]).jsonValue()
         if _PARTITION not in frame.columns:
             frame.write.parquet(folder.path)
-            return TableFiles(schema, {folder.name: ""})
+            return TableFiles(schema, {folder.name: NO_PARTITION})
         frame.write.partitionBy(_PARTITION).parquet(folder.path)
         entries = [entry for entry in self.warehouse.folder.names_in(folder.name) if entry.startswith(_PARTITION)]
         return TableFiles(schema, {f"{folder.name}/{entry}": entry.partition("=")[2] for entry in entries})

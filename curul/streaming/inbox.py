@@ -84,5 +84,5 @@ def _cut_by_delivery(raw: RawData, tables: Sequence[str], batches: int, path: st
             raw[table].write.parquet(f"{path}/{table}/span=0")
             continue
         reached = F.array_max(F.array(*(F.when(day >= first, place) for place, first in enumerate(first_days))))
-        spanned = raw.spread(table, day).withColumn("span", F.lpad(reached.cast("string"), 6, "0"))
+        spanned = raw[table].withColumn("span", F.lpad(reached.cast("string"), 6, "0"))
         spanned.write.partitionBy("span").parquet(f"{path}/{table}")

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from curul.functions.measures import last_row, percentage
-from curul.functions.moments import month_of
 from curul.functions.parsing import parse_month
 from curul.functions.text import person_slug
 from curul.plans.candidates.members import with_person
@@ -56,7 +55,7 @@ def start_marks_upsert(inbox: Inbox, warehouse: Warehouse) -> StreamingQuery:
     def store(batch: DataFrame, draft: Draft) -> None:
         reason = F.when(~is_dated(), "bad_date_or_time").when(F.col("person") == "", "no_name")
         marks = with_person(batch).withColumn("reason", reason)
-        append_rows(draft, "rejected_mark", marks.where(F.isnotnull("reason")).drop("person"), month_of("recibido"))
+        append_rows(draft, "rejected_mark", marks.where(F.isnotnull("reason")).drop("person"))
         usable = marks.where(F.isnull("reason")).select(*key, *DELIVERY_ORDER, F.lit(1).alias("deliveries"))
         merge_partitions(draft, "current_mark", usable, month, partitions_of(batch, month), latest)
 

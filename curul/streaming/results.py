@@ -13,7 +13,8 @@ from curul.streaming.sink import append_rows, merge_partitions, partitions_of, w
 
 MATCH_WITHIN_SECONDS = 3600
 
-# The group totals of one roll call are dealt out over this many join keys. It is fixed once a checkpoint exists.
+# The group totals of one roll call are dealt out over slots of time and lanes. Both are fixed once a checkpoint exists.
+MATCH_SLOT_SECONDS = 6 * MATCH_WITHIN_SECONDS
 MATCH_LANES = 4
 
 
@@ -36,8 +37,9 @@ def start_daily_outcomes(inbox: Inbox, warehouse: Warehouse) -> StreamingQuery:
                 F.count_if(is_approved().isNull()).alias("undecided"),
             )
         )
-        untouched = draft.partitions("daily_outcome").keys() - touched
-        draft.write("daily_outcome", days, month_of("vote_date"), keep=untouched)
+        if "daily_outcome" in draft:
+            days = days.unionByName(draft["daily_outcome"].where(~month_of("vote_date").isin(touched)))
+        draft.write("daily_outcome", days)
 
     votes = inbox.read("acta_resultado").where(is_vote() & is_dated())
     votes = votes.select("fecha", "hora", "recibido", "votos_si", "quorum")
@@ -48,7 +50,7 @@ def start_roll_call_match(inbox: Inbox, warehouse: Warehouse, lateness: str = "1
     """Append to ``roll_call_match`` each pair of a group total and its roll call's total delivered within an hour.
 
     Rows wait in the join's state until both streams are ``lateness`` past that hour; one that arrives further out of
-    order than this finds no partner. The join key also holds a two-hour slot and a lane, so the rows of a busy roll
+    order than this finds no partner. The join key also holds a slot of time and a lane, so the rows of a busy roll
     call are spread over tasks and each is compared only with those delivered near it.
     """
 
@@ -60,10 +62,10 @@ def start_roll_call_match(inbox: Inbox, warehouse: Warehouse, lateness: str = "1
         return rows.withColumnsRenamed(names).withWatermark(f"{side}_time", lateness)
 
     def slot(time: Column) -> Column:
-        return F.floor(F.unix_seconds(time) / (2 * MATCH_WITHIN_SECONDS))
+        return F.floor(F.unix_seconds(time) / MATCH_SLOT_SECONDS)
 
     def store(pairs: DataFrame, draft: Draft) -> None:
-        append_rows(draft, "roll_call_match", pairs, month_of("group_received"))
+        append_rows(draft, "roll_call_match", pairs)
 
     within = F.expr(f"INTERVAL {MATCH_WITHIN_SECONDS} SECONDS")
     earliest, latest = F.col("result_time") - within, F.col("result_time") + within
@@ -72,7 +74,7 @@ def start_roll_call_match(inbox: Inbox, warehouse: Warehouse, lateness: str = "1
     )
     results = (
         timed("acta_resultado", "result")
-        .withColumn("slot", F.explode(F.array(slot(earliest), slot(latest))))
+        .withColumn("slot", F.explode(F.sequence(slot(earliest), slot(latest))))
         .withColumn("lane", F.explode(F.lit(list(range(MATCH_LANES)))))
     )
     matched = (

@@ -3,11 +3,12 @@
 from collections.abc import Callable, Collection
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from curul.sources.literals import collect_settings
 from curul.sources.scratch import scratch_scope
-from curul.sources.warehouse import Draft, Warehouse
+from curul.sources.warehouse import NO_PARTITION, Draft, Warehouse
 from curul.streaming.inbox import Inbox
 
 MAX_FOLDERS = 32
@@ -55,7 +56,7 @@ def merge_partitions(
     arrivals: DataFrame,
     partition: Column,
     touched: Collection[str],
-    combine: Callable[[DataFrame], DataFrame],
+    combine: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> None:
     """Rewrite the ``touched`` partitions of a table as ``combine`` of their rows and the arrivals.
 
@@ -66,7 +67,18 @@ def merge_partitions(
     draft.write(table, combine(arrivals), partition, keep=draft.partitions(table).keys() - touched)
 
 
-def append_rows(draft: Draft, table: str, rows: DataFrame, partition: Column, max_folders: int = MAX_FOLDERS) -> None:
+def append_to_partitions(
+    draft: Draft, table: str, rows: DataFrame, partition: Column, max_folders: int = MAX_FOLDERS
+) -> None:
     """Add rows to a table. A partition that many batches have added to is rewritten with them as a single folder."""
     fragmented = {name for name, folders in draft.partitions(table).items() if folders >= max_folders}
-    merge_partitions(draft, table, rows, partition, fragmented, lambda combined: combined)
+    merge_partitions(draft, table, rows, partition, fragmented)
+
+
+def append_rows(draft: Draft, table: str, rows: DataFrame, max_folders: int = MAX_FOLDERS) -> None:
+    """Add rows to a table that is only read whole. Every so many batches become one folder, which then stays."""
+    stored = draft.partitions(table)
+    if stored[NO_PARTITION] < max_folders:
+        draft.append(table, rows)
+    else:
+        merge_partitions(draft, table, rows, F.lit(len(stored)), {NO_PARTITION})

@@ -16,7 +16,7 @@ from curul.sources.raw import RawData
 from curul.sources.scratch import materialize
 from curul.sources.warehouse import Draft, Warehouse
 from curul.streaming.inbox import BACKFILL_BATCHES, Inbox, backfill
-from curul.streaming.sink import append_rows, merge_partitions, partitions_of, write_stream
+from curul.streaming.sink import append_to_partitions, merge_partitions, partitions_of, write_stream
 
 STEP_COLUMNS = ("proyecto_ley_id", "fecha", "detalle", "comision", "estado")
 STEP_TABLES = ("ingested_step", "rejected_step")
@@ -45,8 +45,8 @@ def start_tracking_ingest(inbox: Inbox, warehouse: Warehouse, source: str) -> St
         checked = with_match(linked, "proyecto_ley_id", static["proyecto_ley"].select("id"), "known")
         judged = materialize(checked.select(*STEP_COLUMNS, "status_id", outcome.alias("outcome")))
         loaded = F.col("outcome") == "loaded"
-        append_rows(draft, "ingested_step", judged.where(loaded), month)
-        append_rows(draft, "rejected_step", judged.where(~loaded), month)
+        append_to_partitions(draft, "ingested_step", judged.where(loaded), month)
+        append_to_partitions(draft, "rejected_step", judged.where(~loaded), month)
 
     return write_stream(inbox.read("seguimiento").select(*STEP_COLUMNS), "ingested_step", inbox, warehouse, store)
 

@@ -52,7 +52,6 @@ def test_a_hot_key_is_split_when_the_directory_is_too_large_to_broadcast(spark,
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
             "spark.sql.shuffle.partitions": "32",
-            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
         }

@@ -14,7 +14,7 @@ from curul.operators.joins import stack
 from curul.sources.warehouse import Warehouse
 from curul.streaming import marks, results, tracking
 from curul.streaming.inbox import Inbox
-from curul.streaming.sink import append_rows
+from curul.streaming.sink import append_rows, append_to_partitions
 from tests.comparison import assert_matches_sql, assert_rows, rows_of
 from tests.odd_tables import odd_tables
 from tests.raw_folders import write_raw_table
@@ -96,9 +96,11 @@ def test_an_archive_of_many_files_is_streamed_where_it_lies(spark, odd, warehous
     assert warehouse.folder.names_in("streams/live_attendance") == ["checkpoint"]
 
 
-def test_a_partition_that_many_batches_add_to_is_compacted(spark, warehouse):
-    for number in range(4):
+def test_the_folders_of_many_small_batches_are_merged(spark, warehouse):
+    for number in range(7):
         with warehouse.draft() as draft:
-            append_rows(draft, "a", spark.range(number, number + 1), F.lit("month"), max_folders=2)
-    assert draft.partitions("a") == {"month": 2}
-    assert_rows(warehouse.read("a"), zip(range(4)))
+            append_to_partitions(draft, "by_month", spark.range(number, number + 1), F.lit("month"), max_folders=2)
+            append_rows(draft, "whole", spark.range(number, number + 1), max_folders=2)
+    for table, folders in {"by_month": 1, "whole": 3}.items():
+        assert draft.partitions(table).total() == folders
+        assert_rows(warehouse.read(table), zip(range(7)))
