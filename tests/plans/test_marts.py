@@ -1,11 +1,14 @@
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from curul.operators.constraints import ValidationError
 from curul.plans.bills.mart import bills_mart
 from curul.plans.bills.status import bill_status_merge
+from curul.plans.candidates.background import list_sanctions, sanctioned_lists
 from curul.plans.candidates.maintenance import candidate_patch_merge
 from curul.plans.candidates.mart import candidates_mart
+from curul.plans.candidates.members import member_table
 from curul.plans.candidates.militancy import militancy_load
 from curul.plans.catalog.names import rename_by_dictionary, static_finish
 from curul.plans.plenary.mart import attendance_voting_mart
@@ -13,6 +16,7 @@ from curul.plans.plenary.metrics import member_attendance_metrics
 from curul.plans.plenary.sessions import roll_call_sessions
 from curul.plans.quality.names import unmatched_lookup_values
 from curul.plans.quality.reports import foreign_key_report, key_constraint_report, strict_cast_report
+from curul.sources.raw import RawData
 from tests.clean_tables import clean_tables, with_rows
 from tests.comparison import assert_rows, rows_of
 from tests.raw_folders import records
@@ -56,6 +60,17 @@ def test_all_marks_of_a_roll_call_share_one_published_session_in_every_run(spark
     assert_rows(warehouse.read("attendance_congressperson_metrics"), rows_of(member_attendance_metrics(spark, odd)))
 
 
+def test_an_id_that_is_repeated_on_both_sides_is_counted_but_not_spelt_out(spark, raw_folder):
+    head = {"hoja_vida_id": 1, "cargo_nombre": "CONGRESISTA", "postula_distrito": "SUR", "posicion": 1}
+    line = {"hoja_vida_id": 1, "archivo": "data_ec", "papeletas_sat": 2, "licencia_conducir": "retenida"}
+    source = raw_folder(**with_rows(candidato=[head] * 20_000, antecedente=[line] * 20_000))
+    raw = RawData(spark, source)
+    counted = list_sanctions(raw, member_table(raw)).select("tickets", F.inline("licences"))
+    assert_rows(counted, [(2 * 20_000**2, "retenida", 20_000**2)])
+    with pytest.raises(PySparkException, match="too many to spell out"):
+        sanctioned_lists(spark, source).collect()
+
+
 def test_finished_entries_have_unique_ids_except_income(spark, odd, warehouse):
     ids = [row_id for (row_id,) in rows_of(static_finish(spark, odd, warehouse.folder.path).select("row_id")) if row_id]
     # The dictionary of the odd tables renames ``seccion`` to ``part``.
