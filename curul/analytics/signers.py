@@ -78,8 +78,9 @@ def _marks_of_signers(links: DataFrame, marks: DataFrame, signed: DataFrame) ->
     per_vote = per_key(marks, ["held_at"], F.count("*").alias("voters"))
     sized = materialize(links.join(per_bill, "bill").join(per_vote, "held_at"))
     fewer_signers = F.col("signers") <= F.col("voters")
+    # Stored marks take about a byte each, so the planner would take millions of them for a table to broadcast.
     routes = [
-        sized.where(fewer_signers).join(signed, "bill").join(marks, ["held_at", "person"]),
+        sized.where(fewer_signers).join(signed, "bill").join(marks.hint("merge"), ["held_at", "person"]),
         sized.where(~fewer_signers).join(marks, "held_at").join(signed, ["bill", "person"]),
     ]
     return stack(route.select(marks.columns) for route in routes).distinct()
