@@ -30,6 +30,11 @@ DEFAULT_SETTINGS = {
 }
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole application runs in one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session; ``settings`` take precedence over all others."""
     builder = SparkSession.builder.appName("curul").config(map={**STARTUP_SETTINGS, **(settings or {})})

@@ -1,11 +1,13 @@
 """Storing the batches of a stream in the warehouse, each exactly once."""
 
+import threading
 from collections.abc import Callable, Collection
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from curul.session import is_local
 from curul.sources.literals import collect_settings
 from curul.sources.scratch import scratch_scope
 from curul.sources.warehouse import NO_PARTITION, Draft, Warehouse
@@ -13,6 +15,9 @@ from curul.streaming.inbox import Inbox
 
 MAX_FOLDERS = 32
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_START_LOCK = threading.Lock()
+
 
 def write_stream(
     stream: DataFrame,
@@ -42,7 +47,7 @@ def write_stream(
 
     checkpoint = warehouse.folder.path_of(f"streams/{name}/checkpoint")
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
-    return writer.trigger(**inbox.trigger).foreachBatch(store_once).start()
+    return _start(inbox.spark, writer.trigger(**inbox.trigger).foreachBatch(store_once))
 
 
 def partitions_of(rows: DataFrame, partition: Column) -> set[str]:
@@ -82,3 +87,18 @@ def append_rows(draft: Draft, table: str, rows: DataFrame, max_folders: int = MA
         draft.append(table, rows)
     else:
         merge_partitions(draft, table, rows, F.lit(len(stored)), {NO_PARTITION})
+
+
+def _start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+    """Start the query; in a local session that has not chosen a number of partitions, with one per core.
+
+    Adaptive execution cannot merge the partitions of a stream's state, and committing the default 200 takes minutes.
+    """
+    with _START_LOCK:
+        if _PARTITIONS in spark.conf.getAll or not is_local(spark):
+            return writer.start()
+        spark.conf.set(_PARTITIONS, spark.sparkContext.defaultParallelism)
+        try:
+            return writer.start()
+        finally:
+            spark.conf.unset(_PARTITIONS)

@@ -86,14 +86,17 @@ def warehouse(spark, tmp_path) -> Warehouse:
 
 
 @pytest.fixture
-def configure(spark) -> Iterator[Callable[[dict[str, str]], None]]:
-    """Changes session settings until the end of the test."""
+def configure(spark) -> Iterator[Callable[[dict[str, str | None]], None]]:
+    """Changes session settings, or unsets those given as None, until the end of the test."""
     before = {}
 
-    def change(settings: dict[str, str]) -> None:
+    def change(settings: dict[str, str | None]) -> None:
         for name, value in settings.items():
             before.setdefault(name, spark.conf.get(name))
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
     yield change
     for name, value in before.items():
