@@ -31,6 +31,13 @@ def scaled(hashes: np.ndarray, size: int | np.ndarray) -> np.ndarray:
     return (((hashes >> np.uint64(32)) * np.uint64(size)) >> np.uint64(32)).view(np.int64)
 
 
+def sorted_by_low_bits(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The keys in stable order, and that order, by as many of their low bits as fit into 64 beside an index."""
+    bits = np.uint64(len(keys).bit_length())
+    tagged = np.sort((keys << bits) | np.arange(len(keys), dtype=np.uint64))
+    return tagged >> bits, (tagged & ((np.uint64(1) << bits) - np.uint64(1))).view(np.int64)
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where pieces of these lengths begin when laid end to end, followed by where the last one ends."""
     offsets = np.zeros(len(lengths) + 1, np.int64)
@@ -70,14 +77,14 @@ def pack(ascending: np.ndarray, *others: np.ndarray) -> bytes:
     """
     columns = np.array([ascending, *others], "<u8")
     columns[0, 1:] = np.diff(columns[0])
-    planes = columns.view(np.uint8).reshape(len(columns), len(ascending), 8).transpose(0, 2, 1)
+    planes = np.stack([columns.view(np.uint8)[:, plane::8] for plane in range(8)], axis=1)
     return bytes([len(columns)]) + zstandard.compress(planes.tobytes(), 1)
 
 
 def unpack(packed: bytes) -> np.ndarray:
     """The columns that were given to :func:`pack`, as the rows of one array."""
     planes = np.frombuffer(zstandard.decompress(packed[1:]), np.uint8).reshape(packed[0], 8, -1)
-    columns = planes.transpose(0, 2, 1).copy().view("<u8")[..., 0]
+    columns = np.stack([planes[:, plane] for plane in range(8)], axis=-1).view("<u8")[..., 0]
     np.cumsum(columns[0], out=columns[0])
     return columns
 

@@ -159,7 +159,7 @@ def _features(words: Words) -> np.ndarray:
     lengths = np.bincount(words.owners * classes + length_class, minlength=texts * classes).reshape(texts, classes)
 
     pairs = words.window_starts(2)
-    repeats = [np.bincount(words.owners[pairs[words.codes[pairs] == words.codes[pairs + 1]]], minlength=texts)]
+    repeats = [np.bincount(words.owners[pairs[words.hashes[pairs] == words.hashes[pairs + 1]]], minlength=texts)]
     for length in REPEAT_LENGTHS:
         starts = words.window_starts(length)
         hashes = (window_hashes(words.hashes, length)[starts] >> np.uint64(16)).view(np.int64)

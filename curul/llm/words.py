@@ -113,16 +113,29 @@ class Words:
 
     @cached_property
     def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each word."""
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, self.vocabulary), np.uint64, len(self.vocabulary))[self.codes]
+        """A 64-bit hash of each word. Nearly all words fit into two integers, which are hashed in bulk."""
+        content, lengths = self._folded.tobytes() + bytes(16), self.ends - self.starts
+        integer_at = np.ndarray(len(content) - 8, "<u8", content, strides=(1,))
+        masks = np.array([(1 << 8 * min(max(size, 0), 8)) - 1 for size in range(-8, 17)], np.uint64)
+        first = integer_at[self.starts] & masks[8:].take(lengths, mode="clip")
+        second = integer_at[self.starts + 8] & masks.take(lengths, mode="clip")
+        hashes = combine(combine(lengths.view(np.uint64), first), second)
+        long = np.flatnonzero(lengths > 16)
+        spans = zip(self.starts[long].tolist(), self.ends[long].tolist())
+        hashes[long] = np.array([xxhash.xxh3_64_intdigest(content[start:end]) for start, end in spans], np.uint64)
+        return hashes
 
     def window_starts(self, length: int) -> np.ndarray:
         """The words at which a window of that length fits into the text."""
         return np.flatnonzero(self.ordinals <= np.repeat(self.counts - length, self.counts))
 
+    @cached_property
+    def _folded(self) -> np.ndarray:
+        if not self._fold_case:
+            return self.data
+        capitals = (self.data >= ord("A")) & (self.data <= ord("Z"))
+        return self.data + capitals.view(np.uint8) * np.uint8(ord("a") - ord("A"))
+
     @cached_property
     def _encoded(self) -> pa.DictionaryArray:
-        letters = self.data[self._solid]
-        if self._fold_case:
-            letters += ((letters >= ord("A")) & (letters <= ord("Z"))).view(np.uint8) * np.uint8(ord("a") - ord("A"))
-        return binaries_of(letters, offsets_of(self.ends - self.starts)).dictionary_encode()
+        return binaries_of(self._folded[self._solid], offsets_of(self.ends - self.starts)).dictionary_encode()
