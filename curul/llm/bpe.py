@@ -5,56 +5,24 @@ each chunk that occurs twice or more, and joins those ids to every text that nee
 own chunks and repairs the joins. Nothing but the tokenizer is broadcast.
 """
 
-import json
-import os
 from collections.abc import Iterator
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 import zstandard
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curul.llm.arrays import lists_of, offsets_of
-from curul.llm.chunks import ID_BYTES, Encoder, chunks_of, token_bytes
+from curul.llm.arrays import lists_of
+from curul.llm.chunks import ID_BYTES, Encoder, chunks_of
 from curul.llm.tables import Carried, store, store_result, use_small_batches
-from curul.llm.words import bytes_of
+from curul.llm.vocabulary import Vocabulary
 from curul.operators.joins import per_key
 
-DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 CHUNK_BYTES = 512
 
 
-class Vocabulary:
-    """A tokenizer file of the ``tokenizers`` library, sent once to each executor. Truncation and padding are off.
-
-    The file is read where the job is submitted. It defaults to the one of 50,000 tokens in ``$TOKENIZER_DIR``.
-    """
-
-    def __init__(self, spark: SparkSession, file: str | None = None):
-        path = Path(file) if file else Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
-        definition = json.dumps(json.loads(path.read_bytes()) | {"truncation": None, "padding": None})
-        tokens = token_bytes(definition)
-        self._encoding = spark.sparkContext.broadcast((definition, [len(token) for token in tokens]))
-        self._decoding = spark.sparkContext.broadcast(pa.array(tokens, pa.large_binary()))
-
-    def encoder(self) -> Encoder:
-        """A new encoder, for use in one task."""
-        return Encoder(*self._encoding.value)
-
-    def decode(self, sequences: pa.ListArray) -> pa.Array:
-        """The text of each sequence of ids."""
-        tokens = self._decoding.value
-        ids = sequences.flatten().fill_null(-1).to_numpy()
-        data, ends = bytes_of(tokens.take(pa.array(ids, mask=(ids < 0) | (ids >= len(tokens)))))
-        bounds = ends[offsets_of(pc.list_value_length(sequences).fill_null(0).to_numpy())].tolist()
-        texts = [data[start:end].tobytes().decode(errors="replace") for start, end in zip(bounds, bounds[1:])]
-        return pa.array(texts, pa.string())
-
-
 def encode_texts(docs: DataFrame, vocabulary: Vocabulary, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """Replace ``text`` by ``token_ids``, exactly as the tokenizer encodes the whole text without adding special tokens.
 

@@ -1,13 +1,9 @@
 """Content-defined chunks of text, and the repair of the joins between chunks that were encoded apart."""
 
-import json
 import re
-from array import array
-from collections.abc import Iterable, Iterator
-from functools import cached_property
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
-from tokenizers import Tokenizer
 
 from curul.llm.arrays import mix
 from curul.llm.words import Texts, bytes_of, slices_of
@@ -19,11 +15,6 @@ SPACES = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 UNIT = re.compile(f"[{SPACES}]*[^{SPACES}]+|[{SPACES}]+")
 BEFORE_LAST_UNIT = re.compile(f".*[^{SPACES}](?=[{SPACES}])", re.DOTALL)
 
-# The bytes that stand for themselves in a byte-level vocabulary. The others are written from U+0100 on, in order.
-PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
-
-CACHED_UNITS = 300_000
-CACHED_UNIT_LENGTH = 64
 ID_BYTES = 4
 
 
@@ -50,44 +41,13 @@ def chunks_of(texts: Texts, mean_bytes: int) -> Iterator[list[bytes]]:
             yield chunks[first:last]
 
 
-def token_bytes(definition: str) -> list[bytes]:
-    """The bytes of each token id of a tokenizer file. Raises if its units would not encode alike everywhere."""
-    parsed = json.loads(definition)
-    splitter, model, added = parsed["pre_tokenizer"] or {}, parsed["model"], parsed["added_tokens"]
-    byte_level = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True) and model["type"] == "BPE"
-    reaching = any(t["lstrip"] or t["rstrip"] or re.search(f"[{SPACES}]", t["content"]) for t in added)
-    if not byte_level or splitter["add_prefix_space"] or parsed["normalizer"] or model["dropout"] or reaching:
-        raise ValueError("only byte-level BPE without a normalizer, prefix space or dropout can be encoded in chunks")
-    hidden = sorted(set(range(256)) - set(PRINTABLE_BYTES))
-    unmask = {0x100 + place: byte for place, byte in enumerate(hidden)}
-    tokens = {number: token.translate(unmask).encode("latin-1", "replace") for token, number in model["vocab"].items()}
-    tokens.update({token["id"]: token["content"].encode() for token in added})
-    return [tokens.get(number, b"") for number in range(max(tokens) + 1)]
-
-
-class Encoder(dict):
-    """Encodes texts into packed 32-bit ids, remembering a bounded number of units."""
+class Encoder:
+    """Adds the repair of joins to a function that encodes a text on its own into packed 32-bit ids."""
 
-    def __init__(self, definition: str, token_lengths: list[int]):
-        self._definition = definition
+    def __init__(self, encode: Callable[[str], bytes], token_lengths: Sequence[int]):
+        self.encode = encode
         self._lengths = token_lengths
 
-    @cached_property
-    def _tokenizer(self) -> Tokenizer:
-        return Tokenizer.from_str(self._definition)
-
-    def __missing__(self, unit: str) -> bytes:
-        ids = array("I", self._tokenizer.encode(unit, add_special_tokens=False).ids).tobytes()
-        if len(self) >= CACHED_UNITS:
-            self.clear()
-        if len(unit) <= CACHED_UNIT_LENGTH:
-            self[unit] = ids
-        return ids
-
-    def encode(self, text: str) -> bytes:
-        """The ids of a text on its own."""
-        return b"".join(map(self.__getitem__, UNIT.findall(text)))
-
     def stitch(self, chunks: Iterable[tuple[str, bytes]]) -> bytes:
         """The ids of a whole text, from its chunks and the ids that each has on its own.
 
@@ -112,7 +72,7 @@ class Encoder(dict):
     def _first_agreement(self, chunk: str, ids: memoryview, end: int) -> tuple[int, int] | None:
         """The character and the token at which the first whole unit after the join is encoded as the chunk has it."""
         for unit in UNIT.finditer(chunk, UNIT.match(chunk).end(), end):
-            first, fresh = self._tokens_covering(chunk[: unit.start()], ids), self[unit[0]]
+            first, fresh = self._tokens_covering(chunk[: unit.start()], ids), self.encode(unit[0])
             if ids[first : first + len(fresh) // ID_BYTES].tobytes() == fresh:
                 return unit.start(), first
         return None

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curul.llm.bpe import Vocabulary, decode_tokens, encode_texts
+from curul.llm.bpe import decode_tokens, encode_texts
 from curul.llm.capture_index import capture_histories
 from curul.llm.grid_join import with_embedding_links
 from curul.llm.language_model import score_texts, train_language_model
@@ -22,6 +22,7 @@ from curul.llm.quality import Ranker, fit_ranker, preferences_from_labels, with_
 from curul.llm.substrings import remove_repeated_passages
 from curul.llm.tables import store
 from curul.llm.url_filters import Rule, fitting_rule, host_of, judge_urls, looks_like_junk, path_of
+from curul.llm.vocabulary import Vocabulary
 from curul.llm.warc_files import read_archives, write_archives
 from curul.sources.scratch import scratch_folder
 

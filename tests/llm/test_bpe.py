@@ -11,9 +11,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from curul.llm.bpe import DEFAULT_TOKENIZER, Vocabulary, decode_tokens, encode_texts
-from curul.llm.chunks import Encoder, chunks_of, token_bytes
+from curul.llm.bpe import decode_tokens, encode_texts
+from curul.llm.chunks import Encoder, chunks_of
 from curul.llm.jobs import token_round_trip
+from curul.llm.vocabulary import DEFAULT_TOKENIZER, Vocabulary
 from tests.comparison import assert_rows
 from tests.llm.corpus import carried_records, prose, sample_records, with_clashing_columns
 from tests.side_by_side import side_by_side
@@ -21,19 +22,14 @@ from tests.side_by_side import side_by_side
 TRICKY = [" ", "  ", "\n", "\n\n", "\t", "\x1c", "\x85", "\xa0", "\N{EM SPACE}", "'s", "'ll", "'", "<|endoftext|>", "<|"]
 
 
-@cache
-def definition(name: str = DEFAULT_TOKENIZER) -> str:
-    return Path(os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
-
-
 @cache
 def library() -> Tokenizer:
-    return Tokenizer.from_str(definition())
+    return Tokenizer.from_file(str(Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)))
 
 
-@cache
-def encoder() -> Encoder:
-    return Encoder(definition(), [len(token) for token in token_bytes(definition())])
+@pytest.fixture(scope="module")
+def encoder(spark) -> Encoder:
+    return Vocabulary(spark).encoder()
 
 
 def ids_of(text: str | None) -> list[int]:
@@ -42,11 +38,11 @@ def ids_of(text: str | None) -> list[int]:
 
 @settings(deadline=None, database=None, max_examples=600)
 @given(st.lists(st.sampled_from([*TRICKY, " the", "word", "123", "?!"]) | st.text(max_size=3), max_size=40), st.data())
-def test_joins_are_repaired_wherever_a_text_is_cut(pieces, data):
+def test_joins_are_repaired_wherever_a_text_is_cut(encoder, pieces, data):
     text = "".join(pieces)
     cuts = sorted({0, len(text), *data.draw(st.lists(st.integers(0, len(text)), max_size=4))})
     chunks = [text[start:end] for start, end in zip(cuts, cuts[1:])]
-    assert array("I", encoder().stitch((chunk, encoder().encode(chunk)) for chunk in chunks)).tolist() == ids_of(text)
+    assert array("I", encoder.stitch((chunk, encoder.encode(chunk)) for chunk in chunks)).tolist() == ids_of(text)
 
 
 def test_a_passage_is_cut_alike_wherever_it_stands():
@@ -56,16 +52,23 @@ def test_a_passage_is_cut_alike_wherever_it_stands():
     assert len(alone) > 20 and alone[2:] == shifted[-len(alone) + 2 :]
 
 
-def test_a_tokenizer_that_cannot_be_chunked_is_refused():
+def test_a_tokenizer_that_cannot_be_chunked_is_refused(spark):
     with pytest.raises(ValueError, match="byte-level"):
-        token_bytes(definition("word_bpe_49k.json"))
+        Vocabulary(spark, str(Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")))
+
+
+def test_every_character_splits_as_in_the_library(encoder):
+    characters = [chr(point) for point in range(0x20000) if not 0xD800 <= point < 0xE000]
+    for start in range(0, len(characters), 2000):
+        text = "'s".join(characters[start : start + 2000])
+        assert array("I", encoder.encode(text)).tolist() == ids_of(text)
 
 
 @side_by_side
 @pytest.mark.parametrize("chunk_bytes", [24, 512])
 def test_odd_rows_encode_as_the_library_does_and_come_back(spark, frame, chunk_bytes):
     shared = prose(1, 600)
-    texts = [None, "", " ", "".join(TRICKY) * 9, "語言模型🙂" * 400, "a" * 5000, prose(2, 30_000), f"x {shared}", shared]
+    texts = [None, "", " ", "".join(TRICKY) * 9, "語言模型🙂" * 400, "a" * 50_000, prose(2, 30_000), f"x {shared}", shared]
     rows = [*enumerate(texts), (8, shared), (None, "no id")]
     vocabulary, docs = Vocabulary(spark), with_clashing_columns(frame("doc_id bigint, text string", rows))
     found = carried_records(decode_tokens(encode_texts(docs, vocabulary, chunk_bytes), vocabulary))

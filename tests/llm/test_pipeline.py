@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from curul.llm.bpe import Vocabulary, decode_tokens
+from curul.llm.bpe import decode_tokens
+from curul.llm.vocabulary import Vocabulary
 from tests.comparison import assert_rows
 from tests.llm.corpus import carried_records, prose, records_of, with_clashing_columns
 from tests.side_by_side import side_by_side
