@@ -11,13 +11,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curul.llm.bpe import Vocabulary, encode_texts
+from curul.llm.bpe import encode_texts
 from curul.llm.jobs import TRAINING_MIX, domain_of, learn_quality, read_table
 from curul.llm.mixing import mix_sources
 from curul.llm.near_duplicates import with_duplicate_class
 from curul.llm.quality import with_strength, with_verdict
 from curul.llm.substrings import remove_repeated_passages
 from curul.llm.tables import Carried, store_result
+from curul.llm.vocabulary import Vocabulary
 from curul.session import build_session
 
 
