@@ -6,6 +6,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from curul.sources.warehouse import Warehouse
 from curul.sources.workbooks import Workbooks
 
 _COUNTS = """presentes int, ausentes int, licencias int, otros int, votos_si int, votos_no int, abstenciones int,
@@ -57,16 +58,16 @@ SCHEMAS = {
 
 
 class RawData(Mapping[str, DataFrame]):
-    """The raw tables of one input folder, by name."""
+    """The raw tables by name, from a folder of Parquet tables or from a warehouse in which intake published them."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self._folder = folder
+        self._published = Warehouse(spark, folder).current()
         self._tables: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._tables:
-            self._tables[name] = self.spark.read.schema(SCHEMAS[name]).parquet(f"{self._folder}/{name}.parquet")
+            self._tables[name] = self.spark.read.schema(SCHEMAS[name]).parquet(*self.paths_of(name))
         return self._tables[name]
 
     def __iter__(self) -> Iterator[str]:
@@ -75,6 +76,11 @@ class RawData(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return len(SCHEMAS)
 
+    def paths_of(self, name: str) -> list[str]:
+        """The file or folders that hold a table."""
+        stored = self._published.files[name].folders if name in self._published else [f"{name}.parquet"]
+        return [self._published.warehouse.folder.path_of(entry) for entry in stored]
+
     @cached_property
     def sheets(self) -> Workbooks:
         """The hand-kept sheets."""

@@ -2,14 +2,14 @@
 
 Spark replaces one table at a time, and not atomically. So jobs write each table into a new folder under ``data/``
 and then create one small file under ``versions/`` that lists the folders of every table. Readers start from the
-newest such file and see all old or all new tables. Published files are never changed or removed, which makes every
-earlier version a backup.
+newest such file and see all old or all new tables. Published files are never changed, which makes every earlier
+version a backup until :meth:`Warehouse.free_replaced` retires it.
 """
 
 import json
 import re
 import threading
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Callable, Collection, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import asdict, dataclass, field
@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from curul.functions.columns import named
 from curul.sources.folders import Folder, OwnFolder
 from curul.sources.scratch import scratch_folder
 
@@ -31,6 +32,8 @@ NO_PARTITION = ""
 
 _PARTITION = "_partition"
 _COMMIT_LOCK = threading.Lock()
+# By warehouse, the folders that the finished drafts of this process have written. No others are ever removed.
+_OWN_FOLDERS: defaultdict[str, set[OwnFolder]] = defaultdict(set)
 
 
 class ConcurrentChange(Exception):
@@ -79,7 +82,9 @@ class Version(Mapping[str, DataFrame]):
         return sorted(name for name in {*self, *earlier} if self.files.get(name) != earlier.files.get(name))
 
     def verify(self) -> None:
-        """Raise ``FileNotFoundError`` if a folder of this version has been lost."""
+        """Raise ``FileNotFoundError`` if this version was retired or a folder of it has been lost."""
+        if self.number < self.warehouse.oldest_offered():
+            raise FileNotFoundError(f"version {self.number} of {self.warehouse.folder.path} was retired")
         for name, files in self.files.items():
             for folder in files.folders:
                 if not self.warehouse.folder.exists(folder):
@@ -137,15 +142,20 @@ class Warehouse:
         return draft.published
 
     def commit(
-        self, base: Version, files: Mapping[str, TableFiles], notes: Mapping[str, Any], batches: Mapping[str, int]
+        self,
+        base: Version,
+        files: Mapping[str, TableFiles | None],
+        notes: Mapping[str, Any],
+        batches: Mapping[str, int],
     ) -> Version:
-        """Make tables that were written since ``base`` visible. Other jobs may have published other tables since."""
+        """Publish the tables written since ``base``, and drop those given as None. Others' tables are left alone."""
 
         def change(now: Version) -> tuple[dict, dict, dict]:
             overtaken = [name for name in now.changed_since(base) if name in files]
             if overtaken:
                 raise ConcurrentChange(f"another job published {overtaken} while this one was writing them")
-            return {**now.files, **files}, dict(notes), {**now.batches, **batches}
+            tables = {name: stored for name, stored in {**now.files, **files}.items() if stored is not None}
+            return tables, dict(notes), {**now.batches, **batches}
 
         return self._advance(change)
 
@@ -175,6 +185,31 @@ class Warehouse:
             .where(F.col("last_version") <= listings.select(F.max(number)).scalar() - max(kept_versions, 1))
         )
 
+    def oldest_offered(self) -> int:
+        """The first version that has not been retired."""
+        return max(map(int, self.folder.names_in("retired_before")), default=0)
+
+    def free_replaced(self, kept_versions: int = 2) -> list[str]:
+        """Retire all but the newest versions, remove the folders that those do not need, and return their names.
+
+        Only folders that this process wrote are removed, so an application that rebuilds or streams for months cleans
+        up after itself; :meth:`obsolete_folders` lists what earlier runs left. Drafts in progress are not affected.
+        Versions are retired first, so a stop midway never leaves a damaged one on offer.
+        """
+        own = _OWN_FOLDERS[self.folder.path]
+        with _COMMIT_LOCK:
+            finished, newest = list(own), self.current().number
+            oldest = max(newest - max(kept_versions, 1) + 1, self.oldest_offered())
+            if oldest > self.oldest_offered():
+                self.folder.create_text(f"retired_before/{oldest}", "")
+        tables = (files for number in range(oldest, newest + 1) for files in self.version(number).files.values())
+        needed = {folder.partition(f"/{_PARTITION}=")[0] for files in tables for folder in files.folders}
+        freed = [folder for folder in finished if folder.name not in needed]
+        for folder in freed:
+            folder.remove()
+            own.discard(folder)
+        return sorted(folder.name for folder in freed)
+
     def _advance(self, change: Callable[[Version], tuple[dict, dict, dict]]) -> Version:
         with _COMMIT_LOCK:
             while True:
@@ -204,24 +239,20 @@ class Draft(Mapping[str, DataFrame]):
         self.published = self.base
         self._pool = ThreadPoolExecutor(PARALLEL_WRITES)
         self._pending: dict[str, Callable[[], TableFiles]] = {}
+        self._dropped: set[str] = set()
         self._own_folders: list[OwnFolder] = []
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.warehouse.load(self._files(name))
 
     def __contains__(self, name: object) -> bool:
-        return name in self._pending or name in self.base
+        return name in self._pending or (name in self.base and name not in self._dropped)
 
     def __iter__(self) -> Iterator[str]:
-        return iter({**self.base.files, **self._pending})
+        return iter({*self.base} - self._dropped | {*self._pending})
 
     def __len__(self) -> int:
-        return len({**self.base.files, **self._pending})
-
-    @property
-    def touched(self) -> list[str]:
-        """The tables that this draft has written or is writing."""
-        return list(self._pending)
+        return len([*iter(self)])
 
     def partitions(self, name: str) -> Counter[str]:
         """The partitions of a table, each with the number of its folders; none if there is no such table."""
@@ -231,30 +262,37 @@ class Draft(Mapping[str, DataFrame]):
         """The rows in some partitions of a table. The other files are not even listed."""
         return self.warehouse.load(self._files(name).only(partitions))
 
-    def write(self, name: str, frame: DataFrame, partition: Column | None = None, keep: Collection[str] = ()) -> None:
+    def write(
+        self, name: str, frame: DataFrame, partition: Column | str | None = None, keep: Collection[str] = ()
+    ) -> None:
         """Replace a table by the frame, except for the stored partitions named in ``keep``.
 
-        ``partition`` gives each row's partition: a short, non-empty text of letters, digits, ``_`` and ``-``.
+        ``partition`` gives each row's partition, or that of all: a short text of letters, digits, ``_`` and ``-``.
         """
         kept = self._files(name).only(keep).folders if keep else {}
         if kept and StructType.fromJson(self._files(name).schema).simpleString() != frame.schema.simpleString():
             raise ValueError(f"rows added to table {name} must have its columns, not {frame.schema.simpleString()}")
-        if partition is not None:
+        if isinstance(partition, Column):
             frame = frame.withColumn(_PARTITION, partition).hint("rebalance", _PARTITION)
-        written = self._start(name, frame)
+        written = self._start(name, frame, partition if isinstance(partition, str) else NO_PARTITION)
         self._pending[name] = lambda: TableFiles(written.result().schema, {**kept, **written.result().folders})
 
     def append(self, name: str, frame: DataFrame, partition: Column | None = None) -> None:
         """Add rows to a table, creating it if need be."""
         self.write(name, frame, partition, keep=self.partitions(name))
 
+    def drop(self, name: str) -> None:
+        """Withdraw a table."""
+        self._pending.pop(name, None)
+        self._dropped.add(name)
+
     def write_split(self, frame: DataFrame, column: str, tables: Mapping[str, str], rest: str) -> None:
         """Replace several tables of one shape in a single pass.
 
         ``tables`` names the table for each value of the column; rows with any other value go to the table ``rest``.
         """
         # The writer sorts its rows by partition, and sorts numbers much faster than names.
-        place = F.coalesce(F.array_position(F.lit(list(tables)), F.col(column)), F.lit(0))
+        place = F.coalesce(F.array_position(F.lit(list(tables)), named(column)), F.lit(0))
         written = self._start("_".join(tables.values()), frame.withColumn(_PARTITION, place))
         for number, name in enumerate([rest, *tables.values()]):
             self._pending[name] = lambda number=number: written.result().only([str(number)])
@@ -275,23 +313,27 @@ class Draft(Mapping[str, DataFrame]):
             if written is None:
                 for folder in self._own_folders:
                     folder.remove()
-        if written is not None and (written or self.notes or self.batches):
-            self.published = self.warehouse.commit(self.base, written, self.notes, self.batches)
+        if written is not None and (written or self._dropped or self.notes or self.batches):
+            try:
+                changes = {**dict.fromkeys(self._dropped), **written}
+                self.published = self.warehouse.commit(self.base, changes, self.notes, self.batches)
+            finally:
+                _OWN_FOLDERS[self.warehouse.folder.path].update(self._own_folders)
 
     def _files(self, name: str) -> TableFiles:
         return self._pending[name]() if name in self._pending else self.base.files[name]
 
-    def _start(self, name: str, frame: DataFrame) -> Future:
+    def _start(self, name: str, frame: DataFrame, partition: str = NO_PARTITION) -> Future:
         label = re.sub("[^A-Za-z0-9]+", "_", name)[:LABEL_LENGTH].strip("_") or "table"
         folder = self.warehouse.folder.reserve(f"data/{label}")
         self._own_folders.append(folder)
-        return self._pool.submit(inheritable_thread_target(self.warehouse.spark)(self._store), frame, folder)
+        return self._pool.submit(inheritable_thread_target(self.warehouse.spark)(self._store), frame, folder, partition)
 
-    def _store(self, frame: DataFrame, folder: OwnFolder) -> TableFiles:
+    def _store(self, frame: DataFrame, folder: OwnFolder, partition: str) -> TableFiles:
         schema = StructType([column for column in frame.schema if column.name != _PARTITION]).jsonValue()
         if _PARTITION not in frame.columns:
             frame.write.parquet(folder.path)
-            return TableFiles(schema, {folder.name: NO_PARTITION})
+            return TableFiles(schema, {folder.name: partition})
         frame.write.partitionBy(_PARTITION).parquet(folder.path)
         entries = [entry for entry in self.warehouse.folder.names_in(folder.name) if entry.startswith(_PARTITION)]
         return TableFiles(schema, {f"{folder.name}/{entry}": entry.partition("=")[2] for entry in entries})

@@ -62,6 +62,24 @@ def test_the_newest_of_many_versions_is_found_and_its_folders_are_not_obsolete(s
     assert_rows(warehouse.obsolete_folders(kept_versions=12), [])
 
 
+def test_freeing_spares_kept_versions_open_drafts_and_the_folders_of_other_runs(warehouse, numbers):
+    warehouse.folder.make("data/of-another-run")
+    first, second, third = (warehouse.publish({"a": numbers(n)}) for n in (1, 2, 3))
+    with warehouse.draft() as draft:
+        draft.write("b", numbers(4), F.lit("even"))
+        draft.wait()
+        assert warehouse.free_replaced(kept_versions=2) == list(first.files["a"].folders)
+        draft.drop("a")
+    assert_rows(second["a"], [(2,)])
+    with pytest.raises(FileNotFoundError, match="retired"):
+        warehouse.revert(first)
+
+    assert warehouse.free_replaced(kept_versions=1) == sorted([*second.files["a"].folders, *third.files["a"].folders])
+    assert warehouse.free_replaced(kept_versions=1) == []
+    assert list(warehouse.current()) == ["b"] and warehouse.folder.exists("data/of-another-run")
+    assert_rows(warehouse.read("b"), [(4,)])
+
+
 def test_kept_partitions_are_not_rewritten(warehouse, numbers):
     parity = (F.col("n") % 2).cast("string")
     with warehouse.draft() as draft:
