@@ -16,6 +16,7 @@ from curul.operators.constraints import ValidationError
 from curul.plans.rebuild import RebuildFailed
 from curul.session import build_session
 from curul.sources.warehouse import ConcurrentChange
+from curul.streaming.backfill import ArchiveChanged
 
 PREVIEW_ROWS = 20
 PREVIEW_WIDTH = 48
@@ -41,7 +42,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("curul").setLevel(logging.INFO)
     try:
         result = function(build_session(master), **arguments)
-    except (ValidationError, RebuildFailed, ConcurrentChange, FileNotFoundError) as failure:
+    except (ValidationError, RebuildFailed, ConcurrentChange, ArchiveChanged, FileNotFoundError) as failure:
         print(f"curul: {failure}", *filter(None, [failure.__cause__]), sep="\n", file=sys.stderr)
         return 1
     if not isinstance(result, DataFrame):

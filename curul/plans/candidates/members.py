@@ -90,8 +90,7 @@ def member_table(raw: RawData) -> DataFrame:
 
 def with_person(rows: DataFrame) -> DataFrame:
     """Add ``person``, the slug of ``congresista``."""
-    listed = rows.select("congresista")
-    return per_distinct(rows, listed, lambda distinct: distinct.withColumn("person", person_slug("congresista")))
+    return rows.withColumn("person", person_slug("congresista"))
 
 
 def identify(rows: DataFrame, person: Column, raw: RawData, corrections: str) -> DataFrame:

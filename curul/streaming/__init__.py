@@ -2,4 +2,7 @@
 
 Each ``start_*`` function runs one job on an :class:`~curul.streaming.inbox.Inbox`. Each ``stream_*`` function
 backfills the same job from the archived raw table and returns the stored result.
+
+A batch only appends what it changes, so it costs what it delivers, however large the table is. Where later rows
+supersede earlier ones, a ``stored_*`` function reads the table and resolves them.
 """

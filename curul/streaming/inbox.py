@@ -1,19 +1,10 @@
-"""The folder in which deliveries arrive, and filling it from the archive."""
+"""The folder in which deliveries arrive."""
 
-from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from curul.functions.moments import day_of
-from curul.operators.joins import stack
-from curul.sources.folders import Folder
-from curul.sources.raw import SCHEMAS, RawData
-from curul.sources.warehouse import Warehouse
-
-BACKFILL_BATCHES = 3
+from curul.sources.raw import SCHEMAS
 
 
 @dataclass(frozen=True)
@@ -39,50 +30,3 @@ class Inbox:
     def trigger(self) -> dict:
         """The arguments for ``DataStreamWriter.trigger``."""
         return {"processingTime": self.interval} if self.interval else {"availableNow": True}
-
-
-Job = Callable[[Inbox, Warehouse], StreamingQuery]
-
-
-def backfill(
-    job: Job, name: str, tables: Sequence[str], source: str, warehouse: Warehouse, batches: int, in_order: bool = False
-) -> None:
-    """Feed archived tables to a streaming job in several batches. A backfill that was stopped resumes where it was.
-
-    An archive of enough files is itself the inbox. Any other, or one that the job needs ``in_order`` of delivery, is
-    cut once into spans of about equal size. Each is moved to ``streams/<name>/inbox`` and consumed before the next.
-    """
-    raw, folder, home = RawData(warehouse.spark, source), warehouse.folder, f"streams/{name}"
-    if not folder.exists(f"{home}/backlog"):
-        files = min(Folder(raw.spark, source).count_files(f"{table}.parquet") for table in tables)
-        if files > batches and not in_order:
-            job(Inbox(raw.spark, source, files_per_batch=files // batches), warehouse).awaitTermination()
-            return
-        staging = folder.reserve(f"{home}/staging")
-        _cut_by_delivery(raw, tables, batches, staging.path)
-        folder.move(staging.name, f"{home}/backlog")
-    for table in tables:
-        folder.make(f"{home}/inbox/{table}.parquet")
-
-    waiting = {table: folder.names_in(f"{home}/backlog/{table}") for table in tables}
-    spans = sorted({entry for entries in waiting.values() for entry in entries if entry.startswith("span=")})
-    for span in spans or [None]:
-        for table in tables:
-            if span in waiting[table]:
-                folder.move(f"{home}/backlog/{table}/{span}", f"{home}/inbox/{table}.parquet/{span}")
-        job(Inbox(raw.spark, folder.path_of(f"{home}/inbox")), warehouse).awaitTermination()
-
-
-def _cut_by_delivery(raw: RawData, tables: Sequence[str], batches: int, path: str) -> None:
-    day = F.unix_date(day_of("recibido"))
-    deliveries = stack(raw[table].select(day.alias("day")) for table in tables).groupBy("day").count()
-    shares = F.lit([place / batches for place in range(batches)])
-    (first_days,) = deliveries.agg(F.percentile("day", shares, F.col("count"))).first()
-    for table in tables:
-        if first_days is None:
-            # One empty delivery lets the job create its tables.
-            raw[table].write.parquet(f"{path}/{table}/span=0")
-            continue
-        reached = F.array_max(F.array(*(F.when(day >= first, place) for place, first in enumerate(first_days))))
-        spanned = raw[table].withColumn("span", F.lpad(reached.cast("string"), 6, "0"))
-        spanned.write.partitionBy("span").parquet(f"{path}/{table}")

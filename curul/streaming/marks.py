@@ -5,61 +5,60 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from curul.functions.measures import last_row, percentage
-from curul.functions.parsing import parse_month
-from curul.functions.text import person_slug
 from curul.plans.candidates.members import with_person
 from curul.plans.plenary.roll_calls import DELIVERY_ORDER, LEAVE_CODES, OTHER_CODES, ROLL_CALL, is_check, is_dated
+from curul.sources.scratch import materialize
 from curul.sources.warehouse import Draft, Warehouse
-from curul.streaming.inbox import BACKFILL_BATCHES, Inbox, backfill
-from curul.streaming.sink import append_rows, merge_partitions, partitions_of, write_stream
+from curul.streaming.backfill import BACKFILL_BATCHES, backfill
+from curul.streaming.inbox import Inbox
+from curul.streaming.sink import append_rows, write_stream
 
 
 def start_attendance_metrics(inbox: Inbox, warehouse: Warehouse) -> StreamingQuery:
-    """Keep ``live_attendance``, each person's counts of delivered attendance marks, up to date.
+    """Append to ``live_attendance`` the new counts of each person for whom a batch delivers attendance marks.
 
-    The state is one row per spelling of a name, about the size of the table itself, and never grows with the marks.
+    The state is one row per person and never grows with the marks.
     """
     codes = {"present": ["PRE"], "absent": ["AUS"], "license_total": LEAVE_CODES, "other_total": OTHER_CODES}
-    per_spelling = (
-        inbox.read("acta_congresista")
-        .where(is_check())
-        .groupBy("congresista")
+    counts = {name: F.count_if(F.col("resultado").isin(*listed)) for name, listed in codes.items()}
+    per_person = (
+        with_person(inbox.read("acta_congresista").where(is_check()))
+        .groupBy("person")
         .agg(
             F.count("*").alias("marks"),
-            *(F.count_if(F.col("resultado").isin(*listed)).alias(name) for name, listed in codes.items()),
+            *(count.alias(name) for name, count in counts.items()),
+            percentage(counts["present"], F.count("*")).alias("present_percentage"),
             F.max("recibido").alias("last_received"),
         )
     )
 
-    def store(counts: DataFrame, draft: Draft) -> None:
-        per_person = counts.groupBy(person_slug("congresista").alias("person")).agg(
-            *(F.sum(name).alias(name) for name in ("marks", *codes)),
-            percentage(F.sum("present"), F.sum("marks")).alias("present_percentage"),
-            F.max("last_received").alias("last_received"),
-        )
-        draft.write("live_attendance", per_person)
+    def store(changed: DataFrame, draft: Draft) -> None:
+        append_rows(draft, "live_attendance", changed, _latest_counts)
 
-    return write_stream(per_spelling, "live_attendance", inbox, warehouse, store, output_mode="complete")
+    return write_stream(per_person, "live_attendance", inbox, warehouse, store, output_mode="update")
 
 
-def start_marks_upsert(inbox: Inbox, warehouse: Warehouse) -> StreamingQuery:
-    """Keep one ``current_mark`` per person and roll call, by month; unusable rows go to ``rejected_mark``."""
-    key, month = (*ROLL_CALL, "person"), parse_month("fecha")
+def stored_attendance(warehouse: Warehouse) -> DataFrame:
+    """Each person's current attendance counts."""
+    return _latest_counts(warehouse.read("live_attendance"))
 
-    def latest(deliveries: DataFrame) -> DataFrame:
-        # The most selective column comes first, because sorting compares only that one quickly.
-        marks = deliveries.groupBy("hora", "person", "fecha", "tipo")
-        merged = marks.agg(last_row(*DELIVERY_ORDER).alias("mark"), F.sum("deliveries").alias("deliveries"))
-        return merged.select(*key, "mark.resultado", "mark.grupo_parlamentario", "mark.recibido", "deliveries")
+
+def start_marks_upsert(inbox: Inbox, warehouse: Warehouse) -> StreamingQuery:
+    """Append each batch's last mark per person and roll call to ``live_mark``; unusable rows to ``rejected_mark``."""
 
     def store(batch: DataFrame, draft: Draft) -> None:
         reason = F.when(~is_dated(), "bad_date_or_time").when(F.col("person") == "", "no_name")
-        marks = with_person(batch).withColumn("reason", reason)
+        marks = materialize(with_person(batch).withColumn("reason", reason))
         append_rows(draft, "rejected_mark", marks.where(F.isnotnull("reason")).drop("person"))
-        usable = marks.where(F.isnull("reason")).select(*key, *DELIVERY_ORDER, F.lit(1).alias("deliveries"))
-        merge_partitions(draft, "current_mark", usable, month, partitions_of(batch, month), latest)
+        usable = marks.where(F.isnull("reason")).withColumn("deliveries", F.lit(1))
+        append_rows(draft, "live_mark", _latest_marks(usable), _latest_marks)
+
+    return write_stream(inbox.read("acta_congresista"), "live_mark", inbox, warehouse, store)
 
-    return write_stream(inbox.read("acta_congresista"), "current_mark", inbox, warehouse, store)
+
+def stored_marks(warehouse: Warehouse) -> DataFrame:
+    """The one current mark of each person in each roll call."""
+    return _latest_marks(warehouse.read("live_mark"))
 
 
 def stream_attendance_metrics(
@@ -68,7 +67,7 @@ def stream_attendance_metrics(
     """Stream the archived marks into each person's attendance counts."""
     warehouse = Warehouse(spark, target)
     backfill(start_attendance_metrics, "live_attendance", ["acta_congresista"], source, warehouse, batches)
-    return warehouse.read("live_attendance")
+    return stored_attendance(warehouse)
 
 
 def stream_marks_upsert(
@@ -76,5 +75,18 @@ def stream_marks_upsert(
 ) -> DataFrame:
     """Stream the archived marks into one current mark per person and roll call."""
     warehouse = Warehouse(spark, target)
-    backfill(start_marks_upsert, "current_mark", ["acta_congresista"], source, warehouse, batches)
-    return warehouse.read("current_mark")
+    backfill(start_marks_upsert, "live_mark", ["acta_congresista"], source, warehouse, batches)
+    return stored_marks(warehouse)
+
+
+def _latest_counts(counts: DataFrame) -> DataFrame:
+    """Counts only grow, so a person's row with most marks is the latest."""
+    return counts.groupBy("person").agg(last_row(*counts.columns[1:]).alias("counts")).select("person", "counts.*")
+
+
+def _latest_marks(deliveries: DataFrame) -> DataFrame:
+    # The most selective column comes first, because sorting compares only that one quickly.
+    marks = deliveries.groupBy("hora", "person", "fecha", "tipo")
+    merged = marks.agg(last_row(*DELIVERY_ORDER).alias("mark"), F.sum("deliveries").alias("deliveries"))
+    mark = ("mark.resultado", "mark.grupo_parlamentario", "mark.recibido")
+    return merged.select(*ROLL_CALL, "person", *mark, "deliveries")

@@ -1,58 +1,70 @@
 """Jobs on the streams of roll call totals and group totals."""
 
+import math
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from curul.functions.moments import event_time, month_of
-from curul.functions.parsing import parse_date, parse_month
+from curul.functions.parsing import parse_date
+from curul.operators.joins import stack
 from curul.plans.plenary.roll_calls import ROLL_CALL, final_results, is_approved, is_dated, is_vote
+from curul.sources.scratch import materialize
 from curul.sources.warehouse import Draft, Warehouse
-from curul.streaming.inbox import BACKFILL_BATCHES, Inbox, backfill
-from curul.streaming.sink import append_rows, merge_partitions, partitions_of, write_stream
+from curul.streaming.backfill import BACKFILL_BATCHES, backfill
+from curul.streaming.inbox import Inbox
+from curul.streaming.sink import append_rows, write_stream
 
 MATCH_WITHIN_SECONDS = 3600
 
-# The group totals of one roll call are dealt out over slots of time and lanes. Both are fixed once a checkpoint exists.
+# The group totals of one roll call are dealt out over slots of this length, and over lanes.
 MATCH_SLOT_SECONDS = 6 * MATCH_WITHIN_SECONDS
-MATCH_LANES = 4
 
 
 def start_daily_outcomes(inbox: Inbox, warehouse: Warehouse) -> StreamingQuery:
-    """Keep the panel ``daily_outcome`` current, and behind it each vote's ``final_result``.
+    """Keep the panel ``daily_outcome`` current, and behind it append each batch's last results to ``live_result``.
 
-    An amendment replaces the vote's result however late it comes, and only the months it touches are recounted.
+    An amendment withdraws the vote's earlier outcome however late it comes. Only the delivered votes are looked up,
+    in files that are pruned by date, and only their months of the panel, at most 31 rows each, are written again.
     """
-    month = parse_month("fecha")
-
-    def store(results: DataFrame, draft: Draft) -> None:
-        touched = partitions_of(results, month)
-        merge_partitions(draft, "final_result", results, month, touched, final_results)
-        days = (
-            draft.read_partitions("final_result", touched)
-            .groupBy(parse_date("fecha").alias("vote_date"))
-            .agg(
-                F.count_if(is_approved()).alias("approved"),
-                F.count_if(~is_approved()).alias("rejected"),
-                F.count_if(is_approved().isNull()).alias("undecided"),
-            )
-        )
-        if "daily_outcome" in draft:
-            days = days.unionByName(draft["daily_outcome"].where(~month_of("vote_date").isin(touched)))
-        draft.write("daily_outcome", days)
+    outcomes = {"approved": is_approved(), "rejected": ~is_approved(), "undecided": is_approved().isNull()}
+
+    def tally(results: DataFrame, sign: int) -> DataFrame:
+        counts = (F.when(reached, sign).otherwise(0).alias(name) for name, reached in outcomes.items())
+        return final_results(results).select(parse_date("fecha").alias("vote_date"), *counts)
+
+    def store(batch: DataFrame, draft: Draft) -> None:
+        arrived = materialize(final_results(batch))
+        days = [day for (day,) in arrived.select("fecha").distinct().collect()]
+        months, changes = {day[:7] for day in days}, [tally(arrived, 1)]
+        if "live_result" in draft:
+            earlier = draft["live_result"].where(F.col("fecha").isin(days)).join(arrived, ["fecha", "hora"], "semi")
+            panel = draft.read_partitions("daily_outcome", months)
+            changes = [panel, tally(earlier, -1), tally(stack([earlier, arrived]), 1)]
+        panel = stack(changes).groupBy("vote_date").agg(*(F.sum(name).alias(name) for name in outcomes))
+        draft.write("daily_outcome", panel, month_of("vote_date"), draft.partitions("daily_outcome").keys() - months)
+        append_rows(draft, "live_result", arrived, lambda results: final_results(results).orderBy("fecha", "hora"))
 
     votes = inbox.read("acta_resultado").where(is_vote() & is_dated())
     votes = votes.select("fecha", "hora", "recibido", "votos_si", "quorum")
     return write_stream(votes, "daily_outcome", inbox, warehouse, store)
 
 
-def start_roll_call_match(inbox: Inbox, warehouse: Warehouse, lateness: str = "1 day") -> StreamingQuery:
+def start_roll_call_match(
+    inbox: Inbox, warehouse: Warehouse, lateness: str = "1 day", lanes: int | None = None
+) -> StreamingQuery:
     """Append to ``roll_call_match`` each pair of a group total and its roll call's total delivered within an hour.
 
     Rows wait in the join's state until both streams are ``lateness`` past that hour; one that arrives further out of
     order than this finds no partner. The join key also holds a slot of time and a lane, so the rows of a busy roll
     call are spread over tasks and each is compared only with those delivered near it.
+
+    A roll call's total waits in every lane, so by default their number is the square root of the cluster's cores. It
+    is kept with the checkpoint, because the waiting rows depend on it.
     """
+    lanes = _kept_lanes(warehouse, lanes)
 
     def timed(table: str, side: str) -> DataFrame:
         rows = inbox.read(table).withColumns(
@@ -70,12 +82,12 @@ def start_roll_call_match(inbox: Inbox, warehouse: Warehouse, lateness: str = "1
     within = F.expr(f"INTERVAL {MATCH_WITHIN_SECONDS} SECONDS")
     earliest, latest = F.col("result_time") - within, F.col("result_time") + within
     groups = timed("acta_grupo", "group").withColumns(
-        {"slot": slot(F.col("group_time")), "lane": (F.col("group_row") % MATCH_LANES).cast("int")}
+        {"slot": slot(F.col("group_time")), "lane": (F.col("group_row") % lanes).cast("int")}
     )
     results = (
         timed("acta_resultado", "result")
         .withColumn("slot", F.explode(F.sequence(slot(earliest), slot(latest))))
-        .withColumn("lane", F.explode(F.lit(list(range(MATCH_LANES)))))
+        .withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
     )
     matched = (
         groups.join(results, [*ROLL_CALL, "slot", "lane"])
@@ -101,9 +113,26 @@ def stream_daily_outcomes(
 
 
 def stream_roll_call_match(
-    spark: SparkSession, source: str, target: str | None = None, batches: int = BACKFILL_BATCHES
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    batches: int = BACKFILL_BATCHES,
+    lanes: int | None = None,
 ) -> DataFrame:
-    """Stream the archived group totals and roll call totals into the pairs that were delivered together."""
-    warehouse, tables = Warehouse(spark, target), ["acta_grupo", "acta_resultado"]
-    backfill(start_roll_call_match, "roll_call_match", tables, source, warehouse, batches, in_order=True)
+    """Stream the archived group totals and roll call totals into the pairs that were delivered together.
+
+    ``lanes`` is over how many tasks the totals of one busy roll call are spread.
+    """
+    warehouse, job = Warehouse(spark, target), partial(start_roll_call_match, lanes=lanes)
+    backfill(job, "roll_call_match", ["acta_grupo", "acta_resultado"], source, warehouse, batches)
     return warehouse.read("roll_call_match")
+
+
+def _kept_lanes(warehouse: Warehouse, wanted: int | None) -> int:
+    folder, file = warehouse.folder, "streams/roll_call_match/lanes"
+    if not folder.exists(file):
+        folder.create_text(file, str(wanted or math.ceil(math.sqrt(warehouse.spark.sparkContext.defaultParallelism))))
+    kept = int(folder.read_text(file))
+    if wanted not in (None, kept):
+        raise ValueError(f"the checkpoint of roll_call_match has {kept} lanes, not {wanted}")
+    return kept

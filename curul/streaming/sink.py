@@ -1,19 +1,17 @@
 """Storing the batches of a stream in the warehouse, each exactly once."""
 
 import threading
-from collections.abc import Callable, Collection
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from curul.session import is_local
-from curul.sources.literals import collect_settings
 from curul.sources.scratch import scratch_scope
-from curul.sources.warehouse import NO_PARTITION, Draft, Warehouse
+from curul.sources.warehouse import Draft, Warehouse
 from curul.streaming.inbox import Inbox
 
-MAX_FOLDERS = 32
+FOLDERS_PER_TIER = 16
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
 _START_LOCK = threading.Lock()
@@ -50,43 +48,25 @@ def write_stream(
     return _start(inbox.spark, writer.trigger(**inbox.trigger).foreachBatch(store_once))
 
 
-def partitions_of(rows: DataFrame, partition: Column) -> set[str]:
-    """The partitions, such as months, that the rows fall into."""
-    return {row[0] for row in collect_settings(rows.select(partition).distinct())}
-
-
-def merge_partitions(
+def append_rows(
     draft: Draft,
     table: str,
-    arrivals: DataFrame,
-    partition: Column,
-    touched: Collection[str],
-    combine: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    rows: DataFrame,
+    compact: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    folders_per_tier: int = FOLDERS_PER_TIER,
 ) -> None:
-    """Rewrite the ``touched`` partitions of a table as ``combine`` of their rows and the arrivals.
+    """Add rows to a table as a folder of their own.
 
-    The cost follows the touched partitions, not the table. All combined rows must fall into those or new ones.
+    When a tier has its number of folders, they are passed through ``compact`` into one folder of the next tier. So
+    both the number of folders and the number of times that a row is written grow with the logarithm of the batches.
     """
-    if touched and table in draft:
-        arrivals = arrivals.unionByName(draft.read_partitions(table, touched))
-    draft.write(table, combine(arrivals), partition, keep=draft.partitions(table).keys() - touched)
-
-
-def append_to_partitions(
-    draft: Draft, table: str, rows: DataFrame, partition: Column, max_folders: int = MAX_FOLDERS
-) -> None:
-    """Add rows to a table. A partition that many batches have added to is rewritten with them as a single folder."""
-    fragmented = {name for name, folders in draft.partitions(table).items() if folders >= max_folders}
-    merge_partitions(draft, table, rows, partition, fragmented)
-
-
-def append_rows(draft: Draft, table: str, rows: DataFrame, max_folders: int = MAX_FOLDERS) -> None:
-    """Add rows to a table that is only read whole. Every so many batches become one folder, which then stays."""
-    stored = draft.partitions(table)
-    if stored[NO_PARTITION] < max_folders:
-        draft.append(table, rows)
-    else:
-        merge_partitions(draft, table, rows, F.lit(len(stored)), {NO_PARTITION})
+    stored, tier = draft.partitions(table), 0
+    while stored[str(tier)] + 1 >= folders_per_tier:
+        tier += 1
+    full = {str(lower) for lower in range(tier)}
+    if full:
+        rows = compact(rows.unionByName(draft.read_partitions(table, full)))
+    draft.write(table, rows, str(tier), keep=stored.keys() - full)
 
 
 def _start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:

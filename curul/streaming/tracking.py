@@ -1,4 +1,4 @@
-"""Jobs on the stream of bill steps. Rows come weeks late, so the stored tables serve as state and nothing expires."""
+"""Jobs on the stream of bill steps. Rows come weeks late, so neither has a watermark."""
 
 from functools import partial
 
@@ -6,17 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from curul.functions.moments import month_of
-from curul.functions.parsing import parse_date, parse_month
+from curul.functions.parsing import parse_date
 from curul.functions.text import slugify
 from curul.operators.joins import lookup, stack, with_match
+from curul.operators.row_ids import fingerprint
 from curul.operators.sequences import merge_spans
 from curul.plans.bills.status import LAW
 from curul.sources.raw import RawData
 from curul.sources.scratch import materialize
 from curul.sources.warehouse import Draft, Warehouse
-from curul.streaming.inbox import BACKFILL_BATCHES, Inbox, backfill
-from curul.streaming.sink import append_to_partitions, merge_partitions, partitions_of, write_stream
+from curul.streaming.backfill import BACKFILL_BATCHES, backfill
+from curul.streaming.inbox import Inbox
+from curul.streaming.sink import append_rows, write_stream
 
 STEP_COLUMNS = ("proyecto_ley_id", "fecha", "detalle", "comision", "estado")
 STEP_TABLES = ("ingested_step", "rejected_step")
@@ -27,42 +28,41 @@ BURST_GAP = "INTERVAL 168 HOURS"
 def start_tracking_ingest(inbox: Inbox, warehouse: Warehouse, source: str) -> StreamingQuery:
     """Append new steps to ``ingested_step`` with their status id, or to ``rejected_step`` with the reason.
 
-    Bills and sheets are read from ``source`` anew for each batch. A repeat has the date of its original, so it is
-    looked for only among the stored steps of that month.
+    Bills and sheets are read from ``source`` anew for each batch. Repeats are dropped by a 128-bit fingerprint in
+    the state store, first within lanes, so that the copies of one much repeated row do not all meet on one task.
     """
-    month = F.coalesce(parse_month("fecha"), F.lit("undated"))
     outcome = F.when(~F.col("known"), "unknown_bill").when(parse_date("fecha").isNull(), "bad_date").otherwise("loaded")
 
-    def store(steps: DataFrame, draft: Draft) -> None:
-        static = RawData(steps.sparkSession, source)
-        new = steps.distinct()
-        if all(table in draft for table in STEP_TABLES):
-            touched = partitions_of(steps, month)
-            stored = stack(draft.read_partitions(table, touched) for table in STEP_TABLES)
-            new = new.subtract(stored.select(*STEP_COLUMNS))
+    def store(batch: DataFrame, draft: Draft) -> None:
+        static, new = RawData(batch.sparkSession, source), materialize(batch)
+        bills = static["proyecto_ley"].select(F.col("id").alias("proyecto_ley_id")).join(new, "proyecto_ley_id", "semi")
         slugged = new.withColumn("status", slugify("estado"))
         linked = lookup(slugged, "status", static.sheets.ids("bill_status"), "status_id")
-        checked = with_match(linked, "proyecto_ley_id", static["proyecto_ley"].select("id"), "known")
+        checked = with_match(linked, "proyecto_ley_id", bills, "known")
         judged = materialize(checked.select(*STEP_COLUMNS, "status_id", outcome.alias("outcome")))
         loaded = F.col("outcome") == "loaded"
-        append_to_partitions(draft, "ingested_step", judged.where(loaded), month)
-        append_to_partitions(draft, "rejected_step", judged.where(~loaded), month)
+        append_rows(draft, "ingested_step", judged.where(loaded))
+        append_rows(draft, "rejected_step", judged.where(~loaded))
+
+    delivered = inbox.read("seguimiento")
+    lane = F.col("_metadata.row_index") % inbox.spark.sparkContext.defaultParallelism
+    steps = delivered.select(*STEP_COLUMNS, *fingerprint(delivered.select(*STEP_COLUMNS)), lane.alias("lane"))
+    distinct = steps.dropDuplicates(["hash_1", "hash_2", "lane"]).dropDuplicates(["hash_1", "hash_2"])
+    return write_stream(distinct.select(*STEP_COLUMNS), "ingested_step", inbox, warehouse, store)
+
 
-    return write_stream(inbox.read("seguimiento").select(*STEP_COLUMNS), "ingested_step", inbox, warehouse, store)
+def stored_steps(warehouse: Warehouse) -> DataFrame:
+    """Every distinct step with its outcome."""
+    stored = warehouse.current()
+    return stack(stored[table] for table in STEP_TABLES)
 
 
 def start_activity_bursts(inbox: Inbox, warehouse: Warehouse) -> StreamingQuery:
-    """Keep ``activity_burst``: the runs of a bill's updates that come at most a week apart, open ones included.
+    """Append to ``activity_burst`` the runs of a bill's updates in each batch that come at most a week apart.
 
-    A session window would hold back a burst until the watermark closes it and drop late rows. Here each batch is
-    merged with the stored bursts that end late enough to be extended, which are found by the month of their end.
+    A session window would hold back a burst until the watermark closes it and drop late rows. Here the bursts of
+    different batches are joined when the table is read or compacted.
     """
-    gap = F.expr(BURST_GAP)
-
-    def merge(bursts: DataFrame) -> DataFrame:
-        spans = bursts.withColumnsRenamed({"started": "start", "ended": "end"})
-        totals = (F.sum("updates").alias("updates"), F.bool_or("became_law").alias("became_law"))
-        return merge_spans(spans, ["bill_id"], *totals, slack=gap).toDF(*bursts.columns)
 
     def store(steps: DataFrame, draft: Draft) -> None:
         # The updates of one day always belong together, which bounds what a busy bill brings to the merge.
@@ -72,14 +72,17 @@ def start_activity_bursts(inbox: Inbox, warehouse: Warehouse) -> StreamingQuery:
             F.count("*").alias("updates"),
             F.bool_or(slugify("estado").eqNullSafe(LAW)).alias("became_law"),
         )
-        reach = steps.agg(month_of(F.min("recibido") - gap)).first()[0]
-        touched = {stored for stored in draft.partitions("activity_burst") if reach and stored >= reach}
-        merge_partitions(draft, "activity_burst", days.drop("day"), month_of("ended"), touched, merge)
+        append_rows(draft, "activity_burst", _join_bursts(days.drop("day")), _join_bursts)
 
     steps = inbox.read("seguimiento").where(F.isnotnull("proyecto_ley_id"))
     return write_stream(steps, "activity_burst", inbox, warehouse, store)
 
 
+def stored_bursts(warehouse: Warehouse) -> DataFrame:
+    """Each bill's bursts of activity, open ones included."""
+    return _join_bursts(warehouse.read("activity_burst"))
+
+
 def stream_tracking_ingest(
     spark: SparkSession, source: str, target: str | None = None, batches: int = BACKFILL_BATCHES
 ) -> DataFrame:
@@ -87,8 +90,7 @@ def stream_tracking_ingest(
     warehouse = Warehouse(spark, target)
     job = partial(start_tracking_ingest, source=source)
     backfill(job, "ingested_step", ["seguimiento"], source, warehouse, batches)
-    stored = warehouse.current()
-    return stack(stored[table] for table in STEP_TABLES)
+    return stored_steps(warehouse)
 
 
 def stream_bill_activity_bursts(
@@ -97,4 +99,10 @@ def stream_bill_activity_bursts(
     """Stream the archived steps into each bill's bursts of activity."""
     warehouse = Warehouse(spark, target)
     backfill(start_activity_bursts, "activity_burst", ["seguimiento"], source, warehouse, batches)
-    return warehouse.read("activity_burst")
+    return stored_bursts(warehouse)
+
+
+def _join_bursts(bursts: DataFrame) -> DataFrame:
+    spans = bursts.withColumnsRenamed({"started": "start", "ended": "end"})
+    totals = (F.sum("updates").alias("updates"), F.bool_or("became_law").alias("became_law"))
+    return merge_spans(spans, ["bill_id"], *totals, slack=F.expr(BURST_GAP)).toDF(*bursts.columns)

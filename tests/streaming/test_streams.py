@@ -2,22 +2,24 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import datetime, timedelta
 from functools import partial
+from operator import methodcaller
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import functions as F
 
 from curul.definitions import sql_definition
 from curul.jobs import find_jobs
-from curul.operators.joins import stack
 from curul.sources.warehouse import Warehouse
 from curul.streaming import marks, results, tracking
+from curul.streaming.backfill import ArchiveChanged
 from curul.streaming.inbox import Inbox
-from curul.streaming.sink import append_rows, append_to_partitions
+from curul.streaming.sink import append_rows
 from tests.comparison import assert_matches_sql, assert_rows, rows_of
 from tests.odd_tables import odd_tables
-from tests.raw_folders import write_raw_table
+from tests.raw_folders import DEFAULTS, write_raw_folder, write_raw_table
 from tests.side_by_side import side_by_side
 
 pytestmark = side_by_side
@@ -27,19 +29,24 @@ pytestmark = side_by_side
 class Stream:
     start: Callable
     inputs: Sequence[str]
-    outputs: Sequence[str]
+    read: Callable
     needs_order: bool = False
 
 
 STREAMS = {
-    "stream_attendance_metrics": Stream(marks.start_attendance_metrics, ["acta_congresista"], ["live_attendance"]),
-    "stream_marks_upsert": Stream(marks.start_marks_upsert, ["acta_congresista"], ["current_mark"]),
-    "stream_daily_outcomes": Stream(results.start_daily_outcomes, ["acta_resultado"], ["daily_outcome"]),
+    "stream_attendance_metrics": Stream(marks.start_attendance_metrics, ["acta_congresista"], marks.stored_attendance),
+    "stream_marks_upsert": Stream(marks.start_marks_upsert, ["acta_congresista"], marks.stored_marks),
+    "stream_daily_outcomes": Stream(
+        results.start_daily_outcomes, ["acta_resultado"], methodcaller("read", "daily_outcome")
+    ),
     "stream_roll_call_match": Stream(
-        results.start_roll_call_match, ["acta_grupo", "acta_resultado"], ["roll_call_match"], needs_order=True
+        results.start_roll_call_match,
+        ["acta_grupo", "acta_resultado"],
+        methodcaller("read", "roll_call_match"),
+        needs_order=True,
     ),
-    "stream_tracking_ingest": Stream(tracking.start_tracking_ingest, ["seguimiento"], tracking.STEP_TABLES),
-    "stream_bill_activity_bursts": Stream(tracking.start_activity_bursts, ["seguimiento"], ["activity_burst"]),
+    "stream_tracking_ingest": Stream(tracking.start_tracking_ingest, ["seguimiento"], tracking.stored_steps),
+    "stream_bill_activity_bursts": Stream(tracking.start_activity_bursts, ["seguimiento"], tracking.stored_bursts),
 }
 
 
@@ -75,32 +82,73 @@ def test_a_stream_loses_and_doubles_nothing(spark, odd, warehouse, tmp_path, nam
         with pytest.raises(StreamingQueryException, match="stopped"):
             consume(failing)
     consume(Warehouse)
-    assert_matches_sql(stack(map(warehouse.read, stream.outputs)), sql_definition(find_jobs()[name]), odd)
+    assert_matches_sql(stream.read(warehouse), sql_definition(find_jobs()[name]), odd)
 
 
 def test_a_backfill_takes_several_batches_and_repeating_it_adds_nothing(spark, odd, warehouse):
     first = rows_of(marks.stream_marks_upsert(spark, odd, warehouse.folder.path))
-    assert warehouse.current().batches["current_mark"] > 0
+    assert warehouse.current().batches["live_mark"] > 0
     assert_rows(marks.stream_marks_upsert(spark, odd, warehouse.folder.path), first)
     accounted_for = sum(row[-1] for row in first) + warehouse.read("rejected_mark").count()
     assert accounted_for == len(odd_tables(seed=1)["acta_congresista"])
 
 
-def test_an_archive_of_many_files_is_streamed_where_it_lies(spark, odd, warehouse, tmp_path):
-    rows = odd_tables(seed=1)["acta_congresista"]
-    for part in range(4):
-        write_raw_table(tmp_path / "acta_congresista.parquet" / f"{part}.parquet", "acta_congresista", rows[part::4])
-    metrics = marks.stream_attendance_metrics(spark, str(tmp_path), warehouse.folder.path, batches=2)
-    assert_matches_sql(metrics, sql_definition(marks.stream_attendance_metrics), odd)
-    assert warehouse.current().batches == {"live_attendance": 1}
-    assert warehouse.folder.names_in("streams/live_attendance") == ["checkpoint"]
+@pytest.mark.parametrize("files", [1, 3, 4])
+@pytest.mark.parametrize("name", STREAMS)
+def test_a_rerun_takes_the_files_delivered_since(spark, odd, warehouse, tmp_path, name, files):
+    job, tables, inputs = find_jobs()[name], odd_tables(seed=1), STREAMS[name].inputs
+    for table in ("proyecto_ley", "hoja_fila"):
+        write_raw_table(tmp_path / f"{table}.parquet", table, tables[table])
+    in_order = {table: sorted(tables[table], key=lambda row: (DEFAULTS | row)["recibido"]) for table in inputs}
+    for table, rows in in_order.items():
+        for part in range(files):
+            earlier = rows[part : len(rows) // 2 : files]
+            write_raw_table(tmp_path / f"{table}.parquet" / f"{part}.parquet", table, earlier)
+    job(spark, str(tmp_path), warehouse.folder.path, batches=1)
+    for table, rows in in_order.items():
+        write_raw_table(tmp_path / f"{table}.parquet" / "later [1].parquet", table, rows[len(rows) // 2 :])
+    assert_matches_sql(job(spark, str(tmp_path), warehouse.folder.path, batches=1), sql_definition(job), odd)
+
+
+def test_a_rerun_refuses_an_archive_that_was_rewritten(spark, warehouse, tmp_path):
+    source = write_raw_folder(tmp_path, {"acta_congresista": [{"tipo": "asistencia"}]})
+    marks.stream_attendance_metrics(spark, source, warehouse.folder.path)
+    write_raw_folder(tmp_path, {"acta_congresista": [{"tipo": "asistencia"}, {"tipo": "votacion"}]})
+    with pytest.raises(ArchiveChanged, match="acta_congresista"):
+        marks.stream_attendance_metrics(spark, source, warehouse.folder.path)
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_one_late_row_does_not_rewrite_what_is_stored(spark, odd, tmp_path, name):
+    stream, warehouse = STREAMS[name], Warehouse(spark, str(tmp_path / "live"))
+    start = partial(stream.start, source=odd) if stream.start is tracking.start_tracking_ingest else stream.start
+
+    def row(number: int) -> dict:
+        moment = datetime(2022, 3, 1) + timedelta(seconds=number)
+        roll_call = {"tipo": "votacion" if "outcomes" in name else "asistencia", "hora": f"{moment:%X}"}
+        names = {"congresista": f"p{number}", "proyecto_ley_id": f"b{number}"}
+        return roll_call | names | {"fecha": "2022-03-01", "recibido": moment}
+
+    def rows_written_after(file: str, rows: list[dict]) -> int:
+        for table in stream.inputs:
+            write_raw_table(tmp_path / f"{table}.parquet" / file, table, rows)
+        start(Inbox(spark, str(tmp_path)), warehouse).awaitTermination()
+        return sum(pq.read_metadata(path).num_rows for path in (tmp_path / "live" / "data").rglob("*.parquet"))
+
+    first = rows_written_after("0.parquet", [row(number) for number in range(1, 2001)])
+    assert first >= 2000 and 1 <= rows_written_after("1.parquet", [row(0)]) - first <= 2
+
+
+def test_the_lanes_of_the_match_are_kept_with_its_checkpoint(spark, odd, warehouse):
+    matched = results.stream_roll_call_match(spark, odd, warehouse.folder.path, batches=1, lanes=7)
+    assert_matches_sql(matched, sql_definition(results.stream_roll_call_match), odd)
+    with pytest.raises(ValueError, match="7 lanes"):
+        results.start_roll_call_match(Inbox(spark, odd), warehouse, lanes=8)
 
 
-def test_the_folders_of_many_small_batches_are_merged(spark, warehouse):
+def test_the_folders_of_many_small_batches_are_merged_in_tiers(spark, warehouse):
     for number in range(7):
         with warehouse.draft() as draft:
-            append_to_partitions(draft, "by_month", spark.range(number, number + 1), F.lit("month"), max_folders=2)
-            append_rows(draft, "whole", spark.range(number, number + 1), max_folders=2)
-    for table, folders in {"by_month": 1, "whole": 3}.items():
-        assert draft.partitions(table).total() == folders
-        assert_rows(warehouse.read(table), zip(range(7)))
+            append_rows(draft, "numbers", spark.range(number, number + 1), folders_per_tier=2)
+        assert draft.partitions("numbers").total() == (number + 1).bit_count()
+    assert_rows(warehouse.read("numbers"), zip(range(7)))
