@@ -1,18 +1,20 @@
 """Scores and in-degrees of a graph whose links run through channels, such as support through bills.
 
 ``roles`` has one row per text ``channel`` and ``node``, with the flags ``sends`` and ``receives``. The weight from
-one node to another is the number of channels in which the first sends and the second receives. Those pairs are
-never listed: a channel costs its senders plus its receivers, not their product.
+one node to another is the number of channels in which the first sends and the second receives. A channel costs
+in proportion to its senders plus its receivers, not to their product.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curul.functions.measures import last_row, or_zero
+from curul.functions.measures import last_row
 from curul.operators.joins import per_key, stack
 from curul.sources.scratch import materialize
 
 ITERATIONS_PER_CHECKPOINT = 5
+# A channel is crowded if it has more than this many senders and also more than this many receivers.
+CROWD = 32
 
 
 def pagerank(roles: DataFrame, iterations: int, damping: float = 0.85) -> DataFrame:
@@ -53,32 +55,52 @@ def pagerank(roles: DataFrame, iterations: int, damping: float = 0.85) -> DataFr
     return nodes.join(scores, "id").select("node", "score")
 
 
-def distinct_senders(roles: DataFrame) -> DataFrame:
-    """For each receiving ``node``, the number of other nodes that reach it, as ``senders``.
+def distinct_senders(roles: DataFrame, crowd: int = CROWD) -> DataFrame:
+    """For each receiving ``node``, the exact number of other nodes that reach it, as ``senders``.
 
-    A node's largest channel contributes its size without being expanded. Only the senders of its other channels
-    are listed, to count those not already in the largest.
+    Pairs are listed only in channels that have at most ``crowd`` nodes on one side. In the crowded ones, nodes that
+    use the same set of them form a class, and senders are counted between classes. The largest channel of a class
+    just contributes its size.
     """
-    senders = roles.where("sends").select("channel", F.col("node").alias("sender"))
-    sizes = per_key(roles, ["channel"], F.count_if("sends").alias("size"))
-    receiving = roles.where("receives").join(sizes, "channel")
-    largest = per_key(receiving, ["node"], last_row("size", "channel", "sends").alias("largest"))
-    largest = largest.select(
-        "node",
-        F.col("largest.channel").alias("main_channel"),
-        (F.col("largest.size") - F.col("largest.sends").cast("int")).alias("in_main"),
+    sizes = per_key(roles, ["channel"], F.count_if("sends").alias("size"), F.count_if("receives").alias("receivers"))
+    sized = materialize(roles.join(sizes, "channel").withColumn("crowded", F.least("size", "receivers") > crowd))
+    senders, sender_channels = _classes(sized.where("crowded AND sends"), "sender")
+    receivers, receiver_channels = _classes(sized.where("crowded AND receives"), "node")
+
+    largest = last_row("size", "channel")
+    mains = per_key(receiver_channels, ["node_class"], largest["channel"].alias("main"), largest["size"].alias("size"))
+    in_main = sender_channels.select("sender_class", F.col("channel").alias("main"))
+    beyond_main = materialize(
+        receiver_channels.select("node_class", "channel")
+        .join(mains, "node_class")
+        .where(F.col("channel") != F.col("main"))
+        .join(sender_channels, "channel")
+        .select("node_class", "main", "sender_class", "members")
+        .distinct()
+        .join(in_main, ["sender_class", "main"], "left_anti")
     )
+    through_crowds = mains.select("node_class", "size").union(beyond_main.select("node_class", "members"))
+    through_crowds = per_key(through_crowds, ["node_class"], F.sum("size").alias("senders"))
+
+    # Every node is made its own sender, so that exactly one has to be taken off at the end.
+    sending = sized.where("sends AND NOT crowded").select("channel", F.col("node").alias("sender"))
+    pairs = sized.where("receives AND NOT crowded").join(sending, "channel").select("node", "sender")
     elsewhere = (
-        roles.where("receives")
-        .join(largest, "node")
-        .where(F.col("channel") != F.col("main_channel"))
-        .join(senders, "channel")
-        .where(F.col("sender") != F.col("node"))
-        .select("node", "main_channel", "sender")
+        pairs.union(sized.where("receives").select("node", "node"))
         .distinct()
-        .join(senders.withColumnRenamed("channel", "main_channel"), ["main_channel", "sender"], "left_anti")
-        .groupBy("node")
-        .count()
+        .join(receivers.join(mains, "node_class"), "node", "left")
+        .join(senders, "sender", "left")
+        .join(in_main, ["sender_class", "main"], "left_anti")
+        .join(beyond_main, ["node_class", "sender_class"], "left_anti")
+        .select("node", F.lit(1).alias("senders"))
     )
-    total = F.col("in_main") + or_zero("count")
-    return largest.join(elsewhere, "node", "left").select("node", total.alias("senders"))
+    counts = stack([elsewhere, receivers.join(through_crowds, "node_class").select("node", "senders")])
+    return counts.groupBy("node").agg((F.sum("senders") - 1).alias("senders"))
+
+
+def _classes(uses: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
+    """The class of each node, a 128-bit hash of its set of channels, and the channels and ``members`` of each class."""
+    halves = (F.sum(F.xxhash64(F.lit(half), "channel").cast("decimal(20)")).alias(half) for half in ("high", "low"))
+    classes = materialize(uses.groupBy("node").agg(F.struct(*halves).alias(f"{name}_class")))
+    channels = uses.join(classes, "node").groupBy(f"{name}_class", "channel", "size").agg(F.count("*").alias("members"))
+    return classes.withColumnRenamed("node", name), channels

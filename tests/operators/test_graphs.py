@@ -3,6 +3,7 @@ from collections import Counter
 from itertools import product
 
 import pytest
+from pyspark.sql import functions as F
 
 from curul.operators.components import connected_components
 from curul.operators.pagerank import distinct_senders, pagerank
@@ -52,3 +53,20 @@ def test_pagerank_through_channels_equals_pagerank_on_the_listed_links(frame):
     graph = frame("channel string, node string, sends boolean, receives boolean", roles)
     assert_rows(pagerank(graph, 6), pagerank_by_hand(nodes, weights, 6).items())
     assert_rows(distinct_senders(graph).where("senders > 0"), Counter(receiver for _, receiver in weights).items())
+
+
+@pytest.mark.parametrize("crowd", [0, 3])
+def test_senders_are_counted_exactly_between_classes(frame, crowd):
+    chance, sizes = random.Random(crowd), enumerate([2, 3, 4, 5, 6, 12, 15, 20, 25])
+    uses = [(f"c{channel}", f"n{node}") for channel, size in sizes for node in chance.sample(range(40), size)]
+    roles = [(*use, chance.random() < 0.5, chance.random() < 0.5) for use in uses]
+    links = {(a[1], b[1]) for a, b in product(roles, roles) if a[0] == b[0] and a[1] != b[1] and a[2] and b[3]}
+    graph = frame("channel string, node string, sends boolean, receives boolean", roles)
+    assert_rows(distinct_senders(graph, crowd).where("senders != 0"), Counter(node for _, node in links).items())
+
+
+def test_two_crowded_channels_are_counted_without_listing_their_pairs(spark):
+    node = F.expr("id DIV 2")
+    roles = spark.range(80_000).select(F.expr("string(id % 2)"), node.cast("string"), node < 20_000, node >= 20_000)
+    counted = distinct_senders(roles.toDF("channel", "node", "sends", "receives"))
+    assert_rows(counted.groupBy("senders").count(), [(20_000, 20_000)])
