@@ -1,5 +1,7 @@
 """Predictions about a new bill: whether it will become law, and which committee it belongs in."""
 
+from collections.abc import Sequence
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
@@ -27,8 +29,10 @@ SUPPORT_LEVELS = (2, 3, 4, 6, 8, 11, 16)
 
 # The share of a bill's words that is taken to come from its committee's topic rather than from common language.
 TOPICAL_SHARE = 0.2
-# A word tells of a committee if its uses there lie this many standard deviations above what chance would give.
-TELLING_DEVIATIONS = 3
+# A word tells of a committee if its uses there lie so many standard deviations above what chance would give. Of these
+# thresholds the one is taken that does best on one of so many folds of the training bills.
+TELLING_DEVIATIONS = (1, 2, 3, 4, 5)
+VALIDATION_FOLDS = 4
 # Word weights are whole millionths, so that their sums do not depend on the order of adding.
 WEIGHT_SCALE = 1_000_000
 
@@ -89,15 +93,8 @@ def committee_routing_model(
             "bill_id", "training", empty_to_null(slugify("ultima_comision")).alias("actual"), words.alias("words")
         )
     )
-    later = bills.where("not training")
-    suggested = (
-        later.select("bill_id", F.explode("words").alias("word"))
-        .join(_word_weights(bills.where("training").dropna()), "word")
-        .groupBy("bill_id", "committee")
-        .agg(F.sum("weight").alias("score"))
-        .groupBy("bill_id")
-        .agg(last_row("score", "committee")["committee"].alias("predicted"))
-    )
+    training, later = bills.where("training").dropna(), bills.where("not training")
+    suggested = _suggestions(training, later, [_best_threshold(training)]).select("bill_id", "predicted")
     routed = later.select("bill_id", "actual").join(suggested, "bill_id", "left")
     return publish_with_quality("committee_routing", routed, routing_quality, target)
 
@@ -131,7 +128,27 @@ def _passage_tokens() -> Column:
     )
 
 
-def _word_weights(training: DataFrame) -> DataFrame:
+def _best_threshold(training: DataFrame) -> int:
+    """The threshold that routes most bills of one training fold rightly when learning from the others."""
+    validating = F.pmod(F.xxhash64("bill_id"), F.lit(VALIDATION_FOLDS)) == 0
+    tried = _suggestions(training.where(~validating), training.where(validating), TELLING_DEVIATIONS)
+    hits = tried.groupBy("threshold").agg(F.count_if(F.col("predicted") == F.col("actual")).alias("hits"))
+    return hits.agg(last_row("hits", "threshold")["threshold"]).first()[0] or TELLING_DEVIATIONS[0]
+
+
+def _suggestions(training: DataFrame, bills: DataFrame, thresholds: Sequence[int]) -> DataFrame:
+    """The committee ``predicted`` for each bill at each ``threshold``."""
+    return (
+        bills.select("bill_id", "actual", F.explode("words").alias("word"))
+        .join(_word_weights(training, thresholds), "word")
+        .groupBy("bill_id", "actual", "threshold", "committee")
+        .agg(F.sum("weight").alias("score"))
+        .groupBy("bill_id", "actual", "threshold")
+        .agg(last_row("score", "committee")["committee"].alias("predicted"))
+    )
+
+
+def _word_weights(training: DataFrame, thresholds: Sequence[int]) -> DataFrame:
     """What each ``word`` adds to the log-likelihood of a ``committee`` that uses it more than chance explains.
 
     Common words get no weight at all, so a bill meets a few rows of this table rather than one per word and committee.
@@ -140,11 +157,12 @@ def _word_weights(training: DataFrame) -> DataFrame:
     uses = materialize(words.groupBy("word", "committee").count())
     count, is_prior = F.col("count"), F.col("word") == ""
     expected = F.col("in_committee") * (F.col("of_word") / uses.agg(F.sum("count")).scalar())
-    telling = (count > 1) & (count - expected > TELLING_DEVIATIONS * F.sqrt(expected))
+    telling = (count > 1) & (count - expected > F.col("threshold") * F.sqrt(expected))
     weight = F.when(is_prior, F.log(count)).otherwise(F.log1p(TOPICAL_SHARE / (1 - TOPICAL_SHARE) * count / expected))
     return materialize(
         uses.join(per_key(uses, ["committee"], F.sum("count").alias("in_committee")), "committee")
         .join(per_key(uses, ["word"], F.sum("count").alias("of_word")), "word")
+        .withColumn("threshold", F.explode(F.lit(list(thresholds))))
         .where(is_prior | telling)
-        .select("word", "committee", F.round(weight * WEIGHT_SCALE).cast("bigint").alias("weight"))
+        .select("word", "threshold", "committee", F.round(weight * WEIGHT_SCALE).cast("bigint").alias("weight"))
     )

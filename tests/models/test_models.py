@@ -18,13 +18,15 @@ from tests.side_by_side import side_by_side
 pytestmark = side_by_side
 
 
-def test_the_absence_forecast_beats_the_rate_of_the_house(spark, sample):
-    forecast = absence_forecast(spark, sample)
+def test_the_absence_forecast_beats_the_rate_of_the_house(spark, sample, warehouse):
+    forecast = absence_forecast(spark, sample, warehouse.folder.path)
     assert_matches_sql(forecast.drop("predicted"), read_sql("models/absence_records.sql"), sample)
     [(house_rate,)] = exact_rows("models/past_absence_rate.sql", sample)
     actual, predicted = np.array(rows_of(forecast.select("actual", "predicted"))).T
     assert 0 <= predicted.min() and predicted.max() <= 1
     assert np.mean((predicted - actual) ** 2) <= 0.9 * np.mean((house_rate - actual) ** 2)
+    reported = warehouse.read("absence_forecast_quality").select("squared_error", "baseline_squared_error")
+    assert_rows(reported, [[float(np.mean((guess - actual) ** 2)) for guess in (predicted, house_rate)]])
 
 
 def test_future_laws_are_ranked_above_other_bills(spark, sample, warehouse):
@@ -37,12 +39,14 @@ def test_future_laws_are_ranked_above_other_bills(spark, sample, warehouse):
     assert warehouse.read("bill_passage_quality").first().area_under_roc == pytest.approx(area, abs=0.001)
 
 
-def test_most_suggested_committees_are_right(spark, sample):
-    routed = committee_routing_model(spark, sample)
+def test_most_suggested_committees_are_right(spark, sample, warehouse):
+    routed = committee_routing_model(spark, sample, warehouse.folder.path)
     assert_matches_sql(routed.drop("predicted"), read_sql("models/later_bill_committees.sql"), sample)
     rows = rows_of(routed)
     assert all(predicted for _, _, predicted in rows)
-    assert np.mean([actual == predicted for _, actual, predicted in rows if actual]) > 0.5
+    hits = [actual == predicted for _, actual, predicted in rows if actual]
+    assert np.mean(hits) > 0.5
+    assert_rows(warehouse.read("committee_routing_quality"), [(len(hits), float(np.mean(hits)))])
 
 
 def test_the_political_map_explains_more_than_each_votes_majority(spark, sample):
