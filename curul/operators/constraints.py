@@ -1,11 +1,12 @@
 """The constraints of a relational database, declared as values and checked as reports.
 
 Every report starts with ``table_name``, ``column_name``, ``rule``, ``checked`` and ``violations`` and has one row
-per constraint, also for an empty table. Constraints of one kind share their shuffles however many there are.
+per constraint, also for an empty table. Constraints of one kind share their scans and shuffles.
 """
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import zip_longest
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -22,6 +23,9 @@ Parser = Callable[[Column], Column]
 REPORT_COLUMNS = ("table_name", "column_name", "rule", "checked", "violations")
 QUOTED_FINDINGS = 10
 
+# A table with this column is a summary, in which each row is checked for that many.
+ROWS = "_rows"
+
 
 class ValidationError(Exception):
     """A strict job found data that breaks its rules. ``findings`` holds the first rows of its report."""
@@ -110,19 +114,20 @@ def check(tables: Tables, constraints: Sequence[Constraint]) -> DataFrame:
 def check_values(tables: Tables, rules: Sequence[ValueRule]) -> DataFrame:
     """Check value rules with one scan per table."""
 
-    def findings(rule: ValueRule) -> Column:
-        return F.struct(
-            *_labels(rule),
-            F.count_if(rule.applies).alias("checked"),
-            F.count_if(rule.applies & rule.broken).alias("violations"),
-        )
+    def report(table: str) -> DataFrame:
+        rows = tables[table]
+        findings = [
+            F.struct(
+                *_labels(rule),
+                or_zero(F.sum(F.when(rule.applies, _weight(rows)))).alias("checked"),
+                or_zero(F.sum(F.when(rule.applies & rule.broken, _weight(rows)))).alias("violations"),
+            )
+            for rule in rules
+            if rule.table == table
+        ]
+        return rows.agg(F.array(*findings).alias("findings")).select(F.inline("findings"))
 
-    return stack(
-        tables[table]
-        .agg(F.array(*(findings(rule) for rule in rules if rule.table == table)).alias("findings"))
-        .select(F.inline("findings"))
-        for table in dict.fromkeys(rule.table for rule in rules)
-    )
+    return stack(map(report, dict.fromkeys(rule.table for rule in rules)))
 
 
 def offending_values(tables: Tables, rules: Sequence[ValueRule]) -> DataFrame:
@@ -193,20 +198,30 @@ def _labels(rule: ValueRule) -> list[Column]:
     return [F.lit(label).alias(name) for label, name in zip((rule.table, rule.column, rule.rule), REPORT_COLUMNS)]
 
 
+def _weight(table: DataFrame) -> Column:
+    return F.col(ROWS) if ROWS in table.columns else F.lit(1).cast("bigint")
+
+
 def _key_counts(tables: Tables, keys: Sequence[Key]) -> DataFrame:
     """The ``rows`` per value of each key, which ``place`` identifies. A value with a null in it is null.
 
-    Values are held as text so that keys of all shapes go through one shuffle.
+    All keys of a table come from one scan, and values are held as text so that all shapes go through one shuffle.
     """
+    parts = [f"part_{position}" for position in range(max(len(key.names) for key in keys))]
+
+    def entry(place: int, key: Key) -> list[Column]:
+        values = zip_longest(parts, key.values, fillvalue=F.lit(None))
+        return [F.lit(place).alias("place"), *(value.cast("string").alias(part) for part, value in values)]
 
-    def values(place: int, key: Key) -> DataFrame:
-        parts = (value.cast("string").alias(f"part_{position}") for position, value in enumerate(key.values))
-        return tables[key.table].select(F.lit(place).alias("place"), *parts)
+    def entries(name: str) -> DataFrame:
+        table, own = tables[name], [entry(place, key) for place, key in enumerate(keys) if key.table == name]
+        columns = own[0] if len(own) == 1 else [F.inline(F.array(*map(F.struct, own)))]
+        return table.select(*columns, _weight(table).alias("rows"))
 
-    rows = stack(values(place, key) for place, key in enumerate(keys))
-    filled = F.array_compact(F.array(*rows.columns[1:]))
+    rows = stack(map(entries, dict.fromkeys(key.table for key in keys)))
+    filled = F.array_compact(F.array(*parts))
     complete = F.size(filled) == F.lit([len(key.names) for key in keys])[F.col("place")]
-    counts = rows.groupBy(*rows.columns).agg(F.count("*").alias("rows"))
+    counts = rows.groupBy("place", *parts).agg(F.sum("rows").alias("rows"))
     # Naming the count keeps a later filter on the key from being pushed down and evaluated on every row.
     return counts.select("place", F.when(complete & (F.col("rows") > 0), filled).alias("key"), "rows")
 

@@ -6,7 +6,6 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curul.functions.columns import named
 from curul.functions.parsing import parse_number
 from curul.functions.text import slugify
 from curul.operators.constraints import Key, Unique, ValidationError
@@ -14,6 +13,7 @@ from curul.operators.joins import stack
 from curul.operators.renaming import TableRename, apply_renames, plan_renames
 from curul.plans.candidates.declarations import entry_id
 from curul.plans.candidates.members import candidate_slug, elected_members, of_members
+from curul.plans.naming import in_published_names, in_working_names
 from curul.plans.validation import validate
 from curul.sources.literals import literal_frame
 from curul.sources.raw import RawData
@@ -23,38 +23,48 @@ from curul.sources.warehouse import Warehouse
 logger = logging.getLogger(__name__)
 
 CATALOG_SCHEMA = """old_table string, old_column string, new_table string, new_column string, renamed boolean,
-    conflict boolean, place int"""
+    conflict boolean, stored_table string, stored_column string, place int"""
+REPORTS = ("column_catalog", "finish_checks")
 
 
 def dictionary_renames(raw: RawData, tables: Mapping[str, DataFrame], strict: bool) -> dict[str, TableRename]:
-    """Plan the renames, and report the tables in which two columns would get one name before any is applied.
+    """Plan the renames, and report the tables and columns that would share a name before any is applied.
 
-    Such a table keeps its column names; in strict mode it stops the job.
+    Those keep their old names; in strict mode they stop the job.
     """
-    renames = plan_renames(tables, raw.sheets.dictionary("table_names"), raw.sheets.dictionary("column_names"))
-    conflicts = {name: sorted(rename.conflicts) for name, rename in renames.items() if rename.conflicts}
-    if conflicts and strict:
-        raise ValidationError(f"the dictionary gives several columns the same name: {conflicts}")
-    if conflicts:
-        logger.warning("keeping the column names of tables in which several would get the same: %s", conflicts)
+    renames = plan_renames(tables, raw.sheets.dictionary("table_names"), raw.sheets.dictionary("column_names"), REPORTS)
+    clashes = [name for name, rename in renames.items() if rename.stored_name != rename.new_name]
+    clashes += [
+        f"{name}.{old}"
+        for name, rename in renames.items()
+        for old, stored in rename.stored_columns.items()
+        if old in rename.conflicts or stored != rename.columns[old]
+    ]
+    if clashes and strict:
+        raise ValidationError(f"the dictionaries give these the same name as another: {clashes}")
+    if clashes:
+        logger.warning("not renaming these, which would get the same name as another: %s", clashes)
     return renames
 
 
 def rename_by_dictionary(
     spark: SparkSession, source: str, target: str | None = None, strict: bool = False
 ) -> DataFrame:
-    """Publish the raw tables under their dictionary names, and list the old and new name of every column."""
+    """Publish the raw tables under their dictionary names, and list the old and new name of every column.
+
+    The published ``column_catalog`` also says under which names each column is stored, should new names collide.
+    """
     raw = RawData(spark, source)
     tables = {name: raw[name] for name in raw if name != "hoja_fila"}
     renames = dictionary_renames(raw, tables, strict)
     columns = sorted(
-        (name, old, rename.new_name, new, old != new, old in rename.conflicts)
-        for name, rename in renames.items()
-        for old, new in rename.columns.items()
+        (name, old, plan.new_name, new, old != new, old in plan.conflicts, plan.stored_name, plan.stored_columns[old])
+        for name, plan in renames.items()
+        for old, new in plan.columns.items()
     )
     catalog = literal_frame(spark, [(*column, place) for place, column in enumerate(columns, 1)], CATALOG_SCHEMA)
     published = Warehouse(spark, target).publish({**apply_renames(tables, renames), "column_catalog": catalog})
-    return published["column_catalog"]
+    return published["column_catalog"].drop("stored_table", "stored_column")
 
 
 def static_finish(spark: SparkSession, source: str, target: str | None = None, strict: bool = False) -> DataFrame:
@@ -70,18 +80,18 @@ def static_finish(spark: SparkSession, source: str, target: str | None = None, s
     }
     renames = dictionary_renames(raw, tables, strict)
     with Warehouse(spark, target).draft() as draft:
-        for name, table in apply_renames(tables, renames).items():
-            draft.write(name, table)
-        row_ids = Key(renames["declaracion"].new_name, renames["declaracion"].columns["row_id"])
+        finished = {name: in_published_names(table, renames[name].targets) for name, table in tables.items()}
+        for name, table in finished.items():
+            draft.write(renames[name].stored_name, table)
+        row_ids = Key(renames["declaracion"].stored_name, finished["declaracion"].columns[-1])
         validate(draft, "finish_checks", [Unique(row_ids)], strict=True)
 
     def keys(name: str, owner: str, key: str) -> DataFrame:
-        rename = renames[name]
-        return draft[rename.new_name].select(
+        return in_working_names(draft[renames[name].stored_name]).select(
             F.lit(name).alias("source"),
-            F.lit(rename.new_name).alias("table_name"),
-            named(rename.columns[owner]).alias("owner_id"),
-            named(rename.columns[key]).alias(key),
+            F.lit(renames[name].new_name).alias("table_name"),
+            F.col(owner).alias("owner_id"),
+            key,
         )
 
     return stack(

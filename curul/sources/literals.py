@@ -1,25 +1,15 @@
-"""The border between Python values and DataFrames. Only settings and per-table summaries cross it."""
+"""Settings and per-table summaries as DataFrames."""
 
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-MAX_SETTINGS_ROWS = 100_000
-
 
 def literal_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few rows as a local relation. Going through Arrow spares the query a Python worker."""
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
-
-
-def collect_settings(frame: DataFrame, limit: int = MAX_SETTINGS_ROWS) -> list[Row]:
-    """Fetch rows that shape a plan, such as headers or column types. Fails if there are implausibly many."""
-    rows = frame.take(limit + 1)
-    if len(rows) > limit:
-        raise ValueError(f"expected at most {limit} rows of settings with the columns {frame.columns}")
-    return rows

@@ -3,15 +3,19 @@
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from curul.functions.text import empty_to_null
-from curul.sources.literals import collect_settings
 
 # Editors keep their data in columns A to Z; anything further right is a private note.
 MAX_COLUMNS = 26
 
+# The sheets that the loads read by name: those of the workbook ``main``, and those of ``files``.
+LOOKUP_SHEETS = ("legislature", "committee", "bill_status", "parliamentary_group")
+DICTIONARY_SHEETS = ("table_names", "column_names")
+FILE_SHEETS = ("location", "corrections", "patches", "vacancy_parties", *DICTIONARY_SHEETS)
+
 
 def cell(position: Column | int) -> Column:
     """The cell at a zero-based position of a sheet row; null if the row is too short or the cell is ``''``."""
@@ -31,50 +35,43 @@ def column_names(header: Sequence[str | None]) -> list[str]:
     return names
 
 
-def read_sheet_exports(spark: SparkSession, folder: str) -> DataFrame:
-    """Sheets that were exported as ``<folder>/<workbook>/<sheet>.csv``, as the rows that :class:`Workbooks` takes.
-
-    Cells may hold line breaks, so each file is read by one task, in order; that order numbers its rows.
-    """
-    cells = [f"cell_{position}" for position in range(MAX_COLUMNS)]
-    schema = ", ".join(f"{name} string" for name in cells)
-    records = spark.read.schema(schema).csv(f"{folder}/*/*.csv", multiLine=True, escape='"')
-    filled = F.greatest(*(F.when(F.isnotnull(name), place).otherwise(0) for place, name in enumerate(cells, 1)))
-    rows = records.select(
-        F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))).alias("file"),
-        F.monotonically_increasing_id().alias("order"),
-        F.slice(F.array(*(F.coalesce(name, F.lit("")) for name in cells)), 1, filled).alias("celdas"),
-    )
-    book, sheet = (F.regexp_extract("file", r"([^/]+)/([^/]+)\.csv$", part) for part in (1, 2))
-    number = F.row_number().over(Window.partitionBy("file").orderBy("order"))
-    return rows.select(book.alias("libro"), sheet.alias("hoja"), number.alias("fila"), "celdas")
-
-
 class Workbooks:
     """The sheets of all workbooks, from rows of ``libro`` (workbook), ``hoja`` (sheet), ``fila`` and ``celdas``."""
 
     def __init__(self, rows: DataFrame):
+        self._rows = rows
         self.data_rows = rows.where(F.col("fila") > 1)
         self.header_rows = rows.where(F.col("fila") == 1).select(
             "libro", "hoja", F.slice("celdas", 1, MAX_COLUMNS).alias("header")
         )
-
-    @cached_property
-    def headers(self) -> dict[tuple[str, str], list[str]]:
-        """The header of every sheet, by workbook and sheet name."""
-        return {(row.libro, row.hoja): row.header for row in collect_settings(self.header_rows)}
+        self._headers: dict[tuple[str, str], list[str] | None] = {}
+
+    def header(self, book: str, sheet: str) -> list[str] | None:
+        """The header of one sheet, or None if there is no such sheet."""
+        if (book, sheet) not in self._headers:
+            if sheet in {"main": LOOKUP_SHEETS, "files": FILE_SHEETS}.get(book, ()):
+                rows = [row for row in self._usual_settings if (row.libro, row.hoja, row.fila) == (book, sheet, 1)]
+            else:
+                rows = self._rows.where(_in_sheets(book, [sheet]) & (F.col("fila") == 1)).take(1)
+            self._headers[book, sheet] = rows[0].celdas[:MAX_COLUMNS] if rows else None
+        return self._headers[book, sheet]
+
+    def titled(self, book: str, sheet: str, title: str) -> Column:
+        """The cell of a sheet's row under the first such title; null if the header has none."""
+        header = self.header(book, sheet) or []
+        return cell(header.index(title)) if title in header else F.lit(None).cast("string")
 
     def table(self, book: str, sheet: str, columns: Sequence[str] | None = None) -> DataFrame:
         """A sheet's data rows as ``fila`` and text columns: the listed ones, or else all of the header.
 
         Ragged rows are evened out. A listed column that the header lacks is null.
         """
-        header = self.headers.get((book, sheet), [])
+        header = self.header(book, sheet) or []
         if columns is None:
             cells = [cell(position).alias(name) for position, name in enumerate(column_names(header))]
         else:
-            cells = [_titled(header, name).alias(name) for name in columns]
-        return self.data_rows.where((F.col("libro") == book) & (F.col("hoja") == sheet)).select("fila", *cells)
+            cells = [self.titled(book, sheet, name).alias(name) for name in columns]
+        return self.data_rows.where(_in_sheets(book, [sheet])).select("fila", *cells)
 
     def setting(self, sheet: str, columns: Sequence[str]) -> DataFrame:
         """The rows of a settings sheet in every workbook. Settings have a fixed layout and are read by position."""
@@ -90,14 +87,26 @@ class Workbooks:
         listed = self.table("files", "corrections", ["kind", "old_value", "new_value"])
         return listed.where(F.col("kind") == kind).select("old_value", "new_value")
 
-    def dictionary(self, sheet: str) -> DataFrame:
-        """The ``old_name`` and ``new_name`` rows of ``table_names`` or ``column_names``."""
-        return self.table("files", sheet, ["old_name", "new_name"]).drop("fila")
+    def dictionary(self, sheet: str) -> dict[str, str]:
+        """The smallest ``new_name`` for each ``old_name`` in ``table_names`` or ``column_names``."""
+        header, names = self.header("files", sheet) or [], {}
+        if "old_name" in header and "new_name" in header:
+            for row in (row for row in self._usual_settings if row.hoja == sheet and row.fila > 1):
+                old, new = (dict(enumerate(row.celdas)).get(header.index(title)) for title in ("old_name", "new_name"))
+                if old and new:
+                    names[old] = min(new, names.get(old, new))
+        return names
 
     def locations(self) -> DataFrame:
         """The electoral districts."""
         return self.table("files", "location", ["ubigeo", "location_name", "lat", "lng", "seats"])
 
+    @cached_property
+    def _usual_settings(self) -> list[Row]:
+        """What shapes the plans of the loads, fetched at once: the headers of their sheets, and the dictionaries."""
+        headers = (_in_sheets("main", LOOKUP_SHEETS) | _in_sheets("files", FILE_SHEETS)) & (F.col("fila") == 1)
+        return self._rows.where(headers | _in_sheets("files", DICTIONARY_SHEETS)).collect()
+
 
-def _titled(header: list[str], title: str) -> Column:
-    return cell(header.index(title)) if title in header else F.lit(None).cast("string")
+def _in_sheets(book: str, sheets: Sequence[str]) -> Column:
+    return (F.col("libro") == book) & F.col("hoja").isin(*sheets)

@@ -1,11 +1,10 @@
 import pytest
-from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from curul.operators.constraints import ValidationError
 from curul.plans.bills.mart import bills_mart
 from curul.plans.bills.status import bill_status_merge
-from curul.plans.candidates.background import list_sanctions, sanctioned_lists
+from curul.plans.candidates.background import list_sanctions, side_file_facts
 from curul.plans.candidates.maintenance import candidate_patch_merge
 from curul.plans.candidates.mart import candidates_mart
 from curul.plans.candidates.members import member_table
@@ -24,6 +23,8 @@ from tests.side_by_side import side_by_side
 
 pytestmark = side_by_side
 
+SOUND_MARK, SOUND_TALLY = (clean_tables()[table][0] for table in ("acta_congresista", "acta_grupo"))
+
 
 @pytest.mark.parametrize(
     ("mart", "faulty", "finding"),
@@ -31,6 +32,8 @@ pytestmark = side_by_side
         (candidates_mart, {"candidato": clean_tables()["candidato"]}, "primary_key"),
         (bills_mart, {"firmante": records("proyecto_ley_id congresista", ("b1", "Nadie"))}, "authorship"),
         (attendance_voting_mart, {"acta_congresista": records("tipo", ("votacion",))}, "voting_congressperson"),
+        (attendance_voting_mart, {"acta_congresista": [SOUND_MARK | {"fecha": "2024-13-45"}]}, "'date'"),
+        (attendance_voting_mart, {"acta_grupo": [SOUND_TALLY | {"hora": "99:00:00"}]}, "'time'"),
     ],
 )
 def test_strict_mode_publishes_nothing_when_one_row_fails_a_check(spark, raw_folder, warehouse, mart, faulty, finding):
@@ -65,10 +68,8 @@ def test_an_id_that_is_repeated_on_both_sides_is_counted_but_not_spelt_out(spark
     line = {"hoja_vida_id": 1, "archivo": "data_ec", "papeletas_sat": 2, "licencia_conducir": "retenida"}
     source = raw_folder(**with_rows(candidato=[head] * 20_000, antecedente=[line] * 20_000))
     raw = RawData(spark, source)
-    counted = list_sanctions(raw, member_table(raw)).select("tickets", F.inline("licences"))
+    counted = list_sanctions(raw, member_table(raw), side_file_facts(raw)).select("tickets", F.inline("licences"))
     assert_rows(counted, [(2 * 20_000**2, "retenida", 20_000**2)])
-    with pytest.raises(PySparkException, match="too many to spell out"):
-        sanctioned_lists(spark, source).collect()
 
 
 def test_finished_entries_have_unique_ids_except_income(spark, odd, warehouse):

@@ -5,7 +5,10 @@ import re
 import pytest
 
 from curul.analytics.attendance import attendance_trend
+from curul.plans.plenary.mart import attendance_voting_mart
 from curul.plans.plenary.metrics import member_attendance_metrics
+from curul.plans.snapshots.sync import snapshot_diff
+from tests.clean_tables import with_rows
 from tests.comparison import executed_plan
 
 
@@ -24,3 +27,23 @@ def test_marks_are_filtered_and_pruned_in_the_scan_and_combined_before_a_shuffle
     assert re.findall(r"(\w+):", lines[place].partition("ReadSchema:")[2]) == columns
     steps_above = [line for line in lines[:place] if "Aggregate" in line or "Exchange" in line]
     assert "partial_" in steps_above[-1]
+
+
+def rows_read(spark, work) -> int:
+    """The rows that all Spark jobs of some work read from files, eager ones included."""
+    context = spark.sparkContext._jsc.sc()
+
+    def next_stage() -> int:
+        return context.dagScheduler().nextStageId()
+
+    first = next_stage()
+    work()
+    context.listenerBus().waitUntilEmpty()
+    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in range(first, next_stage()))
+
+
+def test_the_diff_reads_the_marks_once_and_the_mart_twice_raw_and_once_written(spark, raw_folder):
+    marks = [{"tipo": "asistencia", "fecha": "2022-03-01", "hora": "09:00:00", "congresista": "Mar, Ivo"}] * 20_000
+    source = raw_folder(**with_rows(acta_congresista=marks))
+    assert rows_read(spark, lambda: snapshot_diff(spark, source).collect()) // len(marks) == 1
+    assert rows_read(spark, lambda: attendance_voting_mart(spark, source)) // len(marks) == 3

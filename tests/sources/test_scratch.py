@@ -4,7 +4,6 @@ from urllib.parse import urlparse
 
 import pytest
 
-from curul.sources.literals import collect_settings
 from curul.sources.scratch import materialize, scratch_scope, shared_folder
 
 
@@ -25,9 +24,3 @@ def test_a_cluster_must_name_its_shared_folder():
     assert shared_folder(SimpleNamespace(sparkContext=cluster, conf={"spark.checkpoint.dir": "hdfs:/a"})) == "hdfs:/a"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=cluster, conf={}))
-
-
-def test_too_many_settings_are_refused_rather_than_cut(spark):
-    assert len(collect_settings(spark.range(3), limit=3)) == 3
-    with pytest.raises(ValueError, match="at most 3 rows"):
-        collect_settings(spark.range(4), limit=3)
