@@ -1,5 +1,7 @@
 """Corrections to the raw candidate tables: patches, cascading deletes and merged CVs."""
 
+from collections import ChainMap
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,8 @@ from curul.sources.raw import RawData
 from curul.sources.scratch import materialize
 from curul.sources.warehouse import Warehouse
 
+CV_RELATIONS = [relation for relation in CANDIDATE_RELATIONS if relation.parent == CV_ID]
+
 
 def candidate_patch_merge(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Publish the candidates with the editors' patches applied, and each ``unmatched_patch``."""
@@ -44,22 +48,26 @@ def merged_cv_ids(candidates: DataFrame) -> DataFrame:
     return smallest.where(F.col("new_id") != F.col("old_id"))
 
 
-def cascade_key_update(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Publish the candidate tables with the CVs of one identity number merged, and count the rows that moved."""
-    raw = RawData(spark, source)
-    changes = materialize(merged_cv_ids(raw["candidato"]))
-    relations = [relation for relation in CANDIDATE_RELATIONS if relation.parent == CV_ID]
-    changed = change_keys(raw, relations, CV_ID, changes)
+def publish_without_new_orphans(raw: RawData, changed: Tables, warehouse: Warehouse) -> None:
+    """Publish changed candidate tables together, unless more of their rows than before would lack their CV."""
 
     def orphans(tables: Tables) -> int:
-        return check_foreign_keys(tables, relations).agg(F.sum("violations")).first()[0]
+        return check_foreign_keys(tables, CV_RELATIONS).agg(F.sum("violations")).first()[0]
 
-    with Warehouse(spark, target).draft() as draft:
+    with warehouse.draft() as draft:
         for name, table in changed.items():
             draft.write(name, table)
-        before, after = orphans(raw), orphans(draft)
+        before, after = orphans(raw), orphans(ChainMap({name: draft[name] for name in changed}, raw))
         if after > before:
-            raise ValidationError(f"merging CVs would orphan {after - before} rows")
+            raise ValidationError(f"the change would orphan {after - before} rows")
+
+
+def cascade_key_update(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Publish the candidate tables with the CVs of one identity number merged, and count the rows that moved."""
+    raw = RawData(spark, source)
+    changes = materialize(merged_cv_ids(raw["candidato"]))
+    changed = change_keys(raw, CV_RELATIONS, CV_ID, changes)
+    publish_without_new_orphans(raw, changed, Warehouse(spark, target))
     ids = stack(raw[name].select(F.lit(name), "hoja_vida_id").toDF("table_name", "old_id") for name in changed)
     moved = ids.groupBy("table_name", "old_id").agg(F.count("*").alias("rows_updated")).join(changes, "old_id")
     return moved.select("table_name", "old_id", "new_id", "rows_updated")

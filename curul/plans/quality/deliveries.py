@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from curul.functions.measures import or_zero
 from curul.functions.moments import day_of
 from curul.functions.parsing import parse_date, parse_month
-from curul.operators.joins import stack
+from curul.operators.joins import per_key, stack
 from curul.plans.plenary.roll_calls import MARK_KEY, delivered_marks
 from curul.sources.raw import RawData
+from curul.sources.scratch import materialize
 
 DELIVERED_TABLES = ("seguimiento", "acta_resultado", "acta_grupo", "acta_congresista")
 
@@ -41,15 +42,23 @@ def delivery_delays(spark: SparkSession, source: str, tolerated_days: int = 1) -
 def mark_corrections(spark: SparkSession, source: str) -> DataFrame:
     """Count the marks whose result was changed by a later delivery, by first and current result.
 
-    ``mean_days`` and ``max_days`` run from a mark's first delivery to its last.
+    Of results delivered at one instant the greatest counts, as for current marks. ``mean_days`` and ``max_days`` run
+    from a mark's first delivery to the one that last changed it; sending the same result again changes nothing.
     """
-    first, current = F.col("first"), F.col("current")
-    days = F.datediff(day_of(current["recibido"]), day_of(first["recibido"]))
+    deliveries = delivered_marks(RawData(spark, source)).select(*MARK_KEY, "delivery.*")
+    instants = materialize(deliveries.groupBy(*MARK_KEY, "recibido").agg(F.max("resultado").alias("resultado")))
+    instants, state = instants.where(F.isnotnull("recibido")), F.struct("recibido", "resultado")
+    ends = per_key(instants, MARK_KEY, F.min(state).alias("first"), F.max(state)["resultado"].alias("current_result"))
+    corrected = instants.join(ends.where(~F.col("first.resultado").eqNullSafe(F.col("current_result"))), list(MARK_KEY))
+    corrected = materialize(corrected)
+
+    outdated = corrected.where(~F.col("resultado").eqNullSafe(F.col("current_result")))
+    days = F.datediff(day_of("recibido"), day_of("first.recibido"))
     return (
-        delivered_marks(RawData(spark, source))
-        .groupBy(*MARK_KEY)
-        .agg(F.min("delivery").alias("first"), F.max("delivery").alias("current"))
-        .where((first["recibido"] < current["recibido"]) & ~first["resultado"].eqNullSafe(current["resultado"]))
-        .groupBy("tipo", first["resultado"].alias("first_result"), current["resultado"].alias("current_result"))
-        .agg(F.count("*").alias("marks"), F.avg(days).alias("mean_days"), F.max(days).alias("max_days"))
+        corrected.join(per_key(outdated, MARK_KEY, F.max("recibido").alias("last_outdated")), list(MARK_KEY))
+        .where(F.col("recibido") > F.col("last_outdated"))
+        .groupBy(*MARK_KEY, F.col("first.resultado").alias("first_result"), "current_result")
+        .agg(F.min(days).alias("days"))
+        .groupBy("tipo", "first_result", "current_result")
+        .agg(F.count("*").alias("marks"), F.avg("days").alias("mean_days"), F.max("days").alias("max_days"))
     )
