@@ -5,14 +5,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from curul.plans.intake import intake
+from curul.plans.intake import intake_folder
 from curul.plans.rebuild import reload_signatures
+from curul.plans.sheets.cascade import WorkbookEdit
 from curul.plans.snapshots import backup as backups
 from curul.plans.snapshots.inventory import describe_columns
 from curul.plans.snapshots.sync import bill_snapshot, plenary_snapshot, publish_if_changed, refresh_if_changed
 from curul.sources.csv_files import load_csv
 from curul.sources.literals import literal_frame
 from curul.sources.raw import RawData
+from curul.sources.sql_dumps import dump_lines, typed_tables, write_dump
 from curul.sources.warehouse import Warehouse
 
 
@@ -94,9 +96,44 @@ def reload(spark: SparkSession, source: str, warehouse: str) -> DataFrame:
     return reload_signatures(RawData(spark, source), Warehouse(spark, warehouse))
 
 
+def edit_sheet(
+    spark: SparkSession,
+    source: str,
+    warehouse: str,
+    book: str,
+    sheet: str,
+    column: str,
+    delete: Sequence[str] = (),
+    change: Sequence[str] = (),
+    strict: bool = False,
+) -> DataFrame:
+    """Publish a workbook's tables after deleting rows by a column's values, and changing values given as OLD=NEW."""
+    edit = WorkbookEdit(RawData(spark, source).sheets, book)
+    edit.delete(sheet, column, delete)
+    changes = literal_frame(spark, [pair.split("=", 1) for pair in change], "old string, new string")
+    edit.change_keys(sheet, column, changes)
+    with Warehouse(spark, warehouse).draft() as draft:
+        edit.write(draft, strict)
+    return edit.outcome()
+
+
+def dump(spark: SparkSession, warehouse: str, folder: str, tables: Sequence[str]) -> str:
+    """Write published tables into a new folder as a data-only dump for PostgreSQL."""
+    published = Warehouse(spark, warehouse).current()
+    write_dump({name: published[name] for name in tables}, folder)
+    return f"dumped version {published.number}"
+
+
+def load_dump(spark: SparkSession, warehouse: str, folder: str, tables: Sequence[str]) -> str:
+    """Replace the rows of published tables, together, by those in a dump. The tables keep their columns and types."""
+    store = Warehouse(spark, warehouse)
+    schemas = {name: store.read(name).schema for name in tables}
+    return f"version {store.publish(typed_tables(dump_lines(spark, folder), schemas)).number}"
+
+
 COMMANDS = (
-    *(intake, load_csv, reload, clear),
+    *(intake_folder, load_csv, reload, edit_sheet, clear),
     *(describe, read, sql, history, obsolete),
     *(backup, restore, revert),
-    *(publish, share, refresh),
+    *(publish, share, refresh, dump, load_dump),
 )

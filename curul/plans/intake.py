@@ -1,121 +1,230 @@
 """Turning the files that scrapers and editors hand over into the raw tables.
 
-A handover folder holds the SQLite files named in :data:`SQLITE_TABLES`, ``<name>.csv`` for each of the
-:data:`SIDE_FILES`, and the sheets as ``sheets/<workbook>/<sheet>.csv``.
+Files are rows, so Spark spreads them over tasks. They are cut into records of text, which meet their layout in one
+join, are typed by it, and are then kept or rejected a whole file at a time.
 """
 
 from collections import defaultdict
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructField, StructType
 
-from curul.functions.columns import named
-from curul.operators.joins import stack
+from curul.functions.parsing import parse_integer
+from curul.operators.constraints import enforce
+from curul.operators.joins import per_key, stack
+from curul.plans.candidates.background import JUDGMENT_COLUMNS, REGISTRY_COLUMNS
 from curul.plans.candidates.declarations import SECTION_TABLES
 from curul.plans.plenary.roll_calls import ATTENDANCE, VOTE
-from curul.plans.snapshots.inventory import row_counts
-from curul.sources.csv_files import read_positional_csv
-from curul.sources.raw import SCHEMAS, RawData
-from curul.sources.sqlite_files import read_sqlite
-from curul.sources.workbooks import read_sheet_exports
+from curul.plans.quality.deliveries import DELIVERED_TABLES
+from curul.sources.csv_files import csv_records
+from curul.sources.literals import literal_frame
+from curul.sources.raw import SCHEMAS
+from curul.sources.scratch import materialize
+from curul.sources.sqlite_files import sqlite_records
+from curul.sources.warehouse import Warehouse
+
+DELIVERED_FILES = "archivo_id bigint, ruta string, contenido binary, recibido timestamp_ntz"
+LAYOUT_ROWS = """layout string, part string, table_name string, width int,
+    columns array<struct<name: string, type: string, position: int, constant: string>>"""
+
+SHEET_PATH = r"\Ahojas/([^/]+)/([^/]+)\.csv\z"
+AMOUNT = "decimal(15,2)"
+
+# The table whose rows make up the bills' lists of groupings.
+GROUPINGS = "iniciativa_agrupada"
+SHAPES = {**SCHEMAS, GROUPINGS: "proyecto_ley_id string, iniciativa_agrupada string"}
 
 
 @dataclass(frozen=True)
-class SqliteTable:
-    """A scraped table, the raw table that it goes into, and the constants that tell its rows from others there."""
+class Layout:
+    """A ``part`` of a file and the raw table that it goes into, with the ``constants`` that mark its rows there.
+
+    A table of a database holds the raw table's columns, some perhaps ``renamed``. A CSV file lists its ``fields``.
+    """
 
     file: str
-    name: str
-    raw_table: str
-    constants: dict[str, str] = field(default_factory=dict)
+    part: str
+    table: str
+    constants: Mapping[str, str] = field(default_factory=dict)
+    renamed: Mapping[str, str] = field(default_factory=dict)
+    fields: Sequence[str] = ()
+
+    def supplied(self) -> Sequence[str]:
+        """The raw columns that the cells of a record stand for, in order."""
+        names = (column.name for column in _plain_columns(self.table))
+        return self.fields or [name for name in names if name not in self.constants]
 
 
 ELECTIONS = ("congreso", "andino")
-BILLS_FILE = "proyectos-ley.db"
 MINUTES = {"resultado": "acta_resultado", "grupo_parlamentario": "acta_grupo", "congresista": "acta_congresista"}
-
-SQLITE_TABLES = (
-    *(SqliteTable(f"candidatos-{name}.db", "candidato", "candidato", {"fuente": name}) for name in ELECTIONS),
+SECTION_VALUES = {"bien_inmueble": {"valor": "auto_valuo"}, "ingreso": {"valor": "total"}}
+VOTE_COUNTS = {"votos_si": "si", "votos_no": "no"}
+SIDE_FILES = {
+    "electos": ("hoja_vida_id", "nombre", "partido"),
+    "experiencia": ("hoja_vida_id", "experiencia_privada", "experiencia_publica"),
+    "sentencias": JUDGMENT_COLUMNS,
+    "data_ec": REGISTRY_COLUMNS,
+}
+LAYOUTS = (
+    *(Layout(f"candidatos-{name}.db", "candidato", "candidato", {"fuente": name}) for name in ELECTIONS),
     *(
-        SqliteTable(f"candidatos-{name}.db", section, "declaracion", {"seccion": section})
+        Layout(f"candidatos-{name}.db", section, "declaracion", {"seccion": section}, SECTION_VALUES.get(section, {}))
         for name in ELECTIONS
         for section in SECTION_TABLES
     ),
     *(
-        SqliteTable(f"militancia-{name}.db", register, "militancia", {"registro": register})
+        Layout(f"militancia-{name}.db", register, "militancia", {"registro": register})
         for name in ELECTIONS
         for register in ("afiliacion", "proceso_electoral")
     ),
-    *(SqliteTable(BILLS_FILE, name, name) for name in ("proyecto_ley", "seguimiento", "firmante")),
-    SqliteTable("plenos.db", "plenos", "plenos"),
+    *(Layout("proyectos-ley.db", name, name) for name in ("proyecto_ley", "seguimiento", "firmante", GROUPINGS)),
+    Layout("plenos.db", "plenos", "plenos"),
     *(
-        SqliteTable("asistencias-votaciones.db", f"{kind}_{part}", raw_table, {"tipo": kind})
+        Layout("asistencias-votaciones.db", f"{kind}_{part}", table, {"tipo": kind}, VOTE_COUNTS)
         for kind in (ATTENDANCE, VOTE)
-        for part, raw_table in MINUTES.items()
+        for part, table in MINUTES.items()
     ),
+    *(Layout(f"{name}.csv", "", "antecedente", {"archivo": name}, fields=SIDE_FILES[name]) for name in SIDE_FILES),
 )
 
-# The columns that scraped tables name differently from the raw tables.
-RENAMED_COLUMNS = {
-    "bien_inmueble": {"auto_valuo": "valor"},
-    "ingreso": {"total": "valor"},
-    "votacion_resultado": {"si": "votos_si", "no": "votos_no"},
-    "votacion_grupo_parlamentario": {"si": "votos_si", "no": "votos_no"},
-}
 
-# The fields of each side file, in order.
-SIDE_FILES = {
-    "electos": "hoja_vida_id nombre partido",
-    "experiencia": "hoja_vida_id experiencia_privada experiencia_publica",
-    "sentencias": "hoja_vida_id delito procesos tipo fallo",
-    "data_ec": """hoja_vida_id designado inmuebles_total muebles_total deuda_sunat aportes_electorales
-        procesos_electorales_participados procesos_electorales_ganados papeletas_sat papeletas_monto
-        licencia_conducir sancion_servir_registro sancion_servir_institucion""",
-}
+def intake(spark: SparkSession, source: str, target: str | None = None, strict: bool = False) -> DataFrame:
+    """Publish the raw tables from the files in the table ``entrega``, and list the rows that each file gave.
+
+    Other jobs take the target as their source. A file with an unknown path is ``ignored``. One that is empty, damaged
+    or breaks its layout anywhere is ``rejected`` whole and reported in ``rejected_file``; in strict mode it stops the
+    job, and nothing is published.
+    """
+    return _publish_files(spark.read.schema(DELIVERED_FILES).parquet(f"{source}/entrega.parquet"), target, strict)
 
 
-def intake(spark: SparkSession, handover: str, source: str, received: str) -> DataFrame:
-    """Write the raw tables into the new folder ``source`` from a handover folder, and count their rows.
+def intake_folder(spark: SparkSession, handover: str, target: str, strict: bool = False) -> DataFrame:
+    """Publish the raw tables from the files in a handover folder, each delivered when it was last modified.
 
-    ``received`` is the time of the handover, for rows that do not say when they were delivered. A column that a
-    file lacks is null, and a value that does not fit the type of its raw column fails the job.
+    Spark does not list files without content, so those are not reported.
     """
-    parts = defaultdict(list, hoja_fila=[read_sheet_exports(spark, f"{handover}/sheets")])
-    for table in SQLITE_TABLES:
-        parts[table.raw_table].append(_scraped(spark, handover, table))
-    for name, fields in SIDE_FILES.items():
-        schema = ", ".join(f"{column} string" for column in fields.split())
-        lines = read_positional_csv(spark, f"{handover}/{name}.csv", schema)
-        parts["antecedente"].append(lines.withColumn("archivo", F.lit(name)))
-    for name, frames in parts.items():
-        conformed = (_conform(frame, name, {"recibido": received}) for frame in frames)
-        stack(conformed).write.parquet(f"{source}/{name}.parquet")
-    return row_counts(RawData(spark, source), SCHEMAS)
-
-
-def _scraped(spark: SparkSession, handover: str, table: SqliteTable) -> DataFrame:
-    rows = read_sqlite(spark, f"{handover}/{table.file}", table.name)
-    rows = rows.withColumnsRenamed(RENAMED_COLUMNS.get(table.name, {}))
-    if table.raw_table == "declaracion":
-        rows = _describe_by_further_columns(rows)
-    if table.raw_table == "proyecto_ley":
-        groupings = read_sqlite(spark, f"{handover}/{table.file}", "iniciativa_agrupada")
-        listed = F.sort_array(F.collect_list("iniciativa_agrupada")).alias("iniciativas_agrupadas")
-        lists = groupings.groupBy(F.col("proyecto_ley_id").alias("id")).agg(listed)
-        rows = rows.drop("iniciativas_agrupadas").join(lists, "id", "left")
-    return rows.withColumns({name: F.lit(value) for name, value in table.constants.items()})
-
-
-def _describe_by_further_columns(entries: DataFrame) -> DataFrame:
-    """Keep what only some sections have, such as a car's plate, as JSON: without it two goods would be one repeat."""
-    further = [name for name in entries.columns if name not in StructType.fromDDL(SCHEMAS["declaracion"]).names]
-    described = [named(name) for name in entries.columns if name in ("descripcion", *further)]
-    return entries.withColumn("descripcion", F.to_json(F.struct(*described))) if further else entries
-
-
-def _conform(rows: DataFrame, raw_table: str, defaults: dict[str, str]) -> DataFrame:
-    columns = StructType.fromDDL(SCHEMAS[raw_table])
-    lacking = {name: F.lit(defaults.get(name)) for name in columns.names if name not in rows.columns}
-    return rows.withColumns(lacking).select(*(F.col(column.name).cast(column.dataType) for column in columns))
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(handover)
+    delivered = files.select(
+        F.xxhash64("path").alias("archivo_id"),
+        F.regexp_extract("path", r"/((?:hojas/[^/]+/)?[^/]+)\z", 1).alias("ruta"),
+        F.col("content").alias("contenido"),
+        F.col("modificationTime").cast("timestamp_ntz").alias("recibido"),
+    )
+    return _publish_files(delivered, target, strict)
+
+
+def _publish_files(files: DataFrame, target: str | None, strict: bool) -> DataFrame:
+    path = F.coalesce("ruta", F.lit(""))
+    known = path.isin(*{layout.file for layout in LAYOUTS}) | path.rlike(SHEET_PATH)
+    records = materialize(_typed_records(files.where(known)))
+    faults = per_key(records.where(F.isnotnull("fault")), ["archivo_id", "ruta"], F.min("fault").alias("reason"))
+    rejected = materialize(faults)
+    rows = _with_groupings(records.join(rejected, "archivo_id", "left_anti"))
+    with Warehouse(files.sparkSession, target).draft() as draft:
+        if strict:
+            enforce(rejected, F.lit(True))
+        draft.write("rejected_file", rejected)
+        for table in SCHEMAS:
+            draft.write(table, _raw_table(rows, table))
+    return stack(
+        [
+            rows.select("archivo_id", F.lit("loaded").alias("outcome"), "table_name", "fields", "items", "recibido"),
+            rejected.select("archivo_id", F.lit("rejected").alias("outcome")),
+            files.where(~known).select("archivo_id", F.lit("ignored").alias("outcome")),
+        ]
+    )
+
+
+def _plain_columns(table: str) -> list[StructField]:
+    """The columns of a table other than its list and its time of delivery."""
+    columns = StructType.fromDDL(SHAPES[table])
+    return [column for column in columns if column.name != "recibido" and not isinstance(column.dataType, ArrayType)]
+
+
+def _typed_records(files: DataFrame) -> DataFrame:
+    """Each record's ``table_name``, its ``fields`` and ``items`` in their one spelling, and its ``fault``, if any."""
+    spark, wanted = files.sparkSession, defaultdict(dict)
+    for layout in LAYOUTS:
+        wanted[layout.file][layout.part] = [layout.renamed.get(name, name) for name in layout.supplied()]
+    filled, is_database = F.coalesce(F.length("contenido") > 0, F.lit(False)), F.col("ruta").endswith(".db")
+    contents = files.where(filled).select("archivo_id", "ruta", "contenido")
+    cut = [
+        sqlite_records(contents.where(is_database).repartition(spark.sparkContext.defaultParallelism), dict(wanted)),
+        csv_records(contents.where(~is_database).drop("ruta")).withColumn("part", F.lit("")),
+        files.where(~filled).select(F.col("archivo_id").alias("file_id"), F.lit("the file is empty").alias("fault")),
+    ]
+    records = stack(cut).withColumnRenamed("file_id", "archivo_id").join(files.drop("contenido"), "archivo_id")
+    is_sheet, number = F.col("ruta").rlike(SHEET_PATH), F.col("number")
+    described = (
+        records.where(is_database | is_sheet | ~number.eqNullSafe(1))
+        .withColumn("layout", F.col("ruta"))
+        .join(literal_frame(spark, map(_describe, LAYOUTS), LAYOUT_ROWS), ["layout", "part"], "left")
+        .withColumn("values", F.transform("columns", _read_cell))
+    )
+
+    unreadable = F.get(F.filter("values", lambda value: value["given"] & value["text"].isNull()), 0)["name"]
+    fault = F.coalesce(
+        "fault",
+        F.when(F.size("cells") != F.col("width"), F.format_string("record %d has %d fields", number, F.size("cells"))),
+        F.concat(F.lit("a value of "), unreadable, F.format_string(" in record %d is not of its type", number)),
+    )
+    in_sheet = F.array(*(F.regexp_extract("ruta", SHEET_PATH, part) for part in (1, 2)), number.cast("string"))
+    table = F.when(is_sheet, "hoja_fila").otherwise(F.col("table_name"))
+    return described.select(
+        "archivo_id",
+        "ruta",
+        "number",
+        table.alias("table_name"),
+        F.when(is_sheet, in_sheet).otherwise(F.col("values.text")).alias("fields"),
+        F.when(is_sheet, F.transform("cells", lambda cell: F.coalesce(cell, F.lit("")))).alias("items"),
+        F.when(table.isin(*DELIVERED_TABLES), F.col("recibido")).alias("recibido"),
+        fault.alias("fault"),
+    )
+
+
+def _describe(layout: Layout) -> tuple:
+    positions = {name: position for position, name in enumerate(layout.supplied())}
+    columns = [
+        (column.name, column.dataType.simpleString(), positions.get(column.name), layout.constants.get(column.name))
+        for column in _plain_columns(layout.table)
+    ]
+    return layout.file, layout.part, layout.table, len(positions), columns
+
+
+def _read_cell(column: Column) -> Column:
+    """Whether a record has ``given`` a value for the column, and its ``text`` if it is stored as its type demands."""
+    cell, storage, kind = F.get("cells", column["position"]), F.get("storage", column["position"]), column["type"]
+
+    def stored_as(*classes: str) -> Column:
+        return storage.isNull() | storage.isin(*classes)
+
+    text = (
+        F.when(column["constant"].isNotNull(), column["constant"])
+        .when((kind == "string") & stored_as("text"), cell)
+        .when((kind == "int") & stored_as("integer"), parse_integer(cell).cast("string"))
+        .when((kind == "bigint") & stored_as("integer"), parse_integer(cell, "bigint").cast("string"))
+        .when((kind == "boolean") & stored_as("integer") & cell.isin("0", "1"), (cell == "1").cast("string"))
+        .when((kind == AMOUNT) & stored_as("integer", "real"), cell.try_cast(AMOUNT).cast("string"))
+    )
+    return F.struct(column["name"].alias("name"), cell.isNotNull().alias("given"), text.alias("text"))
+
+
+def _with_groupings(records: DataFrame) -> DataFrame:
+    """Give each bill the groupings of its id in its own file as ``items``, in their order."""
+    table, records = F.col("table_name"), records.withColumn("bill", F.col("fields")[0])
+    in_order = F.sort_array(F.collect_list(F.struct("number", F.col("fields")[1].alias("grouped"))))["grouped"]
+    lists = per_key(records.where(table == GROUPINGS), ["archivo_id", "bill"], in_order.alias("listed"))
+    bills = records.where(table == "proyecto_ley").join(lists, ["archivo_id", "bill"], "left")
+    bills = bills.withColumn("items", F.coalesce("listed", F.array())).drop("listed")
+    return stack([records.where(~table.isin("proyecto_ley", GROUPINGS)), bills])
+
+
+def _raw_table(rows: DataFrame, table: str) -> DataFrame:
+    sources = {column.name: F.col("fields")[place] for place, column in enumerate(_plain_columns(table))}
+    sources["recibido"] = F.col("recibido")
+    columns = StructType.fromDDL(SCHEMAS[table])
+    typed = (sources.get(column.name, F.col("items")).cast(column.dataType).alias(column.name) for column in columns)
+    return rows.where(F.col("table_name") == table).select(*typed)

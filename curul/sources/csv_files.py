@@ -1,6 +1,6 @@
 """CSV side files, read by column position into a declared schema."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curul.sources.warehouse import Warehouse
@@ -9,6 +9,10 @@ from curul.sources.warehouse import Warehouse
 # With the default, '', a quoted empty field would be lost too.
 _NULL_FIELD = "\0null\0"
 
+# The grammar of RFC 4180, with either line end. No quantifier gives back, so a file of any length matches in one pass.
+_FIELD = r'(?>"(?:[^"]++|"")*+"|[^",\r\n]*+)'
+_RECORD = rf"(?!\z)({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
+
 
 def read_positional_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read UTF-8 CSV files by position, discarding the header of each: the side files' headers are not reliable.
@@ -41,6 +45,28 @@ def load_csv(
     return draft[table]
 
 
+def csv_records(files: DataFrame) -> DataFrame:
+    """The ``cells`` of each record, with its ``number`` from 1, of files that are given as an id and their bytes.
+
+    An unquoted empty field is null, and an empty line has no cells. A file that is not UTF-8 or not CSV gives only one
+    row, with a ``fault``.
+    """
+    text = F.regexp_replace(F.try_validate_utf8(F.col("content").cast("string")), r"\A\x{FEFF}", "")
+    texts = files.toDF("file_id", "content").select("file_id", text.alias("text"))
+    well_formed = F.col("text").rlike(rf"\A(?:{_RECORD})++\z")
+    judged = texts.withColumn("fault", F.when(F.isnull("text"), "not UTF-8").when(~well_formed, "not CSV"))
+    records = F.when(F.isnull("fault"), F.regexp_extract_all("text", F.lit(_RECORD), 1))
+    fields = F.regexp_extract_all(F.concat("col", F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+    cells = F.when(F.col("col") == "", F.array()).otherwise(F.transform(fields, _unquoted))
+    numbered = judged.select("file_id", "fault", F.posexplode_outer(records))
+    return numbered.select("file_id", (F.col("pos") + 1).cast("bigint").alias("number"), cells.alias("cells"), "fault")
+
+
+def _unquoted(field: Column) -> Column:
+    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), inner).when(field != "", field)
+
+
 def _line_end(spark: SparkSession, path: str) -> str:
     """How the files' headers end. Left to detect this itself, Spark would rewrite the line breaks inside fields."""
     lines = spark.read.text(path, lineSep="\n").where(F.col("_metadata.file_block_start") == 0)

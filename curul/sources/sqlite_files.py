@@ -1,42 +1,56 @@
 """Tables in SQLite files, the form in which scrapers hand over candidates, bills and roll calls."""
 
 import sqlite3
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing
-from pathlib import Path
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-ROWS_PER_BATCH = 10_000
+ROWS_PER_BATCH = 5_000
+RECORDS = "file_id bigint, part string, number bigint, cells array<string>, storage array<string>, fault string"
 
 
-def read_sqlite(spark: SparkSession, path: str, table: str, row_ids_per_task: int = 1_000_000) -> DataFrame:
-    """Read a table, each task scanning its own range of row ids. All columns are text, as SQLite enforces no types.
+def sqlite_records(files: DataFrame, wanted: Mapping[str, Mapping[str, Sequence[str]]]) -> DataFrame:
+    """The rows of database files, which are given as an id, a layout and their bytes. Each task opens its own files.
 
-    The file must lie on a volume that all executors mount at ``path``.
+    ``wanted`` lists the tables and columns of each layout. A row has its table as ``part``, its ``number`` in row id
+    order, its ``cells`` as text and the ``storage`` class of each. A missing table has no rows and a missing column is
+    null. A file that turns out to be damaged ends with a row that has only a ``fault``.
     """
-    address, source = f"{Path(path).resolve().as_uri()}?mode=ro", _quoted(table)
-    with closing(sqlite3.connect(address, uri=True)) as database:
-        first, last = (database.execute(f"SELECT {end}(rowid) FROM {source}").fetchone()[0] for end in ("min", "max"))
-        columns = [name for (name,) in database.execute("SELECT name FROM pragma_table_info(?)", [table])]
-    first, last = first or 0, last or 0
-    # Row ids may be sparse, so their range alone must not decide the number of tasks.
-    tasks = min((last - first) // row_ids_per_task + 1, spark.sparkContext.defaultParallelism)
-    width = (last - first) // tasks + 1
-    texts = ", ".join(f"CAST({_quoted(name)} AS TEXT)" for name in columns)
-    query = f"SELECT {texts} FROM {source} WHERE rowid BETWEEN ? AND ?"
-
-    def scan(batches):
-        with closing(sqlite3.connect(address, uri=True)) as database:
-            for start in (start for batch in batches for start in batch["id"].to_pylist()):
-                cursor = database.execute(query, (start, min(start + width - 1, last)))
-                while rows := cursor.fetchmany(ROWS_PER_BATCH):
-                    yield pa.record_batch([pa.array(values, pa.string()) for values in zip(*rows)], columns)
-
-    as_text = StructType([StructField(name, StringType()) for name in columns])
-    return spark.range(first, last + 1, width, tasks).mapInArrow(scan, as_text)
-
-
-def _quoted(name: str) -> str:
-    return '"' + name.replace('"', '""') + '"'
+    schema = to_arrow_schema(StructType.fromDDL(RECORDS))
+
+    def scan(database: sqlite3.Connection, table: str, columns: Sequence[str]) -> Iterator[list[dict]]:
+        described = "SELECT lower(c.name) FROM sqlite_master t, pragma_table_xinfo(t.name) c WHERE t.type = 'table'"
+        present = {name for (name,) in database.execute(f"{described} AND lower(t.name) = ?", [table])}
+        values = [f'"{name}"' if name in present else "NULL" for name in columns]
+        cells = (f"iif(typeof({value}) = 'real', printf('%!.17g', {value}), {value} || '')" for value in values)
+        selected = ", ".join([*cells, *(f"typeof({value})" for value in values), "row_number() OVER ()"])
+        cursor = database.execute(f'SELECT {selected} FROM "{table}" NOT INDEXED' if present else "SELECT 1 WHERE 0")
+        while rows := cursor.fetchmany(ROWS_PER_BATCH):
+            width = len(columns)
+            yield [{"part": table, "cells": row[:width], "storage": row[width:-1], "number": row[-1]} for row in rows]
+
+    def records(layout: str, content: bytes) -> Iterator[list[dict]]:
+        try:
+            with closing(sqlite3.connect(":memory:")) as database:
+                # Bytes 18 and 19 may ask for a write-ahead log, which a database in memory cannot have.
+                database.deserialize(content[:18] + content[18:20].replace(b"\2", b"\1") + content[20:])
+                size = database.execute("SELECT page_count * page_size FROM pragma_page_count, pragma_page_size")
+                if size.fetchone()[0] > len(content) or database.execute("PRAGMA quick_check").fetchone() != ("ok",):
+                    raise sqlite3.DatabaseError("the database is damaged")
+                for table, columns in wanted[layout].items():
+                    yield from scan(database, table, columns)
+        except (sqlite3.DatabaseError, UnicodeDecodeError) as damage:
+            yield [{"fault": str(damage)}]
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for file_id, layout, content in zip(*batch.columns):
+                origin = {"file_id": file_id.as_py()}
+                for rows in records(layout.as_py(), content.as_py()):
+                    yield pa.RecordBatch.from_pylist([row | origin for row in rows], schema)
+
+    return files.mapInArrow(read, RECORDS)

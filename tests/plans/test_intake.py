@@ -1,57 +1,107 @@
+"""All files here, the damaged ones included, are made up for the tests."""
+
 import sqlite3
 from contextlib import closing
 from datetime import datetime
 from decimal import Decimal
 
-from curul.plans.intake import BILLS_FILE, SIDE_FILES, SQLITE_TABLES, intake
-from curul.sources.raw import RawData
+import pytest
+
+from curul.operators.constraints import ValidationError
+from curul.plans.intake import DELIVERED_FILES, intake, intake_folder
+from curul.sources.raw import SCHEMAS, RawData
 from tests.comparison import assert_rows
 from tests.side_by_side import side_by_side
 
 pytestmark = side_by_side
 
-# Scraped rows, made up for the test, by file and table. The first row of each is its header.
-SCRAPED = {
-    ("candidatos-congreso.db", "candidato"): [("hoja_vida_id", "id_dni", "enlace_foto"), (1, "007", "a.jpg")],
-    ("candidatos-andino.db", "candidato"): [("hoja_vida_id", "id_dni"), (1, 7), (None, "")],
-    ("candidatos-congreso.db", "educacion"): [("hoja_vida_id", "concluyo"), (1, 1)],
-    ("candidatos-congreso.db", "bien_inmueble"): [("auto_valuo", "partida"), (10.5, "A"), (10.5, "B")],
-    (BILLS_FILE, "proyecto_ley"): [("id", "iniciativas_agrupadas"), ("b1", "b2, b3"), ("b2", None)],
-    (BILLS_FILE, "iniciativa_agrupada"): [("proyecto_ley_id", "iniciativa_agrupada"), ("b1", "b3"), ("b1", "b2")],
-    ("asistencias-votaciones.db", "votacion_resultado"): [("fecha", "si", "no"), ("31/02", 70, None)],
-}
+RECEIVED = datetime(2026, 1, 2, 3, 4, 5)
 
 
-def test_handed_over_files_become_the_raw_tables(spark, tmp_path):
-    empty = {(table.file, table.name): [("unused",)] for table in SQLITE_TABLES}
-    for (file, table), (header, *rows) in {**empty, **SCRAPED}.items():
-        with closing(sqlite3.connect(tmp_path / file)) as database, database:
-            database.execute(f"CREATE TABLE {table} ({', '.join(header)})")
-            database.executemany(f"INSERT INTO {table} VALUES ({', '.join('?' * len(header))})", rows)
-    for name in SIDE_FILES:
-        (tmp_path / f"{name}.csv").write_text("id,public,private\n1,1,0\n" if name == "experiencia" else "id\n")
-    (tmp_path / "sheets" / "main").mkdir(parents=True)
-    (tmp_path / "sheets" / "main" / "notes.csv").write_text("note\nhola\n")
-
-    counts = intake(spark, str(tmp_path), str(tmp_path / "raw"), received="2026-01-02 03:04:05")
-    raw = RawData(spark, str(tmp_path / "raw"))
-    assert_rows(counts.groupBy().sum(), [(12,)])
-    assert_rows(
-        raw["candidato"].select("fuente", "hoja_vida_id", "id_dni"),
-        [("congreso", 1, "007"), ("andino", 1, "7"), ("andino", None, "")],
-    )
-    assert_rows(
-        raw["declaracion"].select("seccion", "concluyo", "valor", "descripcion"),
-        [
-            ("educacion", True, None, None),
-            ("bien_inmueble", None, Decimal("10.50"), '{"partida":"A"}'),
-            ("bien_inmueble", None, Decimal("10.50"), '{"partida":"B"}'),
+def database(**tables: list[tuple]) -> bytes:
+    """A database file. The first row of each table is its header."""
+    with closing(sqlite3.connect(":memory:")) as connection:
+        for name, (header, *rows) in tables.items():
+            connection.execute(f"CREATE TABLE {name} ({', '.join(header)})")
+            connection.executemany(f"INSERT INTO {name} VALUES ({', '.join('?' * len(header))})", rows)
+        return connection.serialize()
+
+
+SOUND = {
+    "candidatos-andino.db": database(
+        candidato=[("id_dni", "hoja_vida_id", "foto", "fuente"), ("007", 1, b"\xff", "x"), ("", None, None, None)],
+        educacion=[("hoja_vida_id", "concluyo"), (1, 1)],
+        bien_inmueble=[("auto_valuo", "valor"), (10.499, 1), (7, 1)],
+    ),
+    "proyectos-ley.db": database(
+        proyecto_ley=[("id",), ("b1",), ("b2",), (None,)],
+        iniciativa_agrupada=[
+            ("proyecto_ley_id", "iniciativa_agrupada"),
+            *[("b1", "b3"), ("b9", "b1"), ("b1", None), ("b1", "b2")],
         ],
-    )
-    assert_rows(raw["antecedente"].select("archivo", "experiencia_privada"), [("experiencia", 1)])
-    assert_rows(raw["proyecto_ley"].select("id", "iniciativas_agrupadas"), [("b1", ["b2", "b3"]), ("b2", None)])
+    ),
+    "asistencias-votaciones.db": database(votacion_resultado=[("fecha", "si", "no"), ("31/02", 70, None)]),
+    "experiencia.csv": b'any header\r\n-01,"1",\r\n',
+    "hojas/main/año 1+.csv": b'id,note\n1,"a\nb",surplus\n2\n\n',
+}
+FAULTY = [
+    ("plenos.db", None),
+    ("plenos.db", b""),
+    ("plenos.db", b"<html>Not found</html>"),
+    ("plenos.db", database(plenos=[("paginas",), (1,), ("2",)])),
+    ("plenos.db", database(plenos=[("paginas",), (2**31,)])),
+    ("plenos.db", database(plenos=[("titulo",), (5,)])),
+    ("militancia-andino.db", database(afiliacion=[("vigente",), (2,)])),
+    ("candidatos-andino.db", database(ingreso=[("total",), (1e13,)])),
+    ("proyectos-ley.db", database(iniciativa_agrupada=[("proyecto_ley_id",), (1,)])),
+    ("electos.csv", b"header\n1,a,b\n2,a\n"),
+    ("electos.csv", b'header\n"",a,b\n'),
+    ("electos.csv", "header\n1,ñ,b\n".encode("latin-1")),
+    ("hojas/main/notes.csv", b'"cut off'),
+]
+STRAYS = [(None, b"a"), ("LEEME.txt", None), ("hojas/notes.csv", b"a")]
+
+
+def deliver(frame, folder, files: list[tuple]) -> str:
+    rows = [(number, *file, RECEIVED) for number, file in enumerate(files)]
+    frame(DELIVERED_FILES, rows).write.parquet(f"{folder}/entrega.parquet")
+    return str(folder)
+
+
+def test_sound_files_become_the_raw_tables_and_faulty_ones_are_set_aside_whole(spark, frame, warehouse, tmp_path):
+    listed = intake(spark, deliver(frame, tmp_path, [*FAULTY, *STRAYS, *SOUND.items()]), warehouse.folder.path)
+    outcomes = ["rejected"] * len(FAULTY) + ["ignored"] * len(STRAYS)
+    assert_rows(listed.where("outcome != 'loaded'"), [(*outcome, *[None] * 4) for outcome in enumerate(outcomes)])
+    assert_rows(warehouse.read("rejected_file").dropna().select("archivo_id"), zip(range(len(FAULTY))))
+    entries = listed.where("table_name = 'declaracion'")
     assert_rows(
-        raw["acta_resultado"].select("tipo", "fecha", "votos_si", "recibido"),
-        [("votacion", "31/02", 70, datetime(2026, 1, 2, 3, 4, 5))],
+        entries.selectExpr("fields[1]", "fields[5]", "fields[6]", "items", "recibido"),
+        [("educacion", "true", None, None, None), *(("bien_inmueble", None, n, None, None) for n in ("10.50", "7.00"))],
     )
-    assert_rows(raw.sheets.table("main", "notes"), [(2, "hola")])
+
+    raw = RawData(spark, warehouse.folder.path)
+    assert sum(raw[name].count() for name in SCHEMAS) == listed.where("outcome = 'loaded'").count() == 14
+    candidates = raw["candidato"].select("fuente", "hoja_vida_id", "id_dni")
+    assert_rows(candidates, [("andino", 1, "007"), ("andino", None, "")])
+    assert_rows(raw["declaracion"].selectExpr("bool_or(concluyo)", "sum(valor)"), [(True, Decimal("17.50"))])
+    experience = raw.side_file("experiencia").select("hoja_vida_id", "experiencia_privada", "experiencia_publica")
+    assert_rows(experience, [(-1, 1, None)])
+    bills = raw["proyecto_ley"].select("id", "iniciativas_agrupadas")
+    assert_rows(bills, [("b1", ["b3", None, "b2"]), ("b2", []), (None, [])])
+    results = raw["acta_resultado"].select("tipo", "fecha", "votos_si", "recibido")
+    assert_rows(results, [("votacion", "31/02", 70, RECEIVED)])
+    assert_rows(raw.sheets.table("main", "año 1+"), [(2, "1", "a\nb"), (3, "2", None), (4, None, None)])
+
+
+def test_in_strict_mode_one_rejected_file_publishes_nothing(spark, frame, warehouse, tmp_path):
+    with pytest.raises(ValidationError, match="not CSV"):
+        intake(spark, deliver(frame, tmp_path, [*SOUND.items(), FAULTY[-1]]), warehouse.folder.path, strict=True)
+    assert not warehouse.current()
+
+
+def test_a_handover_folder_is_read_like_the_table_of_files(spark, warehouse, tmp_path):
+    for name, content in SOUND.items():
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_bytes(content)
+    listed = intake_folder(spark, str(tmp_path), warehouse.folder.path, strict=True)
+    assert_rows(listed.groupBy("outcome").count(), [("loaded", 14)])

@@ -2,13 +2,19 @@ from datetime import date
 
 import pytest
 
+from curul.commands import edit_sheet
 from curul.operators.constraints import ValidationError
-from curul.plans.sheets.sync import sheet_markdown_html, sheet_single_table, sheet_sync
+from curul.plans.sheets.cascade import sheet_cascade
+from curul.plans.sheets.sync import glossary_sync, sheet_markdown_html, sheet_single_table, sheet_sync
+from tests.clean_tables import SETTINGS
 from tests.comparison import assert_rows
+from tests.raw_folders import sheet
 from tests.side_by_side import side_by_side
 
 pytestmark = side_by_side
 
+KEYS = ("child_table", "child_column", "parent_table", "parent_column")
+
 
 def test_flagged_sheets_become_typed_tables_and_others_are_left_alone(spark, odd, warehouse):
     warehouse.publish({"parliamentary_group": spark.range(1)})
@@ -41,3 +47,88 @@ def test_a_single_sheet_replaces_only_its_table(spark, odd, warehouse):
     assert list(warehouse.current()) == ["wide"]
     with pytest.raises(KeyError):
         sheet_single_table(spark, odd, warehouse.folder.path, sheet="absent")
+
+
+def test_a_sheet_never_replaces_the_table_of_another_workbook_or_a_mart(spark, raw_folder, warehouse):
+    rows = [
+        row
+        for book in ("main", "glossary")
+        for rows in (
+            sheet(book, "tables", SETTINGS, ("notes", "", "TRUE"), ("location", "", "TRUE")),
+            sheet(book, "markdown", ("table_name", "column_name"), ("notes", "note")),
+            sheet(book, "notes", ("note",), (f"{book} text",)),
+            sheet(book, "location", ("room",), ("Hall",)),
+        )
+        for row in rows
+    ]
+    source, target = raw_folder(hoja_fila=rows), warehouse.folder.path
+    warehouse.publish({"location": spark.range(1)})
+    converted = sheet_markdown_html(spark, source, target).select("markdown", "html")
+    assert_rows(converted, [(text, f"<p>{text}</p>") for text in ("main text", "glossary text")])
+    glossary_sync(spark, source, target)
+    assert_rows(warehouse.read("notes"), [(2, "<p>main text</p>")])
+    assert_rows(warehouse.read("glossary__notes"), [(2, "glossary text")])
+    assert_rows(warehouse.read("main__location"), [(2, "Hall")])
+    assert_rows(warehouse.read("location"), [(0,)])
+
+
+def test_keys_are_checked_as_they_are_stored(spark, raw_folder, warehouse):
+    uuid = "abcdef00-0000-4000-8000-00000000000a"
+    rows = [
+        *sheet("main", "tables", SETTINGS, ("parent", "number", "TRUE"), ("child", "", "TRUE")),
+        *sheet("main", "column_type", ("column_name", "type"), ("number", "INTEGER"), ("uuid", "UUID")),
+        *sheet("main", "foreign_keys", KEYS, *(("child", name, "parent", name) for name in ("number", "uuid"))),
+        *sheet("main", "parent", ("number", "uuid"), ("7", uuid)),
+        *sheet("main", "child", ("number", "uuid"), ("007", uuid.upper())),
+    ]
+    sheet_sync(spark, raw_folder(hoja_fila=rows), warehouse.folder.path, strict=True)
+    assert_rows(warehouse.read("main_relation_checks").select("checked", "violations"), [(1, 0)] * 2)
+
+
+def linked_sheets() -> list[dict]:
+    keys = [
+        ("seat", "group", "parliamentary_group", "id"),
+        ("seat", "deputy", "seat", "id"),
+        ("seat", "committee", "committee", "committee_id"),
+        ("note", "about", "seat", "committee"),
+        ("note", "about", "archive", "id"),
+        ("absent", "id", "drafts", "id"),
+    ]
+    seats = [("s1", "g1", "s3"), ("s2", "", "s1"), ("s3", "g2", "s2"), ("s4", "g2", "", "c2", "surplus"), ()]
+    return [
+        *sheet("main", "foreign_keys", KEYS, *keys),
+        *sheet("main", "parliamentary_group", ("id", "active"), ("g1", "FALSE"), ("g1", "TRUE"), ("g2", "false")),
+        *sheet("main", "committee", ("committee_id", "committee_slug"), *zip(("c1", "c2", "c2", "c3"), "aabb")),
+        *sheet("main", "seat", ("id", "group", "deputy", "committee"), *seats),
+        *sheet("main", "note", ("about", "text"), ("c2", "c2")),
+        *sheet("main", "archive", ("id",), ("c2",)),
+        *sheet("main", "drafts", ("id",), ("d1",)),
+        *sheet("glossary", "glossary_topic", ("topic_id",), ("1",), ("01",)),
+    ]
+
+
+def test_deletions_and_key_changes_follow_chains_and_cycles(spark, raw_folder, warehouse):
+    outcome = sheet_cascade(spark, raw_folder(hoja_fila=linked_sheets()), warehouse.folder.path)
+    expected = {
+        "parliamentary_group": [("deleted", None), ("kept", ["g1", "TRUE"]), ("kept", ["g2", "false"])],
+        "committee": [("kept", ["c1", "a"]), *(("updated", row) for row in (["c1", "a"], ["c1", "b"], ["c2", "b"]))],
+        "seat": [*[("deleted", None)] * 3, ("updated", ["s4", "g2", None, "c1"]), ("kept", [None] * 4)],
+        "note": [("updated", ["c1", "c2"])],
+        "archive": [("kept", ["c2"])],
+        "glossary_topic": [("deleted", None), ("kept", ["01"])],
+    }
+    numbered = [(name, number, *row) for name, rows in expected.items() for number, row in enumerate(rows, 2)]
+    assert_rows(outcome.drop("libro"), numbered)
+    assert_rows(warehouse.read("seat").select("id", "committee"), [("s4", "c1"), (None, None)])
+    assert_rows(warehouse.read("main_new_orphan"), [(6, "note", 2)])
+
+
+def test_a_strict_edit_that_would_orphan_a_row_publishes_nothing(spark, raw_folder, warehouse):
+    source, target = raw_folder(hoja_fila=linked_sheets()), warehouse.folder.path
+    with pytest.raises(ValidationError, match="note"):
+        edit_sheet(spark, source, target, "main", "archive", "id", change=["c2=c9"], strict=True)
+    assert not warehouse.current()
+
+
+def test_sheets_without_rows_cascade_to_nothing(spark, blank):
+    assert_rows(sheet_cascade(spark, blank), [])

@@ -1,4 +1,4 @@
-"""The readers of CSV files, SQLite files and sheet exports. The malformed records are made up for the tests."""
+"""The readers of CSV and SQLite files. The malformed records are made up for the tests."""
 
 import sqlite3
 from contextlib import closing
@@ -7,9 +7,9 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
-from curul.sources.csv_files import load_csv, read_positional_csv
-from curul.sources.sqlite_files import read_sqlite
-from curul.sources.workbooks import Workbooks, column_names, read_sheet_exports
+from curul.sources.csv_files import csv_records, load_csv, read_positional_csv
+from curul.sources.sqlite_files import sqlite_records
+from curul.sources.workbooks import Workbooks, column_names
 from tests.comparison import assert_rows
 from tests.side_by_side import side_by_side
 
@@ -42,23 +42,35 @@ def test_a_malformed_csv_record_fails_the_load(spark, tmp_path, warehouse, recor
     assert not warehouse.current()
 
 
-def test_sqlite_rows_are_read_once_each_by_several_tasks(spark, tmp_path):
-    file = str(tmp_path / "bills.db")
-    with closing(sqlite3.connect(file)) as database, database:
-        database.execute('CREATE TABLE "the bills" (id INTEGER PRIMARY KEY, cost)')
-        database.execute("CREATE TABLE nothing_yet (id)")
-        database.executemany('INSERT INTO "the bills" VALUES (?, ?)', [(-5, 1.5), (0, "dos"), (9, None)])
-    bills = read_sqlite(spark, file, "the bills", row_ids_per_task=5)
-    assert_rows(bills, [("-5", "1.5"), ("0", "dos"), ("9", None)])
-    assert_rows(read_sqlite(spark, file, "nothing_yet"), [])
+def test_sqlite_rows_come_with_their_storage_and_damage_is_a_fault(frame):
+    with closing(sqlite3.connect(":memory:")) as database:
+        database.execute('CREATE TABLE "The Bills" (id INTEGER PRIMARY KEY, cost)')
+        database.executemany('INSERT INTO "the bills" VALUES (?, ?)', [(9, None), (-5, 1.5), (0, "dos")])
+        content = database.serialize()
+    files = frame("id bigint, layout string, content binary", [(1, "a", content), (2, "a", content[:-1])])
+    records = sqlite_records(files, {"a": {"the bills": ["cost", "absent"], "nothing_yet": ["id"]}})
+    assert_rows(
+        records.where("file_id = 1").select("number", "cells", "storage"),
+        [(1, ["1.5", None], ["real", "null"]), (2, ["dos", None], ["text", "null"]), (3, [None] * 2, ["null"] * 2)],
+    )
+    assert_rows(records.where("fault IS NOT NULL").select("file_id"), [(2,)])
 
 
-def test_exported_sheets_are_numbered_and_evened_out(spark, tmp_path):
-    (tmp_path / "main").mkdir()
-    (tmp_path / "main" / "año 1+.csv").write_text('id,note\n1,"a\nb",surplus\n2\n,\n', encoding="utf-8")
-    sheets = Workbooks(read_sheet_exports(spark, str(tmp_path)))
-    assert_rows(sheets.table("main", "año 1+"), [(2, "1", "a\nb"), (3, "2", None), (4, None, None)])
+def test_csv_content_is_cut_into_records_or_refused_whole(frame):
+    long = '"' + 'x""' * 200_000 + '"'
+    contents = [f'\N{BYTE ORDER MARK}a,"b\r\n""c",,""\r\n\n \\,\n{long}'.encode(), b'a,"b', b'a"b', b"a\rb", b"\xf1"]
+    records = csv_records(frame("id bigint, content binary", enumerate(contents)))
+    sound = [["a", 'b\r\n"c', None, ""], [], [" \\", None], ['x"' * 200_000]]
+    faults = [(number, None, None, fault) for number, fault in enumerate(["not CSV"] * 3 + ["not UTF-8"], 1)]
+    assert_rows(records, [(0, number, cells, None) for number, cells in enumerate(sound, 1)] + faults)
 
 
 def test_blank_and_repeated_titles_get_stand_ins():
     assert column_names(["id", "", "ID", "fila", None]) == ["id", "column_2", "ID_3", "fila_4", "column_5"]
+
+
+def test_any_number_of_unrelated_sheets_does_not_hinder_a_lookup(spark):
+    name = "if(id < 2, 'committee', string(id)) AS hoja"
+    cells = "if(id = 1, 2, 1) AS fila", "array('committee_id') AS celdas"
+    rows = spark.range(150_000).selectExpr("'main' AS libro", name, *cells)
+    assert_rows(Workbooks(rows).ids("committee"), [(None, "committee_id")])

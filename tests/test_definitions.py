@@ -33,6 +33,8 @@ def test_only_jobs_with_an_open_or_iterated_result_lack_a_definition():
         "bill_passage_model",
         "committee_routing_model",
         "ideal_points",
+        "intake",
+        "sheet_cascade",
         "sheet_markdown_html",
         "signer_influence",
         "snapshot_backup_restore",
