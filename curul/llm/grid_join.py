@@ -71,7 +71,7 @@ def with_embedding_links(
 
 
 def close_blocks(points: DataFrame, block_count: int, dimensions: int, radius: float) -> DataFrame:
-    """The pairs of blocks, ``left`` up to ``right``, that the bounding boxes of their ``coordinates`` do not rule out."""
+    """The pairs of blocks, ``left`` up to ``right``, whose ``coordinates`` have bounding boxes within the radius."""
     lows, highs = ([f"{side}_{axis}" for axis in range(dimensions)] for side in ("low", "high"))
     corners = (F.col("coordinates")[axis].alias(name) for names in (lows, highs) for axis, name in enumerate(names))
     hull = [F.min(name).alias(name) for name in lows] + [F.max(name).alias(name) for name in highs]

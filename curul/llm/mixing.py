@@ -118,7 +118,8 @@ def allocate(leaves: DataFrame, recipe: Recipe) -> DataFrame:
         nodes = leaves.groupBy(F.slice("path", 1, depth + 1).alias("path")).agg(
             (F.sum("supply") * recipe.max_epochs).alias("capacity")
         )
-        nodes = nodes.withColumns({"parent": F.slice("path", 1, depth), "weight": level.weight_of(F.col("path")[depth])})
+        parent, name = F.slice("path", 1, depth), F.col("path")[depth]
+        nodes = nodes.withColumns({"parent": parent, "weight": level.weight_of(name)})
         quotas = _share_among_siblings(nodes.join(quotas.toDF("parent", "budget"), "parent"))
     return quotas
 

@@ -136,7 +136,7 @@ def _classes(nodes: DataFrame, texts: DataFrame, matching: Matching) -> DataFram
     cohort = F.xxhash64("home.bucket", _lane(F.ceil(F.col("home.load") / matching.cohort_seats)))
     homes = homes.select("node", "centrality", F.col("home.bucket").alias("home"), cohort.alias("cohort"))
     contenders = store(
-        homes.join(nodes.select("node", "sketch"), "node").join(texts.select(F.col("row").alias("node"), "text"), "node")
+        homes.join(nodes.select("node", "sketch"), "node").join(texts.selectExpr("row AS node", "text"), "node")
     )
 
     classes = contenders.select("node", F.col("node").alias("class"))
@@ -161,7 +161,8 @@ def _promising_tiles(entries: DataFrame, classes: DataFrame, contenders: DataFra
     """One tile per pair of cohorts, with the nodes whose signature is close to that of a node of another class."""
     entries = entries.select("bucket", "node").join(classes, "node")
     class_sizes = entries.groupBy("bucket", "class").count()
-    mixed = class_sizes.groupBy("bucket").agg(F.max(F.struct("count", "class")).alias("main"), F.sum("count").alias("all"))
+    largest = F.max(F.struct("count", "class"))
+    mixed = class_sizes.groupBy("bucket").agg(largest.alias("main"), F.sum("count").alias("all"))
     lanes = mixed.where("main.count < all").select(
         detached("bucket").alias("bucket"),
         F.col("main.class").alias("main"),

@@ -37,7 +37,8 @@ def build_index(embeddings: DataFrame, shard_bytes: int = SHARD_BYTES, leaf_size
         shard = shard.sort_by("id")
         points = matrix_of(shard["vector"])
         order, shells = build_tree(points, leaf_size)
-        tree = {"ids": shard["id"].combine_chunks(), "labels": order, "points": points[order].ravel(), "shells": shells.ravel()}
+        ids = shard["id"].combine_chunks()
+        tree = {"ids": ids, "labels": order, "points": points[order].ravel(), "shells": shells.ravel()}
         lists = {name: lists_of(values, np.array([len(values)])) for name, values in tree.items()}
         return pa.table({"shard": shard["group"][:1], "leaf_size": [leaf_size], **lists})
 
@@ -100,7 +101,7 @@ def _dealt(embeddings: DataFrame, group_bytes: int) -> tuple[DataFrame, int]:
 
 
 def _search_tile(tile: pa.StructScalar, k: int, factor: float) -> Iterator[pa.RecordBatch]:
-    ids, labels, points, shells, asked = (tile[name].values for name in ("ids", "labels", "points", "shells", "queries"))
+    ids, labels, points, shells, asked = (tile[key].values for key in ("ids", "labels", "points", "shells", "queries"))
     points = points.to_numpy().reshape(len(ids), -1)
     queries = matrix_of(asked.field("vector"), points.shape[1])
     points = np.pad(points, ((0, 0), (0, queries.shape[1] - points.shape[1])))

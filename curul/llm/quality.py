@@ -66,7 +66,8 @@ def preferences_from_labels(labels: DataFrame, max_labels: int = MAX_LABELS, riv
     known = labels.select("doc_id", F.col("quality").cast("int")).where("doc_id IS NOT NULL AND quality IN (0, 1)")
     agreed = known.groupBy("doc_id").agg(F.avg("quality").alias("quality")).where("quality IN (0, 1)")
     order, side = (F.xxhash64("doc_id"), F.col("doc_id")), Window.partitionBy("quality")
-    seated = store(agreed.orderBy(*order).limit(max_labels).withColumn("seat", F.row_number().over(side.orderBy(*order))))
+    seat = F.row_number().over(side.orderBy(*order))
+    seated = store(agreed.orderBy(*order).limit(max_labels).withColumn("seat", seat))
     sizes = dict(seated.groupBy("quality").count().collect())
     seats = F.when(F.col("quality") == 1, sizes.get(0, 1)).otherwise(sizes.get(1, 1))
     drawn = F.array(*(F.pmod(F.xxhash64("doc_id", F.lit(turn)), seats) + 1 for turn in range(rivals)))

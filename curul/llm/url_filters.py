@@ -45,7 +45,7 @@ class TemplatePolicy:
     """How paths are generalised and when a template is rejected.
 
     A segment with fewer than ``min_support`` URLs is variable. A branch with that many labels merges if its share of
-    bad ones lies within ``max_deviations`` standard errors of its parent's. Segments from ``max_depth`` on count as one.
+    bad ones is within ``max_deviations`` standard errors of its parent's. Segments from ``max_depth`` on count as one.
     Purity is the share of bad labels after adding ``prior_labels`` of which half are bad, so that a few bad pages
     do not condemn a template; from ``min_purity`` on it is rejected.
     """

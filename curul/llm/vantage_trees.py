@@ -104,7 +104,8 @@ class Search:
         """Let the queries take those points of a range that beat their k-th best. Returns all the distances."""
         reach = distances(self._aims[active], self._sphere[start:end])
         self.comparisons += reach.size
-        close = (reach <= self._radii[active, None] + SLACK) & (self._labels[start:end] != self._own_labels[active, None])
+        others = self._labels[start:end] != self._own_labels[active, None]
+        close = others & (reach <= self._radii[active, None] + SLACK)
         improving = close.any(axis=1)
         if improving.any():
             self._admit(active[improving], close[improving], start)
@@ -122,4 +123,5 @@ class Search:
         best = np.lexsort((self._labels[found], -scores, found < 0))[:, :k]
         self._scores[active], self._found[active] = (np.take_along_axis(held, best, 1) for held in (scores, found))
         last = self._found[active, -1]
-        self._radii[active] = np.where(last < 0, np.inf, np.linalg.norm(self._aims[active] - self._sphere[last], axis=1))
+        radii = np.linalg.norm(self._aims[active] - self._sphere[last], axis=1)
+        self._radii[active] = np.where(last < 0, np.inf, radii)

@@ -65,7 +65,7 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = MIN_R
         F.coalesce(F.date_format(in_utc, "yyyy-MM-dd'T'HH:mm:ss'Z'"), F.lit(UNKNOWN_DATE)).alias("date"),
     )
     # Pages can be made to collide in SHA-1, the digest that archives carry, so equality is judged by SHA-256.
-    rows = carried.frame.select(capture.alias("capture"), payload.alias("payload"), F.sha2(payload, 256).alias("content"))
+    rows = carried.frame.select(capture, payload, F.sha2(payload, 256)).toDF("capture", "payload", "content")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         records = (_record(**row) for batch in batches for row in batch.to_pylist())
@@ -103,7 +103,8 @@ def read_archives(files: DataFrame, payloads: bool = True) -> DataFrame:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
-        for record in (record for batch in batches for path in batch["path"].to_pylist() for record in _read_file(path)):
+        paths = (path for batch in batches for path in batch["path"].to_pylist())
+        for record in chain.from_iterable(map(_read_file, paths)):
             held.append(record)
             size += record["length"] + len(record["payload"] or b"")
             if size >= BATCH_BYTES:

@@ -80,10 +80,12 @@ def test_dates_are_written_in_utc_and_a_cut_off_file_is_reported(frame, tmp_path
 @side_by_side
 def test_histories_are_in_global_order_even_for_a_hot_url(frame):
     draw = random.Random(0)
-    rows = [(f"http://h/{max(0, draw.randint(-20, 30))}", f"20{draw.randint(10, 30)}-01-01", "f", n) for n in range(400)]
+    pages = [max(0, draw.randint(-20, 30)) for _ in range(400)]
+    rows = [(f"http://h/{page}", f"20{draw.randint(10, 30)}-01-01", "f", n) for n, page in enumerate(pages)]
     rows += [rows[0], (None, None, None, None)]
     records = frame("url string, captured_at string, path string, offset bigint", rows).repartition(5)
-    found = carried_records(capture_histories(with_clashing_columns(records), captures_per_range=50).orderBy("position"))
+    index = capture_histories(with_clashing_columns(records), captures_per_range=50)
+    found = carried_records(index.orderBy("position"))
     ordered = [rows[-1], *sorted(rows[:-1])]
     assert [(row["url"], row["captured_at"], row["path"], row["offset"]) for row in found] == ordered
     urls = [row[0] for row in ordered]

@@ -19,7 +19,7 @@ from tests.comparison import assert_rows
 from tests.llm.corpus import carried_records, prose, sample_records, with_clashing_columns
 from tests.side_by_side import side_by_side
 
-TRICKY = [" ", "  ", "\n", "\n\n", "\t", "\x1c", "\x85", "\xa0", "\N{EM SPACE}", "'s", "'ll", "'", "<|endoftext|>", "<|"]
+TRICKY = [*" \n\t\x1c\x85\xa0\N{EM SPACE}'", "  ", "\n\n", "'s", "'ll", "<|endoftext|>", "<|"]
 
 
 @cache

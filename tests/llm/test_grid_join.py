@@ -55,10 +55,12 @@ def test_distant_and_crowded_intervals_are_not_compared():
 def test_odd_rows_have_their_defined_results(frame):
     unusable = [None, None, [], [0.0, -0.0], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     rows = [(5, [1.0, 0.0]), (5, [1.0, -0.0]), (None, [2.0]), (7, [1e300, 1e299]), (8, [0.0, 1e-300]), (None, [-1.0])]
-    found = carried_records(with_embedding_links(with_clashing_columns(frame(VECTORS, [*rows, *enumerate(unusable, 10)]))))
+    embeddings = with_clashing_columns(frame(VECTORS, [*rows, *enumerate(unusable, 10)]))
+    found = carried_records(with_embedding_links(embeddings))
     expected = [(5, 3, 5, True)] * 2 + [(None, 3, 5, False), (7, 3, 5, False), (None, 0, None, True)]
     expected += [(n, 0, n, True) for n in (8, *range(10, 18))]
-    assert Counter((row["vec_id"], row["n_links"], row["component_id"], row["kept"]) for row in found) == Counter(expected)
+    verdicts = [(row["vec_id"], row["n_links"], row["component_id"], row["kept"]) for row in found]
+    assert Counter(verdicts) == Counter(expected)
 
 
 @side_by_side

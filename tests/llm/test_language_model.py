@@ -50,7 +50,8 @@ def test_the_filter_never_underestimates_and_seldom_overestimates():
     coding, keys = Coding(min_count=1), mix(np.arange(40_000, dtype=np.uint64))
     counts = np.append(np.random.default_rng(0).zipf(1.8, 20_000), np.zeros(20_000, int))
     bits = np.frombuffer(build_shard(keys, counts, coding), np.uint8)
-    errors = probe_levels(bits, np.array([0, len(bits)]), keys, np.full(len(keys), 64), coding) - coding.level_of(counts)
+    levels = probe_levels(bits, np.array([0, len(bits)]), keys, np.full(len(keys), 64), coding)
+    errors = levels - coding.level_of(counts)
     assert errors.min() == 0 and (errors > 0).mean() < 2 / 2**coding.probes
 
 

@@ -57,6 +57,7 @@ def test_without_vectors_or_queries_there_are_no_rows(frame):
 
 @side_by_side
 def test_the_production_factor_finds_nearly_all_neighbours_of_the_sample(spark, frame, sample):
-    exact = frame("query_id bigint, rank int, vec_id bigint, score double", sql_rows("nearest_embeddings_exact", sample))
+    columns = "query_id bigint, rank int, vec_id bigint, score double"
+    exact = frame(columns, sql_rows("nearest_embeddings_exact", sample))
     assert recall(nearest_embeddings(spark, sample), exact) >= 0.99
     assert recall(exact.where("rank <= 5"), exact) == 0.25

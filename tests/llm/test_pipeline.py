@@ -56,7 +56,8 @@ def test_every_stage_takes_effect(spark, frame, tmp_path):
 def test_a_stage_handles_odd_rows_and_keeps_its_columns(spark, frame, tmp_path, stage, kept):
     odd = [document(60, None), document(61, ""), *[document(62, prose(62, 100))] * 2, document(63, prose(63, 20_000))]
     odd += [document(None, prose(65, 100)), (64, prose(64, 100), None, None, None)]
-    docs = with_clashing_columns(frame(DOCUMENTS, corpus() + odd)).withColumns({name: F.lit(name) for name in RESULT_NAMES})
+    docs = with_clashing_columns(frame(DOCUMENTS, corpus() + odd))
+    docs = docs.withColumns({name: F.lit(name) for name in RESULT_NAMES})
     result = dict(corpus_pipeline.STAGES)[stage](spark, docs, write_tables(frame, tmp_path, []))
     found = carried_records(result)
     assert all(row[name] == name for row in found for name in RESULT_NAMES)

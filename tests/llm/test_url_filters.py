@@ -70,5 +70,6 @@ def test_every_sample_page_is_judged_without_python(spark, sample):
     judged = url_verdicts(spark, sample)
     found, verdicts = records_of(judged), {rule.name: rule.verdict for rule in URL_RULES}
     assert len(found) == len(sample_records(sample, "pages"))
-    assert all(row["verdict"] == verdicts.get(row["rule"], "block" if row["purity"] >= 0.8 else "allow") for row in found)
+    for row in found:
+        assert row["verdict"] == verdicts.get(row["rule"], "block" if row["purity"] >= 0.8 else "allow")
     assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", executed_plan(judged))
