@@ -34,9 +34,9 @@ PARAMETER_HELP = {
 }
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, functions: Sequence[Callable] = ()) -> int:
     """Run one subcommand. The exit status is 1 if nothing could be published or a version was not found."""
-    arguments = vars(build_parser().parse_args(argv))
+    arguments = vars(build_parser(functions).parse_args(argv))
     function, master, output, rows = (arguments.pop(name) for name in ("function", "master", "output", "rows"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("curul").setLevel(logging.INFO)
@@ -54,11 +54,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser for all subcommands."""
+def build_parser(functions: Sequence[Callable] = ()) -> argparse.ArgumentParser:
+    """The parser with a subcommand for each function, by default for all jobs and commands."""
     parser = argparse.ArgumentParser("curul", description="Load, check and analyse the open data of a parliament.")
     subcommands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for function in (*find_jobs().values(), *COMMANDS):
+    for function in functions or (*find_jobs().values(), *COMMANDS):
         description = inspect.getdoc(function).replace("``", "").replace("%", "%%")
         summary = description.partition("\n")[0]
         command = subcommands.add_parser(function.__name__, help=summary, description=description)
