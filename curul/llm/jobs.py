@@ -139,7 +139,7 @@ def url_verdicts(spark: SparkSession, source: str) -> DataFrame:
 
 def near_duplicate_documents(spark: SparkSession, source: str) -> DataFrame:
     """Each document's class of near duplicates, and whether it is the one that stays."""
-    return with_duplicate_class(_texts(spark, source)).drop("text")
+    return with_duplicate_class(_texts(spark, source)).select("doc_id", "class_id", "kept")
 
 
 def near_duplicate_embeddings(spark: SparkSession, source: str) -> DataFrame:
@@ -147,6 +147,20 @@ def near_duplicate_embeddings(spark: SparkSession, source: str) -> DataFrame:
     return with_embedding_links(read_table(spark, source, "embeddings").select("vec_id", "embedding")).drop("embedding")
 
 
+JOBS = (
+    nearest_embeddings,
+    archived_pages,
+    repeated_passages,
+    quality_scores,
+    token_round_trip,
+    training_mix,
+    language_model_scores,
+    url_verdicts,
+    near_duplicate_documents,
+    near_duplicate_embeddings,
+)
+
+
 def _texts(spark: SparkSession, source: str) -> DataFrame:
     return read_table(spark, source, "documents").select("doc_id", "text")
 
