@@ -128,7 +128,8 @@ def _in_grid_order(vectors: DataFrame, width: int, dimensions: int, radius: floa
         return lists_of(coordinates.ravel(), np.full(len(batch), dimensions))
 
     cells = F.transform("coordinates", lambda coordinate: F.floor(coordinate / radius))
-    placed = vectors.withColumn("coordinates", project("vector")).withColumn("cells", cells)
+    # Stored first, so that a retried task cannot round a row into another range.
+    placed = store(vectors.withColumn("coordinates", project("vector"))).withColumn("cells", cells)
     # The later keys let a range boundary fall inside a crowded cell.
     return with_position(placed.orderBy("cells", F.col("coordinates")[0], F.xxhash64("vector")).drop("cells"))
 
