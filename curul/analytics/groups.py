@@ -47,8 +47,9 @@ def member_dissent(spark: SparkSession, source: str) -> DataFrame:
     sizeable = _tallies(cast).where(F.col("cast") >= MIN_BALLOTS_FOR_A_LINE)
     lines = sizeable.select("held_at", "group_code", _majority().alias("line"))
     dissents = F.count_if(F.col("resultado") != F.col("line"))
+    # Stored ballots take about a byte each, so the planner would take millions of them for a table to broadcast.
     return (
-        cast.join(lines.dropna(), ["held_at", "group_code"])
+        cast.join(lines.dropna().hint("merge"), ["held_at", "group_code"])
         .groupBy("person")
         .agg(F.count("*").alias("ballots"), dissents.alias("dissents"))
         .withColumn("dissent_percentage", percentage("dissents", "ballots"))

@@ -12,6 +12,7 @@ from curul.functions.measures import last_row
 from curul.functions.moments import day_of, time_of
 from curul.functions.parsing import parse_moment
 from curul.plans.candidates.members import with_person
+from curul.session import on_all_cores
 from curul.sources.raw import RawData
 
 ATTENDANCE = "asistencia"
@@ -69,13 +70,12 @@ def delivered_marks(raw: RawData, kind: str | None = None, with_group: bool = Fa
     date, time or name has a null ``delivery``, which aggregates skip; a filter would make Spark work out the slug and
     the time twice.
     """
-    marks = raw["acta_congresista"]
+    marks, delivered = raw["acta_congresista"], DELIVERY_ORDER if with_group else DELIVERY_ORDER[:-1]
     if kind:
         marks = marks.where(F.col("tipo") == kind).withColumn("tipo", F.lit(kind))
-    keyed = with_person(marks).withColumn("held_at", held_at())
+    keyed = with_person(on_all_cores(marks)).withColumn("held_at", held_at())
     usable = F.isnotnull("held_at") & (F.col("person") != "")
-    delivery = F.struct(*DELIVERY_ORDER) if with_group else F.struct("recibido", "resultado")
-    return keyed.select(*MARK_KEY, F.when(usable, delivery).alias("delivery"))
+    return keyed.select(*MARK_KEY, F.when(usable, F.struct(*delivered)).alias("delivery"))
 
 
 def latest_marks(deliveries: DataFrame) -> DataFrame:

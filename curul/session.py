@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that are read when the session starts.
 STARTUP_SETTINGS = {
@@ -35,6 +35,12 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def on_all_cores(scan: DataFrame) -> DataFrame:
+    """Rows read from files, dealt out before costly work if those files have fewer splits than there are cores."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+
+
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session; ``settings`` take precedence over all others."""
     builder = SparkSession.builder.appName("curul").config(map={**STARTUP_SETTINGS, **(settings or {})})

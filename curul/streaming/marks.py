@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from curul.functions.measures import last_row, percentage
 from curul.plans.candidates.members import with_person
 from curul.plans.plenary.roll_calls import DELIVERY_ORDER, LEAVE_CODES, OTHER_CODES, ROLL_CALL, is_check, is_dated
+from curul.session import on_all_cores
 from curul.sources.scratch import materialize
 from curul.sources.warehouse import Draft, Warehouse
 from curul.streaming.backfill import BACKFILL_BATCHES, backfill
@@ -48,7 +49,7 @@ def start_marks_upsert(inbox: Inbox, warehouse: Warehouse) -> StreamingQuery:
 
     def store(batch: DataFrame, draft: Draft) -> None:
         reason = F.when(~is_dated(), "bad_date_or_time").when(F.col("person") == "", "no_name")
-        marks = materialize(with_person(batch).withColumn("reason", reason))
+        marks = materialize(with_person(on_all_cores(batch)).withColumn("reason", reason))
         append_rows(draft, "rejected_mark", marks.where(F.isnotnull("reason")).drop("person"))
         usable = marks.where(F.isnull("reason")).withColumn("deliveries", F.lit(1))
         append_rows(draft, "live_mark", _latest_marks(usable), _latest_marks)

@@ -8,6 +8,7 @@ from curul.analytics.attendance import attendance_trend
 from curul.plans.plenary.mart import attendance_voting_mart
 from curul.plans.plenary.metrics import member_attendance_metrics
 from curul.plans.snapshots.sync import snapshot_diff
+from curul.session import on_all_cores
 from tests.clean_tables import with_rows
 from tests.comparison import executed_plan
 
@@ -20,7 +21,8 @@ from tests.comparison import executed_plan
     ],
 )
 def test_marks_are_filtered_and_pruned_in_the_scan_and_combined_before_a_shuffle(spark, odd, configure, job, columns):
-    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    # Small splits give the file a task per core, as a large table has.
+    configure({"spark.sql.maxMetadataStringLength": "1000", "spark.sql.files.maxPartitionBytes": "64"})
     lines = executed_plan(job(spark, odd)).splitlines()
     (place,) = [place for place, line in enumerate(lines) if "acta_congresista.parquet" in line]
     assert "EqualTo(tipo,asistencia)" in lines[place]
@@ -29,6 +31,12 @@ def test_marks_are_filtered_and_pruned_in_the_scan_and_combined_before_a_shuffle
     assert "partial_" in steps_above[-1]
 
 
+def test_rows_are_dealt_out_only_if_cores_would_idle(spark):
+    cores = spark.sparkContext.defaultParallelism
+    narrow, wide = (spark.range(0, 100, 1, splits) for splits in (1, cores))
+    assert on_all_cores(narrow).rdd.getNumPartitions() == cores and on_all_cores(wide) is wide
+
+
 def rows_read(spark, work) -> int:
     """The rows that all Spark jobs of some work read from files, eager ones included."""
     context = spark.sparkContext._jsc.sc()
