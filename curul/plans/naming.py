@@ -116,10 +116,15 @@ class _NamedDraft(Draft):
     ) -> None:
         if name in MART_TABLES:
             frame = in_published_names(frame, self.warehouse.column_names)
-        super().write(self.warehouse.published_name(name), frame, partition, keep)
+        super().write(self._claim(name), frame, partition, keep)
 
     def write_split(self, frame: DataFrame, column: str, tables: Mapping[str, str], rest: str) -> None:
         renamed = in_published_names(frame, self.warehouse.column_names)
-        tables = {value: self.warehouse.published_name(name) for value, name in tables.items()}
-        column, rest = renamed.columns[frame.columns.index(column)], self.warehouse.published_name(rest)
-        super().write_split(renamed, column, tables, rest)
+        tables = {value: self._claim(name) for value, name in tables.items()}
+        super().write_split(renamed, renamed.columns[frame.columns.index(column)], tables, self._claim(rest))
+
+    def _claim(self, name: str) -> str:
+        """The name to write a table under. A copy that was published before it was renamed is withdrawn."""
+        if name in MART_TABLES and name not in self.warehouse.table_names.values():
+            self.drop(name)
+        return self.warehouse.published_name(name)
