@@ -39,7 +39,8 @@ def sqlite_records(files: DataFrame, wanted: Mapping[str, Mapping[str, Sequence[
                 # Bytes 18 and 19 may ask for a write-ahead log, which a database in memory cannot have.
                 database.deserialize(content[:18] + content[18:20].replace(b"\2", b"\1") + content[20:])
                 size = database.execute("SELECT page_count * page_size FROM pragma_page_count, pragma_page_size")
-                if size.fetchone()[0] > len(content) or database.execute("PRAGMA quick_check").fetchone() != ("ok",):
+                findings = database.execute("PRAGMA integrity_check").fetchone()
+                if size.fetchone()[0] > len(content) or findings != ("ok",):
                     raise sqlite3.DatabaseError("the database is damaged")
                 for table, columns in wanted[layout].items():
                     yield from scan(database, table, columns)
