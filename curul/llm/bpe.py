@@ -29,8 +29,8 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, chunk_bytes: int = CHU
     Also adds ``n_tokens``, ``n_chunks``, and ``n_shared_chunks``, the chunks whose ids came from the shared encoding.
     ``chunk_bytes`` is the mean size of a chunk; it changes how much is shared, never the ids.
 
-    Each row gives one row, and no rows give none. Null and empty texts have no tokens, repeated rows get equal ids,
-    and a text of any length is encoded whole.
+    Each row gives one row, and no rows give none. Null and empty texts have no tokens, repeated rows get equal ids, and
+    a text of any length is encoded whole. Other columns pass through, unless a result has their name.
     """
     if chunk_bytes < 1:
         raise ValueError("chunks hold at least one byte")
@@ -53,7 +53,8 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, chunk_bytes: int = CHU
 def decode_tokens(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add the ``text`` that each row's ``token_ids`` spell, special tokens included.
 
-    A null list is empty, null and unknown ids are skipped, and bytes that are not UTF-8 become U+FFFD.
+    A null list is empty, null and unknown ids are skipped, and bytes that are not UTF-8 become U+FFFD. Other columns
+    pass through, unless a result has their name.
     """
 
     @F.arrow_udf("string")

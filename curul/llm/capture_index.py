@@ -45,7 +45,7 @@ def capture_histories(records: DataFrame, captures_per_range: int = CAPTURES_PER
     the number of the ``capture`` in its URL's history from 1, and how many ``captures`` that history has.
 
     Ties are ordered by file and offset, and nulls sort first. Every record keeps its row, repeated or not, and no
-    records give no rows.
+    records give no rows. Other columns pass through, unless a result has their name.
     """
     carried = Carried(records)
     digits = F.regexp_replace(F.coalesce(carried["captured_at"].cast("string"), F.lit("")), r"\D", "")

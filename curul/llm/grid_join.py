@@ -45,8 +45,9 @@ def with_embedding_links(
     including the row's own, and ``kept``, whether that is its own.
 
     Each row gives one row, and no rows give none. Vectors that are null, empty or zero or have a null or non-finite
-    component link with nothing, and shorter ones are filled up with zeros. Repeated rows link with each other and
-    share their result. A null id names a component only if it has no other.
+    component link with nothing, and shorter ones are filled up with zeros. Repeated rows link with each other and share
+    their result. A null id names a component only if it has no other. Other columns pass through, unless a result has
+    their name.
     """
     if not -1 <= min_cosine <= 1 or min(grid_dimensions, leaf_size) < 1:
         raise ValueError("a cosine lies between -1 and 1, and all sizes are positive")

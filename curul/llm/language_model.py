@@ -132,7 +132,7 @@ def score_texts(
     the smoothed token frequencies alone. To keep the text, pass a copy of it under another name.
 
     Each row gives one row, and no rows give none. A null or empty text is just its end token, equal texts score the
-    same, and a text of any length is scored whole.
+    same, and a text of any length is scored whole. Other columns pass through, unless a result has their name.
     """
     spark, carried, scorer = docs.sparkSession, Carried(docs, exposed=["text"]), model.scorer
     rows, passengers = carried.frame, [alias for alias in carried.aliases if alias != "text"]

@@ -70,9 +70,9 @@ def mix_sources(
     less only for the document in which a leaf's quota ends. Its text stays whole. The choice depends on the seed,
     ``doc_id`` and ``text``, never on the order or partitioning of the rows.
 
-    Null names a node of its own. Documents without tokens, such as null and empty texts, are never drawn. Rows with
-    the same id and text tie: they are drawn together and share evenly, rounded down, what is left of the quota. No
-    rows give no rows.
+    Null names a node of its own. Documents without tokens, such as null and empty texts, are never drawn. Rows with the
+    same id and text tie: they are drawn together and share evenly, rounded down, what is left of the quota. No rows
+    give no rows. Other columns pass through, unless a result has their name.
     """
     carried = Carried(docs)
     tokens = word_count(carried["text"]) if token_column is None else carried[token_column].cast("bigint")

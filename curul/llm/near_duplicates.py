@@ -71,7 +71,7 @@ def with_duplicate_class(docs: DataFrame, matching: Matching = Matching()) -> Da
 
     Each row gives one row, and no rows give none. Repeated rows are copies. A null id is chosen last, so ``class_id``
     is null only if the class has no other. Texts shorter than a shingle match only texts of the same words, and null,
-    empty and blank texts form one class.
+    empty and blank texts form one class. Other columns pass through, unless a result has their name.
     """
     carried = Carried(docs)
     rows = store(carried.frame.withColumn("row", F.monotonically_increasing_id()))

@@ -27,8 +27,9 @@ COMPONENTS_AT_ONCE = 1 << 16
 def build_index(embeddings: DataFrame, shard_bytes: int = SHARD_BYTES, leaf_size: int = LEAF_SIZE) -> DataFrame:
     """Index every ``embedding`` under its ``vec_id``: one row per shard, which may be saved like any table.
 
-    Rows take no part if their id is null, or their vector is null, empty or zero or has a null or non-finite
-    component. Of rows that share an id, the least vector counts. Shorter vectors are filled up with zeros.
+    Rows take no part if their id is null, or their vector is null, empty or zero or has a null or non-finite component.
+    Of rows that share an id, the least vector counts. Shorter vectors are filled up with zeros. Other columns are
+    ignored, whatever their names, and no rows give an empty index.
     """
     if leaf_size < 2:
         raise ValueError("a leaf holds at least two points")

@@ -107,7 +107,10 @@ def fit_ranker(docs: DataFrame, preferences: DataFrame, max_pairs: int = MAX_PAI
 
 
 def with_strength(docs: DataFrame, ranker: Ranker) -> DataFrame:
-    """Add the ``strength`` of each row's whole ``text``. Null counts as empty, and equal texts are equally strong."""
+    """Add the ``strength`` of each row's whole ``text``. Null counts as empty, and equal texts are equally strong.
+
+    Other columns pass through, unless a result has their name.
+    """
 
     @F.arrow_udf("double")
     def strength(texts: pa.Array) -> pa.Array:
@@ -124,8 +127,9 @@ def with_verdict(
     """Reject the weakest ``rejected_share`` of all rows: add ``accepted``, and a ``score`` between 0 and 1.
 
     The share defaults to the share of bad rows that the ranker expects in this corpus. The score grows with the
-    ``strength`` and reaches ``passing_score`` at the threshold. Ties share their verdict, so the threshold is put
-    where the rejected share comes closest. A null strength gives nulls, and no rows give no rows.
+    ``strength`` and reaches ``passing_score`` at the threshold. Ties share their verdict, so the threshold is put where
+    the rejected share comes closest. A null strength gives nulls, and no rows give no rows. Other columns pass through,
+    unless a result has their name.
     """
     if not 0 < passing_score < 1 or not 0 <= (rejected_share or 0) <= 1:
         raise ValueError("the passing score and the rejected share lie between 0 and 1")

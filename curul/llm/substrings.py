@@ -46,7 +46,8 @@ def remove_repeated_passages(
     cut together with the white space after it; all else stays as it was.
 
     Each row is a document and gives one row, so no id is needed, and repeated rows are copies that lose their words.
-    Null, empty and short texts stay unchanged. A text of any length is handled whole, and no rows give no rows.
+    Null, empty and short texts stay unchanged. A text of any length is handled whole, and no rows give no rows. Other
+    columns pass through, unless a result has their name.
     """
     if min(window, first_length) < 1:
         raise ValueError("windows hold at least one word")

@@ -18,7 +18,7 @@ from curul.operators.joins import per_key
 
 HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 # Runs of hexadecimal digits and hyphens that are long enough to be a hash or UUID, then any other number.
-ID_SHAPE = r"(?<![0-9A-Za-z])[0-9A-Fa-f][0-9A-Fa-f-]{15,}+(?![0-9A-Za-z])"
+ID_SHAPE = r"(?<![0-9A-Za-z])[0-9A-Fa-f][0-9A-Fa-f-]{15,127}+(?![0-9A-Za-z])"
 NUMBER_SHAPE = r"[0-9]+"
 
 
@@ -100,7 +100,8 @@ def judge_urls(
 
     Each row gives one row, and no rows give none. A URL that is null or has no ``://`` has an empty host and path.
     Repeated rows and labels count as often as they occur, and URLs of any length are read whole. A template without
-    labels has purity one half, so by default it is allowed; one exactly at the least purity is rejected.
+    labels has purity one half, so by default it is allowed; one exactly at the least purity is rejected. Other columns
+    pass through, unless a result has their name.
     """
     carried, labelled = Carried(pages), Carried(labels)
     located = _located(carried.frame, carried["url"])
