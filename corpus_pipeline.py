@@ -1,7 +1,8 @@
 """From raw documents to training tokens: quality filter, near duplicates, repeated passages, source mix, encoding.
 
 Every stage takes the session, the documents that the last stage kept, and the folder of corpus tables. All but the last
-return the columns that they were given. Run it with ``spark-submit corpus_pipeline.py TABLES OUTPUT``.
+return exactly the columns that they were given, whatever those are called. Each reads texts of any length whole, and
+turns no documents into none. Run it with ``spark-submit corpus_pipeline.py TABLES OUTPUT``.
 """
 
 import argparse
@@ -44,7 +45,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut every passage of 35 words that occurs twice, update ``n_chars``, and drop documents that lose all words.
 
-    Null, empty and short texts pass unchanged.
+    Null, empty and short texts pass unchanged, as do nulls in other columns. Repeated rows are repeats of each other.
     """
     carried = Carried(docs, exposed=["text", "n_chars"])
     cleaned = remove_repeated_passages(carried.frame).where("n_removed = 0 OR n_removed < n_words")
@@ -55,7 +56,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draw the training mix in a single epoch, so that no copy comes back in.
 
-    Texts without words are not drawn, and a null language or source is one of its own.
+    Texts without words are not drawn, a null language or source is one of its own, and repeated rows tie.
     """
     carried = Carried(docs, exposed=["doc_id", "text", "lang", "source"])
     rows = carried.frame.withColumn("domain", domain_of(F.col("source")))
@@ -63,7 +64,10 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its token ids; a null or empty one has none."""
+    """Replace each text by its token ids and their counts, which also replace any columns of their names.
+
+    Every row stays, repeated or not, and a null or empty text has no tokens.
+    """
     return encode_texts(docs, Vocabulary(spark))
 
 
