@@ -1,6 +1,6 @@
 """Addresses for the words of a corpus, so that answers about words can be sent back to their texts in bulk.
 
-A block is about a megabyte of consecutive texts, or one longer text. A word's *place* is its block in the high bits
+A block is a megabyte or two of consecutive rows, or one longer row. A word's *place* is its block in the high bits
 and its number within the block in the low bits.
 """
 
@@ -12,10 +12,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql.types import LongType, StructType
 
-from curul.llm.arrays import offsets_of
 from curul.llm.tables import store
 from curul.llm.words import Words, sliced
 
+BLOCK_BYTES = 2 << 20
 # A text of two gigabytes, the most that Spark allows, has at most 2**30 words.
 WORD_BITS = 30
 # Leaves 20 bits for the partition: a million partitions of eight gigabytes each.
@@ -26,14 +26,18 @@ def store_in_blocks(rows: DataFrame) -> DataFrame:
     """Store rows with a ``text``, adding their ``block``, the ``place`` of their first word and ``n_words``."""
 
     def address(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, batch in enumerate(sliced(batches)):
-            if number == BLOCKS_PER_PARTITION:
-                raise ValueError("a partition holds gigabytes of text; split the input into more partitions")
-            block = TaskContext.get().partitionId() * BLOCKS_PER_PARTITION + number
-            counts = Words(batch["text"]).counts
+        first = TaskContext.get().partitionId() * BLOCKS_PER_PARTITION
+        block, size, words = first, 0, 0
+        for batch in sliced(batches):
+            if size and size + batch.nbytes > BLOCK_BYTES:
+                block, size, words = block + 1, 0, 0
+            if block == first + BLOCKS_PER_PARTITION:
+                raise ValueError("a partition holds over eight gigabytes; split the input into more partitions")
+            offsets = Words(batch["text"]).offsets
+            places = (block << WORD_BITS) + words + offsets[:-1]
+            size, words = size + batch.nbytes, words + offsets[-1]
             batch = batch.append_column("block", pa.array(np.full(len(batch), block)))
-            batch = batch.append_column("place", pa.array((block << WORD_BITS) + offsets_of(counts)[:-1]))
-            yield batch.append_column("n_words", pa.array(counts))
+            yield batch.append_column("place", pa.array(places)).append_column("n_words", pa.array(np.diff(offsets)))
 
     schema = StructType(list(rows.schema)).add("block", LongType()).add("place", LongType()).add("n_words", LongType())
     return store(rows.mapInArrow(address, schema))
