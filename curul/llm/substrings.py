@@ -18,7 +18,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from curul.llm.arrays import combine, gathered, lists_of, mix, offsets_of, pack, scaled, stretches, unpacked
+from curul.llm.arrays import (
+    combine,
+    gathered,
+    lists_of,
+    mix,
+    offsets_of,
+    pack,
+    scaled,
+    sorted_by_low_bits,
+    stretches,
+    unpacked,
+)
 from curul.llm.blocks import WORD_BITS, places_of, store_in_blocks
 from curul.llm.tables import Carried, group_count, store, store_result
 from curul.llm.words import Words, binaries_of, sliced, window_halves
@@ -140,10 +151,10 @@ def _repeats(passages: DataFrame, length: int, bits: int, buckets: int, batch_si
         held = np.empty((2, 0), np.uint64)
         for arrived in gathered(unpacked(batches), batch_size):
             known = arrived[1] == KNOWN
-            held = np.concatenate([held, arrived[:, ~known]], axis=1)
+            held = np.concatenate([held, arrived.compress(~known, axis=1)], axis=1)
             witnesses, repeated = _settle(held[1])
-            places = np.concatenate([held[0, repeated], arrived[0, known]])
-            held = held[:, witnesses]
+            places = np.sort(np.concatenate([held[0][repeated], arrived[0][known]]))
+            held = held.take(witnesses, axis=1)
             yield _packed_by("block", places >> np.uint64(WORD_BITS), places)
 
     dealt = passages.select("place", "text").mapInArrow(deal, "bucket bigint, packed binary")
@@ -152,18 +163,27 @@ def _repeats(passages: DataFrame, length: int, bits: int, buckets: int, batch_si
 
 def _settle(prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The index of one witness of each fingerprint, and the indices of all whose fingerprint occurs twice or more."""
-    order = np.argsort(prints)
-    follows = np.zeros(len(order) + 1, bool)
-    follows[1:-1] = np.diff(prints[order]) == 0
-    return order[~follows[:-1]], order[follows[:-1] | follows[1:]]
-
-
-def _packed_by(name: str, keys: np.ndarray, places: np.ndarray, *others: np.ndarray) -> pa.RecordBatch:
-    order, packed = np.argsort(keys), {}
-    for key, span in stretches(keys[order]):
-        members = order[span][np.argsort(places[order[span]])]
-        packed[key] = pack(places[members], *(column[members] for column in others))
-    return pa.record_batch({name: pa.array(packed.keys(), pa.int64()), "packed": pa.array(packed.values(), pa.binary())})
+
+    def follows_equal(values: np.ndarray) -> np.ndarray:
+        follows = np.zeros(len(values) + 1, bool)
+        follows[1:-1] = values[1:] == values[:-1]
+        return follows
+
+    # Most fingerprints are alone already by their low bits, which sort much faster.
+    low_bits, order = sorted_by_low_bits(prints)
+    follows = follows_equal(low_bits)
+    suspects = order[follows[:-1] | follows[1:]]
+    suspects = suspects[np.argsort(prints[suspects])]
+    follows, is_witness = follows_equal(prints[suspects]), np.ones(len(prints), bool)
+    is_witness[suspects[follows[:-1]]] = False
+    return np.flatnonzero(is_witness), np.sort(suspects[follows[:-1] | follows[1:]])
+
+
+def _packed_by(name: str, keys: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
+    """One row per key, with its entries of the columns in their order."""
+    order = sorted_by_low_bits(keys.view(np.uint64))[1]
+    packed = {key: pack(*(column[order[span]] for column in columns)) for key, span in stretches(keys[order])}
+    return pa.record_batch({name: pa.array(packed, pa.int64()), "packed": pa.array(packed.values(), pa.binary())})
 
 
 def _by_block(rows: DataFrame, repeats: DataFrame):
