@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from curul.sources.raw import SCHEMAS
 
+# By default Spark ignores a file that was last modified a week before the newest, as one moved here may well be.
+ANY_AGE = "36500d"
+
 
 @dataclass(frozen=True)
 class Inbox:
@@ -21,7 +24,7 @@ class Inbox:
 
     def read(self, table: str) -> DataFrame:
         """The table's deliveries as a stream with the declared schema."""
-        reader = self.spark.readStream.schema(SCHEMAS[table]).option("recursiveFileLookup", True)
+        reader = self.spark.readStream.schema(SCHEMAS[table]).options(recursiveFileLookup=True, maxFileAge=ANY_AGE)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         return reader.parquet(f"{self.folder}/{table}.parquet")

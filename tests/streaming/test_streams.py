@@ -1,5 +1,6 @@
 """What a backfill in order does not show: rows out of order, and stops at the worst moment."""
 
+import os
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
@@ -110,6 +111,15 @@ def test_a_rerun_takes_the_files_delivered_since(spark, odd, warehouse, tmp_path
     assert_matches_sql(job(spark, str(tmp_path), warehouse.folder.path, batches=1), sql_definition(job), odd)
 
 
+def test_an_old_file_that_is_moved_into_the_inbox_is_taken(spark, warehouse, tmp_path):
+    for name, modified in (("new", 1_700_000_000), ("old", 1_600_000_000)):
+        file = tmp_path / "acta_congresista.parquet" / f"{name}.parquet"
+        write_raw_table(file, "acta_congresista", [{"tipo": "asistencia"}])
+        os.utime(file, (modified, modified))
+        marks.start_attendance_metrics(Inbox(spark, str(tmp_path)), warehouse).awaitTermination()
+    assert_rows(marks.stored_attendance(warehouse).select("marks"), [(2,)])
+
+
 def test_a_rerun_refuses_an_archive_that_was_rewritten(spark, warehouse, tmp_path):
     source = write_raw_folder(tmp_path, {"acta_congresista": [{"tipo": "asistencia"}]})
     marks.stream_attendance_metrics(spark, source, warehouse.folder.path)
