@@ -7,10 +7,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curul.operators.joins import lookup, per_key, recode
-from curul.sources.scratch import materialize
+from curul.sources.scratch import materialize, materialize_measured
 
 # A task shortens the paths among at most this many edges at a time.
 EDGES_PER_BATCH = 500_000
+# As the edges dwindle, they are gathered into tasks of about this many stored bytes, where more of their paths meet.
+BYTES_PER_TASK = 1 << 20
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, edges_per_batch: int = EDGES_PER_BATCH) -> DataFrame:
@@ -23,10 +25,14 @@ def connected_components(nodes: DataFrame, edges: DataFrame, edges_per_batch: in
     """
     edges = edges.toDF("a", "b").where(F.col("a") != F.col("b"))
     merges: list[DataFrame] = []
-    while not (edges := materialize(_shorten_paths(edges, len(merges), edges_per_batch))).isEmpty():
-        merges.append(materialize(_leaders(edges, len(merges))))
+    while True:
+        edges, size = materialize_measured(_shorten_paths(edges, len(merges), edges_per_batch))
+        if edges.isEmpty():
+            break
+        tasks = 1 + size // BYTES_PER_TASK
+        merges.append(materialize(_leaders(edges, len(merges)).coalesce(tasks)))
         merged = recode(recode(edges, "a", merges[-1]), "b", merges[-1]).where(F.col("a") != F.col("b"))
-        edges = merged.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+        edges = merged.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().coalesce(tasks)
     while len(merges) > 1:
         later = merges.pop()
         merges[-1] = materialize(recode(merges[-1], "leader", later))
