@@ -17,13 +17,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curul.llm.arrays import lists_of, unite
+from curul.llm.arrays import lists_of, stretches, unite
 from curul.llm.tables import Carried, store, store_result, with_position
 from curul.llm.vectors import directions, matrix_of, rescaled, row_products, usable
 from curul.operators.components import connected_components
 from curul.operators.joins import per_key
 
-BLOCK_BYTES = 2 << 20
+# A vector is shuffled once for each block that its own meets, so blocks are as large as a task can hold two of.
+BLOCK_BYTES = 16 << 20
 GRID_DIMENSIONS = 16
 LEAF_SIZE = 256
 # Into how many parts Spark splits an interval of blocks at each level.
@@ -59,7 +60,7 @@ def with_embedding_links(
         distinct = store(rows.where("vector IS NOT NULL").groupBy("vector").agg(*copies))
         count, width = distinct.agg(F.count("*"), F.coalesce(F.max(F.size("vector")), F.lit(1))).first()
         points = _in_grid_order(distinct, width, min(grid_dimensions, width), _radius(min_cosine))
-        block_size = max(1, block_bytes // (width * np.float64().itemsize))
+        block_size = _block_size(count, width, block_bytes, points.sparkSession.sparkContext.defaultParallelism)
         points = points.withColumn("block", F.expr(f"position DIV {block_size}"))
         pairs = close_blocks(points, -(-count // block_size), min(grid_dimensions, width), _radius(min_cosine))
         return _summarise(points, store(_join_blocks(points, pairs, width, min_cosine, leaf_size)))
@@ -100,6 +101,11 @@ def _radius(min_cosine: float) -> float:
     return math.sqrt(2 - 2 * min_cosine + SLACK)
 
 
+def _block_size(count: int, width: int, block_bytes: int, cores: int) -> int:
+    """The vectors per block: as many as fit, unless that would leave fewer pairs of blocks than cores."""
+    return max(1, min(block_bytes // (width * np.float64().itemsize), -(-count // math.ceil(math.sqrt(2 * cores)))))
+
+
 def _principal_axes(vectors: DataFrame, width: int, dimensions: int) -> tuple[np.ndarray, np.ndarray]:
     """The mean of all unit vectors and their leading principal axes, from sums that Spark reduces to one matrix."""
 
@@ -138,20 +144,16 @@ def _in_grid_order(vectors: DataFrame, width: int, dimensions: int, radius: floa
 def _join_blocks(points: DataFrame, pairs: DataFrame, width: int, min_cosine: float, leaf_size: int) -> DataFrame:
     """For each pair of blocks and linked ``position`` in it: its ``links`` there, and the ``root`` of its tree."""
 
-    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for pair in batch.to_struct_array():
-                left, right = pair["left_points"].values, pair["right_points"].values
-                same = pair["left"] == pair["right"]
-                tile = IntervalJoin(left if same else pa.concat_arrays([left, right]), width, min_cosine, leaf_size)
-                tile.join((0, len(left)), (0, len(left)) if same else (len(left), len(left) + len(right)))
-                yield tile.findings()
+    def join(members: pa.Table) -> pa.Table:
+        members = members.sort_by("position")
+        tile = IntervalJoin(members, width, min_cosine, leaf_size)
+        blocks = [(span.start, span.stop) for _, span in stretches(members["block"].to_numpy())]
+        tile.join(blocks[0], blocks[-1])
+        return tile.findings()
 
-    members = F.sort_array(F.collect_list(F.struct("position", "copies", "coordinates", "vector")))
-    blocks = store(points.groupBy("block").agg(members.alias("points")))
-    for side in ("left", "right"):
-        pairs = pairs.join(blocks.toDF(side, f"{side}_points").hint("merge"), side)
-    return pairs.mapInArrow(join, "position bigint, links bigint, root bigint")
+    attendance = pairs.withColumn("block", F.explode(F.array_distinct(F.array("left", "right"))))
+    members = points.select("block", "position", "copies", "coordinates", "vector").join(store(attendance), "block")
+    return members.groupBy("left", "right").applyInArrow(join, "position bigint, links bigint, root bigint")
 
 
 def _summarise(points: DataFrame, findings: DataFrame) -> DataFrame:
@@ -168,14 +170,14 @@ def _summarise(points: DataFrame, findings: DataFrame) -> DataFrame:
 class IntervalJoin:
     """The recursive join of intervals of some points in grid order, within one task."""
 
-    def __init__(self, points: pa.StructArray, width: int, min_cosine: float, leaf_size: int):
-        self._positions, self._copies = points.field("position").to_numpy(), points.field("copies").to_numpy()
-        self._vectors = rescaled(matrix_of(points.field("vector"), width))
+    def __init__(self, points: pa.Table, width: int, min_cosine: float, leaf_size: int):
+        self._positions, self._copies = points["position"].to_numpy(), points["copies"].to_numpy()
+        self._vectors = rescaled(matrix_of(points["vector"], width))
         self._units = units = directions(self._vectors)
         self._min_cosine, self._leaf_size = min_cosine, leaf_size
         self._links, self._root = np.zeros(len(points), np.int64), np.arange(len(points))
         self.comparisons = 0
-        coordinates = matrix_of(points.field("coordinates"))
+        coordinates = matrix_of(points["coordinates"])
 
         @cache
         def extent(start: int, end: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, float]:
@@ -205,11 +207,11 @@ class IntervalJoin:
             for halves in within if left == right else ((first, shorter), (second, shorter)):
                 self.join(*halves)
 
-    def findings(self) -> pa.RecordBatch:
+    def findings(self) -> pa.Table:
         """The points that have links, with their number and the root of the tree that spans them."""
         linked = np.flatnonzero(self._links)
         roots = self._positions[self._root[linked]]
-        return pa.record_batch({"position": self._positions[linked], "links": self._links[linked], "root": roots})
+        return pa.table({"position": self._positions[linked], "links": self._links[linked], "root": roots})
 
     def _link_all(self, left: slice, right: slice) -> None:
         """Count the links of intervals that are provably close, as those of a crowd of near copies are."""

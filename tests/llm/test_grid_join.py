@@ -45,7 +45,7 @@ def test_distant_and_crowded_intervals_are_not_compared():
     angles = np.sort(np.append(np.linspace(0, 3, 1000), np.linspace(1, 1.001, 1000)))
     points = np.column_stack([np.cos(angles), np.sin(angles)])
     rows = [{"position": n, "copies": 1, "coordinates": xy, "vector": xy} for n, xy in enumerate(points.tolist())]
-    tile = IntervalJoin(pa.array(rows), 2, 0.95, 16)
+    tile = IntervalJoin(pa.Table.from_pylist(rows), 2, 0.95, 16)
     tile.join((0, 2000), (0, 2000))
     assert tile.findings()["links"].to_pylist() == (links_of(points).sum(axis=1) - 1).tolist()
     assert tile.comparisons < 2000**2 / 40
