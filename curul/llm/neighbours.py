@@ -1,16 +1,21 @@
 """Nearest neighbours by inner product, from one vantage-point tree per shard.
 
-Vectors are hashed into shards and queries into blocks, both of bounded size. A task searches one tree for one block,
-and Spark keeps each query's best over all shards. Copies of a vector spread over the shards like any other rows.
+Vectors are hashed into shards of bounded size, so copies of a vector spread like any other rows. Tasks search the
+trees, and Spark keeps each query's best over all shards.
+
+Queries that measure less than a limit are broadcast, so the index is searched where it lies and is never shuffled.
+Beyond that limit they are hashed into blocks, and a task gets one block and a few trees. The neighbours are the same.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from curul.llm.arrays import lists_of
 from curul.llm.tables import Carried, store, store_result
@@ -18,7 +23,9 @@ from curul.llm.vantage_trees import Search, build_tree
 from curul.llm.vectors import matrix_of, usable
 
 SHARD_BYTES = 8 << 20
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 16 << 20
+TREES_PER_TILE = 4
+MAX_BROADCAST_BYTES = 64 << 20
 LEAF_SIZE = 128
 # A search admits points for at most so many query components at once, which bounds its working memory.
 COMPONENTS_AT_ONCE = 1 << 16
@@ -53,7 +60,12 @@ def build_index(embeddings: DataFrame, shard_bytes: int = SHARD_BYTES, leaf_size
 
 
 def search_index(
-    index: DataFrame, queries: DataFrame, k: int = 20, factor: float = 1.0, block_bytes: int = BLOCK_BYTES
+    index: DataFrame,
+    queries: DataFrame,
+    k: int = 20,
+    factor: float = 1.0,
+    block_bytes: int = BLOCK_BYTES,
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
     """Each query's ``k`` nearest vectors found: ``query_id``, ``rank`` from 1, ``vec_id`` and the exact ``score``.
 
@@ -66,20 +78,18 @@ def search_index(
     if k < 1 or factor < 1:
         raise ValueError("k and the factor are at least 1")
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for tile in batch.to_struct_array():
-                yield from _search_tile(tile, k, factor)
-
     asked, block_count = _dealt(queries, block_bytes)
-    shard_count = (index.agg(F.max("shard")).first()[0] or 0) + 1
-    blocks = asked.groupBy(F.col("group").alias("block")).agg(F.collect_list(F.struct("id", "vector")).alias("queries"))
-    blocks = blocks.withColumn("shard", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(shard_count - 1))))
-    trees = index.withColumn("block", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(block_count - 1))))
-
     query_id, vec_id = asked.schema["id"].dataType, index.schema["ids"].dataType.elementType
-    schema = f"query_id {query_id.simpleString()}, vec_id {vec_id.simpleString()}, score double"
-    found = trees.join(blocks.hint("merge"), ["shard", "block"]).mapInArrow(search, schema)
+    schema = StructType().add("query_id", query_id).add("vec_id", vec_id).add("score", "double")
+
+    def search_tile(trees: pa.Table, block: pa.Table) -> pa.Table:
+        return pa.Table.from_batches(_search(trees.to_batches(), block, k, factor), to_arrow_schema(schema))
+
+    if block_count * block_bytes <= max_broadcast_bytes:
+        shared = index.sparkSession.sparkContext.broadcast(asked.drop("group").toArrow())
+        found = index.mapInArrow(lambda trees: _search(trees, shared.value, k, factor), schema)
+    else:
+        found = _tiles(index, asked, block_count).applyInArrow(search_tile, schema)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
@@ -101,20 +111,46 @@ def _dealt(embeddings: DataFrame, group_bytes: int) -> tuple[DataFrame, int]:
     return rows.withColumn("group", F.pmod(F.xxhash64("id"), F.lit(groups))), groups
 
 
-def _search_tile(tile: pa.StructScalar, k: int, factor: float) -> Iterator[pa.RecordBatch]:
-    ids, labels, points, shells, asked = (tile[key].values for key in ("ids", "labels", "points", "shells", "queries"))
+def _tiles(index: DataFrame, asked: DataFrame, block_count: int):
+    """Each ``lane`` of a few trees, cogrouped with each ``group`` of queries."""
+
+    def numbers(count: int) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(count - 1)))
+
+    lanes = (index.agg(F.max("shard")).first()[0] or 0) // TREES_PER_TILE + 1
+    # A join hands out the copies of a tree one by one, where exploding it would hold them all in memory at once.
+    trees = index.select("shard", numbers(block_count).alias("group")).join(index.hint("merge"), "shard")
+    trees, asked = trees.withColumn("lane", F.col("shard") % lanes), asked.withColumn("lane", numbers(lanes))
+    return trees.groupBy("lane", "group").cogroup(asked.groupBy("lane", "group"))
+
+
+def _search(trees: Iterable[pa.RecordBatch], asked: pa.Table, k: int, factor: float) -> Iterator[pa.RecordBatch]:
+    """Each query's best in each of the trees."""
+    query_ids, queries = asked["id"].combine_chunks(), matrix_of(asked["vector"])
+    for batch in trees:
+        for tree in batch.to_struct_array():
+            yield from _search_tree(tree, query_ids, queries, k, factor)
+
+
+def _search_tree(
+    tree: pa.StructScalar, query_ids: pa.Array, queries: np.ndarray, k: int, factor: float
+) -> Iterator[pa.RecordBatch]:
+    ids, labels, points, shells = (tree[key].values for key in ("ids", "labels", "points", "shells"))
     points = points.to_numpy().reshape(len(ids), -1)
-    queries = matrix_of(asked.field("vector"), points.shape[1])
-    points = np.pad(points, ((0, 0), (0, queries.shape[1] - points.shape[1])))
-    search = Search(points, labels.to_numpy(), shells.to_numpy().reshape(-1, 2), tile["leaf_size"].as_py())
-    own_labels = pc.index_in(asked.field("id"), ids).fill_null(-1).to_numpy()
-    step = max(1, COMPONENTS_AT_ONCE // queries.shape[1])
+    width = max(points.shape[1], queries.shape[1])
+
+    def widened(matrix: np.ndarray) -> np.ndarray:
+        return np.pad(matrix, ((0, 0), (0, width - matrix.shape[1])))
+
+    search = Search(widened(points), labels.to_numpy(), shells.to_numpy().reshape(-1, 2), tree["leaf_size"].as_py())
+    own_labels = pc.index_in(query_ids, ids).fill_null(-1).to_numpy()
+    step = max(1, COMPONENTS_AT_ONCE // width)
     for start in range(0, len(queries), step):
-        scores, found = search.run(queries[start : start + step], own_labels[start : start + step], k, factor)
+        scores, found = search.run(widened(queries[start : start + step]), own_labels[start : start + step], k, factor)
         rows, places = np.nonzero(found >= 0)
         yield pa.record_batch(
             {
-                "query_id": asked.field("id").take(start + rows),
+                "query_id": query_ids.take(start + rows),
                 "vec_id": ids.take(found[rows, places]),
                 "score": scores[rows, places],
             }

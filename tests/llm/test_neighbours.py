@@ -1,16 +1,19 @@
 import math
 
 import numpy as np
+import pytest
 
 from curul.llm.jobs import nearest_embeddings
-from curul.llm.neighbours import build_index, recall, search_index
+from curul.llm.neighbours import MAX_BROADCAST_BYTES, build_index, recall, search_index
 from curul.llm.vantage_trees import Search, build_tree
-from tests.comparison import assert_rows
+from tests.comparison import assert_rows, executed_plan
 from tests.llm.corpus import sql_rows, with_clashing_columns
 from tests.side_by_side import side_by_side
 
 VECTORS = "vec_id bigint, embedding array<double>"
 
+either_way = pytest.mark.parametrize("limit", [0, MAX_BROADCAST_BYTES], ids=["shuffled", "broadcast"])
+
 
 def test_a_larger_factor_compares_less_and_factor_one_is_exact():
     points = np.random.default_rng(0).normal(size=(4000, 5))
@@ -27,7 +30,8 @@ def test_a_larger_factor_compares_less_and_factor_one_is_exact():
 
 
 @side_by_side
-def test_factor_one_matches_brute_force_across_shards_and_ties(frame):
+@either_way
+def test_factor_one_matches_brute_force_across_shards_and_ties(frame, limit):
     points = np.random.default_rng(1).integers(-3, 4, (600, 3)) + 0.5
     points[::3] = points[0]
     embeddings = frame(VECTORS, enumerate(points.tolist()))
@@ -35,24 +39,34 @@ def test_factor_one_matches_brute_force_across_shards_and_ties(frame):
     for query in range(0, 600, 7):
         ranked = sorted((-float(score), other) for other, score in enumerate(points @ points[query]) if other != query)
         expected += [(query, rank, other, -score) for rank, (score, other) in enumerate(ranked[:6], 1)]
-    index = build_index(embeddings, shard_bytes=4000, leaf_size=4)
-    assert_rows(search_index(index, embeddings.where("vec_id % 7 = 0"), k=6, block_bytes=900), expected)
+    index, queries = build_index(embeddings, shard_bytes=4000, leaf_size=4), embeddings.where("vec_id % 7 = 0")
+    assert_rows(search_index(index, queries, k=6, block_bytes=900, max_broadcast_bytes=limit), expected)
+
+
+@side_by_side
+@pytest.mark.parametrize("limit, shuffled", [(1599, True), (1600, False)])
+def test_the_index_is_shuffled_only_for_queries_beyond_the_limit(frame, limit, shuffled):
+    embeddings = frame(VECTORS, [(n, [1.0, float(n)]) for n in range(100)])
+    found = search_index(build_index(embeddings), embeddings, block_bytes=400, max_broadcast_bytes=limit)
+    assert ("hashpartitioning(lane" in executed_plan(found)) == shuffled
 
 
 @side_by_side
-def test_odd_rows_have_their_defined_results(frame):
+@either_way
+def test_odd_rows_have_their_defined_results(frame, limit):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     rows = [(1, [1.0, 2.0]), (1, [1.0, 2.0]), (2, [3.0]), (2, [4.0]), (3, [1e150, 0.0, 1.0]), (None, [1.0, 1.0])]
     embeddings = with_clashing_columns(frame(VECTORS, [*rows, *enumerate(unusable, 10)]))
     expected = [(1, 1, 3, 1e150), (1, 2, 2, 3.0), (2, 1, 3, 3e150), (2, 2, 1, 3.0), (3, 1, 2, 3e150), (3, 2, 1, 1e150)]
-    assert_rows(search_index(build_index(embeddings), embeddings), expected)
+    assert_rows(search_index(build_index(embeddings), embeddings, max_broadcast_bytes=limit), expected)
 
 
 @side_by_side
-def test_without_vectors_or_queries_there_are_no_rows(frame):
+@either_way
+def test_without_vectors_or_queries_there_are_no_rows(frame, limit):
     none, one = frame(VECTORS, []), frame(VECTORS, [(1, [1.0])])
     for indexed, queries in ((none, one), (one, none), (one, one)):
-        assert_rows(search_index(build_index(indexed), queries), [])
+        assert_rows(search_index(build_index(indexed), queries, max_broadcast_bytes=limit), [])
 
 
 @side_by_side
