@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curul.functions.columns import ColumnLike, as_column
-from curul.sources.scratch import materialize_measured
+from curul.sources.scratch import materialize
 
 Keys = ColumnLike | Sequence[ColumnLike]
 
@@ -93,11 +93,12 @@ def per_distinct(
     """``derive(frame)`` for a ``derive`` that adds columns which depend on one column only.
 
     ``values`` holds that single column with at least the frame's values. A name occurs in hundreds of marks, so its
-    slug is made once and broadcast. If the distinct values measure more than ``max_bytes``, every row is derived
-    where it lies instead, which costs less than shuffling the frame to meet them.
+    slug is made once and broadcast. If the derived values measure more than ``max_bytes`` uncompressed, every row is
+    derived where it lies instead, which costs less than shuffling the frame to meet them.
     """
     (column,) = values.columns
-    derived, size = materialize_measured(derive(values.distinct()).withColumnRenamed(column, "_distinct"))
+    derived = materialize(derive(values.distinct()).withColumnRenamed(column, "_distinct"))
+    size = derived.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
     if size > max_bytes:
         return derive(frame)
     return frame.join(F.broadcast(derived), F.col(column).eqNullSafe(F.col("_distinct")), "left").drop("_distinct")

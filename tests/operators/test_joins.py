@@ -47,6 +47,13 @@ def test_per_distinct_broadcasts_only_what_fits_and_derives_a_value_for_null_too
     assert ("Join" in executed_plan(derived)) == fits
 
 
+def test_per_distinct_does_not_broadcast_values_that_only_fit_when_compressed(frame):
+    rows = frame("name string", [("a" * 100_000,), ("b" * 100_000,)])
+    derived = per_distinct(rows, rows, lambda names: names.withColumn("length", F.length("name")), 100_000)
+    assert "Join" not in executed_plan(derived)
+    assert_rows(derived.select("length"), [(100_000,), (100_000,)])
+
+
 def test_a_hot_key_is_split_when_the_directory_is_too_large_to_broadcast(spark, configure):
     configure(
         {
