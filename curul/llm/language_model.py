@@ -3,9 +3,9 @@
 Tokens are the words of a text with A to Z lower-cased, and one end token. Their counts are exact. Longer n-grams are
 counted exactly too, in hash shards of bounded size, and each shard then keeps only a filter of their quantised counts.
 
-Two things are broadcast, each within a bound. The counts of the most frequent tokens always are, and the other tokens
-are joined. The filter is if it measures less than a limit; beyond it the probes travel to the shards instead, and the
-scores stay the same.
+Two things are broadcast, each within a bound. The counts of the most frequent tokens always are, and those of the other
+tokens are joined to the texts before they are scored. The filter is if it measures less than a limit; beyond it the
+probes travel to the shards instead. Neither bound changes a score.
 """
 
 from collections.abc import Callable, Iterator
@@ -14,15 +14,16 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from curul.llm.arrays import GOLDEN, combine, gathered, lists_of, offsets_of, pack, scaled, stretches, unpack, unpacked
+from curul.llm.arrays import GOLDEN, combine, gathered, offsets_of, pack, scaled, stretches, unpack, unpacked
 from curul.llm.blocks import store_in_blocks
 from curul.llm.bloom import Coding, build_shard, probe_levels
-from curul.llm.tables import Carried, store
+from curul.llm.tables import Carried, store, store_result
 from curul.llm.words import Texts, Words, sliced
 
 NGRAMS_PER_SHARD = 1 << 20
@@ -36,7 +37,7 @@ FREQUENT_TOKEN_BYTES = 48
 END = b" "
 START_HASH, END_HASH = GOLDEN, ~GOLDEN
 
-SUMS = "n_tokens bigint, n_known bigint, log_counts double, score double, rare array<binary>"
+SUMS = "n_tokens bigint, n_known bigint, base_score double, score double"
 
 Probe = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
@@ -104,7 +105,7 @@ def train_language_model(
     shard_count = max(MIN_SHARDS, scorer.tokens * order // ngrams_per_shard)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ngrams = (keys for batch in sliced(batches) for keys in Tokens(batch["text"]).all_ngrams(order))
+        ngrams = (keys for batch in sliced(batches) for keys in Tokens(batch["text"]).ngrams(order))
         for keys in gathered(ngrams, 2 * ngrams_per_shard):
             yield _by_shard(shard_count, *np.unique(keys, return_counts=True))
 
@@ -142,25 +143,18 @@ def score_texts(
     top = short.orderBy(F.desc("count"), "token").limit(frequent_tokens).toArrow()
     frequent = spark.sparkContext.broadcast(dict(zip(top["token"].to_pylist(), top["count"].to_pylist())))
 
-    def scored(batch: pa.RecordBatch | pa.Table, probe: Probe) -> dict:
-        return {name: batch[name] for name in passengers} | _sums(Tokens(batch["text"]), frequent.value, probe, scorer)
+    def scored(block: pa.Table, tokens: Tokens, rare: pa.Table | None, probe: Probe) -> pa.Table:
+        counts = tokens.spread(_word_counts(tokens.words, frequent.value, rare), scorer.texts)
+        return pa.table({name: block[name] for name in passengers} | _sums(tokens, counts, probe, scorer))
 
-    size = model.shards.agg(F.sum(F.length("bits"))).first()[0] or 0
-    through = _score_by_broadcast if size <= max_broadcast_bytes else _score_by_routing
-    sums = store(through(rows, model, scored, schema).withColumn("row", F.monotonically_increasing_id()))
+    def sums() -> DataFrame:
+        small_filter = (model.shards.agg(F.sum(F.length("bits"))).first()[0] or 0) <= max_broadcast_bytes
+        if small_filter and len(top) == scorer.distinct_tokens:
+            return _score_in_place(rows, model, scored, schema)
+        blocks, through = store_in_blocks(rows), _score_by_broadcast if small_filter else _score_by_routing
+        return through(blocks, _rare_counts(blocks, model.vocabulary, frequent), model, scored, schema)
 
-    pseudocount = scorer.smoothing.pseudocount
-    rare = sums.select("row", F.explode("rare").alias("token")).join(model.vocabulary, "token")
-    gain = F.log10(1 + F.col("count") / pseudocount).cast("decimal(28, 14)")
-    found = rare.groupBy("row").agg(F.count("*").alias("n_found"), F.sum(gain).cast("double").alias("gain"))
-    log_counts = F.col("log_counts") + F.coalesce("gain", F.lit(0.0))
-    complete = sums.join(found, "row", "left").withColumns(
-        {
-            "n_known": F.col("n_known") + F.coalesce("n_found", F.lit(0)),
-            "base_score": log_counts - F.col("n_tokens") * F.log10(F.lit(scorer.smoothed_tokens)),
-        }
-    )
-    return carried.restore(complete, ["n_tokens", "n_known", "base_score", "score"], without=["text"])
+    return carried.restore(store_result(spark, sums), ["n_tokens", "n_known", "base_score", "score"], without=["text"])
 
 
 class Tokens:
@@ -181,13 +175,12 @@ class Tokens:
         shifted[self.offsets[:-1]] = of_start
         return shifted
 
-    def all_ngrams(self, order: int) -> Iterator[np.ndarray]:
-        """For each length up to ``order``, the hash of the n-gram that ends in each token, padded with start marks."""
+    def ngrams(self, order: int) -> Iterator[np.ndarray]:
+        """For lengths 2 to ``order``, the hash of the n-gram that ends in each token, padded with start marks."""
         ngrams, padding = self.hashes, np.array([START_HASH])
         for _ in range(order - 1):
-            yield ngrams
             ngrams, padding = combine(self.preceding(ngrams, padding[0]), self.hashes), combine(padding, START_HASH)
-        yield ngrams
+            yield ngrams
 
     def per_text(self, values: np.ndarray) -> np.ndarray:
         """The sum of the values of each text's tokens."""
@@ -208,34 +201,48 @@ def _by_shard(shard_count: int, keys: np.ndarray, *others: np.ndarray) -> pa.Rec
     return pa.record_batch({"shard": pa.array(spans, pa.int64()), "packed": pa.array(packed, pa.binary())})
 
 
-def _sums(tokens: Tokens, frequent: dict[bytes, int], probe: Probe, scorer: Scorer) -> dict:
-    """Each text's score, and what the frequent tokens tell of its base score. The ``rare`` ones count as unknown."""
-    words, coding, pseudocount = tokens.words, scorer.coding, scorer.smoothing.pseudocount
-    listed = np.fromiter(map(frequent.get, words.vocabulary, repeat(0)), np.int64, len(words.vocabulary))[words.codes]
-    exact = tokens.spread(listed, scorer.texts)
+def _rare_counts(blocks: DataFrame, vocabulary: DataFrame, frequent: Broadcast) -> DataFrame:
+    """For each ``block``, the ``count`` of every known ``token`` in it that is not among the frequent ones."""
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        listed = frequent.value
+        for batch in batches:
+            for block, span in stretches(batch["block"].to_numpy()):
+                rare = [word for word in Words(batch["text"][span], fold_case=True).vocabulary if word not in listed]
+                yield pa.record_batch({"block": np.full(len(rare), block), "token": pa.array(rare, pa.binary())})
+
+    return store(blocks.select("block", "text").mapInArrow(ask, "block bigint, token binary").join(vocabulary, "token"))
+
+
+def _word_counts(words: Words, frequent: dict[bytes, int], rare: pa.Table | None) -> np.ndarray:
+    """How often each word was seen in training. Without ``rare`` ones, the frequent tokens are all there are."""
+    counts = np.fromiter(map(frequent.get, words.vocabulary, repeat(0)), np.int64, len(words.vocabulary))
+    if rare is not None:
+        others = np.flatnonzero(counts == 0)
+        entry = pc.index_in(pa.array(words.vocabulary[others], rare["token"].type), rare["token"].combine_chunks())
+        counts[others] = rare["count"].take(entry).fill_null(0).to_numpy()
+    return counts[words.codes]
+
+
+def _sums(tokens: Tokens, exact: np.ndarray, probe: Probe, scorer: Scorer) -> dict:
+    """Each text's results, from the ``exact`` count of each of its tokens."""
+    coding, weights = scorer.coding, scorer.smoothing.weights
+    base = (exact + scorer.smoothing.pseudocount) / scorer.smoothed_tokens
 
     # An n-gram is at most as frequent as its two parts, which saves most probes and most false positives.
-    ngrams = tokens.all_ngrams(len(scorer.smoothing.weights) + 1)
-    start_level, top_level = coding.level_of(np.array([scorer.texts, scorer.tokens]))
-    levels = coding.level_of(exact) + _probe_distinct(probe, next(ngrams), np.where(exact > 0, 0, top_level))
-    counts = np.where(exact > 0, exact, coding.count_of(levels))
-    probabilities = (counts + pseudocount) / scorer.smoothed_tokens
-    for weight, keys in zip(scorer.smoothing.weights, ngrams):
+    start_level = coding.level_of(np.array(scorer.texts))
+    counts, levels, probabilities = exact, coding.level_of(exact), base.copy()
+    for weight, keys in zip(weights, tokens.ngrams(len(weights) + 1)):
         contexts, context_levels = tokens.preceding(counts, scorer.texts), tokens.preceding(levels, start_level)
         levels = _probe_distinct(probe, keys, np.minimum(levels, context_levels))
         counts = np.minimum(coding.count_of(levels), np.minimum(counts, contexts))
         probabilities += weight * (context_levels > 0) * (counts / np.maximum(contexts, 1) - probabilities)
 
-    rare = np.flatnonzero(listed == 0)
     return {
-        "n_tokens": words.counts + 1,
+        "n_tokens": tokens.words.counts + 1,
         "n_known": tokens.per_text((exact > 0).astype(np.int64)),
-        "log_counts": tokens.per_text(np.log10(exact + pseudocount)),
+        "base_score": tokens.per_text(np.log10(base)),
         "score": tokens.per_text(np.log10(probabilities)),
-        "rare": lists_of(
-            pa.array(words.vocabulary[words.codes[rare]], pa.binary()),
-            np.bincount(words.owners[rare], minlength=len(words.counts)),
-        ),
     }
 
 
@@ -249,34 +256,55 @@ def _probe_distinct(probe: Probe, keys: np.ndarray, ceilings: np.ndarray) -> np.
     return levels
 
 
-def _broadcast_filter(model: LanguageModel) -> Broadcast:
-    """All shards end to end with their offsets. A shard that got no n-gram is one unset byte."""
-    shards = [bytes(1)] * model.shard_count
+def _broadcast_filter(model: LanguageModel) -> Probe:
+    """Broadcast all shards end to end with their offsets. A shard that got no n-gram is one unset byte."""
+    shards, coding = [bytes(1)] * model.shard_count, model.scorer.coding
     for shard, bits in model.shards.toLocalIterator(prefetchPartitions=True):
         shards[shard] = bits
     offsets = offsets_of(np.array([len(bits) for bits in shards]))
-    return model.shards.sparkSession.sparkContext.broadcast((b"".join(shards), offsets))
-
-
-def _score_by_broadcast(rows: DataFrame, model: LanguageModel, scored: Callable, schema: StructType) -> DataFrame:
-    shared, coding = _broadcast_filter(model), model.scorer.coding
+    shared = model.shards.sparkSession.sparkContext.broadcast((b"".join(shards), offsets))
 
     def probe(keys: np.ndarray, ceilings: np.ndarray) -> np.ndarray:
         bits, offsets = shared.value
         return probe_levels(np.frombuffer(bits, np.uint8), offsets, keys, ceilings, coding)
 
-    return rows.mapInArrow(lambda batches: (pa.record_batch(scored(batch, probe)) for batch in sliced(batches)), schema)
+    return probe
+
+
+def _score_in_place(rows: DataFrame, model: LanguageModel, scored: Callable, schema: StructType) -> DataFrame:
+    """Score without a shuffle, where both the filter and the whole vocabulary are broadcast."""
+    probe = _broadcast_filter(model)
 
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sliced(batches):
+            yield from scored(pa.Table.from_batches([batch]), Tokens(batch["text"]), None, probe).to_batches()
 
-def _score_by_routing(rows: DataFrame, model: LanguageModel, scored: Callable, schema: StructType) -> DataFrame:
+    return rows.mapInArrow(score, schema)
+
+
+def _score_by_broadcast(
+    blocks: DataFrame, rare: DataFrame, model: LanguageModel, scored: Callable, schema: StructType
+) -> DataFrame:
+    """Score each block with the counts of its rare tokens and the broadcast filter."""
+    probe = _broadcast_filter(model)
+
+    def score(block: pa.Table, counts: pa.Table) -> pa.Table:
+        return scored(block, Tokens(block["text"]), counts, probe)
+
+    return blocks.groupBy("block").cogroup(rare.groupBy("block")).applyInArrow(score, schema)
+
+
+def _score_by_routing(
+    blocks: DataFrame, rare: DataFrame, model: LanguageModel, scored: Callable, schema: StructType
+) -> DataFrame:
     """Send each block's distinct n-grams to their shards, and score the block once the levels are back."""
-    scorer, shard_count, blocks = model.scorer, model.shard_count, store_in_blocks(rows)
+    scorer, shard_count = model.scorer, model.shard_count
     order, top_level = len(scorer.smoothing.weights) + 1, scorer.coding.level_of(np.array(scorer.tokens))
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block, span in stretches(batch["block"].to_numpy()):
-                keys = np.unique(np.concatenate([*Tokens(batch["text"][span]).all_ngrams(order)]))
+                keys = np.unique(np.concatenate([*Tokens(batch["text"][span]).ngrams(order)]))
                 questions = _by_shard(shard_count, keys)
                 yield questions.append_column("block", pa.array(np.full(len(questions), block)))
 
@@ -290,14 +318,15 @@ def _score_by_routing(rows: DataFrame, model: LanguageModel, scored: Callable, s
         return pa.table({"block": questions["block"], "packed": pa.array(packed, pa.binary())})
 
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
-        stored = np.concatenate([np.zeros((2, 1), np.uint64), *unpacked([answers])], axis=1)
+        found = unpacked([answers.select(["packed"]).drop_null()])
+        stored = np.concatenate([np.zeros((2, 1), np.uint64), *found], axis=1)
         known, levels = stored[:, np.argsort(stored[0], kind="stable")]
 
         def probe(keys: np.ndarray, ceilings: np.ndarray) -> np.ndarray:
             entry = np.searchsorted(known, keys, "right") - 1
             return np.where(known[entry] == keys, np.minimum(levels[entry].view(np.int64), ceilings), 0)
 
-        return pa.table(scored(block, probe))
+        return scored(block, Tokens(block["text"]), answers, probe)
 
     # Each shard is copied into enough lanes that no task gets more questions than the shard had n-grams.
     lanes = 1 + (blocks.agg(F.sum(F.col("n_words") + 1)).first()[0] or 0) * order // (shard_count * NGRAMS_PER_SHARD)
@@ -305,4 +334,5 @@ def _score_by_routing(rows: DataFrame, model: LanguageModel, scored: Callable, s
     questions = questions.withColumn("lane", F.pmod(F.hash("block"), F.lit(lanes))).groupBy("shard", "lane")
     copies = model.shards.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1)))).groupBy("shard", "lane")
     answers = store(questions.cogroup(copies).applyInArrow(answer, "block bigint, packed binary"))
+    answers = answers.unionByName(rare, allowMissingColumns=True)
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, schema)

@@ -8,7 +8,7 @@ import pytest
 from curul.llm.arrays import mix
 from curul.llm.bloom import Coding, build_shard, probe_levels
 from curul.llm.jobs import language_model_scores
-from curul.llm.language_model import Smoothing, score_texts, train_language_model
+from curul.llm.language_model import FREQUENT_TOKENS, MAX_BROADCAST_BYTES, Smoothing, score_texts, train_language_model
 from curul.llm.tables import store
 from tests.comparison import assert_rows, rows_of
 from tests.llm.corpus import carried_records, prose, records_of, sql_rows, with_clashing_columns, words_of
@@ -74,7 +74,19 @@ def test_what_is_too_large_to_broadcast_gives_the_same_results(frame):
     model = train_language_model(docs.where("doc_id < 150"))
     joined = store(score_texts(docs, model, frequent_tokens=3))
     assert_rows(score_texts(docs, model, max_broadcast_bytes=0, frequent_tokens=3), rows_of(joined))
-    assert_rows(score_texts(docs, model).drop("score"), rows_of(joined.drop("score")))
+    assert_rows(score_texts(docs, model), rows_of(joined))
+
+
+@side_by_side
+@pytest.mark.parametrize("limit", [0, MAX_BROADCAST_BYTES], ids=["routed", "broadcast"])
+@pytest.mark.parametrize("frequent_tokens", [0, 3, FREQUENT_TOKENS])
+def test_rare_and_long_tokens_score_by_their_exact_counts(frame, frequent_tokens, limit):
+    long, coding = "x" * 99, Coding(min_count=2, probes=30)
+    training = [*chatter(150), "w0 once w1", *[f"w0 {long} w1"] * 4]
+    texts = [*chatter(20), "once", f"w0 {long} w1 once", "never seen", ""]
+    model = train_language_model(frame(DOCS, enumerate(training)), coding=coding)
+    found = score_texts(frame(DOCS, enumerate(texts)).repartition(3), model, limit, frequent_tokens)
+    assert_rows(found.select("doc_id", "score"), enumerate(interpolated_scores(training, texts, coding)))
 
 
 @side_by_side
