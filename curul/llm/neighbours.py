@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from curul.llm.arrays import lists_of
 from curul.llm.tables import Carried, store, store_result
-from curul.llm.vantage_trees import Search, build_tree
+from curul.llm.vantage_trees import Search, build_tree, equally_long
 from curul.llm.vectors import matrix_of, usable
 
 SHARD_BYTES = 8 << 20
@@ -71,6 +71,7 @@ def search_index(
 
     With ``factor`` 1 the search is exact. A larger one skips subtrees that cannot hold a point that many times nearer
     than the current k-th, so it is faster, and the k-th found is at most that many times farther than the true one.
+    That bounds the scores only among vectors of one length, so a shard whose lengths differ is always searched exactly.
 
     Queries have the columns of indexed rows and take part by the same rules. None finds its own id, ties go to the
     smaller id, and with fewer than ``k`` candidates all are returned. Without vectors or queries there are no rows.
@@ -138,6 +139,7 @@ def _search_tree(
     ids, labels, points, shells = (tree[key].values for key in ("ids", "labels", "points", "shells"))
     points = points.to_numpy().reshape(len(ids), -1)
     width = max(points.shape[1], queries.shape[1])
+    factor = factor if equally_long(points) else 1.0
 
     def widened(matrix: np.ndarray) -> np.ndarray:
         return np.pad(matrix, ((0, 0), (0, width - matrix.shape[1])))

@@ -13,6 +13,8 @@ from curul.llm.vectors import directions, row_products
 
 # Distances on the unit sphere may be off by this much from rounding, so no comparison of them decides within it.
 SLACK = 1e-6
+# Lengths within this ratio count as equal, as those of normalised vectors do even when stored in half precision.
+EQUAL_LENGTH_RATIO = 1.01
 
 
 def lifted(points: np.ndarray) -> np.ndarray:
@@ -22,6 +24,16 @@ def lifted(points: np.ndarray) -> np.ndarray:
     return np.column_stack([points, np.sqrt(squares.max() - squares)]) / np.sqrt(squares.max())
 
 
+def equally_long(points: np.ndarray) -> bool:
+    """Whether the points have one length, so that lifting keeps the ratios of their distances to a query.
+
+    Otherwise it bunches the shorter ones at the pole, all about equally far from every query. None is then a factor
+    nearer than another, and a search with a factor above 1 would skip the true neighbours with the rest.
+    """
+    lengths = np.linalg.norm(points / np.abs(points).max(), axis=1)
+    return bool(lengths.max() <= lengths.min() * EQUAL_LENGTH_RATIO)
+
+
 def distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The distance of each point of ``left`` to each of ``right``, or to that one point, all on the unit sphere."""
     return np.sqrt(np.maximum(2 - 2 * (left @ right.T), 0))

@@ -1,11 +1,14 @@
 import math
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from curul.llm.jobs import nearest_embeddings
 from curul.llm.neighbours import MAX_BROADCAST_BYTES, build_index, recall, search_index
 from curul.llm.vantage_trees import Search, build_tree
+from curul.llm.vectors import directions
 from tests.comparison import assert_rows, executed_plan
 from tests.llm.corpus import sql_rows, with_clashing_columns
 from tests.side_by_side import side_by_side
@@ -75,3 +78,15 @@ def test_the_production_factor_finds_nearly_all_neighbours_of_the_sample(spark,
     exact = frame(columns, sql_rows("nearest_embeddings_exact", sample))
     assert recall(nearest_embeddings(spark, sample), exact) >= 0.99
     assert recall(exact.where("rank <= 5"), exact) == 0.25
+
+
+@side_by_side
+@pytest.mark.parametrize("length", [6, 10, 1000])
+def test_one_long_vector_costs_the_production_factor_no_neighbours(spark, frame, tmp_path, length):
+    points = directions(np.random.default_rng(2).normal(size=(1500, 64)))
+    points[1] *= length
+    pq.write_table(pa.table({"vec_id": range(1500), "embedding": points.tolist()}), tmp_path / "embeddings.parquet")
+    products = points @ points.T
+    np.fill_diagonal(products, -np.inf)
+    pairs = [(query, int(other)) for query in range(0, 1500, 20) for other in np.argsort(-products[query])[:20]]
+    assert recall(nearest_embeddings(spark, str(tmp_path)), frame("query_id bigint, vec_id bigint", pairs)) == 1
