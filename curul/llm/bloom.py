@@ -12,6 +12,9 @@ import numpy as np
 
 from curul.llm.arrays import combine, mix, scaled
 
+# So many keys are probed at once, which keeps the arrays of every step in the processor's cache.
+KEYS_AT_ONCE = 1 << 14
+
 
 @dataclass(frozen=True)
 class Coding:
@@ -63,16 +66,21 @@ def probe_levels(
     """
     shards = scaled(keys, len(offsets) - 1)
     origins, sizes = offsets[shards] * 8, (np.diff(offsets) * 8).view(np.uint64)[shards]
-    levels, active, level = np.zeros(len(keys), np.int64), np.flatnonzero(ceilings > 0), 0
-    while len(active):
-        level += 1
-        spots, strides = _event(keys[active], level)
-        origin, size, present = origins[active], sizes[active], np.ones(len(active), np.uint8)
+
+    def reaching(level: int, part: np.ndarray) -> np.ndarray:
+        spots, strides = _event(keys[part], level)
+        origin, size, present = origins[part], sizes[part], np.ones(len(part), np.uint8)
         for _ in range(coding.probes):
             position = origin + scaled(spots, size)
-            present &= bits[position >> 3] >> (position & 7).astype(np.uint8)
+            present &= bits.take(position >> 3) >> (position.astype(np.uint8) & 7)
             spots += strides
-        active = active[present.view(bool)]
+        return part[present.view(bool)]
+
+    levels, active, level = np.zeros(len(keys), np.int64), np.flatnonzero(ceilings > 0), 0
+    while len(active):
+        level += 1
+        parts = np.split(active, range(KEYS_AT_ONCE, len(active), KEYS_AT_ONCE))
+        active = np.concatenate([reaching(level, part) for part in parts])
         levels[active] = level
         active = active[ceilings[active] > level]
     return levels

@@ -10,6 +10,7 @@ probes travel to the shards instead. Neither bound changes a score.
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial, reduce
 from itertools import repeat
 
 import numpy as np
@@ -32,6 +33,8 @@ MAX_BROADCAST_BYTES = 128 << 20
 # So many of the most frequent tokens are broadcast, if they are no longer than this: at most 16 MB.
 FREQUENT_TOKENS = 1 << 18
 FREQUENT_TOKEN_BYTES = 48
+# Routed n-grams take several times the bytes of their texts, so the blocks take turns and each turn frees its shuffle.
+ROUTING_TURNS = 4
 
 # No word holds a space, so this names the end token among them.
 END = b" "
@@ -39,7 +42,8 @@ START_HASH, END_HASH = GOLDEN, ~GOLDEN
 
 SUMS = "n_tokens bigint, n_known bigint, base_score double, score double"
 
-Probe = Callable[[np.ndarray, np.ndarray], np.ndarray]
+# From a length, each token's n-gram of that length and a ceiling for each, to their levels.
+Probe = Callable[[int, np.ndarray, np.ndarray], np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -87,14 +91,14 @@ class LanguageModel:
 def train_language_model(
     docs: DataFrame,
     smoothing: Smoothing = Smoothing(),
-    coding: Coding = Coding(),
+    coding: Coding = Coding(min_count=1),
     ngrams_per_shard: int = NGRAMS_PER_SHARD,
 ) -> LanguageModel:
     """Count the tokens and n-grams of every whole ``text``.
 
-    N-grams below ``coding.min_count`` are left to the shorter orders. By default those are the ones seen once, which
-    would otherwise let each training text vouch for itself. A null or empty text is just its end token, repeated rows
-    count as often as they occur, and no rows give a model that knows no token.
+    By default every n-gram is kept, so a training text scores better than a like one that was held out. A higher
+    ``coding.min_count`` leaves those below it to the shorter orders. A null or empty text is just its end token,
+    repeated rows count as often as they occur, and no rows give a model that knows no token.
     """
     carried, order = Carried(docs), len(smoothing.weights) + 1
     texts = carried.frame.select(carried["text"].alias("text"))
@@ -182,6 +186,11 @@ class Tokens:
             ngrams, padding = combine(self.preceding(ngrams, padding[0]), self.hashes), combine(padding, START_HASH)
             yield ngrams
 
+    def distinct_ngrams(self, order: int) -> np.ndarray:
+        """The hashes of :meth:`ngrams`, each once and ascending, so the same in whatever order the texts come."""
+        keys = np.sort(np.concatenate([*self.ngrams(order)]))
+        return keys[np.append(True, keys[1:] != keys[:-1])]
+
     def per_text(self, values: np.ndarray) -> np.ndarray:
         """The sum of the values of each text's tokens."""
         return np.add.reduceat(values, self.offsets[:-1])
@@ -232,9 +241,9 @@ def _sums(tokens: Tokens, exact: np.ndarray, probe: Probe, scorer: Scorer) -> di
     # An n-gram is at most as frequent as its two parts, which saves most probes and most false positives.
     start_level = coding.level_of(np.array(scorer.texts))
     counts, levels, probabilities = exact, coding.level_of(exact), base.copy()
-    for weight, keys in zip(weights, tokens.ngrams(len(weights) + 1)):
+    for length, (weight, keys) in enumerate(zip(weights, tokens.ngrams(len(weights) + 1)), 2):
         contexts, context_levels = tokens.preceding(counts, scorer.texts), tokens.preceding(levels, start_level)
-        levels = _probe_distinct(probe, keys, np.minimum(levels, context_levels))
+        levels = probe(length, keys, np.minimum(levels, context_levels))
         counts = np.minimum(coding.count_of(levels), np.minimum(counts, contexts))
         probabilities += weight * (context_levels > 0) * (counts / np.maximum(contexts, 1) - probabilities)
 
@@ -246,13 +255,15 @@ def _sums(tokens: Tokens, exact: np.ndarray, probe: Probe, scorer: Scorer) -> di
     }
 
 
-def _probe_distinct(probe: Probe, keys: np.ndarray, ceilings: np.ndarray) -> np.ndarray:
+def _probe_distinct(
+    bits: bytes, offsets: np.ndarray, keys: np.ndarray, ceilings: np.ndarray, coding: Coding
+) -> np.ndarray:
     """Probe each key once; the frequent ones would otherwise be probed through all their levels at every use."""
     levels, asked = np.zeros(len(keys), np.int64), np.flatnonzero(ceilings)
     distinct, entry = np.unique(keys[asked], return_inverse=True)
     highest = np.empty(len(distinct), np.int64)
     highest[entry] = ceilings[asked]
-    levels[asked] = probe(distinct, highest)[entry]
+    levels[asked] = probe_levels(np.frombuffer(bits, np.uint8), offsets, distinct, highest, coding)[entry]
     return levels
 
 
@@ -263,12 +274,7 @@ def _broadcast_filter(model: LanguageModel) -> Probe:
         shards[shard] = bits
     offsets = offsets_of(np.array([len(bits) for bits in shards]))
     shared = model.shards.sparkSession.sparkContext.broadcast((b"".join(shards), offsets))
-
-    def probe(keys: np.ndarray, ceilings: np.ndarray) -> np.ndarray:
-        bits, offsets = shared.value
-        return probe_levels(np.frombuffer(bits, np.uint8), offsets, keys, ceilings, coding)
-
-    return probe
+    return lambda length, keys, ceilings: _probe_distinct(*shared.value, keys, ceilings, coding)
 
 
 def _score_in_place(rows: DataFrame, model: LanguageModel, scored: Callable, schema: StructType) -> DataFrame:
@@ -297,42 +303,50 @@ def _score_by_broadcast(
 def _score_by_routing(
     blocks: DataFrame, rare: DataFrame, model: LanguageModel, scored: Callable, schema: StructType
 ) -> DataFrame:
-    """Send each block's distinct n-grams to their shards, and score the block once the levels are back."""
+    """Send each block's distinct n-grams to their shards, and score the block once the levels are back.
+
+    The levels return in the order in which they were asked for and without their keys, which the block makes again.
+    """
     scorer, shard_count = model.scorer, model.shard_count
-    order, top_level = len(scorer.smoothing.weights) + 1, scorer.coding.level_of(np.array(scorer.tokens))
+    order, top_level = len(scorer.smoothing.weights) + 1, int(scorer.coding.level_of(np.array(scorer.tokens)))
+    level_type = np.min_scalar_type(top_level)
 
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block, span in stretches(batch["block"].to_numpy()):
-                keys = np.unique(np.concatenate([*Tokens(batch["text"][span]).ngrams(order)]))
-                questions = _by_shard(shard_count, keys)
-                yield questions.append_column("block", pa.array(np.full(len(questions), block)))
+    def ask(block: pa.Table) -> pa.Table:
+        questions = pa.Table.from_batches([_by_shard(shard_count, Tokens(block["text"]).distinct_ngrams(order))])
+        return questions.append_column("block", pa.repeat(block["block"][0], len(questions)))
 
     def answer(questions: pa.Table, shard: pa.Table) -> pa.Table:
-        bits = np.frombuffer(b"".join(shard["bits"].to_pylist()) or bytes(1), np.uint8)
+        bits = b"".join(shard["bits"].to_pylist()) or bytes(1)
         asked = [unpack(packed)[0] for packed in questions["packed"].to_pylist()]
         keys = np.concatenate([np.empty(0, np.uint64), *asked])
-        levels = probe_levels(bits, np.array([0, len(bits)]), keys, np.full(len(keys), top_level), scorer.coding)
-        answers = np.split(levels.view(np.uint64), np.cumsum([len(part) for part in asked], dtype=np.int64))
-        packed = [pack(part[found > 0], found[found > 0]) for part, found in zip(asked, answers)]
-        return pa.table({"block": questions["block"], "packed": pa.array(packed, pa.binary())})
+        levels = _probe_distinct(bits, np.array([0, len(bits)]), keys, np.full(len(keys), top_level), scorer.coding)
+        answers = np.split(levels.astype(level_type), np.cumsum([len(part) for part in asked], dtype=np.int64))[:-1]
+        found = pa.array([part.tobytes() for part in answers], pa.binary())
+        return pa.table({"block": questions["block"], "shard": questions["shard"], "levels": found})
 
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
-        found = unpacked([answers.select(["packed"]).drop_null()])
-        stored = np.concatenate([np.zeros((2, 1), np.uint64), *found], axis=1)
-        known, levels = stored[:, np.argsort(stored[0], kind="stable")]
+        tokens, found = Tokens(block["text"]), answers.select(["shard", "levels"]).drop_null().sort_by("shard")
+        _, entry = np.unique(np.concatenate([*tokens.ngrams(order)]), return_inverse=True)
+        levels = np.frombuffer(b"".join(found["levels"].to_pylist()), level_type)[entry].reshape(order - 1, -1)
 
-        def probe(keys: np.ndarray, ceilings: np.ndarray) -> np.ndarray:
-            entry = np.searchsorted(known, keys, "right") - 1
-            return np.where(known[entry] == keys, np.minimum(levels[entry].view(np.int64), ceilings), 0)
+        def probe(length: int, keys: np.ndarray, ceilings: np.ndarray) -> np.ndarray:
+            return np.minimum(levels[length - 2], ceilings)
 
-        return scored(block, Tokens(block["text"]), answers, probe)
+        return scored(block, tokens, answers.select(["token", "count"]).drop_null(), probe)
 
     # Each shard is copied into enough lanes that no task gets more questions than the shard had n-grams.
-    lanes = 1 + (blocks.agg(F.sum(F.col("n_words") + 1)).first()[0] or 0) * order // (shard_count * NGRAMS_PER_SHARD)
-    questions = blocks.select("block", "text").mapInArrow(ask, "shard bigint, packed binary, block bigint")
-    questions = questions.withColumn("lane", F.pmod(F.hash("block"), F.lit(lanes))).groupBy("shard", "lane")
+    ngrams = (blocks.agg(F.sum(F.col("n_words") + 1)).first()[0] or 0) * order
+    lanes = 1 + ngrams // (ROUTING_TURNS * shard_count * NGRAMS_PER_SHARD)
     copies = model.shards.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1)))).groupBy("shard", "lane")
-    answers = store(questions.cogroup(copies).applyInArrow(answer, "block bigint, packed binary"))
-    answers = answers.unionByName(rare, allowMissingColumns=True)
-    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, schema)
+
+    def take_turn(turn: int) -> DataFrame:
+        due = F.pmod(F.xxhash64("block"), F.lit(ROUTING_TURNS)) == turn
+        texts = blocks.where(due).select("block", "text").groupBy("block")
+        questions = texts.applyInArrow(ask, "shard bigint, packed binary, block bigint")
+        questions = questions.withColumn("lane", F.pmod(F.hash("block"), F.lit(lanes))).groupBy("shard", "lane")
+        levels = store(questions.cogroup(copies).applyInArrow(answer, "block bigint, shard bigint, levels binary"))
+        answers = levels.unionByName(rare.where(due), allowMissingColumns=True)
+        return blocks.where(due).groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, schema)
+
+    turns = [store_result(blocks.sparkSession, partial(take_turn, turn)) for turn in range(ROUTING_TURNS)]
+    return reduce(DataFrame.unionByName, turns)

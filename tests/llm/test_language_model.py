@@ -1,8 +1,11 @@
 import math
 import random
+import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from curul.llm.arrays import mix
@@ -111,3 +114,14 @@ def test_the_sample_has_exact_base_scores_and_context_helps_held_out_texts(spark
     scored = language_model_scores(spark, sample)
     assert_rows(scored.drop("score"), sql_rows("language_model_scores_base", sample))
     assert sum(row["score"] - row["base_score"] for row in records_of(scored.where("held_out"))) > 0
+
+
+@side_by_side
+def test_a_passage_seen_once_in_training_counts_for_the_held_out_text_that_shares_it(spark, tmp_path):
+    passage = " ".join(f"p{n}" for n in range(30))
+    training = [passage, *chatter(40)]
+    folds = {n: zlib.crc32(b"%d" % n) % 10 for n in range(100)}
+    ids = [min(folds, key=folds.get), *(n for n in folds if folds[n])][: 1 + len(training)]
+    pq.write_table(pa.table({"doc_id": ids, "text": [passage, *training]}), tmp_path / "documents.parquet")
+    expected = interpolated_scores(training, [passage], Coding(min_count=1))
+    assert_rows(language_model_scores(spark, str(tmp_path)).where("held_out").select("score"), zip(expected))
