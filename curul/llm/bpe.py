@@ -2,10 +2,11 @@
 
 Texts are cut into content-defined chunks. Spark counts the chunks' digests over the whole corpus, has one holder encode
 each chunk that occurs twice or more, and joins those ids to every text that needs them. A text then encodes only its
-own chunks and repairs the joins. Nothing but the tokenizer is broadcast.
+own stretches, each distinct word of a batch once, and repairs the joins. Nothing but the tokenizer is broadcast.
 """
 
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -80,11 +81,12 @@ def _shared_chunks(texts: DataFrame, vocabulary: Vocabulary, chunk_bytes: int) -
     def encode_duties(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = vocabulary.encoder()
         for batch in batches:
-            ids = []
+            pieces = []
             for chunks, duties in zip(chunks_of(_expanded(batch["compressed"]), chunk_bytes), batch["duties"]):
                 by_digest = {xxhash.xxh3_128_digest(chunk): chunk for chunk in chunks}
-                ids += (encoder.encode(by_digest[digest].decode(errors="replace")) for digest in duties.as_py())
-            yield pa.record_batch({"digest": batch["duties"].flatten(), "ids": pa.array(ids, pa.binary())})
+                pieces += (by_digest[digest].decode(errors="replace") for digest in duties.as_py())
+            ids = pa.array(encoder.encode_all(pieces), pa.binary())
+            yield pa.record_batch({"digest": batch["duties"].flatten(), "ids": ids})
 
     holder = F.unhex(F.md5("text")).alias("holder")
     uses = texts.select("key", holder, digests_of("text").alias("digests"))
@@ -98,20 +100,31 @@ def _shared_chunks(texts: DataFrame, vocabulary: Vocabulary, chunk_bytes: int) -
 
 
 def _encode_batch(encoder: Encoder, texts: Iterator[list[bytes]], shared: pa.Array) -> pa.StructArray:
-    packed, counts = [], []
+    pieces, counts = [], []
     for chunks, entries in zip(texts, shared):
         known = dict(entries.as_py() or ())
         found = [known.get(xxhash.xxh3_128_digest(chunk)) for chunk in chunks]
-        pieces = (chunk.decode(errors="replace") for chunk in chunks)
-        packed.append(encoder.stitch((piece, ids or encoder.encode(piece)) for piece, ids in zip(pieces, found)))
-        counts.append((len(packed[-1]) // ID_BYTES, len(chunks), len(chunks) - found.count(None)))
-    n_tokens, n_chunks, n_shared = np.array(counts, np.int64).reshape(-1, 3).T
+        pieces.append(list(_pieces(chunks, found)))
+        counts.append((len(chunks), len(chunks) - found.count(None)))
+    own = iter(encoder.encode_all([piece for text in pieces for piece, ids in text if ids is None]))
+    packed = [encoder.stitch((piece, next(own) if ids is None else ids) for piece, ids in text) for text in pieces]
+    n_tokens = np.array([len(ids) // ID_BYTES for ids in packed], np.int64)
+    n_chunks, n_shared = np.array(counts, np.int64).reshape(-1, 2).T
     token_ids = lists_of(np.frombuffer(b"".join(packed), np.int32), n_tokens)
     return pa.StructArray.from_arrays(
         [token_ids, n_tokens, n_chunks, n_shared], ["token_ids", "n_tokens", "n_chunks", "n_shared_chunks"]
     )
 
 
+def _pieces(chunks: list[bytes], found: list[bytes | None]) -> Iterator[tuple[str, bytes | None]]:
+    """The shared chunks with their ids, and each stretch between them as one piece, which has no joins to repair."""
+    for own, stretch in groupby(zip(chunks, found), lambda pair: pair[1] is None):
+        if own:
+            yield b"".join(chunk for chunk, _ in stretch).decode(errors="replace"), None
+        else:
+            yield from ((chunk.decode(errors="replace"), ids) for chunk, ids in stretch)
+
+
 def _compressed(text: Column) -> Column:
     """The text in a form that takes a third less room in a shuffle than Spark's default codec needs."""
 

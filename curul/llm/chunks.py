@@ -4,9 +4,10 @@ import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
+import pyarrow as pa
 
-from curul.llm.arrays import mix
-from curul.llm.words import Texts, bytes_of, slices_of
+from curul.llm.arrays import mix, offsets_of, stretches
+from curul.llm.words import Texts, binaries_of, bytes_of, slices_of
 
 # The characters with Unicode's White_Space property.
 SPACES = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -15,7 +16,12 @@ SPACES = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 UNIT = re.compile(f"[{SPACES}]*[^{SPACES}]+|[{SPACES}]+")
 BEFORE_LAST_UNIT = re.compile(f".*[^{SPACES}](?=[{SPACES}])", re.DOTALL)
 
+# The last byte but one of each of the spaces beyond ASCII.
+WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xC2)
+
 ID_BYTES = 4
+# Distinct units are encoded end to end, about this many bytes in one call.
+BYTES_PER_CALL = 4096
 
 
 def chunks_of(texts: Texts, mean_bytes: int) -> Iterator[list[bytes]]:
@@ -47,6 +53,18 @@ class Encoder:
     def __init__(self, encode: Callable[[str], bytes], token_lengths: Sequence[int]):
         self.encode = encode
         self._lengths = token_lengths
+        self._length_table = np.array(token_lengths)
+
+    def encode_all(self, texts: Sequence[str]) -> list[bytes]:
+        """The ids that each text has on its own. A unit is encoded once, however often the texts hold it."""
+        data, bounds = bytes_of(pa.array(texts, pa.large_string()))
+        starts = np.append(_is_ascii_space(data), True)
+        spaces = np.flatnonzero(starts[:-1])
+        starts[spaces], starts[bounds] = _follows_word(data, spaces), True
+        cuts = np.flatnonzero(starts)
+        units = binaries_of(data, cuts).dictionary_encode()
+        ids, ends = bytes_of(self._encode_units(units.dictionary).take(units.indices))
+        return binaries_of(ids, ends[np.searchsorted(cuts, bounds)]).to_pylist()
 
     def stitch(self, chunks: Iterable[tuple[str, bytes]]) -> bytes:
         """The ids of a whole text, from its chunks and the ids that each has on its own.
@@ -69,6 +87,18 @@ class Encoder:
             doubtful = [tail]
         return b"".join([*settled, self.encode("".join(doubtful))])
 
+    def _encode_units(self, units: pa.Array) -> pa.Array:
+        """The ids of each unit. Whole ones may stand in any order; those from the ends of a text are encoded alone."""
+        data, bounds = bytes_of(units)
+        whole = _is_ascii_space(data[bounds[:-1]]) & _follows_word(data, bounds[1:])
+        data, bounds = bytes_of(units.filter(whole))
+        calls = (data[bounds[span.start] : bounds[span.stop]] for _, span in stretches(bounds[:-1] // BYTES_PER_CALL))
+        ids = np.frombuffer(b"".join(self.encode(call.tobytes().decode()) for call in calls), np.uint32)
+        together = binaries_of(ids, np.searchsorted(offsets_of(self._length_table[ids]), bounds) * ID_BYTES)
+        alone = pa.array([self.encode(unit.decode()) for unit in units.filter(~whole).to_pylist()], together.type)
+        places = np.where(whole, np.cumsum(whole), len(together) + np.cumsum(~whole)) - 1
+        return pa.concat_arrays([together, alone]).take(places)
+
     def _first_agreement(self, chunk: str, ids: memoryview, end: int) -> tuple[int, int] | None:
         """The character and the token at which the first whole unit after the join is encoded as the chunk has it."""
         for unit in UNIT.finditer(chunk, UNIT.match(chunk).end(), end):
@@ -85,3 +115,15 @@ class Encoder:
             missing -= self._lengths[token]
             count += 1
         return count
+
+
+def _is_ascii_space(data: np.ndarray) -> np.ndarray:
+    return (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
+
+
+def _follows_word(data: np.ndarray, points: np.ndarray) -> np.ndarray:
+    """Whether the character before each point is surely no white space."""
+    last = data.take(points - 1, mode="clip")
+    solid, wide = ~_is_ascii_space(last), np.flatnonzero(last >= 0x80)
+    solid[wide] = ~np.isin(data.take(points[wide] - 2, mode="clip"), WIDE_SPACE_BYTES)
+    return solid

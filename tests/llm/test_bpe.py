@@ -45,6 +45,25 @@ def test_joins_are_repaired_wherever_a_text_is_cut(encoder, pieces, data):
     assert array("I", encoder.stitch((chunk, encoder.encode(chunk)) for chunk in chunks)).tolist() == ids_of(text)
 
 
+@settings(deadline=None, database=None, max_examples=300)
+@given(st.lists(st.lists(st.sampled_from([*TRICKY, *"\u1680\u205f\u3000é", " the"]) | st.text(max_size=3)).map("".join)))
+def test_texts_encode_together_as_they_do_alone(encoder, texts):
+    assert [array("I", ids).tolist() for ids in encoder.encode_all(texts)] == list(map(ids_of, texts))
+
+
+def test_a_word_is_encoded_once_however_many_texts_hold_it():
+    asked = []
+
+    def by_bytes(text: str) -> bytes:
+        asked.append(text)
+        return array("I", list(text.encode())).tobytes()
+
+    texts = [f"{number} again and again" for number in range(50)]
+    found = Encoder(by_bytes, [1] * 256).encode_all(texts)
+    assert "".join(asked).count("again") == 1
+    assert found == list(map(by_bytes, texts))
+
+
 def test_a_passage_is_cut_alike_wherever_it_stands():
     texts = [prose(1, 2000), f"{prose(2, 33)} {prose(1, 2000)}", None]
     alone, shifted, none = chunks_of(pa.array(texts), 256)
