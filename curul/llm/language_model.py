@@ -8,7 +8,7 @@ tokens are joined to the texts before they are scored. The filter is if it measu
 probes travel to the shards instead. Neither bound changes a score.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import repeat
@@ -25,10 +25,13 @@ from curul.llm.arrays import GOLDEN, combine, gathered, offsets_of, pack, scaled
 from curul.llm.blocks import store_in_blocks
 from curul.llm.bloom import Coding, build_shard, probe_levels
 from curul.llm.tables import Carried, store, store_result
-from curul.llm.words import Texts, Words, sliced
+from curul.llm.words import Texts, Words, binaries_of, sliced
 
 NGRAMS_PER_SHARD = 1 << 20
 MIN_SHARDS = 64
+# N-grams travel in one packet per rack of neighbouring shards. With a packet per shard, thousands of shards would leave
+# each only a few n-grams, and packing would cost more than counting.
+SHARDS_PER_RACK = 16
 MAX_BROADCAST_BYTES = 128 << 20
 # So many of the most frequent tokens are broadcast, if they are no longer than this: at most 16 MB.
 FREQUENT_TOKENS = 1 << 18
@@ -111,17 +114,20 @@ def train_language_model(
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ngrams = (keys for batch in sliced(batches) for keys in Tokens(batch["text"]).ngrams(order))
         for keys in gathered(ngrams, 2 * ngrams_per_shard):
-            yield _by_shard(shard_count, *np.unique(keys, return_counts=True))
+            yield _by_rack(shard_count, *np.unique(keys, return_counts=True))
 
     def build(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, totals = np.empty(0, np.uint64), np.empty(0)
-        for arrived, counts in gathered(unpacked(batches), 2 * ngrams_per_shard):
-            keys, entry = np.unique(np.concatenate([keys, arrived]), return_inverse=True)
-            totals = np.bincount(entry, np.concatenate([totals, counts]))
-        yield pa.record_batch({"shard": [key[0].as_py()], "bits": [build_shard(keys, totals, coding)]})
-
-    dealt = texts.mapInArrow(deal, "shard bigint, packed binary")
-    shards = store(dealt.groupBy("shard").applyInArrow(build, "shard bigint, bits binary"))
+        held: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        for arrived in gathered(unpacked(batches), 2 * ngrams_per_shard):
+            keys, counts = _added_up(*arrived)
+            for shard, span in stretches(scaled(keys, shard_count)):
+                both = zip(held.get(shard, (keys[:0], counts[:0])), (keys[span], counts[span]))
+                held[shard] = _added_up(*map(np.concatenate, both), kind="stable")
+        for shard, (keys, counts) in held.items():
+            yield pa.record_batch({"shard": [shard], "bits": [build_shard(keys, counts, coding)]})
+
+    dealt = texts.mapInArrow(deal, "rack bigint, packed binary")
+    shards = store(dealt.groupBy("rack").applyInArrow(build, "shard bigint, bits binary"))
     return LanguageModel(vocabulary, shards, shard_count, scorer)
 
 
@@ -203,11 +209,23 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.record_batch({"token": tokens, "count": np.append(np.bincount(words.codes), len(batch))})
 
 
-def _by_shard(shard_count: int, keys: np.ndarray, *others: np.ndarray) -> pa.RecordBatch:
-    """Ascending keys and values that go with them, packed into one row per shard."""
-    spans = dict(stretches(scaled(keys, shard_count)))
+def _added_up(keys: np.ndarray, counts: np.ndarray, kind: str | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys, ascending, with the sum of their counts. A stable sort merges two ascending runs fastest."""
+    order = np.argsort(keys, kind=kind)
+    keys = keys[order]
+    firsts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+    return keys[firsts], np.add.reduceat(counts[order], firsts)
+
+
+def _rack_width(shard_count: int) -> int:
+    return min(SHARDS_PER_RACK, shard_count // MIN_SHARDS)
+
+
+def _by_rack(shard_count: int, keys: np.ndarray, *others: np.ndarray) -> pa.RecordBatch:
+    """Ascending keys and values that go with them, packed into one row per rack."""
+    spans = dict(stretches(scaled(keys, shard_count) // _rack_width(shard_count)))
     packed = [pack(keys[span], *(values[span].view(np.uint64) for values in others)) for span in spans.values()]
-    return pa.record_batch({"shard": pa.array(spans, pa.int64()), "packed": pa.array(packed, pa.binary())})
+    return pa.record_batch({"rack": pa.array(spans, pa.int64()), "packed": pa.array(packed, pa.binary())})
 
 
 def _rare_counts(blocks: DataFrame, vocabulary: DataFrame, frequent: Broadcast) -> DataFrame:
@@ -267,13 +285,18 @@ def _probe_distinct(
     return levels
 
 
+def _end_to_end(shards: Iterable[tuple[int, bytes]], shard_count: int) -> tuple[bytes, np.ndarray]:
+    """The bits of numbered shards with their offsets. A shard that is not among them is one unset byte."""
+    laid = [bytes(1)] * shard_count
+    for shard, bits in shards:
+        laid[shard] = bits
+    return b"".join(laid), offsets_of(np.array([len(bits) for bits in laid]))
+
+
 def _broadcast_filter(model: LanguageModel) -> Probe:
-    """Broadcast all shards end to end with their offsets. A shard that got no n-gram is one unset byte."""
-    shards, coding = [bytes(1)] * model.shard_count, model.scorer.coding
-    for shard, bits in model.shards.toLocalIterator(prefetchPartitions=True):
-        shards[shard] = bits
-    offsets = offsets_of(np.array([len(bits) for bits in shards]))
-    shared = model.shards.sparkSession.sparkContext.broadcast((b"".join(shards), offsets))
+    """Broadcast all shards end to end with their offsets."""
+    shards, coding = model.shards.toLocalIterator(prefetchPartitions=True), model.scorer.coding
+    shared = model.shards.sparkSession.sparkContext.broadcast(_end_to_end(shards, model.shard_count))
     return lambda length, keys, ceilings: _probe_distinct(*shared.value, keys, ceilings, coding)
 
 
@@ -312,20 +335,27 @@ def _score_by_routing(
     level_type = np.min_scalar_type(top_level)
 
     def ask(block: pa.Table) -> pa.Table:
-        questions = pa.Table.from_batches([_by_shard(shard_count, Tokens(block["text"]).distinct_ngrams(order))])
+        questions = pa.Table.from_batches([_by_rack(shard_count, Tokens(block["text"]).distinct_ngrams(order))])
         return questions.append_column("block", pa.repeat(block["block"][0], len(questions)))
 
-    def answer(questions: pa.Table, shard: pa.Table) -> pa.Table:
-        bits = b"".join(shard["bits"].to_pylist()) or bytes(1)
-        asked = [unpack(packed)[0] for packed in questions["packed"].to_pylist()]
-        keys = np.concatenate([np.empty(0, np.uint64), *asked])
-        levels = _probe_distinct(bits, np.array([0, len(bits)]), keys, np.full(len(keys), top_level), scorer.coding)
-        answers = np.split(levels.astype(level_type), np.cumsum([len(part) for part in asked], dtype=np.int64))[:-1]
-        found = pa.array([part.tobytes() for part in answers], pa.binary())
-        return pa.table({"block": questions["block"], "shard": questions["shard"], "levels": found})
+    def answer(questions: pa.Table, rack: pa.Table) -> pa.Table:
+        bits, offsets = _end_to_end(zip(rack["shard"].to_pylist(), rack["bits"].to_pylist()), shard_count)
+        sizes, levels = [], []
+
+        def asked() -> Iterator[np.ndarray]:
+            for packed in questions["packed"]:
+                (keys,) = unpack(packed.as_py())
+                sizes.append(len(keys) * level_type.itemsize)
+                yield keys
+
+        for keys in gathered(asked(), NGRAMS_PER_SHARD):
+            found = _probe_distinct(bits, offsets, keys, np.full(len(keys), top_level), scorer.coding)
+            levels.append(found.astype(level_type).tobytes())
+        answers = binaries_of(np.frombuffer(b"".join(levels), np.uint8), offsets_of(np.array(sizes, np.int64)))
+        return pa.table({"block": questions["block"], "rack": questions["rack"], "levels": answers.cast(pa.binary())})
 
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
-        tokens, found = Tokens(block["text"]), answers.select(["shard", "levels"]).drop_null().sort_by("shard")
+        tokens, found = Tokens(block["text"]), answers.select(["rack", "levels"]).drop_null().sort_by("rack")
         _, entry = np.unique(np.concatenate([*tokens.ngrams(order)]), return_inverse=True)
         levels = np.frombuffer(b"".join(found["levels"].to_pylist()), level_type)[entry].reshape(order - 1, -1)
 
@@ -334,17 +364,18 @@ def _score_by_routing(
 
         return scored(block, tokens, answers.select(["token", "count"]).drop_null(), probe)
 
-    # Each shard is copied into enough lanes that no task gets more questions than the shard had n-grams.
+    # Each rack is copied into enough lanes that no task gets more questions than the rack had n-grams.
     ngrams = (blocks.agg(F.sum(F.col("n_words") + 1)).first()[0] or 0) * order
     lanes = 1 + ngrams // (ROUTING_TURNS * shard_count * NGRAMS_PER_SHARD)
-    copies = model.shards.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1)))).groupBy("shard", "lane")
+    racks = model.shards.withColumn("rack", F.floor(F.col("shard") / _rack_width(shard_count)))
+    copies = racks.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1)))).groupBy("rack", "lane")
 
     def take_turn(turn: int) -> DataFrame:
         due = F.pmod(F.xxhash64("block"), F.lit(ROUTING_TURNS)) == turn
         texts = blocks.where(due).select("block", "text").groupBy("block")
-        questions = texts.applyInArrow(ask, "shard bigint, packed binary, block bigint")
-        questions = questions.withColumn("lane", F.pmod(F.hash("block"), F.lit(lanes))).groupBy("shard", "lane")
-        levels = store(questions.cogroup(copies).applyInArrow(answer, "block bigint, shard bigint, levels binary"))
+        questions = texts.applyInArrow(ask, "rack bigint, packed binary, block bigint")
+        questions = questions.withColumn("lane", F.pmod(F.hash("block"), F.lit(lanes))).groupBy("rack", "lane")
+        levels = store(questions.cogroup(copies).applyInArrow(answer, "block bigint, rack bigint, levels binary"))
         answers = levels.unionByName(rare.where(due), allowMissingColumns=True)
         return blocks.where(due).groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, schema)
 

@@ -8,7 +8,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from curul.llm.arrays import mix
+from curul.llm import language_model
+from curul.llm.arrays import mix, unpacked
 from curul.llm.bloom import Coding, build_shard, probe_levels
 from curul.llm.jobs import language_model_scores
 from curul.llm.language_model import FREQUENT_TOKENS, MAX_BROADCAST_BYTES, Smoothing, score_texts, train_language_model
@@ -92,6 +93,21 @@ def test_rare_and_long_tokens_score_by_their_exact_counts(frame, frequent_tokens
     assert_rows(found.select("doc_id", "score"), enumerate(interpolated_scores(training, texts, coding)))
 
 
+def test_packets_stay_large_when_there_are_thousands_of_shards():
+    keys = np.sort(mix(np.arange(100_000, dtype=np.uint64)))
+    packets = language_model._by_rack(4096, keys)
+    assert len(packets) == 256 and np.array_equal(np.concatenate([*unpacked([packets])], axis=1)[0], keys)
+
+
+@side_by_side
+def test_shards_that_travel_together_keep_their_own_counts(frame):
+    training, texts, coding = chatter(150), [*chatter(20), "never seen"], Coding(1, probes=30)
+    model = train_language_model(frame(DOCS, enumerate(training)).repartition(3), coding=coding, ngrams_per_shard=20)
+    found = score_texts(frame(DOCS, enumerate(texts)).repartition(3), model, max_broadcast_bytes=0)
+    assert model.shard_count > 4 * language_model.MIN_SHARDS
+    assert_rows(found.select("doc_id", "score"), enumerate(interpolated_scores(training, texts, coding)))
+
+
 @side_by_side
 def test_odd_rows_have_their_defined_results(frame):
     rows = [(1, None), (2, ""), (3, "The É"), (3, "The É"), (None, "the\tÉ"), (5, prose(1, 200_000)), (6, "x" * 99)]
