@@ -3,6 +3,7 @@
 import pytest
 
 from curul.operators.row_ids import with_row_ids
+from curul.plans.naming import NamedWarehouse
 from curul.sources.raw import RawData
 from tests.clean_tables import with_rows
 from tests.comparison import assert_rows, executed_plan, rows_of
@@ -54,3 +55,9 @@ def test_row_ids_are_made_after_the_shuffles_of_a_link(frame):
     linked = with_row_ids(rows, "marks", link=lambda copies: copies.selectExpr("*", "1 AS member").repartition(3))
     assert_rows(linked, [(*row, 1) for row in rows_of(with_row_ids(rows, "marks"))])
     assert executed_plan(linked).index("xxhash64") < executed_plan(linked).index("Exchange")
+
+
+def test_a_rebuild_reads_its_own_tables_back_in_small_tasks(spark, sitting, small_tasks):
+    raw = RawData(spark, sitting)
+    published = NamedWarehouse(raw).publish({"marks": raw["acta_congresista"].coalesce(1)})
+    assert published["marks"].rdd.getNumPartitions() > 4
