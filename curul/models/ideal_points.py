@@ -1,6 +1,13 @@
 """A two-dimensional political map of people and votes."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import sys
+from collections.abc import Mapping
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from curul.operators.joins import per_key, stack
@@ -10,51 +17,98 @@ from curul.sources.scratch import materialize
 
 MIN_BALLOTS = 20
 RIDGE = 1.0
+BALLOTS_PER_BLOCK = 1 << 15
+
+# The sums from which a regression of a target ``t`` on ``x`` and ``y`` is solved.
+PRODUCTS = ("xx", "xy", "yy", "xt", "yt")
+
+# The numerical helpers travel with each task, so executors do not need this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def ideal_points(spark: SparkSession, source: str, iterations: int = 4) -> DataFrame:
     """Place people and votes so that ``person.x * vote.x + person.y * vote.y + intercept`` is positive for a yes.
 
     This is alternating least squares on the ballots as +1 and -1. Each step is a two-variable ridge regression per
-    person or per vote, solved from sums that are pre-aggregated, so the chair's many ballots are no bottleneck.
+    person or per vote. The ballots are stored once in blocks of whole votes. A block places its own votes and hands
+    on one row of sums per person, so no step shuffles a row per ballot and the chair's many are no bottleneck.
     People start at hashes of their names, which makes every run draw the same map.
     """
     decided = ballots(RawData(spark, source)).where(F.col("resultado").isin("SI", "NO"))
-    side = F.when(F.col("resultado") == "SI", 1.0).otherwise(-1.0)
-    cast = materialize(decided.select("person", "vote", side.alias("side")))
-    regular = F.col("ballots") >= MIN_BALLOTS
+    side = F.when(F.col("resultado") == "SI", 1).otherwise(-1)
+    blocks = _in_blocks(materialize(decided.select("person", "vote", side.alias("side"))))
+    counts = per_key(blocks, ["person"], F.sum(F.size("yes") + F.size("no")).alias("ballots"))
     start = {axis: F.hash(F.lit(axis), "person") / 2.0**31 for axis in "xy"}
-    people = per_key(cast, ["person"], F.count("*").alias("ballots")).where(regular).withColumns(start)
+    people = counts.where(F.col("ballots") >= MIN_BALLOTS).withColumns(start)
     for _ in range(iterations):
-        on_votes = cast.join(_place_votes(cast, people), "vote")
-        placed = _regress(on_votes, "person", F.col("side") - F.col("intercept"), with_intercept=False)
-        people = materialize(placed.where(regular))
+        people = materialize(_place_people(blocks.join(people, "person").groupBy("block")))
+    votes = materialize(_place_votes(blocks.join(people, "person").groupBy("block")))
     return stack(
         points.select(F.lit(kind).alias("kind"), F.col(kind).cast("string").alias("item"), "*").drop(kind)
-        for kind, points in (("person", people), ("vote", _place_votes(cast, people)))
+        for kind, points in (("person", people), ("vote", votes))
     )
 
 
-def _place_votes(cast: DataFrame, people: DataFrame) -> DataFrame:
-    return materialize(_regress(cast.join(people, "person"), "vote", F.col("side"), with_intercept=True))
+def _in_blocks(cast: DataFrame) -> DataFrame:
+    """Per ``block`` and ``person``, the votes answered with ``yes`` and with ``no``.
 
+    Votes with the same lowest-hashed voter mostly have the same voters, so they share a block as far as they fit.
+    """
+    ballots_cast, anchor = F.count("*").alias("ballots"), F.min(F.xxhash64("person")).alias("anchor")
+    votes = materialize(cast.groupBy("vote").agg(ballots_cast, anchor))
+    shards = per_key(votes, ["anchor"], F.ceil(F.sum("ballots") / BALLOTS_PER_BLOCK).alias("shards"))
+    shard = F.xxhash64("anchor", F.pmod(F.xxhash64("vote"), "shards"))
+    block = F.pmod(shard, F.lit(1 + cast.count() // BALLOTS_PER_BLOCK)).alias("block")
+    placed = cast.join(votes.join(shards, "anchor").select("vote", block).hint("shuffle_hash"), "vote")
+    yes, no = (F.collect_list(F.when(F.col("side") == side, F.col("vote"))) for side in (1, -1))
+    return materialize(placed.repartition("block").groupBy("person", "block").agg(yes.alias("yes"), no.alias("no")))
 
-def _regress(rows: DataFrame, key: str, target: Column, with_intercept: bool) -> DataFrame:
-    """Per key, the ridge coefficients ``x`` and ``y`` of the target on the rows' ``x`` and ``y``."""
-    products = ("xx", "xy", "yy", "xt", "yt")
-    sums = per_key(
-        rows.withColumn("t", target),
-        [key],
-        F.count("*").alias("ballots"),
-        *(F.avg(name).alias(f"mean_{name}") for name in "xyt"),
-        *(F.sum(F.col(one) * F.col(other)).alias(one + other) for one, other in products),
-    )
-    centring = F.col("ballots") if with_intercept else F.lit(0)
-    xx, xy, yy, xt, yt = (
-        F.col(one + other) - centring * F.col(f"mean_{one}") * F.col(f"mean_{other}") for one, other in products
-    )
+
+def _place_votes(blocks: GroupedData) -> DataFrame:
+    def place(block: pa.Table) -> pa.Table:
+        votes, vote, _, values = _ballots_in(block)
+        return pa.table({"vote": votes, **_fit_votes(vote, values)})
+
+    return blocks.applyInArrow(place, "vote timestamp_ntz, ballots bigint, x double, y double, intercept double")
+
+
+def _place_people(blocks: GroupedData) -> DataFrame:
+    """Place the votes by the people's present points, and then the people by those votes."""
+
+    def add_up(block: pa.Table) -> pa.Table:
+        _, vote, person, values = _ballots_in(block)
+        votes = _fit_votes(vote, values)
+        rest = {"x": votes["x"][vote], "y": votes["y"][vote], "t": values["t"] - votes["intercept"][vote]}
+        return pa.table({"person": block["person"], "ballots": np.bincount(person), **_products(person, rest)})
+
+    parts = blocks.applyInArrow(add_up, f"person string, ballots bigint, {' double, '.join(PRODUCTS)} double")
+    sums = per_key(parts, ["person"], *(F.sum(name).alias(name) for name in ("ballots", *PRODUCTS)))
+    x, y = _ridge({name: F.col(name) for name in PRODUCTS})
+    return sums.select("person", "ballots", x.alias("x"), y.alias("y"))
+
+
+def _ballots_in(block: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, dict[str, np.ndarray]]:
+    """A block's votes and, for each ballot, the index of its vote, its voter's row, and their point with the side."""
+    sides = [block[side].combine_chunks() for side in ("yes", "no")]
+    voters = [pc.list_parent_indices(lists).to_numpy() for lists in sides]
+    votes, vote = np.unique(np.concatenate([lists.flatten().to_numpy() for lists in sides]), return_inverse=True)
+    person, side = np.concatenate(voters), np.repeat([1.0, -1.0], list(map(len, voters)))
+    return votes, vote, person, {"x": block["x"].to_numpy()[person], "y": block["y"].to_numpy()[person], "t": side}
+
+
+def _fit_votes(vote: np.ndarray, values: Mapping[str, np.ndarray]) -> dict[str, np.ndarray]:
+    counts = np.bincount(vote)
+    means = {name: np.bincount(vote, value) / counts for name, value in values.items()}
+    x, y = _ridge(_products(vote, {name: value - means[name][vote] for name, value in values.items()}))
+    return {"ballots": counts, "x": x, "y": y, "intercept": means["t"] - x * means["x"] - y * means["y"]}
+
+
+def _products(key: np.ndarray, values: Mapping[str, np.ndarray]) -> dict[str, np.ndarray]:
+    return {one + other: np.bincount(key, values[one] * values[other]) for one, other in PRODUCTS}
+
+
+def _ridge(sums: Mapping[str, Column | np.ndarray]) -> tuple:
+    """The coefficients of ``x`` and ``y``, from the sums of the :data:`PRODUCTS`."""
+    xx, xy, yy, xt, yt = (sums[name] for name in PRODUCTS)
     determinant = (xx + RIDGE) * (yy + RIDGE) - xy * xy
-    x, y = ((yy + RIDGE) * xt - xy * yt) / determinant, ((xx + RIDGE) * yt - xy * xt) / determinant
-    intercept = F.col("mean_t") - x * F.col("mean_x") - y * F.col("mean_y")
-    fitted = sums.select(key, "ballots", x.alias("x"), y.alias("y"), intercept.alias("intercept"))
-    return fitted if with_intercept else fitted.drop("intercept")
+    return ((yy + RIDGE) * xt - xy * yt) / determinant, ((xx + RIDGE) * yt - xy * xt) / determinant

@@ -2,6 +2,7 @@
 
 import pytest
 
+from curul.models.ideal_points import ideal_points
 from curul.operators.row_ids import with_row_ids
 from curul.plans.naming import NamedWarehouse
 from curul.sources.raw import RawData
@@ -61,3 +62,11 @@ def test_a_rebuild_reads_its_own_tables_back_in_small_tasks(spark, sitting, smal
     raw = RawData(spark, sitting)
     published = NamedWarehouse(raw).publish({"marks": raw["acta_congresista"].coalesce(1)})
     assert published["marks"].rdd.getNumPartitions() > 4
+
+
+def test_an_iteration_of_the_map_shuffles_no_row_per_ballot(spark, sitting, configure):
+    def shuffled(iterations: int) -> int:
+        return sum(per_stage(spark, lambda: ideal_points(spark, sitting, iterations), "shuffleWriteRecords"))
+
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    assert shuffled(1) - shuffled(0) < len(MARKS) / 10
