@@ -6,6 +6,7 @@ from curul.models.ideal_points import ideal_points
 from curul.operators.row_ids import with_row_ids
 from curul.plans.naming import NamedWarehouse
 from curul.sources.raw import RawData
+from curul.sources.sql_dumps import dump_lines, write_dump
 from tests.clean_tables import with_rows
 from tests.comparison import assert_rows, executed_plan, rows_of
 
@@ -70,3 +71,10 @@ def test_an_iteration_of_the_map_shuffles_no_row_per_ballot(spark, sitting, conf
 
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     assert shuffled(1) - shuffled(0) < len(MARKS) / 10
+
+
+def test_a_written_dump_is_read_without_storing_its_lines_again(spark, tmp_path):
+    write_dump({"numbers": spark.range(0, 1000, 1, 2)}, f"{tmp_path}/dump")
+    assert sum(per_stage(spark, lambda: dump_lines(spark, f"{tmp_path}/dump"), "outputRecords")) == 2
+    (tmp_path / "dump" / "more.sql").write_text("-- made up\nCOPY numbers (id) FROM stdin;\n1000\n\\.\n")
+    assert_rows(dump_lines(spark, f"{tmp_path}/dump").select("line"), zip(map(str, range(1001))))
