@@ -4,6 +4,7 @@ import pytest
 
 from curul.models.ideal_points import ideal_points
 from curul.operators.row_ids import with_row_ids
+from curul.plans.catalog.keys import stable_row_ids
 from curul.plans.naming import NamedWarehouse
 from curul.sources.raw import RawData
 from curul.sources.sql_dumps import dump_lines, write_dump
@@ -78,3 +79,9 @@ def test_a_written_dump_is_read_without_storing_its_lines_again(spark, tmp_path)
     assert sum(per_stage(spark, lambda: dump_lines(spark, f"{tmp_path}/dump"), "outputRecords")) == 2
     (tmp_path / "dump" / "more.sql").write_text("-- made up\nCOPY numbers (id) FROM stdin;\n1000\n\\.\n")
     assert_rows(dump_lines(spark, f"{tmp_path}/dump").select("line"), zip(map(str, range(1001))))
+
+
+def test_copies_of_many_marks_are_counted_in_many_tasks(spark, sitting, small_tasks):
+    rows = stable_row_ids(spark, sitting)
+    assert per_stage(spark, rows.collect, "numTasks")[0] > 4
+    assert int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) > 2
