@@ -94,5 +94,7 @@ def _cut_by_delivery(tables: Mapping[str, DataFrame], batches: int, path: str) -
             rows.write.parquet(f"{path}/{table}/span=0")
             continue
         reached = F.array_max(F.array(*(F.when(day >= first, place) for place, first in enumerate(first_days))))
-        spanned = rows.withColumn("span", F.lpad(reached.cast("string"), 6, "0"))
-        spanned.write.partitionBy("span").parquet(f"{path}/{table}")
+        span = F.coalesce(F.lpad(reached.cast("string"), 6, "0"), F.lit("undated"))
+        # A partitioned write would sort all rows of each task; there are few spans, so each gets a scan instead.
+        for (name,) in rows.select(span).distinct().collect():
+            rows.where(span == name).write.parquet(f"{path}/{table}/span={name}")

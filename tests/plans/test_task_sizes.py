@@ -8,6 +8,7 @@ from curul.plans.catalog.keys import stable_row_ids
 from curul.plans.naming import NamedWarehouse
 from curul.sources.raw import RawData
 from curul.sources.sql_dumps import dump_lines, write_dump
+from curul.streaming.backfill import _cut_by_delivery
 from tests.clean_tables import with_rows
 from tests.comparison import assert_rows, executed_plan, rows_of
 
@@ -85,3 +86,11 @@ def test_copies_of_many_marks_are_counted_in_many_tasks(spark, sitting, small_ta
     rows = stable_row_ids(spark, sitting)
     assert per_stage(spark, rows.collect, "numTasks")[0] > 4
     assert int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) > 2
+
+
+def test_an_archive_is_cut_into_spans_without_sorting_its_rows(spark, tmp_path):
+    moment = "cast(date_add(date '2022-03-01', int(id % 3)) AS timestamp_ntz) AS recibido"
+    rows = spark.range(0, 30_000, 1, 1).selectExpr(moment, "lpad(string(id), 10000, 'x') AS text")
+    peaks = per_stage(spark, lambda: _cut_by_delivery({"marks": rows}, 3, str(tmp_path)), "peakExecutionMemory")
+    assert max(peaks) < 30_000 * 10_000
+    assert_rows(spark.read.parquet(f"{tmp_path}/marks").groupBy("span").count(), [(n, 10_000) for n in range(3)])
