@@ -7,8 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 from curul.functions.measures import last_row, percentage
 from curul.plans.candidates.members import with_person
 from curul.plans.plenary.roll_calls import DELIVERY_ORDER, LEAVE_CODES, OTHER_CODES, ROLL_CALL, is_check, is_dated
-from curul.session import on_all_cores
-from curul.sources.scratch import materialize
+from curul.session import for_dense_table, on_all_cores
+from curul.sources.scratch import materialize_dense
 from curul.sources.warehouse import Draft, Warehouse
 from curul.streaming.backfill import BACKFILL_BATCHES, backfill
 from curul.streaming.inbox import Inbox
@@ -49,7 +49,7 @@ def start_marks_upsert(inbox: Inbox, warehouse: Warehouse) -> StreamingQuery:
 
     def store(batch: DataFrame, draft: Draft) -> None:
         reason = F.when(~is_dated(), "bad_date_or_time").when(F.col("person") == "", "no_name")
-        marks = materialize(with_person(on_all_cores(batch)).withColumn("reason", reason))
+        marks = materialize_dense(with_person(on_all_cores(batch)).withColumn("reason", reason))
         append_rows(draft, "rejected_mark", marks.where(F.isnotnull("reason")).drop("person"))
         usable = marks.where(F.isnull("reason")).withColumn("deliveries", F.lit(1))
         append_rows(draft, "live_mark", _latest_marks(usable), _latest_marks)
@@ -59,7 +59,9 @@ def start_marks_upsert(inbox: Inbox, warehouse: Warehouse) -> StreamingQuery:
 
 def stored_marks(warehouse: Warehouse) -> DataFrame:
     """The one current mark of each person in each roll call."""
-    return _latest_marks(warehouse.read("live_mark"))
+    files = warehouse.current().files["live_mark"]
+    spark = for_dense_table(warehouse.spark, sum(map(warehouse.folder.size_of, files.folders)))
+    return _latest_marks(Warehouse(spark, warehouse.folder.path).load(files))
 
 
 def stream_attendance_metrics(
@@ -86,8 +88,8 @@ def _latest_counts(counts: DataFrame) -> DataFrame:
 
 
 def _latest_marks(deliveries: DataFrame) -> DataFrame:
-    # The most selective column comes first, because sorting compares only that one quickly.
-    marks = deliveries.groupBy("hora", "person", "fecha", "tipo")
+    # A person's day stays together, so that its repeated name and date compress in the shuffle and in the files.
+    marks = deliveries.repartition("person", "fecha").groupBy("person", "fecha", "hora", "tipo")
     merged = marks.agg(last_row(*DELIVERY_ORDER).alias("mark"), F.sum("deliveries").alias("deliveries"))
     mark = ("mark.resultado", "mark.grupo_parlamentario", "mark.recibido")
     return merged.select(*ROLL_CALL, "person", *mark, "deliveries")

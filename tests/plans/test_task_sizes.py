@@ -9,6 +9,7 @@ from curul.plans.naming import NamedWarehouse
 from curul.sources.raw import RawData
 from curul.sources.sql_dumps import dump_lines, write_dump
 from curul.streaming.backfill import _cut_by_delivery
+from curul.streaming.marks import stream_marks_upsert
 from tests.clean_tables import with_rows
 from tests.comparison import assert_rows, executed_plan, rows_of
 
@@ -94,3 +95,9 @@ def test_an_archive_is_cut_into_spans_without_sorting_its_rows(spark, tmp_path):
     peaks = per_stage(spark, lambda: _cut_by_delivery({"marks": rows}, 3, str(tmp_path)), "peakExecutionMemory")
     assert max(peaks) < 30_000 * 10_000
     assert_rows(spark.read.parquet(f"{tmp_path}/marks").groupBy("span").count(), [(n, 10_000) for n in range(3)])
+
+
+def test_many_streamed_marks_are_merged_in_many_tasks(spark, raw_folder, small_tasks):
+    marks = stream_marks_upsert(spark, raw_folder(acta_congresista=MARKS * 2), batches=1)
+    assert per_stage(spark, marks.collect, "numTasks")[0] > len(marks.inputFiles())
+    assert_rows(marks.groupBy("deliveries").count(), [(2, len(MARKS))])
