@@ -19,8 +19,9 @@ ATTENDANCE = "asistencia"
 VOTE = "votacion"
 
 ROLL_CALL = ("tipo", "fecha", "hora")
-# The most selective column comes first, because sorting compares only that one quickly.
 MARK_KEY = ("held_at", "person", "tipo")
+# The same key, for rows that have been gathered :func:`by_person_and_day`.
+DAILY_MARK_KEY = ("person", "day", "held_at", "tipo")
 DELIVERY_ORDER = ("recibido", "resultado", "grupo_parlamentario")
 
 BALLOT_CODES = ("SI", "NO", "ABST")
@@ -78,10 +79,21 @@ def delivered_marks(raw: RawData, kind: str | None = None, with_group: bool = Fa
     return keyed.select(*MARK_KEY, F.when(usable, F.struct(*delivered)).alias("delivery"))
 
 
+def by_person_and_day(deliveries: DataFrame) -> DataFrame:
+    """The distinct usable :func:`delivered_marks` with their ``day``, partitioned by ``person`` and ``day``.
+
+    A person's day is shuffled as one row, which spells the name once instead of in every mark. Aggregates and windows
+    whose keys include both columns need no further shuffle.
+    """
+    mark = F.when(F.isnotnull("delivery"), F.struct("held_at", "tipo", "delivery"))
+    days = deliveries.groupBy("person", day_of("held_at").alias("day")).agg(F.collect_set(mark).alias("marks"))
+    return days.select("person", "day", F.inline("marks"))
+
+
 def latest_marks(deliveries: DataFrame) -> DataFrame:
-    """The last of the :func:`delivered_marks` of each roll call and person."""
-    latest = deliveries.groupBy(*MARK_KEY).agg(F.max("delivery").alias("mark"))
-    return latest.where(F.isnotnull("mark")).select(*MARK_KEY, "mark.*")
+    """The last of the :func:`delivered_marks` of each roll call and person, gathered :func:`by_person_and_day`."""
+    latest = by_person_and_day(deliveries).groupBy(*DAILY_MARK_KEY).agg(F.max("delivery").alias("mark"))
+    return latest.select(*MARK_KEY, "day", "mark.*")
 
 
 def current_marks(raw: RawData, kind: str | None = None, with_group: bool = False) -> DataFrame:

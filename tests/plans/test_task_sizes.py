@@ -6,6 +6,7 @@ from curul.models.ideal_points import ideal_points
 from curul.operators.row_ids import with_row_ids
 from curul.plans.catalog.keys import stable_row_ids
 from curul.plans.naming import NamedWarehouse
+from curul.plans.snapshots.sync import plenary_snapshot
 from curul.sources.raw import RawData
 from curul.sources.sql_dumps import dump_lines, write_dump
 from curul.streaming.backfill import _cut_by_delivery
@@ -101,3 +102,15 @@ def test_many_streamed_marks_are_merged_in_many_tasks(spark, raw_folder, small_t
     marks = stream_marks_upsert(spark, raw_folder(acta_congresista=MARKS * 2), batches=1)
     assert per_stage(spark, marks.collect, "numTasks")[0] > len(marks.inputFiles())
     assert_rows(marks.groupBy("deliveries").count(), [(2, len(MARKS))])
+
+
+@pytest.fixture
+def shuffles(spark, configure):
+    """Counts how many times over a job shuffles as many rows as there are marks."""
+    # Small splits give the file a task per core, as a large table has.
+    configure({"spark.sql.files.maxPartitionBytes": str(2048 // spark.sparkContext.defaultParallelism)})
+    return lambda job: sum(per_stage(spark, lambda: job().collect(), "shuffleWriteRecords")) // len(MARKS)
+
+
+def test_a_snapshot_shuffles_days_and_not_marks(spark, sitting, shuffles):
+    assert shuffles(lambda: plenary_snapshot(RawData(spark, sitting))["acta_congresista"]) == 0
