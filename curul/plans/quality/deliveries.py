@@ -1,15 +1,14 @@
 """How long the sources keep changing what they said, which tells when a month's figures can be quoted."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from curul.functions.measures import or_zero
 from curul.functions.moments import day_of
 from curul.functions.parsing import parse_date, parse_month
-from curul.operators.joins import per_key, stack
-from curul.plans.plenary.roll_calls import MARK_KEY, delivered_marks
+from curul.operators.joins import stack
+from curul.plans.plenary.roll_calls import DAILY_MARK_KEY, by_person_and_day, delivered_marks
 from curul.sources.raw import RawData
-from curul.sources.scratch import materialize
 
 DELIVERED_TABLES = ("seguimiento", "acta_resultado", "acta_grupo", "acta_congresista")
 
@@ -45,19 +44,21 @@ def mark_corrections(spark: SparkSession, source: str) -> DataFrame:
     Of results delivered at one instant the greatest counts, as for current marks. ``mean_days`` and ``max_days`` run
     from a mark's first delivery to the one that last changed it; sending the same result again changes nothing.
     """
-    deliveries = delivered_marks(RawData(spark, source)).select(*MARK_KEY, "delivery.*")
-    instants = materialize(deliveries.groupBy(*MARK_KEY, "recibido").agg(F.max("resultado").alias("resultado")))
-    instants, state = instants.where(F.isnotnull("recibido")), F.struct("recibido", "resultado")
-    ends = per_key(instants, MARK_KEY, F.min(state).alias("first"), F.max(state)["resultado"].alias("current_result"))
-    corrected = instants.join(ends.where(~F.col("first.resultado").eqNullSafe(F.col("current_result"))), list(MARK_KEY))
-    corrected = materialize(corrected)
+    deliveries = by_person_and_day(delivered_marks(RawData(spark, source))).select(*DAILY_MARK_KEY, "delivery.*")
+    instants = deliveries.dropna(subset=["tipo", "recibido"]).groupBy(*DAILY_MARK_KEY, "recibido")
+    of_mark, state = Window.partitionBy(*DAILY_MARK_KEY), F.struct("recibido", "resultado")
+    corrected = (
+        instants.agg(F.max("resultado").alias("resultado"))
+        .withColumns({"first": F.min(state).over(of_mark), "current_result": F.max(state).over(of_mark)["resultado"]})
+        .where(~F.col("first.resultado").eqNullSafe(F.col("current_result")))
+    )
 
-    outdated = corrected.where(~F.col("resultado").eqNullSafe(F.col("current_result")))
+    outdated = ~F.col("resultado").eqNullSafe(F.col("current_result"))
     days = F.datediff(day_of("recibido"), day_of("first.recibido"))
     return (
-        corrected.join(per_key(outdated, MARK_KEY, F.max("recibido").alias("last_outdated")), list(MARK_KEY))
+        corrected.withColumn("last_outdated", F.max(F.when(outdated, F.col("recibido"))).over(of_mark))
         .where(F.col("recibido") > F.col("last_outdated"))
-        .groupBy(*MARK_KEY, F.col("first.resultado").alias("first_result"), "current_result")
+        .groupBy(*DAILY_MARK_KEY, F.col("first.resultado").alias("first_result"), "current_result")
         .agg(F.min(days).alias("days"))
         .groupBy("tipo", "first_result", "current_result")
         .agg(F.count("*").alias("marks"), F.avg("days").alias("mean_days"), F.max("days").alias("max_days"))

@@ -6,6 +6,7 @@ from curul.models.ideal_points import ideal_points
 from curul.operators.row_ids import with_row_ids
 from curul.plans.catalog.keys import stable_row_ids
 from curul.plans.naming import NamedWarehouse
+from curul.plans.quality.deliveries import mark_corrections
 from curul.plans.snapshots.sync import plenary_snapshot
 from curul.sources.raw import RawData
 from curul.sources.sql_dumps import dump_lines, write_dump
@@ -114,3 +115,7 @@ def shuffles(spark, configure):
 
 def test_a_snapshot_shuffles_days_and_not_marks(spark, sitting, shuffles):
     assert shuffles(lambda: plenary_snapshot(RawData(spark, sitting))["acta_congresista"]) == 0
+
+
+def test_corrections_are_found_within_each_day(spark, sitting, shuffles):
+    assert shuffles(lambda: mark_corrections(spark, sitting)) == 0
