@@ -62,7 +62,7 @@ def voted_while_absent(spark: SparkSession, source: str) -> DataFrame:
     """Find ballots cast by people whom that day's preceding attendance check recorded as absent or on leave."""
     marks = current_marks(RawData(spark, source)).where(is_check() | is_vote())
     # The clock bounds this window: a person has at most one current mark per second and kind of roll call.
-    that_day = Window.partitionBy("person", day_of("held_at")).orderBy("held_at", is_vote())
+    that_day = Window.partitionBy("person", "day").orderBy("held_at", is_vote())
     so_far = that_day.rowsBetween(Window.unboundedPreceding, 0)
     check = F.last(F.when(is_check(), F.struct("held_at", "resultado")), ignorenulls=True).over(so_far)
     return (
@@ -70,7 +70,7 @@ def voted_while_absent(spark: SparkSession, source: str) -> DataFrame:
         .where(is_ballot() & F.col("check.resultado").isin("AUS", *LEAVE_CODES))
         .select(
             "person",
-            day_of("held_at").cast("string").alias("fecha"),
+            F.col("day").cast("string").alias("fecha"),
             time_of("held_at").alias("vote_time"),
             F.col("resultado").alias("vote"),
             time_of("check.held_at").alias("check_time"),

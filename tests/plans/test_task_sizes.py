@@ -2,6 +2,7 @@
 
 import pytest
 
+from curul.analytics.attendance import voted_while_absent
 from curul.models.ideal_points import ideal_points
 from curul.operators.row_ids import with_row_ids
 from curul.plans.catalog.keys import stable_row_ids
@@ -119,3 +120,7 @@ def test_a_snapshot_shuffles_days_and_not_marks(spark, sitting, shuffles):
 
 def test_corrections_are_found_within_each_day(spark, sitting, shuffles):
     assert shuffles(lambda: mark_corrections(spark, sitting)) == 0
+
+
+def test_ballots_meet_their_checks_within_each_day(spark, sitting, shuffles):
+    assert shuffles(lambda: voted_while_absent(spark, sitting)) == 0
