@@ -3,6 +3,7 @@
 import pytest
 
 from curul.analytics.attendance import voted_while_absent
+from curul.analytics.groups import group_membership_history
 from curul.models.ideal_points import ideal_points
 from curul.operators.row_ids import with_row_ids
 from curul.plans.catalog.keys import stable_row_ids
@@ -124,3 +125,7 @@ def test_corrections_are_found_within_each_day(spark, sitting, shuffles):
 
 def test_ballots_meet_their_checks_within_each_day(spark, sitting, shuffles):
     assert shuffles(lambda: voted_while_absent(spark, sitting)) == 0
+
+
+def test_spells_shuffle_the_marks_only_into_months(spark, sitting, shuffles):
+    assert shuffles(lambda: group_membership_history(spark, sitting)) == 1
