@@ -9,7 +9,7 @@ from curul.operators.row_ids import with_row_ids
 from curul.plans.catalog.keys import stable_row_ids
 from curul.plans.naming import NamedWarehouse
 from curul.plans.quality.deliveries import mark_corrections
-from curul.plans.snapshots.sync import plenary_snapshot
+from curul.plans.snapshots.sync import plenary_snapshot, snapshot_diff
 from curul.sources.raw import RawData
 from curul.sources.sql_dumps import dump_lines, write_dump
 from curul.streaming.backfill import _cut_by_delivery
@@ -129,3 +129,7 @@ def test_ballots_meet_their_checks_within_each_day(spark, sitting, shuffles):
 
 def test_spells_shuffle_the_marks_only_into_months(spark, sitting, shuffles):
     assert shuffles(lambda: group_membership_history(spark, sitting)) == 1
+
+
+def test_the_diff_shuffles_days_and_not_marks(spark, sitting, shuffles):
+    assert shuffles(lambda: snapshot_diff(spark, sitting)) == 0
