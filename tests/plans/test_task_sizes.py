@@ -4,6 +4,7 @@ import pytest
 
 from curul.analytics.attendance import voted_while_absent
 from curul.analytics.groups import group_membership_history
+from curul.analytics.members import member_scorecard
 from curul.models.ideal_points import ideal_points
 from curul.operators.row_ids import with_row_ids
 from curul.plans.catalog.keys import stable_row_ids
@@ -133,3 +134,7 @@ def test_spells_shuffle_the_marks_only_into_months(spark, sitting, shuffles):
 
 def test_the_diff_shuffles_days_and_not_marks(spark, sitting, shuffles):
     assert shuffles(lambda: snapshot_diff(spark, sitting)) == 0
+
+
+def test_the_scorecard_shuffles_days_and_not_marks(spark, sitting, shuffles):
+    assert shuffles(lambda: member_scorecard(spark, sitting)) == 0
