@@ -5,6 +5,7 @@ import pytest
 from curul.analytics.attendance import voted_while_absent
 from curul.analytics.groups import group_membership_history
 from curul.analytics.members import member_scorecard
+from curul.analytics.voters import closest_voters
 from curul.models.ideal_points import ideal_points
 from curul.operators.row_ids import with_row_ids
 from curul.plans.catalog.keys import stable_row_ids
@@ -138,3 +139,7 @@ def test_the_diff_shuffles_days_and_not_marks(spark, sitting, shuffles):
 
 def test_the_scorecard_shuffles_days_and_not_marks(spark, sitting, shuffles):
     assert shuffles(lambda: member_scorecard(spark, sitting)) == 0
+
+
+def test_peers_shuffle_the_ballots_only_into_bundles(spark, sitting, shuffles):
+    assert shuffles(lambda: closest_voters(spark, sitting)) == 1
