@@ -4,7 +4,7 @@ import pytest
 
 from curul.analytics.attendance import voted_while_absent
 from curul.analytics.groups import group_membership_history
-from curul.analytics.members import member_scorecard
+from curul.analytics.members import member_scorecard, party_group_flows
 from curul.analytics.voters import closest_voters
 from curul.models.ideal_points import ideal_points
 from curul.operators.row_ids import with_row_ids
@@ -143,3 +143,7 @@ def test_the_scorecard_shuffles_days_and_not_marks(spark, sitting, shuffles):
 
 def test_peers_shuffle_the_ballots_only_into_bundles(spark, sitting, shuffles):
     assert shuffles(lambda: closest_voters(spark, sitting)) == 1
+
+
+def test_last_seats_shuffle_days_and_not_marks(spark, sitting, shuffles):
+    assert shuffles(lambda: party_group_flows(spark, sitting)) == 0
