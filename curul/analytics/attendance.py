@@ -42,7 +42,7 @@ def early_leavers(spark: SparkSession, source: str) -> DataFrame:
     in_order = ("held_at", "tipo", "resultado")
     days = (
         current_marks(RawData(spark, source))
-        .groupBy("person", day_of("held_at").alias("day"))
+        .groupBy("person", "day")
         .agg(F.min(F.struct(*in_order)).alias("first"), last_row(*in_order).alias("last"), F.count("*").alias("marks"))
     )
     left = F.col("last.resultado") == "AUS"

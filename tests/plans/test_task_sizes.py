@@ -2,7 +2,7 @@
 
 import pytest
 
-from curul.analytics.attendance import voted_while_absent
+from curul.analytics.attendance import early_leavers, voted_while_absent
 from curul.analytics.groups import group_membership_history
 from curul.analytics.members import member_scorecard, party_group_flows
 from curul.analytics.voters import closest_voters
@@ -147,3 +147,7 @@ def test_peers_shuffle_the_ballots_only_into_bundles(spark, sitting, shuffles):
 
 def test_last_seats_shuffle_days_and_not_marks(spark, sitting, shuffles):
     assert shuffles(lambda: party_group_flows(spark, sitting)) == 0
+
+
+def test_early_leavers_are_found_within_each_day(spark, sitting, shuffles):
+    assert shuffles(lambda: early_leavers(spark, sitting)) == 0
