@@ -11,6 +11,7 @@ from curul.operators.row_ids import with_row_ids
 from curul.plans.catalog.keys import stable_row_ids
 from curul.plans.naming import NamedWarehouse
 from curul.plans.quality.deliveries import mark_corrections
+from curul.plans.quality.reconciliation import tally_reconciliation
 from curul.plans.snapshots.sync import plenary_snapshot, snapshot_diff
 from curul.sources.raw import RawData
 from curul.sources.sql_dumps import dump_lines, write_dump
@@ -151,3 +152,7 @@ def test_last_seats_shuffle_days_and_not_marks(spark, sitting, shuffles):
 
 def test_early_leavers_are_found_within_each_day(spark, sitting, shuffles):
     assert shuffles(lambda: early_leavers(spark, sitting)) == 0
+
+
+def test_recounts_shuffle_days_and_not_marks(spark, sitting, shuffles):
+    assert shuffles(lambda: tally_reconciliation(spark, sitting)) == 0
