@@ -5,7 +5,7 @@ import pytest
 from curul.analytics.attendance import early_leavers, voted_while_absent
 from curul.analytics.groups import group_membership_history
 from curul.analytics.members import member_scorecard, party_group_flows
-from curul.analytics.voters import closest_voters
+from curul.analytics.voters import closest_voters, voting_blocs
 from curul.models.ideal_points import ideal_points
 from curul.operators.row_ids import with_row_ids
 from curul.plans.catalog.keys import stable_row_ids
@@ -156,3 +156,7 @@ def test_early_leavers_are_found_within_each_day(spark, sitting, shuffles):
 
 def test_recounts_shuffle_days_and_not_marks(spark, sitting, shuffles):
     assert shuffles(lambda: tally_reconciliation(spark, sitting)) == 0
+
+
+def test_blocs_shuffle_the_ballots_only_into_bundles(spark, sitting, shuffles):
+    assert shuffles(lambda: voting_blocs(spark, sitting)) == 1
