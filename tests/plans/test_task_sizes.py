@@ -3,7 +3,7 @@
 import pytest
 
 from curul.analytics.attendance import early_leavers, voted_while_absent
-from curul.analytics.groups import group_membership_history
+from curul.analytics.groups import group_membership_history, member_dissent
 from curul.analytics.members import member_scorecard, party_group_flows
 from curul.analytics.voters import closest_voters, voting_blocs
 from curul.models.ideal_points import ideal_points
@@ -160,3 +160,7 @@ def test_recounts_shuffle_days_and_not_marks(spark, sitting, shuffles):
 
 def test_blocs_shuffle_the_ballots_only_into_bundles(spark, sitting, shuffles):
     assert shuffles(lambda: voting_blocs(spark, sitting)) == 1
+
+
+def test_dissent_shuffles_the_ballots_only_to_their_lines(spark, sitting, shuffles):
+    assert shuffles(lambda: member_dissent(spark, sitting)) == 1
