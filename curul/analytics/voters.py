@@ -9,7 +9,7 @@ from curul.functions.measures import or_zero
 from curul.operators.components import connected_components
 from curul.operators.cooccurrence import cooccurrence
 from curul.operators.sequences import top_rows
-from curul.plans.plenary.roll_calls import ballots
+from curul.plans.plenary.roll_calls import BALLOT_CODES, ballots
 from curul.sources.raw import RawData
 from curul.sources.scratch import materialize
 
@@ -18,22 +18,24 @@ ALLIED_SHARE = Fraction(9, 10)
 
 def closest_voters(spark: SparkSession, source: str, places: int = 3, min_shared: int = 20) -> DataFrame:
     """Find for each person the people who vote most like them, among all who share enough votes with them."""
-    pairs = cooccurrence(_stances(spark, source), min_shared)
+    stances, people = _stances(spark, source)
+    pairs = cooccurrence(stances, min_shared)
     directions = (F.struct(F.col(one).alias("person"), F.col(other).alias("peer")) for one, other in ("ab", "ba"))
     agreement = F.col("agreed") / F.col("shared")
     peers = pairs.select(F.inline(F.array(*directions)), "shared", "agreed", agreement.alias("agreement"))
     closest = top_rows(peers, "person", [F.desc("agreement"), F.desc("shared"), "peer"], places)
-    return closest.select("person", "place", "peer", "shared", "agreed", "agreement")
+    named = _spelled_out(closest, people, "person", "peer")
+    return named.select("person", "place", "peer", "shared", "agreed", "agreement")
 
 
 def voting_blocs(spark: SparkSession, source: str, min_shared: int = 20) -> DataFrame:
     """Find the blocs of people linked by chains of allies: pairs who agree in nine tenths of enough shared votes."""
-    stances = _stances(spark, source)
+    stances, people = _stances(spark, source)
     allied = F.col("agreed") * ALLIED_SHARE.denominator >= F.col("shared") * ALLIED_SHARE.numerator
     alliances = materialize(cooccurrence(stances, min_shared).where(allied).select("a", "b"))
     allies = alliances.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").count()
-    return (
-        connected_components(stances.select("member").distinct(), alliances)
+    blocs = (
+        connected_components(people.select("member"), alliances)
         .join(allies, "node", "left")
         .select(
             F.col("node").alias("person"),
@@ -42,8 +44,24 @@ def voting_blocs(spark: SparkSession, source: str, min_shared: int = 20) -> Data
             or_zero("count").alias("allies"),
         )
     )
+    return _spelled_out(blocs, people, "bloc", "person")
 
 
-def _stances(spark: SparkSession, source: str) -> DataFrame:
-    cast = ballots(RawData(spark, source)).select("vote", "person", "resultado")
-    return materialize(cast.toDF("group", "member", "choice"))
+def _stances(spark: SparkSession, source: str) -> tuple[DataFrame, DataFrame]:
+    """The ballots in numbers, and the ``person`` that each ``member`` number stands for.
+
+    Names would be most of the bytes of every shuffled ballot and pair. The numbers sort as the names do.
+    """
+    choice = F.array_position(F.lit(list(BALLOT_CODES)), F.col("resultado")).alias("choice")
+    cast = materialize(ballots(RawData(spark, source)).select(F.col("vote").alias("group"), "person", choice))
+    in_order = cast.select("person").distinct().orderBy("person")
+    people = materialize(in_order.withColumn("member", F.monotonically_increasing_id()))
+    return materialize(cast.join(people, "person").select("group", "member", "choice")), people
+
+
+def _spelled_out(rows: DataFrame, people: DataFrame, *columns: str) -> DataFrame:
+    """Replace the member numbers in the columns by their persons."""
+    for column in columns:
+        found = rows.join(people.toDF("_name", "_number"), F.col(column) == F.col("_number"))
+        rows = found.withColumn(column, F.col("_name")).drop("_name", "_number")
+    return rows

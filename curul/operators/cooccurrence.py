@@ -26,8 +26,8 @@ SMALL_GROUP = 8
 def cooccurrence(entries: DataFrame, min_shared: int = 1, stripe_members: int = STRIPE_MEMBERS) -> DataFrame:
     """All pairs of members, ``a`` before ``b``, that meet in at least ``min_shared`` groups.
 
-    ``entries`` has the non-null columns ``group``, ``member`` (text) and ``choice``, with one row per group and
-    member and only a few different choices. It is read several times, so pass a stored frame. ``shared`` counts a
+    ``entries`` has the non-null columns ``group``, ``member`` (text or number) and ``choice``, with one row per group
+    and member and only a few different choices. It is read several times, so pass a stored frame. ``shared`` counts a
     pair's groups and ``agreed`` those in which both made the same choice.
     """
     if min_shared == 1:
@@ -121,4 +121,5 @@ def _count_in_bundles(entries: DataFrame, stripe_members: int) -> DataFrame:
         return pa.concat_tables(found)
 
     bundles = placed.groupBy("bundle", "stripes", "low", "high")
-    return bundles.applyInArrow(multiply, "a string, b string, shared bigint, agreed bigint")
+    member = entries.schema["member"].dataType.simpleString()
+    return bundles.applyInArrow(multiply, f"a {member}, b {member}, shared bigint, agreed bigint")
