@@ -34,3 +34,9 @@ def test_peers_are_paired_without_names_and_still_tie_by_name(spark, chamber, pa
     peers = voters.closest_voters(spark, chamber, places=1).select("person", "peer", "agreed")
     assert_rows(peers, [("ana", "ivo-10", 0), ("ivo-10", "ivo-9", 20), ("ivo-9", "ivo-10", 20), ("zoe", "ivo-10", 20)])
     assert paired_types == {"timestamp_ntz", "bigint"}
+
+
+def test_blocs_are_found_without_names_and_still_take_the_smallest(spark, chamber, paired_types):
+    allies = [(person, "ivo-10", 3, 2) for person in ("ivo-10", "ivo-9", "zoe")]
+    assert_rows(voters.voting_blocs(spark, chamber), [("ana", "ana", 1, 0), *allies])
+    assert paired_types == {"timestamp_ntz", "bigint"}
