@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from curul.functions.measures import last_row
 from curul.functions.moments import day_of, time_of
 from curul.functions.parsing import parse_moment
+from curul.operators.gathering import gather_in_tasks
 from curul.plans.candidates.members import with_person
 from curul.session import on_all_cores
 from curul.sources.raw import RawData
@@ -20,7 +21,7 @@ VOTE = "votacion"
 
 ROLL_CALL = ("tipo", "fecha", "hora")
 MARK_KEY = ("held_at", "person", "tipo")
-# The same key, for rows that have been gathered :func:`by_person_and_day`.
+# The same key, for rows that have been gathered by person and day.
 DAILY_MARK_KEY = ("person", "day", "held_at", "tipo")
 DELIVERY_ORDER = ("recibido", "resultado", "grupo_parlamentario")
 
@@ -65,34 +66,32 @@ def as_written() -> list[Column]:
 
 
 def delivered_marks(raw: RawData, kind: str | None = None, with_group: bool = False) -> DataFrame:
-    """The :data:`MARK_KEY` and ``delivery`` of every row of marks, optionally of one kind only.
+    """The :data:`DAILY_MARK_KEY` and ``delivery`` of the marks with a readable date, time and name, of one kind or all.
 
-    The group only breaks ties between equal results, so it is read only ``with_group``. A row without a readable
-    date, time or name has a null ``delivery``, which aggregates skip; a filter would make Spark work out the slug and
-    the time twice.
+    A delivery that was sent several times occurs at least once. The group only breaks ties between equal results, so
+    it is read only ``with_group``.
+
+    A person's day is slugged and shuffled as one row, which spells the name once instead of in every mark. Aggregates
+    and windows whose keys include ``person`` and ``day`` need no further shuffle.
     """
     marks, delivered = raw["acta_congresista"], DELIVERY_ORDER if with_group else DELIVERY_ORDER[:-1]
     if kind:
-        marks = marks.where(F.col("tipo") == kind).withColumn("tipo", F.lit(kind))
-    keyed = with_person(on_all_cores(marks)).withColumn("held_at", held_at())
-    usable = F.isnotnull("held_at") & (F.col("person") != "")
-    return keyed.select(*MARK_KEY, F.when(usable, F.struct(*delivered)).alias("delivery"))
-
-
-def by_person_and_day(deliveries: DataFrame) -> DataFrame:
-    """The distinct usable :func:`delivered_marks` with their ``day``, partitioned by ``person`` and ``day``.
-
-    A person's day is shuffled as one row, which spells the name once instead of in every mark. Aggregates and windows
-    whose keys include both columns need no further shuffle.
-    """
-    mark = F.when(F.isnotnull("delivery"), F.struct("held_at", "tipo", "delivery"))
-    days = deliveries.groupBy("person", day_of("held_at").alias("day")).agg(F.collect_set(mark).alias("marks"))
-    return days.select("person", "day", F.inline("marks"))
+        marks = marks.where(F.col("tipo") == kind)
+    listed = ["held_at", *delivered] if kind else ["held_at", "tipo", *delivered]
+    dated = on_all_cores(marks).withColumn("held_at", held_at()).withColumn("day", day_of("held_at"))
+    pieces = with_person(gather_in_tasks(dated.select("congresista", "day", *listed), ["congresista", "day"]))
+    # The aggregate skips nulls, whereas a filter would make Spark work out the slug twice.
+    usable = F.when(F.isnotnull("day") & (F.col("person") != ""), F.arrays_zip(*listed))
+    days = pieces.groupBy("person", "day").agg(F.collect_list(usable).alias("pieces"))
+    rows = days.select("person", "day", F.inline(F.flatten("pieces")))
+    if kind:
+        rows = rows.withColumn("tipo", F.lit(kind))
+    return rows.select(*DAILY_MARK_KEY, F.struct(*delivered).alias("delivery"))
 
 
 def latest_marks(deliveries: DataFrame) -> DataFrame:
-    """The last of the :func:`delivered_marks` of each roll call and person, gathered :func:`by_person_and_day`."""
-    latest = by_person_and_day(deliveries).groupBy(*DAILY_MARK_KEY).agg(F.max("delivery").alias("mark"))
+    """The last of the :func:`delivered_marks` of each roll call and person, still partitioned by person and day."""
+    latest = deliveries.groupBy(*DAILY_MARK_KEY).agg(F.max("delivery").alias("mark"))
     return latest.select(*MARK_KEY, "day", "mark.*")
 
 

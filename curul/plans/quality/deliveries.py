@@ -7,7 +7,7 @@ from curul.functions.measures import or_zero
 from curul.functions.moments import day_of
 from curul.functions.parsing import parse_date, parse_month
 from curul.operators.joins import stack
-from curul.plans.plenary.roll_calls import DAILY_MARK_KEY, by_person_and_day, delivered_marks
+from curul.plans.plenary.roll_calls import DAILY_MARK_KEY, delivered_marks
 from curul.sources.raw import RawData
 
 DELIVERED_TABLES = ("seguimiento", "acta_resultado", "acta_grupo", "acta_congresista")
@@ -44,7 +44,7 @@ def mark_corrections(spark: SparkSession, source: str) -> DataFrame:
     Of results delivered at one instant the greatest counts, as for current marks. ``mean_days`` and ``max_days`` run
     from a mark's first delivery to the one that last changed it; sending the same result again changes nothing.
     """
-    deliveries = by_person_and_day(delivered_marks(RawData(spark, source))).select(*DAILY_MARK_KEY, "delivery.*")
+    deliveries = delivered_marks(RawData(spark, source)).select(*DAILY_MARK_KEY, "delivery.*")
     instants = deliveries.dropna(subset=["tipo", "recibido"]).groupBy(*DAILY_MARK_KEY, "recibido")
     of_mark, state = Window.partitionBy(*DAILY_MARK_KEY), F.struct("recibido", "resultado")
     corrected = (

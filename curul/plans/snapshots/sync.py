@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from curul.operators.changes import count_changes, same_rows
 from curul.operators.joins import stack
-from curul.plans.plenary.roll_calls import DAILY_MARK_KEY, as_written, by_person_and_day, delivered_marks, latest_marks
+from curul.plans.plenary.roll_calls import DAILY_MARK_KEY, as_written, delivered_marks, latest_marks
 from curul.plans.snapshots.inventory import counted_rows
 from curul.sources.literals import literal_frame
 from curul.sources.raw import RawData
@@ -80,7 +80,7 @@ def snapshot_diff(spark: SparkSession, source: str, since: str = "2025-01-01") -
     delivery = F.col("delivery")
     known_before = delivery["recibido"] < F.lit(since).cast("timestamp_ntz")
     states = (
-        by_person_and_day(delivered_marks(RawData(spark, source), with_group=True))
+        delivered_marks(RawData(spark, source), with_group=True)
         .groupBy(*DAILY_MARK_KEY)
         .agg(F.max(delivery).alias("added"), F.max(F.when(known_before, delivery)).alias("removed"))
     )
