@@ -38,6 +38,20 @@ def sorted_by_low_bits(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return tagged >> bits, (tagged & ((np.uint64(1) << bits) - np.uint64(1))).view(np.int64)
 
 
+def sorted_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes in ascending order, and that order.
+
+    Their high bits are sorted with an index beside them, which is several times faster than sorting indices. That
+    leaves so few out of place that a stable sort has next to nothing to do.
+    """
+    _, order = sorted_by_low_bits(hashes >> np.uint64(len(hashes).bit_length()))
+    hashes = hashes.take(order)
+    if (hashes[1:] >= hashes[:-1]).all():
+        return hashes, order
+    rest = np.argsort(hashes, kind="stable")
+    return hashes.take(rest), order.take(rest)
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where pieces of these lengths begin when laid end to end, followed by where the last one ends."""
     offsets = np.zeros(len(lengths) + 1, np.int64)
@@ -77,14 +91,19 @@ def pack(ascending: np.ndarray, *others: np.ndarray) -> bytes:
     """
     columns = np.array([ascending, *others], "<u8")
     columns[0, 1:] = np.diff(columns[0])
-    planes = np.stack([columns.view(np.uint8)[:, plane::8] for plane in range(8)], axis=1)
-    return bytes([len(columns)]) + zstandard.compress(planes.tobytes(), 1)
+    widths = [(int(column.max(initial=1)).bit_length() + 7) // 8 for column in columns]
+    planes = [column.view(np.uint8)[plane::8] for column, width in zip(columns, widths) for plane in range(width)]
+    return bytes([len(columns), *widths]) + zstandard.compress(np.concatenate(planes), 1)
 
 
 def unpack(packed: bytes) -> np.ndarray:
     """The columns that were given to :func:`pack`, as the rows of one array."""
-    planes = np.frombuffer(zstandard.decompress(packed[1:]), np.uint8).reshape(packed[0], 8, -1)
-    columns = np.stack([planes[:, plane] for plane in range(8)], axis=-1).view("<u8")[..., 0]
+    widths = packed[1 : 1 + packed[0]]
+    planes = np.frombuffer(zstandard.decompress(packed[1 + len(widths) :]), np.uint8).reshape(sum(widths), -1)
+    columns = np.zeros((len(widths), planes.shape[1]), "<u8")
+    places = (column.view(np.uint8)[plane::8] for column, width in zip(columns, widths) for plane in range(width))
+    for place, plane in zip(places, planes):
+        place[:] = plane
     np.cumsum(columns[0], out=columns[0])
     return columns
 

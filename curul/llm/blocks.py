@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
 from curul.llm.tables import store
@@ -43,6 +44,40 @@ def store_in_blocks(rows: DataFrame) -> DataFrame:
     return store(rows.mapInArrow(address, schema))
 
 
+def store_whole_blocks(rows: DataFrame) -> DataFrame:
+    """Store rows with a ``text`` as one row per ``block``, with its compressed ``rows``, ``n_rows`` and ``n_words``.
+
+    No reader splits such a block, so tasks get it whole without a shuffle. :func:`rows_of_block` opens it.
+    """
+
+    def compressed(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+        block, sink = pa.Table.from_batches(batches), pa.BufferOutputStream()
+        options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+        with pa.ipc.new_stream(sink, block.schema, options=options) as writer:
+            writer.write_table(block)
+        sizes = {"n_rows": [len(block)], "n_words": [len(Words(block["text"]).starts)]}
+        return pa.record_batch({"rows": [sink.getvalue().to_pybytes()], **sizes})
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in sliced(batches):
+            if held and size + batch.nbytes > BLOCK_BYTES:
+                yield compressed(held)
+                held, size = [], 0
+            held.append(batch)
+            size += batch.nbytes
+        if held:
+            yield compressed(held)
+
+    blocks = rows.mapInArrow(gather, "rows binary, n_rows bigint, n_words bigint")
+    return store(blocks.withColumn("block", F.monotonically_increasing_id()))
+
+
+def rows_of_block(rows: pa.BinaryScalar) -> pa.Table:
+    """The rows that :func:`store_whole_blocks` put into one value."""
+    return pa.ipc.open_stream(rows.as_buffer(), options=pa.ipc.IpcReadOptions(use_threads=False)).read_all()
+
+
 def places_of(words: Words, rows: pa.RecordBatch | pa.Table) -> np.ndarray:
     """The place of each word of the rows."""
     return (np.repeat(rows["place"].to_numpy(), words.counts) + words.ordinals).view(np.uint64)

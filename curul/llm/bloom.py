@@ -12,7 +12,7 @@ import numpy as np
 
 from curul.llm.arrays import combine, mix, scaled
 
-# So many keys are probed at once, which keeps the arrays of every step in the processor's cache.
+# So many keys are inserted or probed at once, which keeps the arrays of every step in the processor's cache.
 KEYS_AT_ONCE = 1 << 14
 
 
@@ -49,11 +49,13 @@ def build_shard(keys: np.ndarray, counts: np.ndarray, coding: Coding) -> bytes:
     levels = coding.level_of(counts)
     bits = np.zeros(8 * (8 + math.ceil(levels.sum() * coding.bits_per_event / 8)), bool)
     for level in range(1, levels.max(initial=0) + 1):
-        keys, levels = keys[levels >= level], levels[levels >= level]
-        spots, strides = _event(keys, level)
-        for _ in range(coding.probes):
-            bits[scaled(spots, len(bits))] = True
-            spots += strides
+        reaching = np.flatnonzero(levels >= level)
+        keys, levels = keys.take(reaching), levels.take(reaching)
+        for start in range(0, len(keys), KEYS_AT_ONCE):
+            spots, strides = _event(keys[start : start + KEYS_AT_ONCE], level)
+            for _ in range(coding.probes):
+                bits[scaled(spots, len(bits))] = True
+                spots += strides
     return np.packbits(bits, bitorder="little").tobytes()
 
 

@@ -3,9 +3,9 @@
 Tokens are the words of a text with A to Z lower-cased, and one end token. Their counts are exact. Longer n-grams are
 counted exactly too, in hash shards of bounded size, and each shard then keeps only a filter of their quantised counts.
 
-Two things are broadcast, each within a bound. The counts of the most frequent tokens always are, and those of the other
-tokens are joined to the texts before they are scored. The filter is if it measures less than a limit; beyond it the
-probes travel to the shards instead. Neither bound changes a score.
+A small model is broadcast whole, and the texts are scored where they lie. Of any other, only the counts of the most
+frequent tokens pass through the driver. Each block of texts then sends its other tokens and its n-grams to their
+shards, in packets, and is scored once the answers are back. Both ways give the same scores.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -21,11 +21,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from curul.llm.arrays import GOLDEN, combine, gathered, offsets_of, pack, scaled, stretches, unpack, unpacked
-from curul.llm.blocks import store_in_blocks
+from curul.llm.arrays import (
+    GOLDEN,
+    combine,
+    gathered,
+    lists_of,
+    offsets_of,
+    pack,
+    scaled,
+    sorted_by_low_bits,
+    sorted_hashes,
+    stretches,
+    unpack,
+    unpacked,
+)
+from curul.llm.blocks import rows_of_block, store_whole_blocks
 from curul.llm.bloom import Coding, build_shard, probe_levels
 from curul.llm.tables import Carried, store, store_result
-from curul.llm.words import Texts, Words, binaries_of, sliced
+from curul.llm.words import Texts, Words, binaries_of, bytes_of, sliced
 
 NGRAMS_PER_SHARD = 1 << 20
 MIN_SHARDS = 64
@@ -38,12 +51,15 @@ FREQUENT_TOKENS = 1 << 18
 FREQUENT_TOKEN_BYTES = 48
 # Routed n-grams take several times the bytes of their texts, so the blocks take turns and each turn frees its shuffle.
 ROUTING_TURNS = 4
+KEYS_PER_LOOKUP = 1 << 17
 
 # No word holds a space, so this names the end token among them.
 END = b" "
 START_HASH, END_HASH = GOLDEN, ~GOLDEN
 
 SUMS = "n_tokens bigint, n_known bigint, base_score double, score double"
+# What a block asks of a rack, and what it gets back: tokens and their counts, or else n-grams and their levels.
+PACKETS = "rack bigint, packed binary, block bigint, of_tokens boolean"
 
 # From a length, each token's n-gram of that length and a ceiling for each, to their levels.
 Probe = Callable[[int, np.ndarray, np.ndarray], np.ndarray]
@@ -119,10 +135,10 @@ def train_language_model(
     def build(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[int, tuple[np.ndarray, np.ndarray]] = {}
         for arrived in gathered(unpacked(batches), 2 * ngrams_per_shard):
-            keys, counts = _added_up(*arrived)
+            keys, counts = _added_up(*sorted_hashes(arrived[0]), arrived[1])
             for shard, span in stretches(scaled(keys, shard_count)):
                 both = zip(held.get(shard, (keys[:0], counts[:0])), (keys[span], counts[span]))
-                held[shard] = _added_up(*map(np.concatenate, both), kind="stable")
+                held[shard] = _merged(*map(np.concatenate, both))
         for shard, (keys, counts) in held.items():
             yield pa.record_batch({"shard": [shard], "bits": [build_shard(keys, counts, coding)]})
 
@@ -153,16 +169,14 @@ def score_texts(
     top = short.orderBy(F.desc("count"), "token").limit(frequent_tokens).toArrow()
     frequent = spark.sparkContext.broadcast(dict(zip(top["token"].to_pylist(), top["count"].to_pylist())))
 
-    def scored(block: pa.Table, tokens: Tokens, rare: pa.Table | None, probe: Probe) -> pa.Table:
-        counts = tokens.spread(_word_counts(tokens.words, frequent.value, rare), scorer.texts)
+    def scored(block: pa.Table, tokens: Tokens, distinct_counts: np.ndarray, probe: Probe) -> pa.Table:
+        counts = tokens.spread(distinct_counts[tokens.words.codes], scorer.texts)
         return pa.table({name: block[name] for name in passengers} | _sums(tokens, counts, probe, scorer))
 
     def sums() -> DataFrame:
-        small_filter = (model.shards.agg(F.sum(F.length("bits"))).first()[0] or 0) <= max_broadcast_bytes
-        if small_filter and len(top) == scorer.distinct_tokens:
-            return _score_in_place(rows, model, scored, schema)
-        blocks, through = store_in_blocks(rows), _score_by_broadcast if small_filter else _score_by_routing
-        return through(blocks, _rare_counts(blocks, model.vocabulary, frequent), model, scored, schema)
+        filter_bytes = model.shards.agg(F.sum(F.length("bits")))
+        small = len(top) == scorer.distinct_tokens and (filter_bytes.first()[0] or 0) <= max_broadcast_bytes
+        return (_score_in_place if small else _score_by_routing)(rows, model, frequent, scored, schema)
 
     return carried.restore(store_result(spark, sums), ["n_tokens", "n_known", "base_score", "score"], without=["text"])
 
@@ -197,6 +211,13 @@ class Tokens:
         keys = np.sort(np.concatenate([*self.ngrams(order)]))
         return keys[np.append(True, keys[1:] != keys[:-1])]
 
+    def spread_ngrams(self, of_distinct: np.ndarray, order: int) -> np.ndarray:
+        """For lengths 2 to ``order``, one value per token, from one for each of the :meth:`distinct_ngrams`."""
+        keys, places = sorted_hashes(np.concatenate([*self.ngrams(order)]))
+        values = np.empty(len(keys), of_distinct.dtype)
+        values[places] = of_distinct.take(offsets_of(keys[1:] != keys[:-1]))
+        return values.reshape(order - 1, -1)
+
     def per_text(self, values: np.ndarray) -> np.ndarray:
         """The sum of the values of each text's tokens."""
         return np.add.reduceat(values, self.offsets[:-1])
@@ -205,16 +226,20 @@ class Tokens:
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         words = Words(batch["text"], fold_case=True)
-        tokens = pa.array([*words.vocabulary, END], pa.binary())
+        tokens = pa.concat_arrays([words.distinct.cast(pa.binary()), pa.array([END])])
         yield pa.record_batch({"token": tokens, "count": np.append(np.bincount(words.codes), len(batch))})
 
 
-def _added_up(keys: np.ndarray, counts: np.ndarray, kind: str | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct keys, ascending, with the sum of their counts. A stable sort merges two ascending runs fastest."""
-    order = np.argsort(keys, kind=kind)
-    keys = keys[order]
-    firsts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-    return keys[firsts], np.add.reduceat(counts[order], firsts)
+def _added_up(keys: np.ndarray, order: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Ascending keys, each once, with the sum of their counts. ``order`` lines the counts up with the keys."""
+    lasts = np.flatnonzero(np.append(keys[1:] != keys[:-1], True))
+    return keys.take(lasts), np.diff(counts.take(order).cumsum().take(lasts), prepend=counts.dtype.type(0))
+
+
+def _merged(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """:func:`_added_up` for two ascending runs, which a stable sort merges fastest."""
+    order = np.argsort(keys, kind="stable")
+    return _added_up(keys.take(order), order, counts)
 
 
 def _rack_width(shard_count: int) -> int:
@@ -228,27 +253,27 @@ def _by_rack(shard_count: int, keys: np.ndarray, *others: np.ndarray) -> pa.Reco
     return pa.record_batch({"rack": pa.array(spans, pa.int64()), "packed": pa.array(packed, pa.binary())})
 
 
-def _rare_counts(blocks: DataFrame, vocabulary: DataFrame, frequent: Broadcast) -> DataFrame:
-    """For each ``block``, the ``count`` of every known ``token`` in it that is not among the frequent ones."""
+def _tokens_by_rack(shard_count: int, tokens: pa.Array) -> tuple[pa.RecordBatch, np.ndarray, np.ndarray]:
+    """Tokens packed into one row per rack, with the order that this puts them in and the number in each row."""
+    racks = scaled(Words(tokens).hashes, shard_count) // _rack_width(shard_count)
+    (_, order), (present, sizes) = sorted_by_low_bits(racks.view(np.uint64)), np.unique(racks, return_counts=True)
+    packed = pc.binary_join(lists_of(tokens.take(order).cast(pa.binary()), sizes), END)
+    return pa.record_batch({"rack": present, "packed": packed}), order, sizes
 
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        listed = frequent.value
-        for batch in batches:
-            for block, span in stretches(batch["block"].to_numpy()):
-                rare = [word for word in Words(batch["text"][span], fold_case=True).vocabulary if word not in listed]
-                yield pa.record_batch({"block": np.full(len(rare), block), "token": pa.array(rare, pa.binary())})
 
-    return store(blocks.select("block", "text").mapInArrow(ask, "block bigint, token binary").join(vocabulary, "token"))
+def _cut(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """The bytes of the values, cut into consecutive packets of so many values each."""
+    return binaries_of(values.view(np.uint8), offsets_of(sizes) * values.itemsize).cast(pa.binary())
+
 
+def _uncut(packets: pa.ChunkedArray, kind: np.dtype) -> np.ndarray:
+    """The values in packets that :func:`_cut` made, end to end."""
+    return bytes_of(packets)[0].view(kind)
 
-def _word_counts(words: Words, frequent: dict[bytes, int], rare: pa.Table | None) -> np.ndarray:
-    """How often each word was seen in training. Without ``rare`` ones, the frequent tokens are all there are."""
-    counts = np.fromiter(map(frequent.get, words.vocabulary, repeat(0)), np.int64, len(words.vocabulary))
-    if rare is not None:
-        others = np.flatnonzero(counts == 0)
-        entry = pc.index_in(pa.array(words.vocabulary[others], rare["token"].type), rare["token"].combine_chunks())
-        counts[others] = rare["count"].take(entry).fill_null(0).to_numpy()
-    return counts[words.codes]
+
+def _frequent_counts(words: Words, frequent: dict[bytes, int]) -> np.ndarray:
+    """How often each distinct word was seen in training; 0 unless it is among the frequent ones."""
+    return np.fromiter(map(frequent.get, words.vocabulary, repeat(0)), np.int64, len(words.vocabulary))
 
 
 def _sums(tokens: Tokens, exact: np.ndarray, probe: Probe, scorer: Scorer) -> dict:
@@ -300,84 +325,126 @@ def _broadcast_filter(model: LanguageModel) -> Probe:
     return lambda length, keys, ceilings: _probe_distinct(*shared.value, keys, ceilings, coding)
 
 
-def _score_in_place(rows: DataFrame, model: LanguageModel, scored: Callable, schema: StructType) -> DataFrame:
+def _score_in_place(
+    rows: DataFrame, model: LanguageModel, frequent: Broadcast, scored: Callable, schema: StructType
+) -> DataFrame:
     """Score without a shuffle, where both the filter and the whole vocabulary are broadcast."""
     probe = _broadcast_filter(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
-            yield from scored(pa.Table.from_batches([batch]), Tokens(batch["text"]), None, probe).to_batches()
+            tokens = Tokens(batch["text"])
+            counts = _frequent_counts(tokens.words, frequent.value)
+            yield from scored(pa.Table.from_batches([batch]), tokens, counts, probe).to_batches()
 
     return rows.mapInArrow(score, schema)
 
 
-def _score_by_broadcast(
-    blocks: DataFrame, rare: DataFrame, model: LanguageModel, scored: Callable, schema: StructType
-) -> DataFrame:
-    """Score each block with the counts of its rare tokens and the broadcast filter."""
-    probe = _broadcast_filter(model)
+def _in_racks(model: LanguageModel, count_type: np.dtype) -> DataFrame:
+    """The model by ``rack``: rows with a ``shard`` and its ``bits``, and rows with ``packed`` tokens and ``counts``."""
+    shard_count = model.shard_count
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            packets, order, sizes = _tokens_by_rack(shard_count, batch["token"])
+            yield packets.append_column("counts", _cut(batch["count"].to_numpy()[order].astype(count_type), sizes))
+
+    words = model.vocabulary.where(F.col("token") != F.lit(END))
+    counts = store(words.mapInArrow(deal, "rack bigint, packed binary, counts binary"))
+    shards = model.shards.withColumn("rack", F.floor(F.col("shard") / _rack_width(shard_count)))
+    return shards.unionByName(counts, allowMissingColumns=True)
+
+
+def _look_up_tokens(packets: pa.ChunkedArray, rack: pa.Table, count_type: np.dtype) -> pa.Array:
+    """For each packet of tokens, one of their exact counts."""
+    known = rack.select(["packed", "counts"]).drop_null()
+    asked, listed = pc.split_pattern(packets, END), pc.list_flatten(pc.split_pattern(known["packed"], END))
+    entry = pc.index_in(pc.list_flatten(asked), listed.combine_chunks()).combine_chunks()
+    counts = pa.array(_uncut(known["counts"], count_type)).take(entry).fill_null(0)
+    return _cut(counts.to_numpy(), pc.list_value_length(asked).to_numpy())
+
 
-    def score(block: pa.Table, counts: pa.Table) -> pa.Table:
-        return scored(block, Tokens(block["text"]), counts, probe)
+def _look_up_ngrams(
+    packets: pa.ChunkedArray, rack: pa.Table, shard_count: int, top_level: int, coding: Coding
+) -> pa.Array:
+    """For each packet of n-grams, one of their levels."""
+    shards = rack.select(["shard", "bits"]).drop_null()
+    bits, offsets = _end_to_end(zip(shards["shard"].to_pylist(), shards["bits"].to_pylist()), shard_count)
+    sizes, levels = [], [np.empty(0, np.min_scalar_type(top_level))]
 
-    return blocks.groupBy("block").cogroup(rare.groupBy("block")).applyInArrow(score, schema)
+    def asked() -> Iterator[np.ndarray]:
+        for packed in packets:
+            (keys,) = unpack(packed.as_py())
+            sizes.append(len(keys))
+            yield keys
+
+    for keys in gathered(asked(), KEYS_PER_LOOKUP):
+        found = probe_levels(np.frombuffer(bits, np.uint8), offsets, keys, np.full(len(keys), top_level), coding)
+        levels.append(found.astype(levels[0].dtype))
+    return _cut(np.concatenate(levels), np.array(sizes, np.int64))
 
 
 def _score_by_routing(
-    blocks: DataFrame, rare: DataFrame, model: LanguageModel, scored: Callable, schema: StructType
+    rows: DataFrame, model: LanguageModel, frequent: Broadcast, scored: Callable, schema: StructType
 ) -> DataFrame:
-    """Send each block's distinct n-grams to their shards, and score the block once the levels are back.
+    """Send each block's distinct rare tokens and n-grams to their racks, and score the block once they have answered.
 
-    The levels return in the order in which they were asked for and without their keys, which the block makes again.
+    Counts and levels return in the order in which they were asked for and without their keys, which the block makes
+    again. So the texts are shuffled once, and nothing travels as a row per token.
     """
     scorer, shard_count = model.scorer, model.shard_count
     order, top_level = len(scorer.smoothing.weights) + 1, int(scorer.coding.level_of(np.array(scorer.tokens)))
-    level_type = np.min_scalar_type(top_level)
+    level_type, count_type = np.min_scalar_type(top_level), np.min_scalar_type(scorer.tokens)
+
+    def by_kind(packets: pa.Table) -> tuple[pa.Table, pa.Table]:
+        return packets.filter(packets["of_tokens"]), packets.filter(pc.invert(packets["of_tokens"]))
+
+    def rare_tokens(words: Words, counts: np.ndarray) -> tuple[pa.RecordBatch, np.ndarray]:
+        rare = np.flatnonzero(counts == 0)
+        packets, as_asked, _ = _tokens_by_rack(shard_count, words.distinct.take(rare))
+        return packets, rare[as_asked]
 
-    def ask(block: pa.Table) -> pa.Table:
-        questions = pa.Table.from_batches([_by_rack(shard_count, Tokens(block["text"]).distinct_ngrams(order))])
-        return questions.append_column("block", pa.repeat(block["block"][0], len(questions)))
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block, stored in zip(batch["block"], batch["rows"]):
+                tokens = Tokens(rows_of_block(stored)["text"])
+                rare, _ = rare_tokens(tokens.words, _frequent_counts(tokens.words, frequent.value))
+                for of_tokens, packets in ((True, rare), (False, _by_rack(shard_count, tokens.distinct_ngrams(order)))):
+                    addressed = packets.append_column("block", pa.repeat(block, len(packets)))
+                    yield addressed.append_column("of_tokens", pa.repeat(of_tokens, len(packets)))
 
     def answer(questions: pa.Table, rack: pa.Table) -> pa.Table:
-        bits, offsets = _end_to_end(zip(rack["shard"].to_pylist(), rack["bits"].to_pylist()), shard_count)
-        sizes, levels = [], []
-
-        def asked() -> Iterator[np.ndarray]:
-            for packed in questions["packed"]:
-                (keys,) = unpack(packed.as_py())
-                sizes.append(len(keys) * level_type.itemsize)
-                yield keys
-
-        for keys in gathered(asked(), NGRAMS_PER_SHARD):
-            found = _probe_distinct(bits, offsets, keys, np.full(len(keys), top_level), scorer.coding)
-            levels.append(found.astype(level_type).tobytes())
-        answers = binaries_of(np.frombuffer(b"".join(levels), np.uint8), offsets_of(np.array(sizes, np.int64)))
-        return pa.table({"block": questions["block"], "rack": questions["rack"], "levels": answers.cast(pa.binary())})
-
-    def score(block: pa.Table, answers: pa.Table) -> pa.Table:
-        tokens, found = Tokens(block["text"]), answers.select(["rack", "levels"]).drop_null().sort_by("rack")
-        _, entry = np.unique(np.concatenate([*tokens.ngrams(order)]), return_inverse=True)
-        levels = np.frombuffer(b"".join(found["levels"].to_pylist()), level_type)[entry].reshape(order - 1, -1)
+        rare, ngrams = by_kind(questions)
+        counts = _look_up_tokens(rare["packed"], rack, count_type)
+        levels = _look_up_ngrams(ngrams["packed"], rack, shard_count, top_level, scorer.coding)
+        column = questions.schema.get_field_index("packed")
+        return pa.concat_tables([rare, ngrams]).set_column(column, "packed", pa.concat_arrays([counts, levels]))
+
+    def score(stored: pa.Table, answers: pa.Table) -> pa.Table:
+        block, (rare, ngrams) = rows_of_block(stored["rows"][0]), by_kind(answers.sort_by("rack"))
+        tokens = Tokens(block["text"])
+        counts = _frequent_counts(tokens.words, frequent.value)
+        counts[rare_tokens(tokens.words, counts)[1]] = _uncut(rare["packed"], count_type)
+        levels = tokens.spread_ngrams(_uncut(ngrams["packed"], level_type), order)
 
         def probe(length: int, keys: np.ndarray, ceilings: np.ndarray) -> np.ndarray:
             return np.minimum(levels[length - 2], ceilings)
 
-        return scored(block, tokens, answers.select(["token", "count"]).drop_null(), probe)
+        return scored(block, tokens, counts, probe)
 
+    blocks = store_whole_blocks(rows)
+    ngram_count = (blocks.agg(F.sum(F.col("n_words") + F.col("n_rows"))).first()[0] or 0) * order
+    turns = min(ROUTING_TURNS, 1 + ngram_count // NGRAMS_PER_SHARD)
     # Each rack is copied into enough lanes that no task gets more questions than the rack had n-grams.
-    ngrams = (blocks.agg(F.sum(F.col("n_words") + 1)).first()[0] or 0) * order
-    lanes = 1 + ngrams // (ROUTING_TURNS * shard_count * NGRAMS_PER_SHARD)
-    racks = model.shards.withColumn("rack", F.floor(F.col("shard") / _rack_width(shard_count)))
-    copies = racks.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1)))).groupBy("rack", "lane")
+    lanes = 1 + ngram_count // (turns * shard_count * NGRAMS_PER_SHARD)
+    copies = _in_racks(model, count_type).withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
 
     def take_turn(turn: int) -> DataFrame:
-        due = F.pmod(F.xxhash64("block"), F.lit(ROUTING_TURNS)) == turn
-        texts = blocks.where(due).select("block", "text").groupBy("block")
-        questions = texts.applyInArrow(ask, "rack bigint, packed binary, block bigint")
-        questions = questions.withColumn("lane", F.pmod(F.hash("block"), F.lit(lanes))).groupBy("rack", "lane")
-        levels = store(questions.cogroup(copies).applyInArrow(answer, "block bigint, rack bigint, levels binary"))
-        answers = levels.unionByName(rare.where(due), allowMissingColumns=True)
-        return blocks.where(due).groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, schema)
-
-    turns = [store_result(blocks.sparkSession, partial(take_turn, turn)) for turn in range(ROUTING_TURNS)]
-    return reduce(DataFrame.unionByName, turns)
+        due = blocks.where(F.pmod(F.xxhash64("block"), F.lit(turns)) == turn).select("block", "rows")
+        questions = due.mapInArrow(ask, PACKETS).withColumn("lane", F.pmod(F.hash("block"), F.lit(lanes)))
+        racks = questions.groupBy("rack", "lane").cogroup(copies.groupBy("rack", "lane"))
+        answers = store(racks.applyInArrow(answer, f"{PACKETS}, lane int").drop("lane"))
+        return due.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, schema)
+
+    scores = [store_result(rows.sparkSession, partial(take_turn, turn)) for turn in range(turns)]
+    return reduce(DataFrame.unionByName, scores)

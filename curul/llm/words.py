@@ -17,6 +17,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 # Tasks work on slices of at most this much text, or else on one text, and of at most this many rows.
 SLICE_BYTES = 1 << 20
 SLICE_ROWS = 2048
+# So many words are hashed at once, which keeps the arrays of every step in the processor's cache.
+WORDS_AT_ONCE = 1 << 13
 
 Texts = pa.Array | pa.ChunkedArray
 
@@ -101,10 +103,15 @@ class Words:
         """The number of each word within its text, from 0."""
         return np.arange(len(self.starts)) - np.repeat(self.offsets[:-1], self.counts)
 
+    @property
+    def distinct(self) -> pa.Array:
+        """The distinct words."""
+        return self._encoded.dictionary
+
     @cached_property
     def vocabulary(self) -> np.ndarray:
-        """The distinct words, as ``bytes``."""
-        return self._encoded.dictionary.to_numpy(zero_copy_only=False)
+        """The :attr:`distinct` words, as ``bytes``."""
+        return self.distinct.to_numpy(zero_copy_only=False)
 
     @cached_property
     def codes(self) -> np.ndarray:
@@ -117,9 +124,12 @@ class Words:
         content, lengths = self._folded.tobytes() + bytes(16), self.ends - self.starts
         integer_at = np.ndarray(len(content) - 8, "<u8", content, strides=(1,))
         masks = np.array([(1 << 8 * min(max(size, 0), 8)) - 1 for size in range(-8, 17)], np.uint64)
-        first = integer_at[self.starts] & masks[8:].take(lengths, mode="clip")
-        second = integer_at[self.starts + 8] & masks.take(lengths, mode="clip")
-        hashes = combine(combine(lengths.view(np.uint64), first), second)
+        hashes = np.empty(len(lengths), np.uint64)
+        for start in range(0, len(lengths), WORDS_AT_ONCE):
+            part = slice(start, start + WORDS_AT_ONCE)
+            first = integer_at[self.starts[part]] & masks[8:].take(lengths[part], mode="clip")
+            second = integer_at[self.starts[part] + 8] & masks.take(lengths[part], mode="clip")
+            hashes[part] = combine(combine(lengths[part].view(np.uint64), first), second)
         long = np.flatnonzero(lengths > 16)
         spans = zip(self.starts[long].tolist(), self.ends[long].tolist())
         hashes[long] = np.array([xxhash.xxh3_64_intdigest(content[start:end]) for start, end in spans], np.uint64)

@@ -4,7 +4,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from curul.llm.arrays import pack, unite, unpack
+from curul.llm.arrays import pack, sorted_hashes, unite, unpack
 from curul.llm.tables import Carried, with_position
 from curul.llm.words import SLICE_BYTES, Words, slices_of
 from tests.llm.corpus import words_of
@@ -27,6 +27,13 @@ def test_packing_is_a_round_trip(pairs):
     assert unpack(pack(*columns)).tolist() == columns.tolist()
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(st.integers(0, 9) | st.integers(0, 2**64 - 1)))
+def test_hashes_are_sorted_by_all_their_bits(values):
+    hashes, order = sorted_hashes(np.array(values, np.uint64))
+    assert hashes.tolist() == sorted(values) and order.tolist() == sorted(range(len(values)), key=values.__getitem__)
+
+
 def test_slices_are_bounded_but_never_split_a_text():
     half = "x" * (SLICE_BYTES // 2)
     assert list(slices_of(pa.array([half, None, half, half * 5, "y"]))) == [slice(0, 3), slice(3, 4), slice(4, 5)]

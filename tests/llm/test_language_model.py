@@ -16,6 +16,7 @@ from curul.llm.language_model import FREQUENT_TOKENS, MAX_BROADCAST_BYTES, Smoot
 from curul.llm.tables import store
 from tests.comparison import assert_rows, rows_of
 from tests.llm.corpus import carried_records, prose, records_of, sql_rows, with_clashing_columns, words_of
+from tests.plans.test_task_sizes import per_stage
 from tests.side_by_side import side_by_side
 
 DOCS = "doc_id bigint, text string"
@@ -93,6 +94,21 @@ def test_rare_and_long_tokens_score_by_their_exact_counts(frame, frequent_tokens
     assert_rows(found.select("doc_id", "score"), enumerate(interpolated_scores(training, texts, coding)))
 
 
+def test_scoring_shuffles_neither_a_row_per_text_nor_one_per_rare_token(spark):
+    docs = spark.range(0, 20_000, 1, 2).selectExpr("id AS doc_id", "format_string('a%d b%d', id, id % 7) AS text")
+    model = train_language_model(docs)
+    shuffled = per_stage(spark, lambda: score_texts(docs, model, frequent_tokens=3), "shuffleWriteRecords")
+    assert sum(shuffled) < 2_000
+
+
+def test_scores_are_the_same_in_several_turns_and_lanes(frame, monkeypatch):
+    docs = frame(DOCS, enumerate([*chatter(200), "never seen", None])).repartition(6)
+    model = train_language_model(docs.where("doc_id < 150"))
+    expected = rows_of(score_texts(docs, model))
+    monkeypatch.setattr(language_model, "NGRAMS_PER_SHARD", 20)
+    assert_rows(score_texts(docs, model, frequent_tokens=3), expected)
+
+
 def test_packets_stay_large_when_there_are_thousands_of_shards():
     keys = np.sort(mix(np.arange(100_000, dtype=np.uint64)))
     packets = language_model._by_rack(4096, keys)
