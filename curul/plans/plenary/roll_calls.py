@@ -74,19 +74,8 @@ def delivered_marks(raw: RawData, kind: str | None = None, with_group: bool = Fa
     A person's day is slugged and shuffled as one row, which spells the name once instead of in every mark. Aggregates
     and windows whose keys include ``person`` and ``day`` need no further shuffle.
     """
-    marks, delivered = raw["acta_congresista"], DELIVERY_ORDER if with_group else DELIVERY_ORDER[:-1]
-    if kind:
-        marks = marks.where(F.col("tipo") == kind)
-    listed = ["held_at", *delivered] if kind else ["held_at", "tipo", *delivered]
-    dated = on_all_cores(marks).withColumn("held_at", held_at()).withColumn("day", day_of("held_at"))
-    pieces = with_person(gather_in_tasks(dated.select("congresista", "day", *listed), ["congresista", "day"]))
-    # The aggregate skips nulls, whereas a filter would make Spark work out the slug twice.
-    usable = F.when(F.isnotnull("day") & (F.col("person") != ""), F.arrays_zip(*listed))
-    days = pieces.groupBy("person", "day").agg(F.collect_list(usable).alias("pieces"))
-    rows = days.select("person", "day", F.inline(F.flatten("pieces")))
-    if kind:
-        rows = rows.withColumn("tipo", F.lit(kind))
-    return rows.select(*DAILY_MARK_KEY, F.struct(*delivered).alias("delivery"))
+    rows = _single_marks(_delivered_days(raw, kind, with_group), kind)
+    return rows.select(*DAILY_MARK_KEY, F.struct(*_delivery(with_group)).alias("delivery"))
 
 
 def latest_marks(deliveries: DataFrame) -> DataFrame:
@@ -95,9 +84,25 @@ def latest_marks(deliveries: DataFrame) -> DataFrame:
     return latest.select(*MARK_KEY, "day", "mark.*")
 
 
+def current_days(raw: RawData, kind: str | None = None, with_group: bool = False) -> DataFrame:
+    """One row per ``person`` and ``day``, with its current ``marks`` in the order of their roll calls, perhaps none.
+
+    The arguments are those of :func:`delivered_marks`; marks of one ``kind`` have no ``tipo``. Each day is put in order
+    on its own, so this takes the memory of one day however many marks a task gets.
+    """
+    days = _delivered_days(raw, kind, with_group).withColumn("marks", F.sort_array("marks"))
+
+    def unless_replaced(mark: Column, following: Column) -> Column:
+        is_last = ~mark["held_at"].eqNullSafe(following["held_at"])
+        return F.when(is_last if kind else is_last | (mark["tipo"] != following["tipo"]), mark)
+
+    current = F.zip_with("marks", F.slice("marks", 2, F.size("marks")), unless_replaced)
+    return days.withColumn("marks", F.filter(current, lambda mark: mark.isNotNull()))
+
+
 def current_marks(raw: RawData, kind: str | None = None, with_group: bool = False) -> DataFrame:
     """One mark per roll call and person. The arguments are those of :func:`delivered_marks`."""
-    return latest_marks(delivered_marks(raw, kind, with_group))
+    return _single_marks(current_days(raw, kind, with_group), kind).select(*MARK_KEY, "day", *_delivery(with_group))
 
 
 def group_marks(raw: RawData, kind: str | None = None) -> DataFrame:
@@ -115,3 +120,26 @@ def final_results(results: DataFrame) -> DataFrame:
     """The last delivered ``votos_si`` and ``quorum`` of each vote, from rows that are all of dated votes."""
     latest = results.groupBy("fecha", "hora").agg(last_row("recibido", "votos_si", "quorum").alias("result"))
     return latest.select("fecha", "hora", "result.*")
+
+
+def _delivery(with_group: bool) -> tuple[str, ...]:
+    return DELIVERY_ORDER if with_group else DELIVERY_ORDER[:-1]
+
+
+def _delivered_days(raw: RawData, kind: str | None, with_group: bool) -> DataFrame:
+    """Per ``person`` and ``day``, the delivered ``marks``. They compare by roll call and then by delivery."""
+    marks, delivered = raw["acta_congresista"], _delivery(with_group)
+    if kind:
+        marks = marks.where(F.col("tipo") == kind)
+    listed = ["held_at", *delivered] if kind else ["held_at", "tipo", *delivered]
+    dated = on_all_cores(marks).withColumn("held_at", held_at()).withColumn("day", day_of("held_at"))
+    pieces = with_person(gather_in_tasks(dated.select("congresista", "day", *listed), ["congresista", "day"]))
+    # The aggregate skips nulls, whereas a filter would make Spark work out the slug twice.
+    usable = F.when(F.isnotnull("day") & (F.col("person") != ""), F.arrays_zip(*listed))
+    return pieces.groupBy("person", "day").agg(F.flatten(F.collect_list(usable)).alias("marks"))
+
+
+def _single_marks(days: DataFrame, kind: str | None) -> DataFrame:
+    # For a plain ``inline``, Spark would work out each list again to see whether it is empty.
+    marks = days.select("person", "day", F.inline_outer("marks")).where(F.isnotnull("held_at"))
+    return marks.withColumn("tipo", F.lit(kind)) if kind else marks
