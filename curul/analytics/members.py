@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curul.functions.measures import last_row, or_zero, percentage
-from curul.operators.joins import recode, with_match
+from curul.operators.joins import recode, stack, with_match
 from curul.operators.sequences import top_rows
 from curul.plans.bills.status import laws
 from curul.plans.candidates.members import distinct_cv_ids, elected_members, identify, with_member
@@ -16,16 +16,27 @@ def member_scorecard(spark: SparkSession, source: str) -> DataFrame:
     """Build each member's public profile from attendance, voting and bill records."""
     raw = RawData(spark, source)
     counted = {"checks": is_check(), "present": is_check() & (F.col("resultado") == "PRE"), "ballots": is_ballot()}
+    members = distinct_cv_ids(elected_members(raw)).toDF("cv_id").withColumn("elected", F.lit(True))
+    # One aggregate takes all three sources, where joins would keep a hash table and a sort of each in the same task.
     return (
-        distinct_cv_ids(elected_members(raw))
-        .toDF("cv_id")
-        .join(_count_marks(raw, current_marks(raw), counted), "cv_id", "left")
-        .join(_count_bills(raw), "cv_id", "left")
+        stack([members, _marks_per_person(raw, current_marks(raw), counted), _signed_bills(raw)])
+        .groupBy("cv_id")
+        .agg(
+            F.bool_or("elected").alias("elected"),
+            *(F.sum(name).alias(name) for name in counted),
+            F.count("proyecto_ley_id").alias("bills_signed"),
+            F.count_if("authored").alias("bills_authored"),
+            F.count_if(F.col("authored") & F.col("law")).alias("laws"),
+        )
+        .where("elected")
         .select(
             "cv_id",
             or_zero("checks").alias("checks"),
             percentage("present", "checks").alias("present_percentage"),
-            *(or_zero(name).alias(name) for name in ("ballots", "bills_signed", "bills_authored", "laws")),
+            or_zero("ballots").alias("ballots"),
+            "bills_signed",
+            "bills_authored",
+            "laws",
         )
     )
 
@@ -34,7 +45,8 @@ def most_absent_by_district(spark: SparkSession, source: str, places: int = 5, m
     """Rank the most absent members of each electoral district, among those with enough attendance checks."""
     raw = RawData(spark, source)
     counted = {"checks": is_check(), "absences": F.col("resultado") == "AUS"}
-    counts = _count_marks(raw, current_marks(raw, ATTENDANCE), counted)
+    per_person = _marks_per_person(raw, current_marks(raw, ATTENDANCE), counted)
+    counts = per_person.groupBy("cv_id").agg(*(F.sum(name).alias(name) for name in counted))
     members = elected_members(raw).withColumnRenamed("hoja_vida_id", "cv_id")
     districts = members.groupBy("cv_id").agg(F.min("postula_distrito").alias("district"))
     rated = (
@@ -64,31 +76,19 @@ def party_group_flows(spark: SparkSession, source: str) -> DataFrame:
     return corrected.groupBy("party", "group_code").agg(F.count("*").alias("members"))
 
 
-def _count_marks(raw: RawData, marks: DataFrame, conditions: dict[str, Column]) -> DataFrame:
-    """Per member, how many marks meet each named condition."""
+def _marks_per_person(raw: RawData, marks: DataFrame, conditions: dict[str, Column]) -> DataFrame:
+    """Per person, their ``cv_id`` and how many of their marks meet each named condition."""
     counts = (F.count_if(condition).alias(name) for name, condition in conditions.items())
-    per_person = marks.groupBy("person").agg(*counts)
-    return (
-        identify(per_person, F.col("person"), raw, "mark_person")
-        .groupBy(F.col("congressperson_id").alias("cv_id"))
-        .agg(*(F.sum(name).alias(name) for name in conditions))
-    )
+    identified = identify(marks.groupBy("person").agg(*counts), F.col("person"), raw, "mark_person")
+    return identified.select(F.col("congressperson_id").alias("cv_id"), *conditions)
 
 
-def _count_bills(raw: RawData) -> DataFrame:
-    """Per member, the bills signed, those authored and those of them that became law."""
+def _signed_bills(raw: RawData) -> DataFrame:
+    """Per member and bill that they signed, whether they ``authored`` it and whether it became ``law``."""
     signatures = raw["firmante"].where(F.isnotnull("proyecto_ley_id"))
     signed = (
         with_member(signatures, raw, "signer_person")
         .groupBy(F.col("congressperson_id").alias("cv_id"), "proyecto_ley_id")
         .agg(F.bool_or(F.col("firmante_tipo") == "AUTOR").alias("authored"))
     )
-    return (
-        with_match(signed, "proyecto_ley_id", laws(raw), "law")
-        .groupBy("cv_id")
-        .agg(
-            F.count("*").alias("bills_signed"),
-            F.count_if("authored").alias("bills_authored"),
-            F.count_if(F.col("authored") & F.col("law")).alias("laws"),
-        )
-    )
+    return with_match(signed, "proyecto_ley_id", laws(raw), "law")

@@ -37,3 +37,10 @@ def test_each_day_gives_the_last_delivery_of_its_marks(spark, odd, kind, with_gr
 def test_spells_get_their_marks_without_sorting_all_deliveries(spark, odd, monkeypatch):
     monkeypatch.setattr("curul.analytics.groups.materialize", lambda rows: rows)
     assert "Sort" not in steps_on_single_marks(JOBS["group_membership_history"](spark, odd))
+
+
+def test_the_scorecard_sorts_no_marks_and_adds_up_its_sources_at_once(spark, odd):
+    rows = JOBS["member_scorecard"](spark, odd)
+    last_stage = executed_plan(rows).partition("Exchange")[0]
+    assert "Sort" not in steps_on_single_marks(rows)
+    assert "Join" not in last_stage and last_stage.count("Aggregate") == 1
