@@ -8,7 +8,7 @@ from curul.operators.joins import recode, stack, with_match
 from curul.operators.sequences import top_rows
 from curul.plans.bills.status import laws
 from curul.plans.candidates.members import distinct_cv_ids, elected_members, identify, with_member
-from curul.plans.plenary.roll_calls import ATTENDANCE, current_marks, group_marks, is_ballot, is_check
+from curul.plans.plenary.roll_calls import ATTENDANCE, current_days, current_marks, is_ballot, is_check
 from curul.sources.raw import RawData
 
 
@@ -64,7 +64,15 @@ def party_group_flows(spark: SparkSession, source: str) -> DataFrame:
     Outdated group codes are corrected. Members who never sat in a group have the group null.
     """
     raw = RawData(spark, source)
-    per_person = group_marks(raw).groupBy("person").agg(last_row("held_at", "tipo", "group_code").alias("seat"))
+    in_group = F.filter("marks", lambda mark: mark["grupo_parlamentario"].isNotNull())
+    last_of_day = F.slice(F.reverse(in_group), 1, 1)
+    per_person = (
+        current_days(raw, with_group=True)
+        .select("person", F.inline(last_of_day))
+        .withColumnRenamed("grupo_parlamentario", "group_code")
+        .groupBy("person")
+        .agg(last_row("held_at", "tipo", "group_code").alias("seat"))
+    )
     seats = (
         identify(per_person, F.col("person"), raw, "mark_person")
         .groupBy(F.col("congressperson_id").alias("hoja_vida_id"))

@@ -44,3 +44,8 @@ def test_the_scorecard_sorts_no_marks_and_adds_up_its_sources_at_once(spark, odd
     last_stage = executed_plan(rows).partition("Exchange")[0]
     assert "Sort" not in steps_on_single_marks(rows)
     assert "Join" not in last_stage and last_stage.count("Aggregate") == 1
+
+
+def test_last_seats_are_chosen_among_one_mark_a_day(spark, odd):
+    steps = steps_on_single_marks(JOBS["party_group_flows"](spark, odd))
+    assert "Generate inline(slice(" in steps and steps.count("Aggregate") == 1
