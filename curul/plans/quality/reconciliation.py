@@ -20,16 +20,16 @@ def tally_reconciliation(spark: SparkSession, source: str) -> DataFrame:
     counted = F.col("resultado") == F.when(is_check(), "PRE").otherwise("SI")
     accounts = [
         raw["acta_resultado"].groupBy("tipo", held_at()).agg(last_row("recibido", figure)["figure"].alias("official")),
-        raw["acta_grupo"].distinct().groupBy("tipo", held_at()).agg(F.sum(figure).alias("from_groups")),
-        current_marks(raw).groupBy("tipo", "held_at").agg(F.count_if(counted).alias("from_marks")),
+        raw["acta_grupo"].distinct().select("tipo", held_at(), figure),
+        current_marks(raw).select("tipo", "held_at", counted.alias("counted")),
     ]
     side_by_side = (
         stack(accounts)
         .groupBy("tipo", "held_at")
         .agg(
             F.max("official").alias("official"),
-            F.max("from_groups").alias("from_groups"),
-            or_zero(F.max("from_marks")).alias("from_marks"),
+            F.sum("figure").alias("from_groups"),
+            F.count_if("counted").alias("from_marks"),
         )
     )
     agreed = (F.col("official") == F.col("from_groups")) & (F.col("from_groups") == F.col("from_marks"))

@@ -49,3 +49,8 @@ def test_the_scorecard_sorts_no_marks_and_adds_up_its_sources_at_once(spark, odd
 def test_last_seats_are_chosen_among_one_mark_a_day(spark, odd):
     steps = steps_on_single_marks(JOBS["party_group_flows"](spark, odd))
     assert "Generate inline(slice(" in steps and steps.count("Aggregate") == 1
+
+
+def test_recounts_sort_no_marks_and_share_one_aggregate_with_the_group_totals(spark, odd):
+    steps = steps_on_single_marks(JOBS["tally_reconciliation"](spark, odd))
+    assert "Sort" not in steps and "Union" in steps
