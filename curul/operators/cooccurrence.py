@@ -30,18 +30,31 @@ def cooccurrence(entries: DataFrame, min_shared: int = 1, stripe_members: int =
     and member and only a few different choices. It is read several times, so pass a stored frame. ``shared`` counts a
     pair's groups and ``agreed`` those in which both made the same choice.
     """
-    if min_shared == 1:
-        return _add_up(_count_in_bundles(entries, stripe_members))
-    active = per_key(entries, ["member"], F.count("*").alias("groups")).where(F.col("groups") >= min_shared)
-    crowded = per_key(entries, ["group"], F.count("*").alias("size")).where(F.col("size") > stripe_members)
-    entries = entries.join(active, "member", "left_semi")
-    if crowded.isEmpty():
-        pairs = _add_up(_count_in_bundles(entries, stripe_members))
+    if min_shared > 1:
+        entries = _without_occasional(entries, min_shared, stripe_members)
+    groups = _measure_groups(entries)
+    crowded = groups.where(F.col("size") > stripe_members).select("group", "size")
+    if min_shared == 1 or crowded.isEmpty():
+        pairs = _add_up(_count_in_bundles(entries, groups, stripe_members))
     else:
         pairs = _count_around_crowds(entries, crowded, min_shared, stripe_members)
     return pairs.where(F.col("shared") >= min_shared)
 
 
+def _without_occasional(entries: DataFrame, min_shared: int, stripe_members: int) -> DataFrame:
+    """Leave out the members who are in too few groups for any pair, unless that takes more than counting their pairs.
+
+    Leaving them out shuffles every entry. Each of their entries adds at most a stripe of pairs, which are dropped in
+    the end: such members set all their crowded groups aside.
+    """
+    members = materialize(entries.groupBy("member").count())
+    occasional = F.col("count") < min_shared
+    total, needless = members.agg(F.sum("count"), F.sum(F.when(occasional, F.col("count")))).first()
+    if not needless or needless * stripe_members <= total:
+        return entries
+    return materialize(entries.join(members.where(~occasional), "member", "left_semi"))
+
+
 def _count_around_crowds(entries: DataFrame, crowded: DataFrame, min_shared: int, stripe_members: int) -> DataFrame:
     """Count by prefix filtering (Chaudhuri, Ganti and Kaushik, 2006), so that a huge group alone pairs nobody.
 
@@ -51,7 +64,7 @@ def _count_around_crowds(entries: DataFrame, crowded: DataFrame, min_shared: int
     in_crowds = materialize(entries.join(crowded, "group"))
     aside = materialize(top_rows(in_crowds, "member", [F.desc("size"), "group"], min_shared - 1))
     rest = materialize(entries.join(aside, ["group", "member"], "left_anti"))
-    pairs = materialize(_add_up(_count_in_bundles(rest, stripe_members)))
+    pairs = materialize(_add_up(_count_in_bundles(rest, _measure_groups(rest), stripe_members)))
 
     lists = per_key(aside, ["member"], F.collect_list("group").alias("aside"))
     both = pairs.join(lists.toDF("a", "a_aside"), "a", "left").join(lists.toDF("b", "b_aside"), "b", "left")
@@ -68,9 +81,14 @@ def _add_up(counts: DataFrame) -> DataFrame:
     return counts.groupBy("a", "b").agg(F.sum("shared").alias("shared"), F.sum("agreed").alias("agreed"))
 
 
-def _place_groups(entries: DataFrame, stripe_members: int) -> DataFrame:
+def _measure_groups(entries: DataFrame) -> DataFrame:
+    """Store the ``size`` of each group and its ``anchor``, the lowest hash of a member."""
+    anchor = F.min(F.xxhash64("member")).alias("anchor")
+    return materialize(entries.groupBy("group").agg(F.count("*").alias("size"), anchor))
+
+
+def _place_groups(groups: DataFrame, stripe_members: int) -> DataFrame:
     """The ``bundle`` of each group with a pair in it, and the number of ``stripes`` that its members are cut into."""
-    groups = entries.groupBy("group").agg(F.count("*").alias("size"), F.min(F.xxhash64("member")).alias("anchor"))
     load = F.greatest(F.lit(1 / GROUPS_PER_BUNDLE), F.least("size", F.lit(2 * stripe_members)) / ENTRIES_PER_BUNDLE)
     groups = groups.where(F.col("size") > 1).withColumn("load", load)
     # Small groups have few pairs to save, and would mostly be alone with their anchor. They fill bundles together.
@@ -83,10 +101,10 @@ def _place_groups(entries: DataFrame, stripe_members: int) -> DataFrame:
     )
 
 
-def _count_in_bundles(entries: DataFrame, stripe_members: int) -> DataFrame:
+def _count_in_bundles(entries: DataFrame, groups: DataFrame, stripe_members: int) -> DataFrame:
     """Partial counts per bundle. A crowded group is in one bundle for every two of its stripes."""
     placed = (
-        entries.join(materialize(_place_groups(entries, stripe_members)), "group")
+        entries.join(materialize(_place_groups(groups, stripe_members)), "group")
         .withColumn("stripe", F.pmod(F.xxhash64("member"), "stripes"))
         .withColumn("facing", F.explode(F.sequence(F.lit(0), F.col("stripes") - 1)))
         .select(

@@ -5,6 +5,7 @@ import pytest
 from curul.analytics import voters
 from curul.operators.cooccurrence import cooccurrence
 from tests.comparison import assert_rows
+from tests.plans.test_task_sizes import MARKS, per_stage
 
 
 @pytest.fixture(scope="module")
@@ -40,3 +41,14 @@ def test_blocs_are_found_without_names_and_still_take_the_smallest(spark, chambe
     allies = [(person, "ivo-10", 3, 2) for person in ("ivo-10", "ivo-9", "zoe")]
     assert_rows(voters.voting_blocs(spark, chamber), [("ana", "ana", 1, 0), *allies])
     assert paired_types == {"timestamp_ntz", "bigint"}
+
+
+def test_without_broadcasts_ballots_are_shuffled_only_to_their_numbers_votes_and_bundles(spark, raw_folder, configure):
+    source = raw_folder(acta_congresista=[*MARKS, {**MARKS[0], "congresista": "Zoe"}])
+    # Small splits give the file a task per core, as a large table has.
+    split_bytes = str(2048 // spark.sparkContext.defaultParallelism)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.files.maxPartitionBytes": split_bytes})
+    blocs = []
+    sent = per_stage(spark, lambda: blocs.extend(voters.voting_blocs(spark, source).collect()), "shuffleWriteRecords")
+    assert sum(rows >= len(MARKS) for rows in sent) == 3
+    assert len(blocs) == 21 and ("zoe", "zoe", 1, 0) in blocs
